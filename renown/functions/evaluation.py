@@ -1,0 +1,23 @@
+"""Ways to have a costly expression computed once, however often its result is used."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` once even if ``body`` uses it in several branches."""
+    return F.transform(F.array(value), body)[0]
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns that later filters read instead of computing them again.
+
+    Spark copies the definition of a projected column into each filter that it pushes down,
+    which would parse the same JSON several times. It does not look inside a generator.
+    """
+    fields = [value.alias(name) for name, value in columns.items()]
+    return rows.select("*", F.inline_outer(F.array(F.struct(*fields))))

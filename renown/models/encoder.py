@@ -1,0 +1,126 @@
+"""A compact transformer classifier: one self-attention block, read at the start token.
+
+Only the start token's output reaches the classifier, so only its row of the attention matrix is
+computed, and the cost grows linearly with the text.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from types import SimpleNamespace
+
+import numpy as np
+
+from renown.functions.tensors import PAD_ID
+from renown.models.onnx_file import NetworkWriter
+
+_MASKED = np.float32(1e9)
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """The network's dimensions. Its parameters are one flat vector, kept apart from it."""
+
+    vocabulary_size: int
+    max_length: int
+    width: int = 16
+    heads: int = 2
+
+    def _shapes(self) -> dict[str, tuple[int, int]]:
+        width = self.width
+        return {
+            "tokens": (self.vocabulary_size, width),
+            "positions": (self.max_length, width),
+            **dict.fromkeys(("query", "key", "value", "mix"), (width, width)),
+            "widen": (width, 2 * width),
+            "narrow": (2 * width, width),
+            "classes": (width, 2),
+        }
+
+    def _views(self, vector: np.ndarray) -> SimpleNamespace:
+        shapes = self._shapes()
+        parts = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes.values()]))
+        return SimpleNamespace(**{n: part.reshape(shapes[n]) for n, part in zip(shapes, parts)})
+
+    def initial_parameters(self, seed: int) -> np.ndarray:
+        """Small embeddings, and layers that keep the scale of their input."""
+        random = np.random.default_rng(seed)
+        parts = [
+            random.normal(0, 0.01 if name in ("tokens", "positions") else rows**-0.5, rows * columns)
+            for name, (rows, columns) in self._shapes().items()
+        ]
+        return np.concatenate(parts).astype(np.float32)
+
+    def forward(self, parameters: np.ndarray, ids: np.ndarray) -> SimpleNamespace:
+        """The ``logits`` of a padded batch, with the activations that lead to them."""
+        w, a = self._views(parameters), SimpleNamespace()
+        by_head = (len(ids), -1, self.heads, self.width // self.heads)
+        a.embedded = w.tokens[ids] + w.positions[: ids.shape[1]]
+        a.query = (a.embedded[:, :1] @ w.query).reshape(by_head).swapaxes(1, 2)
+        a.key = (a.embedded @ w.key).reshape(by_head).swapaxes(1, 2)
+        a.value = (a.embedded @ w.value).reshape(by_head).swapaxes(1, 2)
+        scores = a.query @ a.key.swapaxes(2, 3) - _MASKED * (ids == PAD_ID)[:, None, None]
+        a.attention = _softmax(scores)
+        a.context = (a.attention @ a.value).reshape(len(ids), self.width)
+        a.attended = a.embedded[:, 0] + a.context @ w.mix
+        a.hidden = np.maximum(a.attended @ w.widen, 0)
+        a.output = a.attended + a.hidden @ w.narrow
+        a.logits = a.output @ w.classes
+        return a
+
+    def gradient(self, parameters: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The gradient of the batch's mean cross-entropy."""
+        gradient = np.zeros_like(parameters)
+        w, g, a = self._views(parameters), self._views(gradient), self.forward(parameters, ids)
+
+        def through(layer: str, inputs: np.ndarray, slope: np.ndarray) -> np.ndarray:
+            leading = list(range(inputs.ndim - 1))
+            getattr(g, layer)[:] = np.tensordot(inputs, slope, (leading, leading))
+            return slope @ getattr(w, layer).T
+
+        def merged(per_head: np.ndarray) -> np.ndarray:
+            return per_head.swapaxes(1, 2).reshape(len(ids), -1, self.width)
+
+        d_logits = (_softmax(a.logits) - np.eye(2, dtype=parameters.dtype)[labels]) / len(ids)
+        d_output = through("classes", a.output, d_logits)
+        d_hidden = through("narrow", a.hidden, d_output) * (a.hidden > 0)
+        d_attended = d_output + through("widen", a.attended, d_hidden)
+        d_context = through("mix", a.context, d_attended).reshape(a.query.shape)
+        d_attention = d_context @ a.value.swapaxes(2, 3)
+        d_scores = a.attention * (d_attention - (d_attention * a.attention).sum(3, keepdims=True))
+        d_embedded = through("value", a.embedded, merged(a.attention.swapaxes(2, 3) * d_context))
+        d_embedded += through("key", a.embedded, merged(d_scores.swapaxes(2, 3) * a.query))
+        d_embedded[:, :1] += through("query", a.embedded[:, :1], merged(d_scores @ a.key))
+        d_embedded[:, 0] += d_attended
+        np.add.at(g.tokens, ids[ids != PAD_ID], d_embedded[ids != PAD_ID])
+        g.positions[: ids.shape[1]] = d_embedded.sum(0)
+        return gradient
+
+    def to_onnx(self, parameters: np.ndarray) -> bytes:
+        """The network as a file that takes ``input_ids`` and ``attention_mask`` of full length."""
+        w, network = self._views(parameters), NetworkWriter()
+        op, shape = network.apply, ("batch", self.max_length)
+        by_head = np.array([0, -1, self.heads, self.width // self.heads], np.int64)
+
+        def project(source: str, layer: np.ndarray, order: list[int]) -> str:
+            return op("Transpose", op("Reshape", op("MatMul", source, layer), by_head), perm=order)
+
+        ids = network.input("input_ids", "int64", shape)
+        mask = network.input("attention_mask", "float32", shape)
+        embedded = op("Add", op("Gather", w.tokens, ids), w.positions)
+        start = op("Gather", embedded, np.array(0, np.int64), axis=1)
+        query, key = project(start, w.query, [0, 2, 1, 3]), project(embedded, w.key, [0, 2, 3, 1])
+        penalty = op("Mul", op("Sub", np.array(1, np.float32), mask), np.array(_MASKED))
+        penalty = op("Unsqueeze", penalty, np.array([1, 2], np.int64))
+        attention = op("Softmax", op("Sub", op("MatMul", query, key), penalty), axis=3)
+        context = op("MatMul", attention, project(embedded, w.value, [0, 2, 1, 3]))
+        attended = op("Add", start, op("MatMul", op("Flatten", context), w.mix))
+        hidden = op("Relu", op("MatMul", attended, w.widen))
+        output = op("Add", attended, op("MatMul", hidden, w.narrow))
+        return network.finish(op("MatMul", output, w.classes))
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    powers = np.exp(scores - scores.max(-1, keepdims=True))
+    return powers / powers.sum(-1, keepdims=True)

@@ -1,0 +1,130 @@
+"""Fine-tuning the transformer classifier across the cluster, and exporting it for scoring."""
+
+from __future__ import annotations
+
+import io
+import json
+import math
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from renown.models.encoder import Encoder
+from renown.models.network import MAX_NETWORK_BYTES, NetworkScorer, id_matrix
+from renown.models.shards import mini_batches, shuffled_shards, sum_over_shards
+from renown.models.tokenizer import Tokenizer
+from renown.operators.reviews import BATCH_SIZE
+from renown.sources.files import create_file, read_file
+from renown.sources.versioned import Versions
+
+_NETWORK_FILE, _PARAMETER_FILE, _CONFIG_FILE = "network.onnx", "parameters.npy", "config.json"
+# The usual constants of AdamW.
+_MEAN_DECAY, _SQUARE_DECAY, _EPSILON, _WEIGHT_DECAY = 0.9, 0.999, 1e-8, 0.01
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How to train. The shards' models are averaged every ``batches_per_sync`` batches."""
+
+    rate: float = 2e-5
+    epochs: int = 1
+    batch_size: int = BATCH_SIZE
+    batches_per_sync: int = 2_000
+
+
+FINE_TUNING = Schedule()
+FROM_SCRATCH = Schedule(rate=1e-2, epochs=4)
+
+
+@dataclass(frozen=True)
+class Checkpoint:
+    """A transformer's dimensions and parameters, together with its tokenizer."""
+
+    encoder: Encoder
+    parameters: np.ndarray
+    tokenizer: Tokenizer
+
+    @classmethod
+    def untrained(cls, tokenizer: Tokenizer, seed: int = 0) -> Checkpoint:
+        """A network with random parameters for the tokenizer's vocabulary."""
+        encoder = Encoder(max(tokenizer.vocabulary.value.values()) + 1, tokenizer.max_length)
+        return cls(encoder, encoder.initial_parameters(seed), tokenizer)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Checkpoint:
+        """The checkpoint that was last saved to ``path``."""
+        return cls._from_folder(spark, _latest_folder(spark, path))
+
+    @classmethod
+    def _from_folder(cls, spark: SparkSession, folder: str) -> Checkpoint:
+        config = json.loads(read_file(spark, f"{folder}/{_CONFIG_FILE}", MAX_NETWORK_BYTES))
+        parameters = read_file(spark, f"{folder}/{_PARAMETER_FILE}", MAX_NETWORK_BYTES)
+        encoder = Encoder(**config["encoder"])
+        tokenizer = Tokenizer(spark.sparkContext.broadcast(config["vocabulary"]), encoder.max_length)
+        return cls(encoder, np.load(io.BytesIO(parameters)), tokenizer)
+
+    @classmethod
+    def load_scorer(cls, spark: SparkSession, path: str) -> NetworkScorer:
+        """A scorer that runs the exported network of the checkpoint last saved to ``path``."""
+        folder = _latest_folder(spark, path)
+        tokenizer = cls._from_folder(spark, folder).tokenizer
+        return NetworkScorer(spark, f"{folder}/{_NETWORK_FILE}", tokenizer)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save as the newest version under ``path``, with the network exported as ONNX."""
+        config = {"encoder": asdict(self.encoder), "vocabulary": self.tokenizer.vocabulary.value}
+        parameters = io.BytesIO()
+        np.save(parameters, self.parameters)
+        versions = Versions(spark, path)
+        with versions.writing() as name:
+            folder = versions.folder("transformer", name)
+            create_file(spark, f"{folder}/{_CONFIG_FILE}", json.dumps(config).encode())
+            create_file(spark, f"{folder}/{_PARAMETER_FILE}", parameters.getvalue())
+            create_file(spark, f"{folder}/{_NETWORK_FILE}", self.encoder.to_onnx(self.parameters))
+
+
+def _latest_folder(spark: SparkSession, path: str) -> str:
+    versions = Versions(spark, path)
+    return versions.folder("transformer", versions.latest())
+
+
+def token_shards(examples: DataFrame, tokenizer: Tokenizer, seed: int = 0) -> DataFrame:
+    """The examples tokenized once and shuffled, ready for any number of epochs."""
+    ids = tokenizer.token_ids(F.col("text")).alias("ids")
+    return shuffled_shards(examples.select("review_id", "label", ids), seed)
+
+
+def train_encoder(start: Checkpoint, shards: DataFrame, schedule: Schedule) -> Checkpoint:
+    """Continue training from ``start``. An epoch visits every example once."""
+    cores = shards.sparkSession.sparkContext.defaultParallelism
+    syncs = math.ceil(shards.count() / (cores * schedule.batch_size * schedule.batches_per_sync))
+    task = partial(_train_shard, encoder=start.encoder, schedule=schedule)
+    parameters = start.parameters.copy()
+    for sync in list(range(syncs)) * schedule.epochs:
+        portion = shards.where((F.col("draw") >= sync / syncs) & (F.col("draw") < (sync + 1) / syncs))
+        sums = sum_over_shards(portion.select("ids", "label"), task, parameters, parameters.size + 1)
+        parameters += sums[:-1] / max(sums[-1], 1)
+    return replace(start, parameters=parameters)
+
+
+def _train_shard(
+    start: np.ndarray, batches: Iterator[pa.RecordBatch], encoder: Encoder, schedule: Schedule
+) -> np.ndarray:
+    """One shard's change to the parameters under AdamW, times its rows, followed by its rows."""
+    parameters, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
+    rows = 0
+    for step, batch in enumerate(mini_batches(batches, schedule.batch_size), 1):
+        ids = id_matrix(batch["ids"], batch["ids"].value_lengths().to_numpy().max())
+        gradient = encoder.gradient(parameters, ids, batch["label"].to_numpy())
+        mean += (1 - _MEAN_DECAY) * (gradient - mean)
+        square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+        scale = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + _EPSILON
+        direction = mean / (1 - _MEAN_DECAY**step) / scale
+        parameters -= schedule.rate * (direction + _WEIGHT_DECAY * parameters)
+        rows += len(batch)
+    return np.append((parameters - start).astype(np.float64) * rows, rows)

@@ -1,0 +1,64 @@
+"""Data-parallel training: each task learns from its own shard, and the changes are averaged.
+
+This is local SGD with model averaging (Zinkevich et al., "Parallelized Stochastic Gradient
+Descent", 2010). Tasks never talk to each other, so a lost one is simply run again, and only
+vectors of the model's size ever leave the executors.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from renown.sources.scratch import materialize
+
+MAX_PARAMETERS = 1 << 25
+
+ShardTask = Callable[[np.ndarray, Iterator[pa.RecordBatch]], np.ndarray]
+
+
+def shuffled_shards(examples: DataFrame, seed: int) -> DataFrame:
+    """Deal the examples into one shard per core, in the order of a seeded ``draw`` in [0, 1)."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    mixed = F.xxhash64(F.lit(seed).cast("bigint"), "review_id")
+    drawn = examples.withColumn("draw", F.shiftrightunsigned(mixed, 11) / 2**53)
+    return materialize(drawn.repartition(cores, "draw").sortWithinPartitions("draw"), "shards")
+
+
+def mini_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into batches of ``size``; only the last can be shorter."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pa.concat_batches([rest, batch])
+        while len(rest) >= size:
+            yield rest.slice(0, size)
+            rest = rest.slice(size)
+    if rest is not None and len(rest):
+        yield rest
+
+
+def sum_over_shards(
+    shards: DataFrame, task: ShardTask, parameters: np.ndarray, size: int
+) -> np.ndarray:
+    """Run ``task(parameters, rows)`` on every shard and add up its vectors of length ``size``."""
+    if max(parameters.size, size) > MAX_PARAMETERS:
+        raise ValueError(f"A model can have at most {MAX_PARAMETERS} parameters")
+    shared = shards.sparkSession.sparkContext.broadcast(parameters)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = task(shared.value, batches).astype(np.float64)
+        positions = np.flatnonzero(vector)
+        yield pa.record_batch({"position": positions, "value": vector[positions]})
+
+    try:
+        entries = shards.mapInArrow(run, "position bigint, value double")
+        sums = entries.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
+    finally:
+        shared.destroy()
+    total = np.zeros(size)
+    total[sums["position"].to_numpy()] = sums["value"].to_numpy()
+    return total
