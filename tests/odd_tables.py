@@ -55,12 +55,11 @@ NOT_OBJECTS = [None, "", " ", "null", "1", '"text"', "[]", "[{}]", "{'items': []
 VIDEO_IDS = ["hot"] * 8 + ["v", "V", *(f"v{number}" for number in range(24))]
 
 
-def write_table(folder: str, name: str, rows: list[tuple]) -> None:
-    """Write rows as the input table ``name``."""
+def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
+    """Rows with the schema of the input table ``name``."""
     fields = [field.split() for field in TABLE_SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(table, table_path(folder, name))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def write_odd_tables(folder: str, seed: int = 0) -> None:
@@ -69,7 +68,7 @@ def write_odd_tables(folder: str, seed: int = 0) -> None:
     for name in TABLE_SCHEMAS:
         rows = list(getattr(maker, name)())
         maker.shuffle(rows)
-        write_table(folder, name, rows)
+        pq.write_table(arrow_table(name, rows), table_path(folder, name))
 
 
 class _OddRows(Random):

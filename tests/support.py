@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from renown.schemas import TABLE_SCHEMAS
 from renown.sources.tables import table_path
+from tests.odd_tables import arrow_table
 
 
 def table_rows(folder: str, name: str) -> list[dict]:
@@ -76,3 +77,8 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def make_table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame with the schema of the input table ``name``."""
+    return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
