@@ -51,8 +51,9 @@ def problem_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def publish(comments: DataFrame, topic: Topic, run_id: int) -> None:
     """Append a run's comments to the topic, leaving out any that an earlier attempt has sent."""
-    sent = run_comments(topic.read(), run_id)
-    topic.append(encode_records(comments.join(sent, ["product", "seq"], "left_anti"), run_id))
+    if topic.exists():
+        comments = comments.join(run_comments(topic.read(), run_id), ["product", "seq"], "left_anti")
+    topic.append(encode_records(comments, run_id))
 
 
 def collect_and_publish(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renown.schemas import TABLE_SCHEMAS
+from renown.sources.files import exists
 
 
 def table_path(folder: str, name: str) -> str:
@@ -37,6 +38,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the Parquet files at ``path`` as a stream."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is nothing to stream at {path}")
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

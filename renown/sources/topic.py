@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from renown.schemas import TABLE_SCHEMAS
 from renown.sources.files import exists
-from renown.sources.tables import empty_table, spread_scan, stream_parquet
+from renown.sources.tables import spread_scan, stream_parquet
 from renown.sources.versioned import VersionedTable
 
 RECORD_SCHEMA = TABLE_SCHEMAS["topic_records"]
@@ -24,6 +24,9 @@ _ROW_IN_TASK = (1 << 33) - 1
 class Topic(Protocol):
     """A log of key and value records, each identified by its partition and offset."""
 
+    def exists(self) -> bool:
+        """Whether the topic can be read. Reading a missing topic is an error."""
+
     def read(self) -> DataFrame:
         """Every partition from its first to its last offset."""
 
@@ -42,9 +45,10 @@ class FolderTopic:
     path: str
     files_per_batch: int | None = None
 
+    def exists(self) -> bool:
+        return exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
-        if not exists(self.spark, self.path):
-            return empty_table(self.spark, RECORD_SCHEMA)
         return spread_scan(self._scan())
 
     def read_stream(self) -> DataFrame:
@@ -65,7 +69,7 @@ class FolderTopic:
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
     def _next_offset(self) -> int:
-        if not exists(self.spark, self.path):
+        if not self.exists():
             return 0
         return self._scan().agg(F.coalesce(F.max("record_offset") + 1, F.lit(0))).first()[0]
 
@@ -84,12 +88,15 @@ def from_kafka(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. Needs Spark's Kafka connector on the class path."""
+    """A topic that was created on a broker. Needs Spark's Kafka connector on the class path."""
 
     spark: SparkSession
     servers: str
     name: str
 
+    def exists(self) -> bool:
+        return True
+
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self._source()).load())
 

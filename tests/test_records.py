@@ -67,7 +67,9 @@ def test_published_records_parse_back_exactly(spark, tables_dir):
 
 def test_appending_keeps_earlier_records_and_raises_the_offsets(spark, tmp_path):
     folder = FolderTopic(spark, str(tmp_path / "topic"))
-    assert folder.read().isEmpty()
+    for reading in (folder.read, folder.read_stream):
+        with pytest.raises(Exception, match=folder.path):
+            reading()
     batch = spark.range(9).selectExpr("binary('k') AS record_key", "binary('v') AS record_value")
     folder.append(batch)
     first = {row[:2] for row in folder.read().collect()}
