@@ -23,7 +23,7 @@ from renown.plans.dashboard import build_dashboard
 from renown.plans.refresh import refresh_store, rescore_store
 from renown.plans.service import ReputationService
 from renown.queries.index import all_queries
-from renown.sources.tables import read_table, stream_table
+from renown.sources.tables import read_table, stream_table, table_path
 from renown.sources.topic import open_topic
 from renown.streaming import comments as live_comments
 from renown.streaming import reports as live_reports
@@ -163,8 +163,8 @@ def _refresh_due(spark: SparkSession, options: Namespace) -> DataFrame:
 
 @_command("import-store", opt.tables, opt.store)
 def _import_store(spark: SparkSession, options: Namespace) -> None:
-    """Make the table of stored comments the content of a store."""
-    opt.store_from(spark, options).overwrite(read_table(spark, options.tables, "stored_comments"))
+    """Start a store from the table of stored comments. Its rows move in at the next compaction."""
+    opt.store_from(spark, options).adopt(table_path(options.tables, "stored_comments"))
 
 
 @_command("rescore", opt.store, opt.scorer, opt.optional_tables)

@@ -16,9 +16,10 @@ from renown.models.network import NetworkScorer
 from renown.models.scorer import Scorer
 from renown.models.tokenizer import Tokenizer
 from renown.operators.harvest import Quotas
-from renown.plans.training import weight_table
+from renown.operators.reviews import with_review_ids
+from renown.plans.training import load_weight_scorer
 from renown.schemas import TABLE_SCHEMAS
-from renown.sources.review_csv import read_review_csv, with_content_ids
+from renown.sources.review_csv import read_review_csv
 from renown.sources.store import DEFAULT_BUCKETS, ProductStore
 from renown.sources.tables import read_table, small_table, spread_scan
 from renown.streaming.sinks import StreamSettings
@@ -97,9 +98,7 @@ def scorer(parser: ArgumentParser) -> None:
 def scorer_from(spark: SparkSession, options: Namespace) -> Scorer:
     """The chosen model, ready to score."""
     if options.weights:
-        weights = weight_table(spark, options.weights)
-        weights.versions.latest()
-        return LexiconScorer(weights.read())
+        return load_weight_scorer(spark, options.weights)
     if options.classifier:
         return TextClassifier.load(spark, options.classifier)
     if options.transformer:
@@ -127,7 +126,7 @@ def reviews_from(spark: SparkSession, options: Namespace) -> DataFrame:
         reader = spark.read.schema(TABLE_SCHEMAS["labelled_reviews"])
         return spread_scan(reader.parquet(options.reviews))
     rows = read_review_csv(spark, options.csv, options.header, "\r\n" if options.crlf else "\n")
-    return with_content_ids(spread_scan(rows))
+    return spread_scan(with_review_ids(rows))
 
 
 def stream(parser: ArgumentParser) -> None:

@@ -1,14 +1,29 @@
-"""Reading categories, links and product titles out of one shop page."""
+"""Reading categories, links and product titles out of one shop page.
+
+One regular expression cuts the page at its tags. Only the few elements that a selector names
+are looked at more closely, which is several times faster than building a document tree.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from dataclasses import dataclass
+from html import unescape
 
 # Elements that never have an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements that the next one of their kind ends.
+_SIBLING_TAGS = frozenset(["li", "option"])
+_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# A comment, a script or style element, a tag (with its name and body as groups), a declaration.
+_MARKUP = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)"
+    r"|script(?=[\s/>]).*?(?:</script\s*>|\Z)|style(?=[\s/>]).*?(?:</style\s*>|\Z)"
+    rf"|(/?[a-z][^\s/>]*+)({_TAG_BODY})>?"
+    r"|[!?/][^>]*+>?)",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ASCII_WORD = re.compile(r"[^ \t\n\f\r]+")
 # The characters with the Unicode property White_Space.
 _WHITE_SPACE = (
@@ -30,106 +45,89 @@ class Selectors:
 DEFAULT_SELECTORS = Selectors()
 
 
-@dataclass
-class _Element:
-    """A tag, and the stretch ``start:end`` of the page's nodes that lies inside it."""
-
-    tag: str
-    attributes: dict[str, str | None] = field(default_factory=dict)
-    start: int = 0
-    end: int | None = None
-
-    def classes(self) -> list[str]:
-        return _ASCII_WORD.findall(self.attributes.get("class") or "")
-
-
-class ShopPage(HTMLParser):
-    """A parsed page: its elements and text nodes in document order."""
+class ShopPage:
+    """A page as a list of tags, each followed by a text. An element is the position of its tag."""
 
     def __init__(self, html: str, selectors: Selectors = DEFAULT_SELECTORS) -> None:
-        super().__init__()
+        parts = _MARKUP.split(html)
+        self._tags = [tag and tag.lower() for tag in parts[1::3]]
+        self._bodies, self._texts = parts[2::3], parts[3::3]
         self._selectors = selectors
-        self._root = _Element("")
-        self._open = [self._root]
-        self._nodes: list[_Element | str] = []
-        self._in_text = False
-        self.feed(html)
-        self.close()
 
     def categories(self) -> list[str]:
         """The options of the category box. No-break spaces survive trimming, as indentation."""
         box_id = self._selectors.category_box_id
-        boxes = (each for each in self._inside(self._root) if each.attributes.get("id") == box_id)
-        box = next(boxes, None)
-        texts = ["".join(self._texts(each)) for each in self._inside(box, "option")] if box else []
-        return [" ".join(_ASCII_WORD.findall(text)).replace("\xa0", " ") for text in texts]
+        for box in self._mentioning(box_id):
+            if self._attributes(box).get("id") == box_id:
+                texts = ("".join(self._text_nodes(each)) for each in self._inside(box, "option"))
+                return [" ".join(_ASCII_WORD.findall(text)).replace("\xa0", " ") for text in texts]
+        return []
 
     def links(self) -> list[dict[str, str]]:
         """The ``name`` and ``href`` of each link item that has both."""
-        links = []
-        for item in self._inside(self._root, "li"):
-            if self._selectors.link_item_class not in item.classes():
+        links, wanted = [], self._selectors.link_item_class
+        for item in self._mentioning(wanted):
+            if self._tags[item] != "li" or wanted not in self._classes(item):
                 continue
             spans = self._inside(item, "span")
-            label = next((span for span in spans if span.attributes.get("dir") == "auto"), None)
-            anchor = next(self._inside(item, "a"), None)
-            if label and anchor and "href" in anchor.attributes:
-                name = "".join(self._texts(label)).strip(_WHITE_SPACE)
-                links.append({"name": name, "href": anchor.attributes["href"] or ""})
+            labels = [span for span in spans if self._attributes(span).get("dir") == "auto"]
+            anchor = next(map(self._attributes, self._inside(item, "a")), {})
+            if labels and "href" in anchor:
+                name = "".join(self._text_nodes(labels[0])).strip(_WHITE_SPACE)
+                links.append({"name": name, "href": anchor["href"]})
         return links
 
     def titles(self) -> list[dict[str, str]]:
         """Each ``title`` with its ``layout``. List titles count only on a page without a grid."""
-        spans = [(span.classes(), span) for span in self._inside(self._root, "span")]
-        layouts = {
-            "grid": self._selectors.grid_title_classes.split(),
-            "list": self._selectors.list_title_classes.split(),
-        }
-        for layout, wanted in layouts.items():
-            found = [self._texts(span) for classes, span in spans if classes == wanted]
-            if found:
-                titles = ("".join(text.strip(_WHITE_SPACE) for text in texts) for texts in found)
-                return [{"layout": layout, "title": title} for title in titles]
-        return []
-
-    def _inside(self, parent: _Element, tag: str | None = None) -> Iterator[_Element]:
-        for node in self._nodes[parent.start : parent.end]:
-            if isinstance(node, _Element) and tag in (None, node.tag):
-                yield node
-
-    def _texts(self, parent: _Element) -> list[str]:
-        return [node for node in self._nodes[parent.start : parent.end] if isinstance(node, str)]
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("li", "option") and self._open[-1].tag == tag:
-            self.handle_endtag(tag)
-        element = _Element(tag, dict(reversed(attrs)), len(self._nodes) + 1)
-        self._nodes.append(element)
-        self._in_text = False
-        if tag in _VOID_TAGS:
-            element.end = element.start
-        else:
-            self._open.append(element)
-
-    def handle_endtag(self, tag: str) -> None:
-        self._in_text = False
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                for element in self._open[depth:]:
-                    element.end = len(self._nodes)
-                del self._open[depth:]
-                return
-
-    def handle_data(self, data: str) -> None:
-        if self._open[-1].tag in ("script", "style"):
-            return
-        # A stray "<" makes one text node arrive in several parts.
-        self._nodes.append(self._nodes.pop() + data if self._in_text else data)
-        self._in_text = True
-
-    def handle_comment(self, data: str) -> None:
-        self._in_text = False
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the base class raises on keywords it does not know."""
-        return self.parse_bogus_comment(i, report)
+        grid = self._titles("grid", self._selectors.grid_title_classes.split())
+        return grid or self._titles("list", self._selectors.list_title_classes.split())
+
+    def _titles(self, layout: str, classes: list[str]) -> list[dict[str, str]]:
+        titles = (
+            "".join(text.strip(_WHITE_SPACE) for text in self._text_nodes(span))
+            for span in self._mentioning(classes[0])
+            if self._tags[span] == "span" and self._classes(span) == classes
+        )
+        return [{"layout": layout, "title": title} for title in titles]
+
+    def _mentioning(self, word: str) -> list[int]:
+        """The elements whose attributes may hold ``word``, if only spelt with entities."""
+        bodies = enumerate(self._bodies)
+        return [element for element, body in bodies if body and (word in body or "&#" in body)]
+
+    def _attributes(self, element: int) -> dict[str, str]:
+        pairs = reversed(_ATTRIBUTE.findall(self._bodies[element]))
+        return {name.lower(): unescape("".join(value)) for name, *value in pairs}
+
+    def _classes(self, element: int) -> list[str]:
+        return _ASCII_WORD.findall(self._attributes(element).get("class", ""))
+
+    def _inside(self, element: int, tag: str) -> list[int]:
+        return [inner for inner in range(element + 1, self._end(element)) if self._tags[inner] == tag]
+
+    def _text_nodes(self, element: int) -> list[str]:
+        return [unescape(text) for text in self._texts[element : self._end(element)]]
+
+    def _end(self, element: int) -> int:
+        """Where an element ends: at its own end tag, at an ancestor's, or at its next sibling."""
+        own, open_inside = self._tags[element], []
+        if own in _VOID_TAGS:
+            return element
+        for position in range(element + 1, len(self._tags)):
+            tag = self._tags[position]
+            if tag is None or tag in _VOID_TAGS:
+                continue
+            if tag == own and own in _SIBLING_TAGS and not open_inside:
+                return position
+            if not tag.startswith("/"):
+                open_inside.append(tag)
+            elif tag[1:] in open_inside:
+                while open_inside.pop() != tag[1:]:
+                    pass
+            elif tag[1:] == own or self._is_open(tag[1:], element):
+                return position
+        return len(self._tags)
+
+    def _is_open(self, tag: str, position: int) -> bool:
+        earlier = self._tags[:position]
+        return earlier.count(tag) > earlier.count(f"/{tag}")

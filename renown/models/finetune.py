@@ -115,16 +115,20 @@ def train_encoder(start: Checkpoint, shards: DataFrame, schedule: Schedule) -> C
 def _train_shard(
     start: np.ndarray, batches: Iterator[pa.RecordBatch], encoder: Encoder, schedule: Schedule
 ) -> np.ndarray:
-    """One shard's change to the parameters under AdamW, times its rows, followed by its rows."""
+    """One shard's change to the parameters under AdamW, times its rows, followed by its rows.
+
+    A step moves only the parameters that its batch used, which leaves out most embeddings.
+    """
     parameters, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
     rows = 0
     for step, batch in enumerate(mini_batches(batches, schedule.batch_size), 1):
         ids = id_matrix(batch["ids"], batch["ids"].value_lengths().to_numpy().max())
         gradient = encoder.gradient(parameters, ids, batch["label"].to_numpy())
-        mean += (1 - _MEAN_DECAY) * (gradient - mean)
-        square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-        scale = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + _EPSILON
-        direction = mean / (1 - _MEAN_DECAY**step) / scale
-        parameters -= schedule.rate * (direction + _WEIGHT_DECAY * parameters)
+        used = np.flatnonzero(gradient != 0)
+        mean[used] += (1 - _MEAN_DECAY) * (gradient[used] - mean[used])
+        square[used] += (1 - _SQUARE_DECAY) * (gradient[used] ** 2 - square[used])
+        scale = np.sqrt(square[used] / (1 - _SQUARE_DECAY**step)) + _EPSILON
+        direction = mean[used] / (1 - _MEAN_DECAY**step) / scale
+        parameters[used] -= schedule.rate * (direction + _WEIGHT_DECAY * parameters[used])
         rows += len(batch)
     return np.append((parameters - start).astype(np.float64) * rows, rows)

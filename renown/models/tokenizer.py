@@ -29,12 +29,7 @@ _STANDS_ALONE = (
 )
 _WORD = regex.compile(rf"[^\p{{White_Space}}{_STANDS_ALONE}]+|[{_STANDS_ALONE}]")
 _ACCENT = regex.compile(r"\p{Mn}+")
-_INVISIBLE = r"[\p{Cc}\p{Cf}\ufffd&&[^\t\n\r]]+"
-
-
-def cleaned(text: Column) -> Column:
-    """The text in lower case, without control and format characters."""
-    return F.lower(F.regexp_replace(text, _INVISIBLE, ""))
+_INVISIBLE = regex.compile(r"(?![\t\n\r])[\p{Cc}\p{Cf}\N{REPLACEMENT CHARACTER}]")
 
 
 @dataclass(frozen=True)
@@ -65,7 +60,7 @@ class Tokenizer:
             return pa.array(found, pa.list_(pa.string()))
 
         frequent = (
-            texts.select(F.explode(distinct_words(cleaned(F.col("text")))).alias("word"))
+            texts.select(F.explode(distinct_words("text")).alias("word"))
             .groupBy("word")
             .count()
             .where(F.col("count") >= min_texts)
@@ -100,16 +95,19 @@ class Tokenizer:
                 texts = batch.to_pylist()
                 yield pa.array([None if t is None else result(pieces(t)) for t in texts], kind)
 
-        return tokenize(cleaned(text))
+        return tokenize(text)
 
 
 def _plain_words(text: str) -> list[str]:
-    """The words of a cleaned text, without their accents."""
-    return _WORD.findall(_ACCENT.sub("", unicodedata.normalize("NFD", text)))
+    """The words of a text in lower case, without accents and control characters."""
+    plain = _INVISIBLE.sub("", text).lower()
+    if not plain.isascii():
+        plain = _ACCENT.sub("", unicodedata.normalize("NFD", plain))
+    return _WORD.findall(plain)
 
 
 def _piece_cutter(vocabulary: Mapping[str, int]) -> Callable[[str], list[int]]:
-    """A function from cleaned text to piece ids. Words repeat, so each is cut only once."""
+    """A function from text to piece ids. Words repeat, so each is cut only once."""
     model = WordPiece(vocabulary, unk_token=UNKNOWN, max_input_chars_per_word=_MAX_WORD_LENGTH)
 
     @lru_cache(_CACHED_WORDS)
@@ -120,4 +118,4 @@ def _piece_cutter(vocabulary: Mapping[str, int]) -> Callable[[str], list[int]]:
     def unspaced_ids(stretch: str) -> list[int]:
         return list(chain.from_iterable(map(word_ids, _plain_words(stretch))))
 
-    return lambda text: list(chain.from_iterable(map(unspaced_ids, text.split())))
+    return lambda text: list(chain.from_iterable(map(unspaced_ids, text.split(" "))))

@@ -20,27 +20,23 @@ _STEPS_PER_MERGE = 8
 
 
 def reachable(
-    starts: DataFrame, links: DataFrame, walk: Sequence[str], hops_per_step: int = 4
+    starts: DataFrame, links: DataFrame, walk: Sequence[str], hops_per_step: int = 6
 ) -> DataFrame:
     """Breadth-first search for many walks at once: each ``node`` reached, with its fewest ``hops``.
 
     ``starts`` has the ``walk`` columns and ``node``. ``links`` has one row per ``node`` with the
     array of its ``targets``, and should be a written table, since every hop reads it. Only the
-    frontier is expanded, and it is compared with the visited nodes once per step.
+    frontier is expanded, and it is compared with all visited nodes once per step.
     """
     place = [*walk, "node"]
-    frontier = materialize(starts.select(*place).distinct().withColumn("hops", F.lit(0)), "starts")
-    visited = frontier
+    frontier, visited = starts.select(*place, F.lit(0).alias("hops")), None
     for step in count(1):
         depth = step * hops_per_step
-        layers = []
-        for hops in range(depth - hops_per_step + 1, depth + 1):
-            onward = lookup(frontier.select(*place), links, ["node"])
-            frontier = onward.select(*walk, F.explode("targets").alias("node")).distinct()
-            layers.append(frontier.withColumn("hops", F.lit(hops)))
-        met = reduce(DataFrame.unionByName, layers).groupBy(*place).agg(F.min("hops").alias("hops"))
-        found = materialize(met.join(visited, place, "left_anti"), "hops")
-        visited = visited.unionByName(found)
+        for hops in range(depth - hops_per_step, depth):
+            frontier = _one_hop_further(frontier, links, walk, hops)
+        unseen = frontier if visited is None else frontier.join(visited, place, "left_anti")
+        found = materialize(unseen, "hops")
+        visited = found if visited is None else visited.unionByName(found)
         frontier = found.where(F.col("hops") == depth)
         if frontier.isEmpty():
             break
@@ -49,6 +45,18 @@ def reachable(
     return visited
 
 
+def _one_hop_further(met: DataFrame, links: DataFrame, walk: Sequence[str], hops: int) -> DataFrame:
+    """The nodes ``met`` so far, and the targets of those among them that are ``hops`` away."""
+    onward = F.when(F.col("hops") == hops, F.col("targets"))
+    itself_then_targets = F.concat(F.array("node"), F.coalesce(onward, F.array()))
+    return (
+        lookup(met, links, ["node"], "left")
+        .select(*walk, "hops", F.posexplode(itself_then_targets).alias("pos", "node"))
+        .groupBy(*walk, "node")
+        .agg(F.min(F.col("hops") + F.least("pos", F.lit(1))).alias("hops"))
+    )
+
+
 def follow_pointers(starts: DataFrame, pointers: DataFrame, walk: Sequence[str]) -> DataFrame:
     """Follow one chain per walk until it ends or loops: each ``node`` on it, with its ``hops``.
 

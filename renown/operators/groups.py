@@ -12,11 +12,21 @@ SUMMARY_BLOCK_BITS = 20
 _TOP_N_SALTS = 256
 
 
-def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is highest in ``order``. Each task sends on one row per key."""
-    values = F.struct(*[name for name in rows.columns if name not in keys])
-    winners = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_row"))
-    return winners.select(*keys, "_row.*").select(*rows.columns)
+def newest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], optional: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, the row that is highest in ``order``. Each task sends on one row per key.
+
+    The ``optional`` columns are aggregated one by one, so that a query that does not use one of
+    them neither computes nor shuffles it.
+    """
+    rank = F.struct(*order)
+    values = F.struct(*[name for name in rows.columns if name not in (*keys, *optional)])
+    # This aggregation sorts by its keys, and a leading hash spares most string comparisons.
+    winners = rows.groupBy(F.hash(*keys), *keys).agg(
+        F.max_by(values, rank).alias("_row"), *[F.max_by(name, rank).alias(name) for name in optional]
+    )
+    return winners.select(*keys, "_row.*", *optional).select(*rows.columns)
 
 
 def most_frequent(rows: DataFrame, columns: Sequence[str], n: int = 1) -> list[Row]:

@@ -13,15 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renown.operators.groups import sum_before
-from renown.operators.joins import fan_out_join, lookup
+from renown.operators.joins import fan_out_join, lookup, shuffle_width
 from renown.operators.records import DEFAULT_BUDGET
 from renown.operators.responses import (
     COMMENTS_DISABLED,
+    apply_failure_rules,
     first_comments,
     kept_pages,
     page_comments,
     search_hits,
 )
+from renown.sources.scratch import materialize
 
 _SEARCH_ID = ("product", "country")
 _HIT_ID = (*_SEARCH_ID, "video_rank")
@@ -66,7 +68,7 @@ def known_hits(searches: DataFrame, countries: DataFrame) -> DataFrame:
 
 def _with_available(hits: DataFrame, kept: DataFrame) -> DataFrame:
     """Add ``available``, the number of comments that the video has on the ``kept`` pages."""
-    sizes = kept.groupBy("video_id").agg(F.sum(F.size("comments")).alias("available"))
+    sizes = kept.groupBy("video_id").agg(F.sum("comment_count").alias("available"))
     return lookup(hits, sizes, ["video_id"], "left").fillna(0, ["available"])
 
 
@@ -76,8 +78,10 @@ def _with_decisions(hits: DataFrame, kept: DataFrame, quotas: Quotas) -> DataFra
     # Videos are taken up to a point and none after it, so all earlier offers decide a hit.
     taken = _below(sum_before(offered, _SEARCH_ID, ["video_rank"]), quotas.comments_per_country)
     held = sum_before(F.when(F.col("taken"), offered), _SEARCH_ID, ["video_rank"])
+    # One shuffle serves all windows. Its width is fixed, as these few rows fan out into many.
     return (
         _with_available(hits, kept)
+        .repartition(shuffle_width(hits), "product")
         .withColumn("offered", F.when(_in_video_limit(quotas), offer).otherwise(0))
         .withColumn("taken", taken)
         .withColumn("held_before", held)
@@ -94,27 +98,45 @@ def quota_decisions(
 
 def tagged_comments(hits: DataFrame, pages: DataFrame) -> DataFrame:
     """Every kept comment of every hit. A video that was found twice counts twice."""
-    found = fan_out_join(hits, kept_pages(pages), "video_id", _HIT_ID, ["page_no"])
-    return page_comments(found.select(*_HIT_ID, "video_id", "page_no", "comments"))
+    kept = apply_failure_rules(pages).where("kept").select("video_id", "page_no", "comments")
+    found = fan_out_join(hits, kept, "video_id", _HIT_ID, ["page_no"])
+    return page_comments(found.select(*_HIT_ID, *kept.columns))
 
 
-def collect_comments(
-    hits: DataFrame, pages: DataFrame, quotas: Quotas = DEFAULT_QUOTAS
-) -> DataFrame:
-    """The tagged comments that the quotas allow, with ``seq`` numbering a product's from 0."""
-    offers = first_comments(kept_pages(pages), quotas.comments_per_video)
+def _numbered_pages(hits: DataFrame, kept: DataFrame, quotas: Quotas) -> DataFrame:
+    """One row per taken hit and page of its video, with the ``seq`` of the page's first comment."""
+    offers = first_comments(kept, quotas.comments_per_video)
     first_seq = sum_before(F.col("offered"), ["product"], ["country_ord", "video_rank"])
     taken = (
-        _with_decisions(hits.where(_in_video_limit(quotas)), kept_pages(pages), quotas)
+        _with_decisions(hits.where(_in_video_limit(quotas)), kept, quotas)
         .where(F.col("taken") & (F.col("offered") > 0))
-        .select(*_HIT_ID, "video_id", first_seq.alias("first_seq"))
+        .select(*_HIT_ID, "video_id", first_seq.alias("seq"))
     )
     if quotas.comments_per_video is None:
-        found = fan_out_join(taken, offers, "video_id", _HIT_ID, ["page_no"])
+        found = fan_out_join(materialize(taken, "taken"), offers, "video_id", _HIT_ID, ["page_no"])
     else:
-        found = lookup(taken, offers, ["video_id"])
-    seq = F.col("first_seq") + F.col("comments_before") + F.col("item_pos") - 1
-    return page_comments(found).withColumn("seq", seq).drop("first_seq", "comments_before")
+        found = lookup(taken, offers, ["video_id"], "left")
+    return found.withColumn("seq", F.col("seq") + F.col("comments_before")).drop("comments_before")
+
+
+def collect_comments(
+    hits: DataFrame, pages: DataFrame, quotas: Quotas = DEFAULT_QUOTAS
+) -> DataFrame:
+    """The tagged comments that the quotas allow, with ``seq`` numbering a product's from 0."""
+    numbered = _numbered_pages(hits, kept_pages(pages), quotas).drop("comment_count")
+    return page_comments(numbered).withColumn("seq", F.col("seq") + F.col("item_pos") - 1)
+
+
+def harvest_index(hits: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``seq`` of every tagged comment with all quotas lifted, from page sizes alone."""
+    sizes = materialize(kept_pages(pages).drop("comments"), "page-sizes")
+    item_pos = F.explode(F.sequence(F.lit(1), "comment_count"))
+    seq = (F.col("seq") + F.col("item_pos") - 1).alias("seq")
+    return (
+        _numbered_pages(hits, sizes, NO_QUOTAS)
+        .withColumn("item_pos", item_pos)
+        .select("product", seq, "country", "video_rank", "video_id", "page_no", "item_pos")
+    )
 
 
 def quota_funnel(
@@ -173,7 +195,7 @@ def fetch_problems(searches: DataFrame, pages: DataFrame) -> DataFrame:
     bad_searches = searches.where(F.col("video_ids").isNull()).select(
         F.lit("unreadable search").alias("problem"), *_SEARCH_ID
     )
-    bad_pages = pages.where(F.col("comments").isNull()).select(
+    bad_pages = pages.where(F.col("comment_count").isNull()).select(
         page_problem.alias("problem"), "video_id", "page_no"
     )
     return bad_searches.unionByName(bad_pages, allowMissingColumns=True)

@@ -15,16 +15,22 @@ PAIRS_PER_CELL = 2_000
 _CELLS_PER_TASK = 4
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, before any are merged at run time."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     Adaptive execution splits an oversized join partition only if both sides were shuffled for
     that join and no later step relies on the partitioning. A side that was just grouped by the
     keys, or a grouping that follows, would rule that out. Joining on the keys' hash as well
-    gives the join a partitioning of its own, so the split is always possible.
+    gives the join a partitioning of its own, so the split is always possible. It also makes
+    the join's sort compare integers rather than strings.
     """
     left, right = (side.withColumn("_route", F.hash(*keys)) for side in (rows, table))
-    return left.join(right, [*keys, "_route"], how).drop("_route")
+    return left.join(right, ["_route", *keys], how).drop("_route")
 
 
 def fan_out_join(
@@ -42,7 +48,7 @@ def fan_out_join(
     the grid, chosen by ``left_id``, and a right row to one column, so each pair meets in
     exactly one cell (Okcan and Riedewald, "Processing theta-joins using MapReduce", 2011).
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(left)
     grids = _grid_shapes(left, right, key, pairs_per_cell, _CELLS_PER_TASK * tasks)
     cell = [key, "_line", "_column"]
 

@@ -20,15 +20,10 @@ def page_chains(pages: DataFrame) -> DataFrame:
     ``outcome`` is ``complete`` (no further token), ``broken`` (the page was not saved), ``loop``,
     ``error`` or ``unreadable``. ``resume_token`` is the token on the last page read.
     """
-    failure = F.when(F.col("error").isNotNull(), "error").when(
-        F.col("comments").isNull(), "unreadable"
-    )
+    unreadable = F.col("comment_count").isNull()
+    failure = F.when(F.col("error").isNotNull(), "error").when(unreadable, "unreadable")
     outline = pages.select(
-        *PAGE_ID,
-        "page_token",
-        "next_token",
-        failure.alias("failure"),
-        F.array_size("comments").alias("entries"),
+        *PAGE_ID, "page_token", "next_token", "comment_count", failure.alias("failure")
     )
     outline = materialize(outline, "outline")
     stretches = materialize(_straight_stretches(_linked_pages(outline)), "stretches")
@@ -42,7 +37,7 @@ def page_chains(pages: DataFrame) -> DataFrame:
         .groupBy("video_id")
         .agg(
             F.sum("pages").alias("pages"),
-            F.sum("entries").alias("entries"),
+            F.sum("comment_count").alias("comment_count"),
             F.max_by(F.struct("ending", "next_token"), "hops").alias("last"),
         )
     )
@@ -52,7 +47,7 @@ def page_chains(pages: DataFrame) -> DataFrame:
         "video_id",
         F.coalesce("last.ending", "first_failure", F.lit("broken")).alias("outcome"),
         F.coalesce("pages", F.lit(0)).alias("pages_read"),
-        F.coalesce("entries", F.lit(0)).alias("comments_read"),
+        F.coalesce("comment_count", F.lit(0)).alias("comments_read"),
         F.col("last.next_token").alias("resume_token"),
     )
 
@@ -76,7 +71,7 @@ def _linked_pages(outline: DataFrame) -> DataFrame:
     target = F.when(F.col("answer.failure").isNull(), F.col("answer.page_no"))
     readable = outline.where(F.col("failure").isNull())
     return lookup(readable, answers, ["video_id", "next_token"], "left").select(
-        *PAGE_ID, "entries", "next_token", target.alias("target"), ending.alias("ending")
+        *PAGE_ID, "comment_count", "next_token", target.alias("target"), ending.alias("ending")
     )
 
 
@@ -107,8 +102,8 @@ def _straight_stretches(linked: DataFrame) -> DataFrame:
         .groupBy("video_id", "block", "node")
         .agg(
             F.count("*").alias("pages"),
-            F.sum("entries").alias("entries"),
+            F.sum("comment_count").alias("comment_count"),
             F.max_by(F.struct("target", "ending", "next_token"), "page_no").alias("last"),
         )
-        .select("video_id", "node", "pages", "entries", "last.*")
+        .select("video_id", "node", "pages", "comment_count", "last.*")
     )

@@ -11,6 +11,8 @@ from renown.operators.joins import lookup
 
 BUILT_IN_PRODUCT = "samsung S24"
 REFRESH_INTERVAL = timedelta(days=15)
+# A user waits 3 minutes for a new product, and then looks ten times, 30 seconds apart.
+PATIENCE = timedelta(seconds=180 + 9 * 30)
 
 
 def resolve_products(requests: DataFrame, built_in: str = BUILT_IN_PRODUCT) -> DataFrame:
@@ -57,6 +59,22 @@ def successful_refreshes(requests: DataFrame) -> DataFrame:
     return runs.select("product", F.col("finished_at").alias("refreshed_at"))
 
 
+def request_waits(requests: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
+    """Per day, how many users' requests succeeded while they waited, later, or not at all."""
+    succeeded = F.col("status") == "success"
+    wait = F.col("finished_at") - F.col("requested_at")
+    return (
+        requests.where(F.col("product_name").isNotNull())
+        .groupBy(F.to_date("requested_at").alias("requested_on"))
+        .agg(
+            F.count("*").alias("request_count"),
+            F.count_if(succeeded & (wait <= patience)).alias("in_time"),
+            F.count_if(succeeded & (wait > patience)).alias("too_late"),
+            F.count_if(F.col("status") == "failed").alias("failed"),
+        )
+    )
+
+
 def in_utc(time: datetime) -> datetime:
     """The same moment in UTC. A time without a zone is taken to be in UTC already."""
     return time.astimezone(timezone.utc) if time.tzinfo else time.replace(tzinfo=timezone.utc)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from renown.functions.evaluation import with_computed
 from renown.functions.json_text import parse_nested_object
 from renown.operators.groups import newest, sum_before, top_n, with_sum_before
 from renown.operators.joins import lookup
@@ -47,39 +46,45 @@ def search_hits(searches: DataFrame) -> DataFrame:
     )
 
 
-def current_pages(fetches: DataFrame) -> DataFrame:
-    """The latest fetch of each page, with its body parsed into ``next_token`` and ``comments``.
+def fetches_of(hits: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The fetches of the videos among ``hits``, so that no other body needs parsing."""
+    return lookup(fetches, hits.select("video_id").distinct(), ["video_id"], "left_semi")
+
 
-    ``comments`` is null if the call failed or the body has no readable list of entries.
+def parse_fetches(fetches: DataFrame) -> DataFrame:
+    """Replace each fetch's ``body`` by ``next_token``, ``comments`` and ``comment_count``.
+
+    They are null if the call failed or the body has no readable list of entries.
     """
     body = parse_nested_object(F.when(F.col("error").isNull(), F.col("body")), PAGE_FIELDS)
-    parsed = with_computed(fetches, parsed=body).select(
-        *PAGE_ID,
-        *FETCH_ORDER,
-        "page_token",
-        "error",
-        F.col("parsed.nextPageToken").alias("next_token"),
-        F.col("parsed.items.snippet.topLevelComment.snippet").cast(COMMENT_LIST).alias("comments"),
+    return fetches.withColumn("body", body).select(
+        *[name for name in fetches.columns if name != "body"],
+        F.col("body.nextPageToken").alias("next_token"),
+        F.col("body.items.snippet.topLevelComment.snippet").cast(COMMENT_LIST).alias("comments"),
+        F.array_size("body.items").alias("comment_count"),
     )
-    return newest(parsed, PAGE_ID, FETCH_ORDER)
 
 
-def page_comments(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per entry of ``comments``, with ``item_pos`` from 1, ``updated_at`` and ``text``.
+def current_pages(fetches: DataFrame) -> DataFrame:
+    """The latest fetch of each page, parsed. A query that only counts comments moves no text."""
+    parsed = ("next_token", "comments", "comment_count")
+    return newest(parse_fetches(fetches), PAGE_ID, FETCH_ORDER, optional=parsed)
 
-    With ``keep_empty``, a page without entries gives one row in which these three are null.
-    """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
+
+def page_comments(pages: DataFrame) -> DataFrame:
+    """One row per entry of ``comments``, with ``item_pos`` from 1, ``updated_at`` and ``text``."""
     others = [name for name in pages.columns if name != "comments"]
-    entries = pages.select(*others, explode("comments").alias("pos", "comment"))
-    return entries.select(*others, (F.col("pos") + 1).alias("item_pos"), "comment.*")
+    # An inner explode would make Spark add a test for empty lists that parses each body again.
+    entries = pages.select(*others, F.posexplode_outer("comments").alias("pos", "comment"))
+    item_pos = (F.col("pos") + 1).alias("item_pos")
+    return entries.where("pos IS NOT NULL").select(*others, item_pos, "comment.*")
 
 
 def apply_failure_rules(pages: DataFrame) -> DataFrame:
     """Mark each current page as ``kept`` or not, and add the ``outcome`` of its video.
 
     Disabled comments drop all pages of a video. Any other error drops the failed page and the
-    ones after it. A dropped page keeps its row but loses its ``comments``.
+    ones after it.
     """
     failures = (
         pages.where(F.col("error").isNotNull())
@@ -92,27 +97,25 @@ def apply_failure_rules(pages: DataFrame) -> DataFrame:
     disabled, first_failed = F.col("disabled"), F.col("first_failed")
     outcome = F.when(first_failed.isNull(), "ok").when(disabled, "disabled").otherwise("partial")
     kept = first_failed.isNull() | (~disabled & (F.col("page_no") < first_failed))
-    return lookup(pages, failures, ["video_id"], "left").select(
-        *PAGE_ID,
-        outcome.alias("outcome"),
-        kept.alias("kept"),
-        F.when(kept, F.col("comments")).alias("comments"),
-    )
+    judged = lookup(pages, failures, ["video_id"], "left")
+    return judged.select(*pages.columns, outcome.alias("outcome"), kept.alias("kept"))
 
 
 def kept_pages(pages: DataFrame) -> DataFrame:
     """The current pages that pass the failure rules and have at least one comment."""
-    return apply_failure_rules(pages).where(F.size("comments") > 0).select(*PAGE_ID, "comments")
+    kept = apply_failure_rules(pages).where("kept AND comment_count > 0")
+    return kept.select(*PAGE_ID, "comments", "comment_count")
 
 
 def video_outcomes(pages: DataFrame) -> DataFrame:
     """Per video, its ``outcome`` and how many pages and comments the failure rules keep."""
+    kept_count = F.when(F.col("kept"), F.col("comment_count"))
     return (
         apply_failure_rules(pages)
         .groupBy("video_id", "outcome")
         .agg(
             F.count_if("kept").alias("pages_kept"),
-            F.coalesce(F.sum(F.array_size("comments")), F.lit(0)).alias("comments_kept"),
+            F.coalesce(F.sum(kept_count), F.lit(0)).alias("comments_kept"),
         )
     )
 
@@ -122,7 +125,7 @@ def first_comments(kept: DataFrame, cap: int | None) -> DataFrame:
 
     Adds ``comments_before``, the number of the video's comments on earlier pages.
     """
-    size = F.size("comments")
+    size = F.col("comment_count")
     if cap is None:
         return with_sum_before(
             kept, ["video_id"], "page_no", size, "comments_before", _PAGE_NO_BITS
@@ -131,7 +134,8 @@ def first_comments(kept: DataFrame, cap: int | None) -> DataFrame:
     leading = top_n(kept, ["video_id"], ["page_no"], cap, "_place").drop("_place")
     numbered = leading.withColumn("comments_before", sum_before(size, ["video_id"], ["page_no"]))
     room = (cap - F.col("comments_before")).cast("int")
-    return numbered.where(room > 0).withColumn("comments", F.slice("comments", 1, room))
+    cut = {"comments": F.slice("comments", 1, room), "comment_count": F.least(size, room)}
+    return numbered.where(room > 0).withColumns(cut)
 
 
 def capped_comments(pages: DataFrame, cap: int | None = 20) -> DataFrame:

@@ -25,9 +25,14 @@ def unusable_reason() -> Column:
     return F.when(~labelled, "unknown polarity").when(~has_text(F.col("reviews")), "no text")
 
 
+def usable_reviews(reviews: DataFrame) -> DataFrame:
+    """The reviews with a known polarity and a text that is not blank."""
+    return reviews.where(unusable_reason().isNull())
+
+
 def labelled_examples(reviews: DataFrame) -> DataFrame:
     """The usable reviews as ``text`` and ``label``. A fifth are marked ``held_out`` for testing."""
-    return reviews.where(unusable_reason().isNull()).select(
+    return usable_reviews(reviews).select(
         "review_id",
         polarity_label(F.col("polarity")).alias("label"),
         (F.col("review_id") % HELD_OUT_ONE_IN == 0).alias("held_out"),
@@ -35,6 +40,13 @@ def labelled_examples(reviews: DataFrame) -> DataFrame:
     )
 
 
+def with_review_ids(reviews: DataFrame) -> DataFrame:
+    """Give scanned reviews a unique ``review_id`` that holds out all copies of a text or none."""
+    remainder = F.pmod(F.xxhash64("reviews"), F.lit(HELD_OUT_ONE_IN))
+    review_id = F.monotonically_increasing_id() * HELD_OUT_ONE_IN + remainder
+    return reviews.select(review_id.alias("review_id"), "*")
+
+
 def unusable_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews that training leaves out, with the ``reason``."""
     return reviews.withColumn("reason", unusable_reason()).where(F.col("reason").isNotNull())

@@ -49,25 +49,15 @@ def term_counts(
     )
 
 
-def _neighbour_counts(comments: DataFrame, stops: DataFrame) -> DataFrame:
-    """Count each product's stems by the stem that follows, which is null if no word does.
-
-    This one pass over the texts gives both the word counts and the pair counts.
-    """
+def pair_counts(comments: DataFrame, stops: DataFrame) -> DataFrame:
+    """How often each ``stem`` is directly followed by each ``next_stem`` in a product's texts."""
     tokenized = with_computed(comments.select("product", "text"), word=cloud_tokens(F.col("text")))
     following = F.slice("word", 2, F.array_size("word")).alias("next_word")
-    neighbours = tokenized.select("product", F.inline(F.arrays_zip("word", following)))
-    next_stops = stops.select(F.col("word").alias("next_word"), F.lit(True).alias("next_is_stop"))
-    kept = lookup(neighbours, stops, ["word"], "left_anti")
-    next_stem = F.when(F.col("next_is_stop").isNull(), singular(F.col("next_word")))
-    return (
-        lookup(kept, next_stops, ["next_word"], "left")
-        .groupBy("product", singular(F.col("word")).alias("stem"), next_stem.alias("next_stem"))
-        .agg(
-            F.count("*").alias("frequency"),
-            F.bool_or(~looks_plural(F.col("word"))).alias("is_singular"),
-        )
-    )
+    pairs = tokenized.select("product", F.inline(F.arrays_zip("word", following))).dropna()
+    for side in ("word", "next_word"):
+        pairs = lookup(pairs, stops.toDF(side), [side], "left_anti")
+    stems = singular(F.col("word")).alias("stem"), singular(F.col("next_word")).alias("next_stem")
+    return pairs.groupBy("product", *stems).agg(F.count("*").alias("frequency"))
 
 
 def likelihood_ratio(together: Column, first: Column, second: Column, total: Column) -> Column:
@@ -81,21 +71,38 @@ def likelihood_ratio(together: Column, first: Column, second: Column, total: Col
     return F.when(F.least(*[seen for seen, _, _ in cells]) >= 0, 2 * sum(terms))
 
 
+def _possible_phrases(pairs: DataFrame, terms: DataFrame, threshold: float) -> DataFrame:
+    """Add the product's ``word_total`` to its pairs, and drop those that cannot be phrases.
+
+    Among N words, a pair seen k times scores at most 2k(ln(N/k) + 1) for being more common than
+    chance. For being rarer than chance it scores at most 2N(m/(N - m))^2, where m is the count
+    of its more frequent word. So only pairs that recur or hold a very common word remain.
+    """
+    total, count = F.col("word_total"), F.col("frequency")
+    totals = terms.groupBy("product").agg(F.sum(count).alias("word_total"))
+    # A product has few words this common, and none below a quarter of the threshold matters.
+    is_common = (F.sqrt(2 * total / threshold) * count >= total - count) & (count >= threshold / 4)
+    corpora = (
+        lookup(terms, totals, ["product"])
+        .where(is_common)
+        .groupBy("product")
+        .agg(F.collect_list("stem").alias("common"))
+        .join(totals, "product", "right")
+    )
+    recurs = 2 * count * (F.log(total / count) + 1) >= threshold
+    holds_common = F.arrays_overlap("common", F.array("stem", "next_stem"))
+    sized = lookup(pairs, materialize(corpora, "corpora"), ["product"])
+    return sized.where(recurs | holds_common).drop("common")
+
+
 def _terms_and_phrases(
     comments: DataFrame, stops: DataFrame, threshold: float
 ) -> tuple[DataFrame, DataFrame]:
-    neighbours = materialize(_neighbour_counts(comments, stops), "neighbours")
-    terms = neighbours.groupBy("product", "stem").agg(
-        _shown_term(F.bool_or("is_singular")).alias("term"), F.sum("frequency").alias("frequency")
-    )
-    totals = neighbours.groupBy("product").agg(F.sum("frequency").alias("word_total"))
-    counted = F.struct("term", "frequency")
-    firsts = terms.select("product", "stem", counted.alias("first"))
-    seconds = terms.select("product", F.col("stem").alias("next_stem"), counted.alias("second"))
-
-    pairs = neighbours.where(F.col("next_stem").isNotNull())
-    pairs = lookup(pairs, lookup(firsts, totals, ["product"]), ["product", "stem"])
-    pairs = lookup(pairs, seconds, ["product", "next_stem"])
+    terms = materialize(term_counts(comments, stops), "terms")
+    pairs = _possible_phrases(pair_counts(comments, stops), terms, threshold)
+    for stem, side in (("stem", "first"), ("next_stem", "second")):
+        counted = F.col("stem").alias(stem), F.struct("term", "frequency").alias(side)
+        pairs = lookup(pairs, terms.select("product", *counted), ["product", stem])
     score = likelihood_ratio(
         F.col("frequency"), F.col("first.frequency"), F.col("second.frequency"), F.col("word_total")
     )
@@ -133,14 +140,12 @@ def word_cloud(
 ) -> DataFrame:
     """Each product's most frequent words and phrases. A phrase's count comes off its words."""
     terms, phrases = _terms_and_phrases(comments, stops, threshold)
-    phrase_then_words = F.array_prepend(F.split("phrase", " "), F.col("phrase"))
-    change = F.when(F.col("pos") == 0, F.col("frequency")).otherwise(-F.col("frequency"))
-    changes = phrases.select("*", F.posexplode(phrase_then_words).alias("pos", "term")).select(
-        "product", "term", change.alias("frequency")
-    )
-    counts = (
-        terms.unionByName(changes)
+    phrases = materialize(phrases.select("product", "phrase", "frequency"), "phrases")
+    in_phrases = (
+        phrases.withColumn("term", F.explode(F.split("phrase", " ")))
         .groupBy("product", "term")
-        .agg(F.sum("frequency").alias("frequency"))
+        .agg(F.sum("frequency").alias("in_phrases"))
     )
-    return rank_terms(counts.where(F.col("frequency") > 0), size=size)
+    alone = (F.col("frequency") - F.coalesce("in_phrases", F.lit(0))).alias("frequency")
+    words = lookup(terms, in_phrases, ["product", "term"], "left").select("product", "term", alone)
+    return rank_terms(words.where(F.col("frequency") > 0).union(phrases), size=size)

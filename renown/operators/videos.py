@@ -10,8 +10,14 @@ from renown.functions.text import words
 from renown.models.scorer import Scorer
 from renown.operators.groups import top_n
 from renown.operators.joins import fan_out_join, lookup
-from renown.operators.reports import COUNTS, sentiment_counts, summed_counts, with_verdict
-from renown.operators.responses import apply_failure_rules, page_comments
+from renown.operators.reports import COUNTS, summed_counts, tally, with_verdict
+from renown.operators.responses import (
+    apply_failure_rules,
+    current_pages,
+    fetches_of,
+    page_comments,
+    parse_fetches,
+)
 from renown.sources.scratch import materialize
 
 SEARCH_RADIUS_KM = 100.0
@@ -85,28 +91,33 @@ def most_relevant(matches: DataFrame, limit: int = 5) -> DataFrame:
     return ranked.select("product", "country", "video_rank", "video_id", "relevance")
 
 
-def video_tallies(pages: DataFrame, scorer: Scorer) -> DataFrame:
-    """Score all kept comments and tally them per video; a video without any has zeros."""
-    comments = page_comments(apply_failure_rules(pages), keep_empty=True)
-    return scorer.score(comments).groupBy("video_id").agg(*sentiment_counts("item_pos"))
+def video_tallies(fetches: DataFrame, scorer: Scorer) -> DataFrame:
+    """The tally of each video's kept comments; a video without any has zeros.
+
+    Each fetch is scored where it is read, so only counts are shuffled, never texts.
+    """
+    comments = page_comments(parse_fetches(fetches).select("fetch_id", "comments"))
+    per_fetch = tally(scorer.score(comments), ["fetch_id"])
+    judged = apply_failure_rules(current_pages(fetches)).join(per_fetch, "fetch_id", "left")
+    if_kept = {name: F.when(F.col("kept"), F.col(name)) for name in COUNTS}
+    return judged.withColumns(if_kept).groupBy("video_id").agg(*summed_counts())
 
 
-def video_verdicts(pages: DataFrame, videos: DataFrame, scorer: Scorer) -> DataFrame:
+def video_verdicts(fetches: DataFrame, videos: DataFrame, scorer: Scorer) -> DataFrame:
     """Each fetched video's tally and verdict, with its title if the index has one."""
     titles = videos.select("video_id", "title").distinct()
-    titled = video_tallies(pages, scorer).join(titles, "video_id", "left")
+    titled = video_tallies(fetches, scorer).join(titles, "video_id", "left")
     return with_verdict(titled.select("video_id", "title", *COUNTS))
 
 
-def search_verdicts(hits: DataFrame, pages: DataFrame, scorer: Scorer) -> DataFrame:
+def search_verdicts(hits: DataFrame, fetches: DataFrame, scorer: Scorer) -> DataFrame:
     """The verdict per product and country from all comments of its videos.
 
     Only videos that were found are scored, each once, however many searches found it.
     """
     hits = materialize(hits.select("product", "country", "video_id"), "hits")
-    found = lookup(pages, hits.select("video_id").distinct(), ["video_id"], "left_semi")
     return with_verdict(
-        lookup(hits, video_tallies(found, scorer), ["video_id"], "left")
+        lookup(hits, video_tallies(fetches_of(hits, fetches), scorer), ["video_id"], "left")
         .groupBy("product", "country")
         .agg(F.count("*").alias("video_count"), *summed_counts())
     )

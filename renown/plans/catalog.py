@@ -41,7 +41,8 @@ class ListingTable:
     listing rows are derived from them, so batches can come in any order and more than once.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 30) -> None:
+        self._compact_after = compact_after
         self._listing = VersionedTable(spark, path, _LISTING_SCHEMA, ["url"])
         self._sightings = VersionedTable(
             spark, f"{path}/sightings", _SIGHTING_SCHEMA, ["url", "save_id"]
@@ -54,12 +55,10 @@ class ListingTable:
         addresses = saves.select("url").distinct()
         affected = lookup(self._sightings.read(), addresses, ["url"], "left_semi")
         self._listing.replace(listing_history(affected))
+        for table in (self._sightings, self._listing):
+            if table.pending_changes() >= self._compact_after:
+                table.compact()
 
     def read(self) -> DataFrame:
         """One row per address and title."""
         return self._listing.read()
-
-    def compact(self) -> None:
-        """Fold the merged batches into one full version."""
-        self._sightings.compact()
-        self._listing.compact()

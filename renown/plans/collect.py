@@ -13,10 +13,9 @@ from renown.operators.harvest import (
     fetch_problems,
     known_hits,
 )
-from renown.operators.joins import lookup
 from renown.operators.records import encode_records, last_deliveries, run_comments
 from renown.operators.requests import for_products
-from renown.operators.responses import current_pages, current_searches
+from renown.operators.responses import current_pages, current_searches, fetches_of
 from renown.plans.parallel import run_together
 from renown.sources.scratch import materialize
 from renown.sources.tables import read_table
@@ -52,7 +51,8 @@ def problem_table(spark: SparkSession, path: str) -> VersionedTable:
 def publish(comments: DataFrame, topic: Topic, run_id: int) -> None:
     """Append a run's comments to the topic, leaving out any that an earlier attempt has sent."""
     if topic.exists():
-        comments = comments.join(run_comments(topic.read(), run_id), ["product", "seq"], "left_anti")
+        sent = run_comments(topic.read(), run_id).select("product", "seq").distinct()
+        comments = comments.join(sent, sent.columns, "left_anti")
     topic.append(encode_records(comments, run_id))
 
 
@@ -66,14 +66,12 @@ def collect_and_publish(
 ) -> DataFrame:
     """Collect the comments of ``products``, or of all, and return them as the topic has them.
 
-    Only the pages of videos that the searches found are parsed. Unreadable answers and disabled
-    videos do not stop the job; they are listed in ``problems``.
+    Unreadable answers and disabled videos do not stop the job; they are listed in ``problems``.
     """
     responses = for_products(answers.search_responses, products)
     searches = materialize(current_searches(responses), "searches")
     hits = known_hits(searches, answers.countries)
-    videos = hits.select("video_id").distinct()
-    fetches = lookup(answers.comment_pages, videos, ["video_id"], "left_semi")
+    fetches = answers.comment_pages if products is None else fetches_of(hits, answers.comment_pages)
     pages = materialize(current_pages(fetches), "pages")
 
     steps = [lambda: publish(collect_comments(hits, pages, quotas), topic, run_id)]

@@ -20,7 +20,12 @@ from renown.models.finetune import (
 )
 from renown.models.term_weights import WEIGHT_SCHEMA, fit_term_weights
 from renown.models.tokenizer import Tokenizer
-from renown.operators.reviews import label_balance, labelled_examples, unusable_reviews
+from renown.operators.reviews import (
+    label_balance,
+    labelled_examples,
+    unusable_reviews,
+    usable_reviews,
+)
 from renown.plans.parallel import run_together
 from renown.plans.refresh import refresh_store
 from renown.schemas import TABLE_SCHEMAS
@@ -40,7 +45,7 @@ _COMPARISON_SCHEMA = (
 
 @dataclass(frozen=True)
 class TrainingReport:
-    """What a training run found: reviews per label, and quality on fitted and held-out rows."""
+    """What a training run found: usable reviews per label, and fitted and held-out quality."""
 
     balance: list[Row]
     metrics: list[Row]
@@ -62,7 +67,7 @@ def train_classifier(
     classifier, balance, _ = run_together(
         spark,
         lambda: TextClassifier.fit(examples.where(~F.col("held_out")), recipe),
-        lambda: sorted(label_balance(reviews).collect()),
+        lambda: sorted(label_balance(usable_reviews(reviews)).collect()),
         lambda: unusable_review_table(spark, model_path).overwrite(unusable_reviews(reviews)),
     )
     scored, _ = run_together(
@@ -124,10 +129,18 @@ def score_with_saved_classifier(model_path: str, topic: Topic, store: ProductSto
 
 
 def weight_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Learned word weights. ``LexiconScorer`` takes this table as it is."""
+    """Learned word weights."""
     return VersionedTable(spark, path, WEIGHT_SCHEMA)
 
 
+def load_weight_scorer(spark: SparkSession, path: str) -> LexiconScorer:
+    """The fixed scorer with the weights that were last learned into ``path``."""
+    table = weight_table(spark, path)
+    if not table.versions.committed():
+        raise FileNotFoundError(f"No weights have been written to {path}")
+    return LexiconScorer(table.read())
+
+
 def learn_weights(reviews: DataFrame, lexicon: DataFrame, path: str) -> DataFrame:
     """Fit new weights for the lexicon's words on all usable reviews, and write them."""
     table = weight_table(reviews.sparkSession, path)

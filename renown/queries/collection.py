@@ -21,8 +21,12 @@ def _hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     return harvest.known_hits(_searches(spark, sf_dir), read_table(spark, sf_dir, "countries"))
 
 
+def _fetches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "comment_pages", spread=True)
+
+
 def _pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return responses.current_pages(read_table(spark, sf_dir, "comment_pages", spread=True))
+    return responses.current_pages(_fetches(spark, sf_dir))
 
 
 def search_results_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,10 +62,7 @@ def tag_comment_country(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def record_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's whole harvest, numbered from 0 in collection order."""
-    hits, pages = _hits(spark, sf_dir), _pages(spark, sf_dir)
-    return harvest.collect_comments(hits, pages, harvest.NO_QUOTAS).select(
-        "product", "seq", "country", "video_rank", "video_id", "page_no", "item_pos"
-    )
+    return harvest.harvest_index(_hits(spark, sf_dir), _pages(spark, sf_dir))
 
 
 def country_soft_quota(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,10 +114,10 @@ def top_videos(spark: SparkSession, sf_dir: str) -> DataFrame:
 def video_reputation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdict that each video's comments give."""
     index = read_table(spark, sf_dir, "videos")
-    return videos.video_verdicts(_pages(spark, sf_dir), index, lexicon_scorer(spark, sf_dir))
+    return videos.video_verdicts(_fetches(spark, sf_dir), index, lexicon_scorer(spark, sf_dir))
 
 
 def geo_search_reputation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Country verdicts from the comments of the videos that the index search finds."""
     hits = top_videos(spark, sf_dir)
-    return videos.search_verdicts(hits, _pages(spark, sf_dir), lexicon_scorer(spark, sf_dir))
+    return videos.search_verdicts(hits, _fetches(spark, sf_dir), lexicon_scorer(spark, sf_dir))

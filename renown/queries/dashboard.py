@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renown.functions.sentiment import NEGATIVE, POSITIVE
+from renown.functions.sentiment import NEGATIVE, POSITIVE, class_color, class_name
 from renown.operators import estimates, reports, terms
 from renown.operators.comments import apply_filters, comment_filter, corpus_pieces
 from renown.plans.dashboard import build_dashboard
@@ -50,6 +50,19 @@ def filter_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     return apply_filters(_stored(spark, sf_dir), filters)
 
 
+def sentiment_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The name and chart colour of each stored comment's class."""
+    sentiment = F.col("sentiment")
+    labels = class_name(sentiment).alias("class_name"), class_color(sentiment).alias("color")
+    return _stored(spark, sf_dir).select("product", "seq", sentiment, *labels)
+
+
+def country_coordinates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each stored comment of a known country lies on the map."""
+    places = _stored(spark, sf_dir).select("product", "seq", "country")
+    return reports.with_coordinates(places, _countries(spark, sf_dir))
+
+
 def sentiment_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The donut chart's data per product and country."""
     return reports.class_shares(_tallies(spark, sf_dir))
@@ -60,6 +73,11 @@ def country_reputation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.map_markers(_tallies(spark, sf_dir), _countries(spark, sf_dir))
 
 
+def marker_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Only the texts of the map's markers: the popup line and the point that was searched."""
+    return country_reputation(spark, sf_dir).select("product", "country", "popup", "search_point")
+
+
 def country_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best-liked and ten least-liked products in each country."""
     return reports.leaderboard(_tallies(spark, sf_dir), _countries(spark, sf_dir))

@@ -46,6 +46,17 @@ UNION ALL SELECT 'sentiment', * FROM stored_comments WHERE sentiment = 0
 UNION ALL SELECT 'both', * FROM stored_comments WHERE country = 'France' AND sentiment = 0
 """
 
+SENTIMENT_LABELS = """
+SELECT product, seq, sentiment,
+       CASE WHEN sentiment = 1 THEN 'positive' WHEN sentiment <> 1 THEN 'negative' END AS class_name,
+       CASE sentiment WHEN 1 THEN 'green' WHEN 0 THEN 'red' END AS color
+FROM stored_comments
+"""
+
+COUNTRY_COORDINATES = """
+SELECT product, seq, country, latitude, longitude FROM stored_comments JOIN countries USING (country)
+"""
+
 SENTIMENT_DISTRIBUTION = """
 SELECT product, country, sentiment, if(sentiment = 1, 'positive', 'negative') AS class_name,
        if(sentiment = 1, 'green', 'red') AS color, count(*) AS comment_count,
@@ -62,6 +73,8 @@ SELECT product, country, latitude, longitude, pos_count, neg_count, color,
 FROM markers
 """
 
+MARKER_TEXT = f"SELECT product, country, popup, search_point FROM ({COUNTRY_REPUTATION})"
+
 COUNTRY_LEADERBOARD = f"""
 WITH {_MARKERS}
 SELECT country, color,

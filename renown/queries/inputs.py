@@ -52,7 +52,7 @@ def scratch_topic(spark: SparkSession) -> FolderTopic:
 
 
 def scratch_store(spark: SparkSession, folder: str) -> ProductStore:
-    """A new store in scratch space that starts as a copy of the stored comments."""
+    """A new store in scratch space that starts as the table of stored comments."""
     store = ProductStore(spark, scratch_path(spark, "store"))
-    store.overwrite(read_table(spark, folder, "stored_comments"))
+    store.adopt(table_path(folder, "stored_comments"))
     return store

@@ -54,6 +54,11 @@ def stale_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return requests.stale_products(refreshes, AS_OF)
 
 
+def request_waits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day, how many requested results were ready before the dashboard stopped waiting."""
+    return requests.request_waits(read_table(spark, sf_dir, "product_requests"))
+
+
 def stored_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products that have a stored result, with their numbers of rows and files."""
     stored = read_table(spark, sf_dir, "stored_comments")

@@ -28,6 +28,14 @@ SELECT product, max(finished_at) AS refreshed_at,
 FROM requests WHERE status = 'success' GROUP BY product HAVING age_days >= 15
 """
 
+REQUEST_WAITS = """
+SELECT requested_at::DATE AS requested_on, count(*) AS request_count,
+       count(*) FILTER (status = 'success' AND epoch(finished_at - requested_at) <= 450) AS in_time,
+       count(*) FILTER (status = 'success' AND epoch(finished_at - requested_at) > 450) AS too_late,
+       count(*) FILTER (status = 'failed') AS failed
+FROM product_requests WHERE product_name IS NOT NULL GROUP BY ALL
+"""
+
 PRODUCT_STORE_READ = """
 SELECT product, seq, text, country, updated_at, sentiment
 FROM stored_comments

@@ -30,8 +30,11 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _latest_tallies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    scored = lexicon_scorer(spark, sf_dir).score(latest_comments(spark, sf_dir))
-    return reports.country_tallies(scored)
+    """Word weights cost less than a shuffle, so texts are scored before runs are compared."""
+    comments = records.valid_comments(decoded_topic(spark, sf_dir))
+    scored = lexicon_scorer(spark, sf_dir).score(comments)
+    classes = scored.select(*RECORD_ID, *COMMENT_ID, "country", "sentiment")
+    return reports.country_tallies(records.latest_runs(classes))
 
 
 def topic_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,6 +42,11 @@ def topic_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "topic_records")
 
 
+def encode_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored comments as the binary key and value records that a publisher sends."""
+    return records.encode_records(read_table(spark, sf_dir, "stored_comments"), RUN_ID)
+
+
 def topic_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay the stored comments onto a new topic, and read its records back as text."""
     topic = scratch_topic(spark)

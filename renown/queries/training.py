@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renown.functions import tensors
-from renown.functions.sentiment import class_name
+from renown.functions.sentiment import class_name, polarity_label
 from renown.models import epochs
 from renown.models.classifier import TextClassifier
 from renown.operators import metrics, reviews
@@ -32,6 +32,16 @@ def preview_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reviews.preview(_reviews(spark, sf_dir), "review_id", PREVIEW_SLICES)
 
 
+def remap_polarity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each review's training label, and the reason if training cannot use the review."""
+    return _reviews(spark, sf_dir).select(
+        "review_id",
+        "polarity",
+        polarity_label(F.col("polarity")).alias("label"),
+        reviews.unusable_reason().alias("unusable_reason"),
+    )
+
+
 def label_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of reviews per training label."""
     return reviews.label_balance(_reviews(spark, sf_dir))

@@ -1,5 +1,7 @@
 """The review and metric queries stated in DuckDB SQL."""
 
+from renown.queries.shared_sql import HAS_TEXT
+
 _EVALUATED = """
 evaluated_rows AS (
     SELECT row_id, model_name, epoch_no, label, logits[1]::DOUBLE AS neg, logits[2]::DOUBLE AS pos,
@@ -17,6 +19,13 @@ UNION ALL SELECT 'training', * FROM numbered WHERE row_pos < 10000
 UNION ALL SELECT 'single', * FROM numbered WHERE row_pos = 77
 """
 
+REMAP_POLARITY = f"""
+SELECT review_id, polarity, if(polarity IN (1, 2), polarity - 1, polarity) AS label,
+       CASE WHEN polarity IS NULL OR polarity NOT IN (1, 2) THEN 'unknown polarity'
+            WHEN text IS NULL OR NOT {HAS_TEXT} THEN 'no text' END AS unusable_reason
+FROM (SELECT *, reviews AS text FROM labelled_reviews)
+"""
+
 LABEL_BALANCE = """
 SELECT if(polarity IN (1, 2), polarity - 1, polarity) AS label, count(*) AS review_count
 FROM labelled_reviews WHERE polarity IS NOT NULL GROUP BY ALL

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The absolute address, with its scheme, of a file or folder that must exist."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getPath().toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     file_system, location = locate(spark, folder)

@@ -34,8 +34,3 @@ def write_review_csv(reviews: DataFrame, path: str, header: bool = False) -> Non
     """Write reviews to a new folder, in the form that ``read_review_csv`` takes."""
     writer = reviews.select(*REVIEW_COLUMNS).write.options(**_DIALECT)
     writer.csv(path, header=header, quoteAll=True, lineSep="\n")
-
-
-def with_content_ids(reviews: DataFrame) -> DataFrame:
-    """Add a ``review_id`` made from the text, so that copies are all held out or all fitted on."""
-    return reviews.select(F.xxhash64("reviews").alias("review_id"), "*")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from renown.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Small row groups let a reader split a file over tasks, and skip most of it by its statistics.
+PARQUET_OPTIONS = {"parquet.block.size": str(8 << 20)}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,5 +50,5 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into scratch space and return a scan of the written table."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

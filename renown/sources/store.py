@@ -18,6 +18,7 @@ ORIGIN_COLUMNS = ("run_id", "partition_no", "record_offset")
 ALL_COLUMNS = (*COMMENT_COLUMNS, *ORIGIN_COLUMNS)
 DEFAULT_BUCKETS = 8
 
+_SLICE_BITS, _SLICES = 14, 32
 _SCHEMA = (
     f"{TABLE_SCHEMAS['stored_comments']}, "
     "run_id bigint, partition_no int, record_offset bigint, buckets int, bucket int"
@@ -40,7 +41,7 @@ class ProductStore:
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self._buckets = buckets
         self._table = VersionedTable(
-            spark, path, _SCHEMA, ["product"], latest_runs, partition_by=["buckets", "bucket"]
+            spark, path, _SCHEMA, ["product"], latest_runs, ["buckets", "bucket"], grouped=True
         )
         self.versions = self._table.versions
 
@@ -62,8 +63,12 @@ class ProductStore:
         """All stored comments, or those of one product. An unknown product has none."""
         if product is None:
             return self._table.read().select(*columns)
-        wanted = (F.col("bucket") == _bucket_of(F.lit(product))) & (F.col("product") == product)
-        return self._table.read(wanted).select(*columns)
+        in_bucket = F.col("bucket").eqNullSafe(_bucket_of(F.lit(product)))
+        return self._table.read(in_bucket & (F.col("product") == product)).select(*columns)
+
+    def adopt(self, path: str) -> None:
+        """Start from an existing Parquet table of scored comments, without copying it."""
+        self._table.adopt(path)
 
     def overwrite(self, comments: DataFrame) -> None:
         """Make ``comments`` the whole store."""
@@ -86,12 +91,13 @@ class ProductStore:
         self.overwrite(self.read(columns=ALL_COLUMNS))
 
     def _laid_out(self, comments: DataFrame) -> DataFrame:
-        """Group rows by bucket. Rebalancing splits a hot product's bucket over many writers."""
+        """Group rows by bucket, with a large product cut into slices for several writers."""
         unknown = {name: F.lit(None) for name in ORIGIN_COLUMNS if name not in comments.columns}
         return (
             comments.withColumns(unknown)
             .select(*ALL_COLUMNS, F.lit(self._buckets).alias("buckets"))
             .withColumn("bucket", _bucket_of(F.col("product")))
-            .hint("rebalance", "bucket")
+            .withColumn("slice", F.pmod(F.shiftright("seq", _SLICE_BITS), F.lit(_SLICES)))
+            .hint("rebalance", "bucket", "slice")
             .sortWithinPartitions("buckets", "bucket", "product", "seq")
         )

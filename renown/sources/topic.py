@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from renown.schemas import TABLE_SCHEMAS
 from renown.sources.files import exists
+from renown.sources.scratch import PARQUET_OPTIONS
 from renown.sources.tables import spread_scan, stream_parquet
 from renown.sources.versioned import VersionedTable
 
@@ -63,7 +64,7 @@ class FolderTopic:
             F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("sent_at"),
             "record_key",
             "record_value",
-        ).write.mode("append").parquet(self.path)
+        ).write.mode("append").options(**PARQUET_OPTIONS).parquet(self.path)
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)

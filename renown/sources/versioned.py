@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from renown.operators.groups import newest
 from renown.operators.joins import lookup
-from renown.sources.files import create_file, list_names
+from renown.sources.files import create_file, full_address, list_names, read_file
+from renown.sources.scratch import PARQUET_OPTIONS
 from renown.sources.tables import empty_table
 
-FULL, REPLACE, UPSERT = "full", "replace", "upsert"
+FULL, ADOPTED, REPLACE, UPSERT = "full", "adopted", "replace", "upsert"
+_MAX_PATH_BYTES = 1 << 16
 
 
 def _of_kind(names: Sequence[str], *kinds: str) -> list[str]:
@@ -45,7 +47,7 @@ class Versions:
     def live(self) -> list[str]:
         """The last full version and the changes after it. Older ones may be expired."""
         names = self.committed()
-        last_full = max(_of_kind(names, FULL), default="")
+        last_full = max(_of_kind(names, FULL, ADOPTED), default="")
         return [name for name in names if name >= last_full]
 
     def latest(self) -> str:
@@ -69,6 +71,7 @@ class VersionedTable:
 
     ``merge`` receives all rows of the upserted keys, with their ``version``, and returns the
     ones that count; by default the row written last. Rows of other keys are not regrouped.
+    In a ``grouped`` table a key has many rows, so each upsert also lists its few keys.
     """
 
     def __init__(
@@ -79,6 +82,7 @@ class VersionedTable:
         key: Sequence[str] = (),
         merge: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
+        grouped: bool = False,
     ) -> None:
         self.spark = spark
         self.versions = Versions(spark, path.rstrip("/"))
@@ -88,40 +92,49 @@ class VersionedTable:
         self._key = list(key)
         self._merge = merge or (lambda rows: newest(rows, key, ["version"]))
         self._partition_by = list(partition_by)
+        self._grouped = grouped
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         with self.versions.writing(FULL) as name:
             self._write(rows, name)
 
+    def adopt(self, path: str) -> None:
+        """Make existing Parquet files the whole table, where they are. They are never changed."""
+        location = full_address(self.spark, path)
+        with self.versions.writing(ADOPTED) as name:
+            create_file(self.spark, self.versions.folder("location", name), location.encode())
+
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, to be merged with the rows that their keys already have."""
         with self.versions.writing(UPSERT) as name:
             self._write(rows, name)
+            if self._grouped:
+                self._write_keys(name)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Make ``rows`` all that their keys have. Further ``keys`` are left without rows."""
         with self.versions.writing(REPLACE) as name:
             self._write(rows, name)
-            replaced = self._scan("rows", [name]).select(*self._key)
-            if keys is not None:
-                replaced = replaced.union(keys.select(*self._key))
-            replaced.distinct().write.parquet(self.versions.folder("keys", name))
+            self._write_keys(name, keys)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` goes into every file scan, so it must select whole keys."""
         live = self.versions.live()
         replacements, upserts = _of_kind(live, REPLACE), _of_kind(live, UPSERT)
 
-        def surviving(names: Sequence[str]) -> DataFrame:
-            rows = self._scan("rows", names)
-            rows = rows if where is None else rows.where(where)
+        def surviving(rows: DataFrame, condition: Column | None = where) -> DataFrame:
+            rows = rows if condition is None else rows.where(condition)
             return self._without_replaced(rows, replacements) if replacements else rows
 
-        rows = surviving(_of_kind(live, FULL, REPLACE))
+        rows = self._scan("rows", _of_kind(live, FULL, REPLACE))
+        for name in _of_kind(live, ADOPTED):
+            rows = rows.unionByName(self._scan_adopted(name))
+        rows = surviving(rows)
         if upserts:
-            changes = surviving(upserts)
-            changed = changes.select(*self._key).distinct()
+            changes = surviving(self._scan("rows", upserts))
+            listed = surviving(self._scan("keys", upserts), None) if self._grouped else changes
+            changed = listed.select(*self._key).distinct()
             merged = self._merge(lookup(rows, changed, self._key, "left_semi").unionByName(changes))
             rows = lookup(rows, changed, self._key, "left_anti").unionByName(merged)
         return rows.select(*[field.name for field in self._fields])
@@ -136,7 +149,19 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, name: str) -> None:
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._fields])
-        typed.write.partitionBy(*self._partition_by).parquet(self.versions.folder("rows", name))
+        writer = typed.write.options(**PARQUET_OPTIONS).partitionBy(*self._partition_by)
+        writer.parquet(self.versions.folder("rows", name))
+
+    def _write_keys(self, name: str, further: DataFrame | None = None) -> None:
+        keys = self._scan("rows", [name]).select(*self._key)
+        if further is not None:
+            keys = keys.union(further.select(*self._key))
+        keys.distinct().write.parquet(self.versions.folder("keys", name))
+
+    def _scan_adopted(self, name: str) -> DataFrame:
+        path = read_file(self.spark, self.versions.folder("location", name), _MAX_PATH_BYTES)
+        rows = self.spark.read.schema(self._schema).parquet(path.decode())
+        return rows.withColumn("version", F.lit(name))
 
     def _scan(self, part: str, names: Sequence[str]) -> DataFrame:
         if not names:

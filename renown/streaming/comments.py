@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from renown.models.scorer import Scorer
@@ -72,14 +75,25 @@ def score_records(
     return LiveTable(job.queries, lambda: job.read().where("is_valid").select(*columns))
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats within each batch of rows, before the shuffle.
+
+    A streaming deduplication has no such step, and would send a storm of retries to one task.
+    """
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 def drop_redeliveries(records: DataFrame, path: str, settings: StreamSettings) -> LiveTable:
     """Append each published comment to a folder once, however late a repeat of it comes.
 
     The state holds a digest of the content in place of the text.
     """
+    comments = valid_comments(decode_records(records)).select(*COMMENT_ID, *CONTENT)
     first_deliveries = (
-        valid_comments(decode_records(records))
-        .select(*COMMENT_ID, *CONTENT, content_digest().alias("digest"))
+        comments.mapInArrow(_without_nearby_copies, comments.schema)
+        .withColumn("digest", content_digest())
         .dropDuplicates([*COMMENT_ID, "digest"])
         .drop("digest")
     )

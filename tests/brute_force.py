@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import html
 import re
 import string
 import unicodedata
 from collections import deque
+from html.parser import HTMLParser
 from itertools import groupby
+from xml.etree.ElementTree import TreeBuilder
 
 from renown.functions.markup import DEFAULT_SELECTORS
 from tests.support import table_rows
@@ -64,50 +65,50 @@ class WordPieces:
         return found
 
 
-def _elements(markup: str, tag: str):
-    """The attributes and inner markup of each ``tag`` element, in well-formed markup."""
-    for start in re.finditer(rf"(?i)<{tag}\b([^>]*)>", markup):
-        pairs = re.findall(r"""(\w+)=("[^"]*"|'[^']*'|\S+)""", start[1])
-        depth, rest = 1, markup[start.end() :]
-        for later in re.finditer(rf"(?i)<(/?){tag}\b", rest):
-            depth += -1 if later[1] else 1
-            if depth == 0:
-                attributes = {k.lower(): html.unescape(v.strip("\"'")) for k, v in pairs}
-                yield attributes, rest[: later.start()]
-                break
+class _Tree(HTMLParser):
+    """Builds the element tree of markup whose elements are all closed."""
 
+    def __init__(self, markup: str) -> None:
+        super().__init__()
+        self.builder = TreeBuilder()
+        self.feed(f"<page>{markup}</page>")
+        self.root = self.builder.close()
 
-def _text_nodes(markup: str) -> list[str]:
-    return [html.unescape(text) for text in re.split(r"<[^>]*>", markup)]
+    def handle_starttag(self, tag, attrs):
+        self.builder.start(tag, dict(attrs))
+        if tag in ("br", "img", "input", "meta"):
+            self.builder.end(tag)
+
+    def handle_endtag(self, tag):
+        self.builder.end(tag)
+
+    def handle_data(self, data):
+        self.builder.data(data)
 
 
 class Page:
-    """One save of a shop page, read with regular expressions."""
+    """One save of a shop page, read from its full element tree."""
 
     def __init__(self, save: dict) -> None:
         self.url, self.site, self.save_id = save["url"], save["site"], save["save_id"]
         self.fetched_at = save["fetched_at"]
-        markup = re.sub(r"(?s)<!--.*?-->|<script>.*?</script>", "", save["html"] or "")
+        root = _Tree(save["html"] or "").root
         self.categories = [
-            re.sub(r"[ \t\r\n]+", " ", html.unescape(text)).strip(" ").replace("\xa0", " ")
-            for attributes, box in _elements(markup, "select")
-            if attributes.get("id") == DEFAULT_SELECTORS.category_box_id
-            for _, text in _elements(box, "option")
+            re.sub(r"[ \t\r\n]+", " ", option.text).strip(" ").replace("\xa0", " ")
+            for option in root.findall(f".//*[@id='{DEFAULT_SELECTORS.category_box_id}']//option")
         ]
         self.links = []
-        for attributes, item in _elements(markup, "li"):
-            names = [text for span, text in _elements(item, "span") if span.get("dir") == "auto"]
-            anchor, _ = next(_elements(item, "a"), ({}, ""))
-            marked = DEFAULT_SELECTORS.link_item_class in attributes.get("class", "").split()
-            if marked and names and "href" in anchor:
-                name = "".join(_text_nodes(names[0])).strip()
-                self.links.append((name, self.site + anchor["href"]))
+        for item in root.iter("li"):
+            label, anchor = item.find(".//span[@dir='auto']"), item.find(".//a")
+            marked = DEFAULT_SELECTORS.link_item_class in item.get("class", "").split()
+            if marked and label is not None and anchor is not None and "href" in anchor.attrib:
+                self.links.append(("".join(label.itertext()).strip(), self.site + anchor.get("href")))
         self.menu = dict(self.links)
         grid, rows = (
             [
-                (layout, "".join(text.strip() for text in _text_nodes(inner)))
-                for attributes, inner in _elements(markup, "span")
-                if attributes.get("class") == getattr(DEFAULT_SELECTORS, f"{layout}_title_classes")
+                (layout, "".join(text.strip() for text in span.itertext()))
+                for span in root.iter("span")
+                if span.get("class") == getattr(DEFAULT_SELECTORS, f"{layout}_title_classes")
             ]
             for layout in ("grid", "list")
         )

@@ -118,11 +118,9 @@ def test_listing(spark, tables_dir, shops):
 
 def test_listing_takes_late_overlapping_and_repeated_batches(spark, odd_dir, tmp_path):
     saves = read_table(spark, odd_dir, "catalog_pages")
-    listing = ListingTable(spark, str(tmp_path))
+    listing = ListingTable(spark, str(tmp_path), compact_after=3)
     for days in ([3], [2, 3], [1], [1]):
         listing.merge(saves.where(F.dayofmonth("fetched_at").isin(days)))
-        if days == [2, 3]:
-            listing.compact()
     assert_rows(listing.read(), expected_listing(Shops(odd_dir)))
 
 

@@ -63,6 +63,8 @@ def test_published_records_parse_back_exactly(spark, tables_dir):
         content = {name: stored[product, seq][name] for name in ("updated_at", "text", "country")}
         assert json.loads(key) == {"index": seq, "product": product, "run_id": 1}
         assert json.loads(value) == content
+    sent = [(key.encode(), value.encode()) for _, _, key, value in published]
+    assert_rows(topic.encode_records(spark, tables_dir), sent)
 
 
 def test_appending_keeps_earlier_records_and_raises_the_offsets(spark, tmp_path):

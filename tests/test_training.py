@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from renown.models.classifier import TextClassifier
 from renown.models.epochs import training_curve
 from renown.models.lexicon import LexiconScorer
-from renown.operators.reviews import labelled_examples, shuffled_batches
+from renown.operators.reviews import labelled_examples, shuffled_batches, with_review_ids
 from renown.plans.training import (
     learn_weights,
     select_classifier,
@@ -48,6 +48,14 @@ def test_csv_files_with_windows_line_ends(spark, tmp_path):
     assert_rows(rows, [(1, "plain", "two\nlines"), (2, None, "last")])
 
 
+def test_copies_of_a_csv_review_get_own_ids_on_one_side_of_the_split(spark):
+    rows = spark.range(300).selectExpr("1 AS polarity", "'text ' || id % 30 AS reviews")
+    examples = labelled_examples(with_review_ids(rows)).collect()
+    assert len({row.review_id for row in examples}) == 300
+    assert len({(row.text, row.held_out) for row in examples}) == 30
+    assert {row.held_out for row in examples} == {False, True}
+
+
 def test_batches_are_full_and_shuffled(spark, sample_dir):
     rows = training.training_batches(spark, sample_dir).toPandas()
     assert sorted(rows.review_id) == sorted(row["review_id"] for row in usable_reviews(sample_dir))
