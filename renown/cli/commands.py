@@ -151,7 +151,7 @@ def _serve_requests(spark: SparkSession, options: Namespace) -> DataFrame:
 @_command(
     "refresh-due",
     *_SERVICE_OPTIONS,
-    opt.option("--as-of", "ISO time, in UTC unless it says; default now", type=datetime.fromisoformat),
+    opt.option("--as-of", "ISO time, UTC if no zone; default now", type=datetime.fromisoformat),
     opt.option("--days", "days between refreshes", type=float, default=REFRESH_INTERVAL.days),
 )
 def _refresh_due(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -170,20 +170,20 @@ def _import_store(spark: SparkSession, options: Namespace) -> None:
 @_command("rescore", opt.store, opt.scorer, opt.optional_tables)
 def _rescore(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score all stored comments again and report what changed."""
-    return rescore_store(opt.store_from(spark, options), opt.scorer_from(spark, options))
+    return rescore_store(opt.filled_store_from(spark, options), opt.scorer_from(spark, options))
 
 
 @_command("compact", opt.store)
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Fold a store's changes into one version, so that reading it is a plain scan."""
-    opt.store_from(spark, options).compact()
+    opt.filled_store_from(spark, options).compact()
 
 
 @_command("dashboard", opt.tables, opt.store, opt.output)
 def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the five dashboard tables for every stored product."""
     countries, lexicon = (read_table(spark, options.tables, n) for n in ("countries", "lexicon"))
-    comments = opt.store_from(spark, options).read()
+    comments = opt.filled_store_from(spark, options).read()
     return build_dashboard(comments, countries, lexicon, options.output).summary()
 
 

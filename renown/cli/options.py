@@ -86,13 +86,22 @@ def store_from(spark: SparkSession, options: Namespace) -> ProductStore:
     return ProductStore(spark, options.store, options.buckets)
 
 
+def filled_store_from(spark: SparkSession, options: Namespace) -> ProductStore:
+    """The result store, for jobs that make no sense on a new one."""
+    opened = store_from(spark, options)
+    if not opened.versions.committed():
+        raise SystemExit(f"There is no store at {options.store}")
+    return opened
+
+
 def scorer(parser: ArgumentParser) -> None:
     """Which model scores the comments. Without any of these, the lexicon's weights do."""
     choice = parser.add_mutually_exclusive_group()
     choice.add_argument("--weights", help="score with the output of learn-weights")
     choice.add_argument("--classifier", help="score with the model of train or select-model")
     choice.add_argument("--transformer", help="score with the model of finetune")
-    choice.add_argument("--network", help="score with an ONNX file over the lexicon's token ids")
+    choice.add_argument("--network", help="score with an ONNX file")
+    parser.add_argument("--vocabulary", help="the network's tokens, one per line; default: lexicon")
 
 
 def scorer_from(spark: SparkSession, options: Namespace) -> Scorer:
@@ -103,6 +112,8 @@ def scorer_from(spark: SparkSession, options: Namespace) -> Scorer:
         return TextClassifier.load(spark, options.classifier)
     if options.transformer:
         return Checkpoint.load_scorer(spark, options.transformer)
+    if options.network and options.vocabulary:
+        return NetworkScorer(spark, options.network, Tokenizer.from_file(spark, options.vocabulary))
     if not options.tables:
         raise SystemExit("This model needs the lexicon: give --tables")
     lexicon = read_table(spark, options.tables, "lexicon")

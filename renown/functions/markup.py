@@ -103,7 +103,8 @@ class ShopPage:
         return _ASCII_WORD.findall(self._attributes(element).get("class", ""))
 
     def _inside(self, element: int, tag: str) -> list[int]:
-        return [inner for inner in range(element + 1, self._end(element)) if self._tags[inner] == tag]
+        positions = range(element + 1, self._end(element))
+        return [inner for inner in positions if self._tags[inner] == tag]
 
     def _text_nodes(self, element: int) -> list[str]:
         return [unescape(text) for text in self._texts[element : self._end(element)]]

@@ -46,10 +46,10 @@ class Encoder:
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Small embeddings, and layers that keep the scale of their input."""
         random = np.random.default_rng(seed)
-        parts = [
-            random.normal(0, 0.01 if name in ("tokens", "positions") else rows**-0.5, rows * columns)
-            for name, (rows, columns) in self._shapes().items()
-        ]
+        parts = []
+        for name, (rows, columns) in self._shapes().items():
+            spread = 0.01 if name in ("tokens", "positions") else rows**-0.5
+            parts.append(random.normal(0, spread, rows * columns))
         return np.concatenate(parts).astype(np.float32)
 
     def forward(self, parameters: np.ndarray, ids: np.ndarray) -> SimpleNamespace:

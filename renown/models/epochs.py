@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renown.functions.text import words
-from renown.models.shards import mini_batches, shuffled_shards, sum_over_shards
+from renown.models.shards import Shards, mini_batches
 from renown.operators.reviews import BATCH_SIZE
 from renown.sources.tables import small_table
 
@@ -32,12 +32,12 @@ def training_curve(
     """
     hashed = F.transform(words(F.col("text")), lambda word: F.pmod(F.hash(word), F.lit(FEATURES)))
     encoded = examples.withColumn("features", F.array_distinct(hashed)).drop("text")
-    shards = shuffled_shards(encoded, seed).select("features", "label", "held_out")
+    shards = Shards.deal(encoded, seed)
     task = partial(_measure_and_train, rate=rate)
     weights = np.zeros(FEATURES, np.float32)
     curve = []
     for finished in range(epochs + 1):
-        sums = sum_over_shards(shards, task, weights, FEATURES + len(_MEASURES))
+        sums = shards.sum(task, weights, FEATURES + len(_MEASURES))
         measures = dict(zip(_MEASURES, sums[FEATURES:]))
         curve.append(_curve_point(finished, **measures))
         weights += sums[:FEATURES] / max(measures["fit_rows"], 1)

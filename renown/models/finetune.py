@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import io
 import json
-import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from renown.models.encoder import Encoder
 from renown.models.network import MAX_NETWORK_BYTES, NetworkScorer, id_matrix
-from renown.models.shards import mini_batches, shuffled_shards, sum_over_shards
+from renown.models.shards import Shards, mini_batches
 from renown.models.tokenizer import Tokenizer
 from renown.operators.reviews import BATCH_SIZE
 from renown.sources.files import create_file, read_file
@@ -65,7 +64,7 @@ class Checkpoint:
         config = json.loads(read_file(spark, f"{folder}/{_CONFIG_FILE}", MAX_NETWORK_BYTES))
         parameters = read_file(spark, f"{folder}/{_PARAMETER_FILE}", MAX_NETWORK_BYTES)
         encoder = Encoder(**config["encoder"])
-        tokenizer = Tokenizer(spark.sparkContext.broadcast(config["vocabulary"]), encoder.max_length)
+        tokenizer = Tokenizer.of(spark, config["vocabulary"], encoder.max_length)
         return cls(encoder, np.load(io.BytesIO(parameters)), tokenizer)
 
     @classmethod
@@ -93,22 +92,20 @@ def _latest_folder(spark: SparkSession, path: str) -> str:
     return versions.folder("transformer", versions.latest())
 
 
-def token_shards(examples: DataFrame, tokenizer: Tokenizer, seed: int = 0) -> DataFrame:
+def token_shards(examples: DataFrame, tokenizer: Tokenizer, seed: int = 0) -> Shards:
     """The examples tokenized once and shuffled, ready for any number of epochs."""
     ids = tokenizer.token_ids(F.col("text")).alias("ids")
-    return shuffled_shards(examples.select("review_id", "label", ids), seed)
+    return Shards.deal(examples.select("review_id", "label", ids), seed)
 
 
-def train_encoder(start: Checkpoint, shards: DataFrame, schedule: Schedule) -> Checkpoint:
+def train_encoder(start: Checkpoint, shards: Shards, schedule: Schedule) -> Checkpoint:
     """Continue training from ``start``. An epoch visits every example once."""
-    cores = shards.sparkSession.sparkContext.defaultParallelism
-    syncs = math.ceil(shards.count() / (cores * schedule.batch_size * schedule.batches_per_sync))
     task = partial(_train_shard, encoder=start.encoder, schedule=schedule)
     parameters = start.parameters.copy()
-    for sync in list(range(syncs)) * schedule.epochs:
-        portion = shards.where((F.col("draw") >= sync / syncs) & (F.col("draw") < (sync + 1) / syncs))
-        sums = sum_over_shards(portion.select("ids", "label"), task, parameters, parameters.size + 1)
-        parameters += sums[:-1] / max(sums[-1], 1)
+    for _ in range(schedule.epochs):
+        for portion in shards.portions(schedule.batch_size * schedule.batches_per_sync):
+            sums = portion.sum(task, parameters, parameters.size + 1)
+            parameters += sums[:-1] / max(sums[-1], 1)
     return replace(start, parameters=parameters)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -42,17 +43,25 @@ class LexiconScorer:
         return summed.withColumn("sentiment", (F.col("score") > 0).cast("int"))
 
     def _hash_table(self, entries: list[Row]) -> Column:
-        """An array of tiny maps, indexed by hash: Spark searches a single map entry by entry."""
-        slots: list[dict[str, float]] = [{} for _ in range(len(entries) + 1)]
+        """An array of short lists, indexed by hash, since Spark searches a map entry by entry.
+
+        A slot's weights start with a 0, which stands for the words that are not among its tokens.
+        """
+        weights = Counter()
         for token, weight, token_hash in entries:
+            weights[token, token_hash] += weight
+        slots = [{"tokens": [], "weights": [0]} for _ in range(len(weights) + 1)]
+        for (token, token_hash), weight in weights.items():
             slot = slots[token_hash % len(slots)]
-            slot[token] = slot.get(token, 0) + weight
-        return F.from_json(F.lit(json.dumps(slots)), f"array<map<string, {self._score_type}>>")
+            slot["tokens"].append(token)
+            slot["weights"].append(weight)
+        slot_type = f"struct<tokens array<string>, weights array<{self._score_type}>>"
+        return F.from_json(F.lit(json.dumps(slots)), f"array<{slot_type}>")
 
     def _inline_sum(self, text: Column) -> Column:
         def add_weight(total: Column, word: Column) -> Column:
             slot = self._table[F.pmod(F.hash(word), F.size(self._table))]
-            return total + F.coalesce(F.try_element_at(slot, word), F.lit(0))
+            return total + slot["weights"][F.array_position(slot["tokens"], word)]
 
         return F.aggregate(words(text), F.lit(0).cast(self._score_type), add_weight)
 

@@ -7,7 +7,9 @@ vectors of the model's size ever leave the executors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +19,60 @@ from pyspark.sql import functions as F
 from renown.sources.scratch import materialize
 
 MAX_PARAMETERS = 1 << 25
+# Averaging many models that have each seen only a few batches learns slowly.
+MIN_SHARD_ROWS = 2_000
 
 ShardTask = Callable[[np.ndarray, Iterator[pa.RecordBatch]], np.ndarray]
 
 
-def shuffled_shards(examples: DataFrame, seed: int) -> DataFrame:
-    """Deal the examples into one shard per core, in the order of a seeded ``draw`` in [0, 1)."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    mixed = F.xxhash64(F.lit(seed).cast("bigint"), "review_id")
-    drawn = examples.withColumn("draw", F.shiftrightunsigned(mixed, 11) / 2**53)
-    return materialize(drawn.repartition(cores, "draw").sortWithinPartitions("draw"), "shards")
+@dataclass(frozen=True)
+class Shards:
+    """Written examples in shuffled order, to be worked on by ``count`` tasks.
+
+    There are never more shards than cores, so the traffic does not grow with the examples.
+    """
+
+    rows: DataFrame
+    row_count: int
+    count: int
+
+    @classmethod
+    def deal(cls, examples: DataFrame, seed: int) -> Shards:
+        """Shuffle the examples by a ``draw`` in [0, 1) that depends on the seed and their id."""
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        mixed = F.xxhash64(F.lit(seed).cast("bigint"), "review_id")
+        drawn = examples.withColumn("draw", F.shiftrightunsigned(mixed, 11) / 2**53)
+        shuffled = drawn.drop("review_id").repartition(cores, "draw").sortWithinPartitions("draw")
+        rows = materialize(shuffled, "shards")
+        row_count = rows.count()
+        return cls(rows, row_count, max(1, min(cores, row_count // MIN_SHARD_ROWS)))
+
+    def portions(self, rows_per_shard: int) -> Iterator[Shards]:
+        """Cut the examples into even portions, each giving a shard about so many rows at most."""
+        parts = math.ceil(self.row_count / (self.count * rows_per_shard))
+        for part in range(parts):
+            in_part = (F.col("draw") >= part / parts) & (F.col("draw") < (part + 1) / parts)
+            yield Shards(self.rows.where(in_part), self.row_count // parts, self.count)
+
+    def sum(self, task: ShardTask, parameters: np.ndarray, size: int) -> np.ndarray:
+        """Run ``task(parameters, rows)`` on every shard and add up its vectors of ``size``."""
+        if max(parameters.size, size) > MAX_PARAMETERS:
+            raise ValueError(f"A model can have at most {MAX_PARAMETERS} parameters")
+        shared = self.rows.sparkSession.sparkContext.broadcast(parameters)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vector = task(shared.value, batches).astype(np.float64)
+            positions = np.flatnonzero(vector)
+            yield pa.record_batch({"position": positions, "value": vector[positions]})
+
+        try:
+            entries = self.rows.coalesce(self.count).mapInArrow(run, "position long, value double")
+            sums = entries.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
+        finally:
+            shared.destroy()
+        total = np.zeros(size)
+        total[sums["position"].to_numpy()] = sums["value"].to_numpy()
+        return total
 
 
 def mini_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -39,26 +85,3 @@ def mini_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
             rest = rest.slice(size)
     if rest is not None and len(rest):
         yield rest
-
-
-def sum_over_shards(
-    shards: DataFrame, task: ShardTask, parameters: np.ndarray, size: int
-) -> np.ndarray:
-    """Run ``task(parameters, rows)`` on every shard and add up its vectors of length ``size``."""
-    if max(parameters.size, size) > MAX_PARAMETERS:
-        raise ValueError(f"A model can have at most {MAX_PARAMETERS} parameters")
-    shared = shards.sparkSession.sparkContext.broadcast(parameters)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = task(shared.value, batches).astype(np.float64)
-        positions = np.flatnonzero(vector)
-        yield pa.record_batch({"position": positions, "value": vector[positions]})
-
-    try:
-        entries = shards.mapInArrow(run, "position bigint, value double")
-        sums = entries.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-    finally:
-        shared.destroy()
-    total = np.zeros(size)
-    total[sums["position"].to_numpy()] = sums["value"].to_numpy()
-    return total

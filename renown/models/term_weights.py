@@ -44,10 +44,11 @@ def fit_term_weights(
     if len(vocabulary) == 0:
         return empty_table(spark, WEIGHT_SCHEMA)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary["token"].to_pylist(), "words", "counts")
-    # Without the token names in its metadata, the column is far lighter to send with each task.
-    counts = counter.transform(texts).select("label", F.col("counts").alias("counts", metadata={"": ""}))
-    weights = _ridge_weights(materialize(counts, "counts"), len(vocabulary), penalty)
+    tokens = vocabulary["token"].to_pylist()
+    counted = CountVectorizerModel.from_vocabulary(tokens, "words", "counts").transform(texts)
+    # The column's metadata describes every feature, and would travel with each task.
+    counts = counted.select("label", "counts").withMetadata("counts", {})
+    weights = _ridge_weights(materialize(counts, "counts"), len(tokens), penalty)
     return spark.createDataFrame(vocabulary.append_column("weight", pa.array(weights)))
 
 

@@ -11,14 +11,17 @@ from itertools import chain
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.models import WordPiece
 
+from renown.sources.files import read_file
+
 MAX_LENGTH = 512
 MAX_VOCABULARY = 1_000_000
 PADDING, UNKNOWN, START, END = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 
+_MAX_FILE_BYTES = 64 << 20
 _MAX_WORD_LENGTH = 100
 _CACHED_WORDS = 1 << 18
 # Punctuation, the ASCII symbols and the CJK ideograph blocks: each such character is a word.
@@ -40,15 +43,27 @@ class Tokenizer:
     max_length: int = MAX_LENGTH
 
     @classmethod
-    def from_table(cls, tokens: DataFrame, max_length: int = MAX_LENGTH) -> Tokenizer:
-        """Broadcast a table of ``token`` and ``token_id``, after checking its size."""
-        entries = tokens.select("token", "token_id").take(MAX_VOCABULARY + 1)
-        if len(entries) > MAX_VOCABULARY:
+    def of(cls, spark: SparkSession, ids: dict, max_length: int = MAX_LENGTH) -> Tokenizer:
+        """Broadcast the id of each token, after checking the vocabulary's size and marks."""
+        if len(ids) > MAX_VOCABULARY:
             raise ValueError(f"A vocabulary can have at most {MAX_VOCABULARY} tokens")
-        vocabulary = dict(sorted(entries, reverse=True))
-        if missing := {UNKNOWN, START, END} - vocabulary.keys():
+        if missing := {UNKNOWN, START, END} - ids.keys():
             raise ValueError(f"The vocabulary lacks {sorted(missing)}")
-        return cls(tokens.sparkSession.sparkContext.broadcast(vocabulary), max_length)
+        return cls(spark.sparkContext.broadcast(ids), max_length)
+
+    @classmethod
+    def from_table(cls, tokens: DataFrame) -> Tokenizer:
+        """The vocabulary of a table of ``token`` and ``token_id``."""
+        entries = tokens.select("token", "token_id").take(MAX_VOCABULARY + 1)
+        if len(entries) > MAX_VOCABULARY:
+            raise ValueError(f"A vocabulary table can have at most {MAX_VOCABULARY} rows")
+        return cls.of(tokens.sparkSession, dict(sorted(entries, reverse=True)))
+
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str) -> Tokenizer:
+        """The vocabulary of a text file with one token per line, as published networks have."""
+        lines = read_file(spark, path, _MAX_FILE_BYTES).splitlines()
+        return cls.of(spark, {line.decode(): token_id for token_id, line in enumerate(lines)})
 
     @classmethod
     def from_texts(cls, texts: DataFrame, size: int = 30_000, min_texts: int = 5) -> Tokenizer:
@@ -68,11 +83,10 @@ class Tokenizer:
             .take(min(size, MAX_VOCABULARY))
         )
         tokens = [PADDING, UNKNOWN, START, END, *(row.word for row in frequent)]
-        vocabulary = {token: token_id for token_id, token in enumerate(tokens)}
-        return cls(texts.sparkSession.sparkContext.broadcast(vocabulary))
+        return cls.of(texts.sparkSession, {token: place for place, token in enumerate(tokens)})
 
     def token_ids(self, text: Column) -> Column:
-        """The ids of the start mark, of as many pieces as the network takes, and of the end mark."""
+        """The ids of as many pieces as the network takes, between the start and end marks."""
         start, end = self.vocabulary.value[START], self.vocabulary.value[END]
         room = self.max_length - 2
         return self._map_pieces(

@@ -26,7 +26,6 @@ from renown.sources.scratch import materialize
 
 CATEGORY_ID = ("site", "category")
 MENU_PATH = (*CATEGORY_ID, "subcategory", "subsubcategory")
-CATALOG_COLUMNS = (*MENU_PATH, "product")
 
 
 def site_map(saves: DataFrame, selectors: Selectors = DEFAULT_SELECTORS) -> DataFrame:
@@ -87,7 +86,7 @@ def menu_catalog(pages: DataFrame, category_urls: DataFrame) -> DataFrame:
 
 
 def crawl(pages: DataFrame, category_urls: DataFrame) -> DataFrame:
-    """Every address that a category's links lead to, with its fewest ``hops`` from a landing page."""
+    """Every address that a category's links lead to, with the fewest ``hops`` that it takes."""
     starts = _landing_urls(pages, category_urls).withColumnRenamed("url", "node")
     links = pages.where(F.size("menu") > 0).select(
         F.col("url").alias("node"), F.col("menu.link_url").alias("targets")

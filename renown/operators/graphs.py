@@ -7,7 +7,6 @@ short, and the loss of an executor costs at most the step in progress.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame

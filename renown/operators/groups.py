@@ -22,10 +22,9 @@ def newest(
     """
     rank = F.struct(*order)
     values = F.struct(*[name for name in rows.columns if name not in (*keys, *optional)])
+    apart = [F.max_by(name, rank).alias(name) for name in optional]
     # This aggregation sorts by its keys, and a leading hash spares most string comparisons.
-    winners = rows.groupBy(F.hash(*keys), *keys).agg(
-        F.max_by(values, rank).alias("_row"), *[F.max_by(name, rank).alias(name) for name in optional]
-    )
+    winners = rows.groupBy(F.hash(*keys), *keys).agg(F.max_by(values, rank).alias("_row"), *apart)
     return winners.select(*keys, "_row.*", *optional).select(*rows.columns)
 
 

@@ -25,7 +25,7 @@ def _outcomes(log: DataFrame) -> DataFrame:
 
 
 def epoch_metrics(log: DataFrame) -> DataFrame:
-    """Accuracy and mean loss per network and epoch, over rows with a class and two finite logits."""
+    """Accuracy and mean loss per network and epoch, from rows with a class and finite logits."""
     correct = F.count_if(F.col("prediction") == F.col("label"))
     return (
         _outcomes(log)

@@ -126,7 +126,8 @@ def leaderboard(tallies: DataFrame, countries: DataFrame, places: int = 10) -> D
     """Per country, the green products with the widest lead and the red ones furthest behind."""
     margin = F.col("pos_count") - F.col("neg_count")
     rated = with_verdict(in_known_countries(tallies, countries)).withColumn("margin", margin)
-    ranked = top_n(rated, ["country", "color"], [F.abs("margin").desc(), "product"], places, "place")
+    order = [F.abs("margin").desc(), "product"]
+    ranked = top_n(rated, ["country", "color"], order, places, "place")
     return ranked.select("country", "color", "place", "product", "pos_count", "neg_count", "margin")
 
 

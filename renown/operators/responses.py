@@ -97,8 +97,8 @@ def apply_failure_rules(pages: DataFrame) -> DataFrame:
     disabled, first_failed = F.col("disabled"), F.col("first_failed")
     outcome = F.when(first_failed.isNull(), "ok").when(disabled, "disabled").otherwise("partial")
     kept = first_failed.isNull() | (~disabled & (F.col("page_no") < first_failed))
-    judged = lookup(pages, failures, ["video_id"], "left")
-    return judged.select(*pages.columns, outcome.alias("outcome"), kept.alias("kept"))
+    marked = lookup(pages, failures, ["video_id"], "left")
+    return marked.select(*pages.columns, outcome.alias("outcome"), kept.alias("kept"))
 
 
 def kept_pages(pages: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def parse_saves(
 
     @F.arrow_udf(from_arrow_type(page_type))
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read_parts(html) if html else None for html in pages.to_pylist()], page_type)
+        found = [read_parts(html) if html else None for html in pages.to_pylist()]
+        return pa.array(found, page_type)
 
     html = F.when(_may_hold(F.col("html"), parts, selectors), F.col("html"))
     others = [name for name in saves.columns if name != "html"]
@@ -96,23 +97,22 @@ def link_rows(pages: DataFrame) -> DataFrame:
 def page_menu() -> Column:
     """A page's links with one entry per name: its last address, at its first position."""
 
-    def entries(links: Column) -> Column:
-        def ends(side: int) -> Column:
-            return F.filter(
-                links,
-                lambda link, at: ~link["link_name"].eqNullSafe(F.get(links, at + side)["link_name"]),
-            )
-
-        return F.zip_with(
-            ends(-1),
-            ends(1),
-            lambda first, last: F.struct(
-                first["link_name"].alias("link_name"),
-                last["link_url"].alias("link_url"),
-                first["link_pos"].alias("first_pos"),
-            ),
+    def entry(first: Column, last: Column) -> Column:
+        return F.struct(
+            first["link_name"].alias("link_name"),
+            last["link_url"].alias("link_url"),
+            first["link_pos"].alias("first_pos"),
         )
 
+    def entries(by_name: Column) -> Column:
+        def unlike_neighbour(step: int) -> Column:
+            def differs(link: Column, index: Column) -> Column:
+                return ~link["link_name"].eqNullSafe(F.get(by_name, index + step)["link_name"])
+
+            return F.filter(by_name, differs)
+
+        return F.zip_with(unlike_neighbour(-1), unlike_neighbour(1), entry)
+
     return bind(F.sort_array(_numbered_links()), entries)
 
 

@@ -23,7 +23,7 @@ PHRASE_THRESHOLD = 30.0
 
 def stop_words(lexicon: DataFrame) -> DataFrame:
     """The lexicon's stop words, in the column ``word``."""
-    return lexicon.where("stop_word").select(F.col("token").alias("word")).distinct()
+    return lexicon.where("stop_word").select(F.col("token").alias("word"))
 
 
 def cloud_words(comments: DataFrame, stops: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -126,7 +126,7 @@ def collocations(
 def rank_terms(
     counts: DataFrame, keys: Sequence[str] = ("product",), size: int = CLOUD_SIZE
 ) -> DataFrame:
-    """The ``size`` most frequent terms per corpus, each with its ``weight`` relative to the first."""
+    """The ``size`` most frequent terms per corpus, with a ``weight`` relative to the first."""
     ranked = top_n(counts, keys, [F.desc("frequency"), "term"], size, "term_rank")
     weight = F.col("frequency") / F.max("frequency").over(Window.partitionBy(*keys))
     return ranked.select(*keys, "term", "term_rank", "frequency", weight.alias("weight"))

@@ -98,9 +98,9 @@ def video_tallies(fetches: DataFrame, scorer: Scorer) -> DataFrame:
     """
     comments = page_comments(parse_fetches(fetches).select("fetch_id", "comments"))
     per_fetch = tally(scorer.score(comments), ["fetch_id"])
-    judged = apply_failure_rules(current_pages(fetches)).join(per_fetch, "fetch_id", "left")
+    pages = apply_failure_rules(current_pages(fetches)).join(per_fetch, "fetch_id", "left")
     if_kept = {name: F.when(F.col("kept"), F.col(name)) for name in COUNTS}
-    return judged.withColumns(if_kept).groupBy("video_id").agg(*summed_counts())
+    return pages.withColumns(if_kept).groupBy("video_id").agg(*summed_counts())
 
 
 def video_verdicts(fetches: DataFrame, videos: DataFrame, scorer: Scorer) -> DataFrame:

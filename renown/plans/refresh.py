@@ -42,7 +42,7 @@ def refresh_store(
     comments = within_budget(latest_runs(for_products(valid_comments(decoded), products)), budget)
     run_together(
         decoded.sparkSession,
-        lambda: store.rejects.overwrite(rejected_records(decoded)),
+        lambda: store.rejects.upsert(rejected_records(decoded)),
         lambda: store.replace(scorer.score(comments)),
     )
     return store.read()

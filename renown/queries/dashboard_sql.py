@@ -48,13 +48,15 @@ UNION ALL SELECT 'both', * FROM stored_comments WHERE country = 'France' AND sen
 
 SENTIMENT_LABELS = """
 SELECT product, seq, sentiment,
-       CASE WHEN sentiment = 1 THEN 'positive' WHEN sentiment <> 1 THEN 'negative' END AS class_name,
+       CASE WHEN sentiment = 1 THEN 'positive' WHEN sentiment <> 1 THEN 'negative' END
+           AS class_name,
        CASE sentiment WHEN 1 THEN 'green' WHEN 0 THEN 'red' END AS color
 FROM stored_comments
 """
 
 COUNTRY_COORDINATES = """
-SELECT product, seq, country, latitude, longitude FROM stored_comments JOIN countries USING (country)
+SELECT product, seq, country, latitude, longitude
+FROM stored_comments JOIN countries USING (country)
 """
 
 SENTIMENT_DISTRIBUTION = """

@@ -63,7 +63,8 @@ def scored(source: str) -> str:
     return f"""
 text_scores AS (
     SELECT text, sum(weight) AS weight_sum
-    FROM (SELECT text, unnest({words_of("text")}) AS token FROM (SELECT DISTINCT text FROM {source}))
+    FROM (SELECT text, unnest({words_of("text")}) AS token
+          FROM (SELECT DISTINCT text FROM {source}))
     JOIN lexicon USING (token)
     GROUP BY text
 ),
@@ -106,7 +107,8 @@ def ranked_terms(source: str, corpus: str = "product") -> str:
     """A statement for the 200 most frequent terms of each ``corpus`` in ``source``."""
     return f"""
 SELECT {corpus}, term,
-       row_number() OVER (PARTITION BY {corpus} ORDER BY frequency DESC, term)::INTEGER AS term_rank,
+       row_number() OVER (PARTITION BY {corpus} ORDER BY frequency DESC, term)::INTEGER
+           AS term_rank,
        frequency, frequency / max(frequency) OVER (PARTITION BY {corpus}) AS weight
 FROM {source}
 QUALIFY term_rank <= 200"""

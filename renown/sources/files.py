@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
 def full_address(spark: SparkSession, path: str) -> str:
     """The absolute address, with its scheme, of a file or folder that must exist."""
     file_system, location = locate(spark, path)

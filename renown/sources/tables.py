@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renown.schemas import TABLE_SCHEMAS
-from renown.sources.files import exists
+from renown.sources.files import is_file
 
 
 def table_path(folder: str, name: str) -> str:
@@ -38,13 +37,13 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the Parquet files at ``path`` as a stream."""
-    if not exists(spark, path):
-        raise FileNotFoundError(f"There is nothing to stream at {path}")
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not is_file(spark, path):
+        return reader.parquet(path)
     # The file source accepts a single file only through a pattern; this one matches only `path`.
-    parent, slash, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", path.rstrip("/")).rpartition("/")
+    parent, slash, name = path.rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
@@ -61,7 +60,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(row).select("row.*").limit(0)
 
 
-def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A short report or parameter list as a table, built without starting Python tasks."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -68,14 +70,15 @@ def _start(
     else:
         writer = writer.trigger(processingTime=settings.interval)
     # A query copies the session's settings as it starts, so the session can be left as it was.
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
-        return writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def append_to_folder(

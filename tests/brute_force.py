@@ -102,7 +102,8 @@ class Page:
             label, anchor = item.find(".//span[@dir='auto']"), item.find(".//a")
             marked = DEFAULT_SELECTORS.link_item_class in item.get("class", "").split()
             if marked and label is not None and anchor is not None and "href" in anchor.attrib:
-                self.links.append(("".join(label.itertext()).strip(), self.site + anchor.get("href")))
+                name = "".join(label.itertext()).strip()
+                self.links.append((name, self.site + anchor.get("href")))
         self.menu = dict(self.links)
         grid, rows = (
             [
@@ -126,7 +127,8 @@ class Shops:
         self.landings = {
             (row["site"], row["category"], row["url"])
             for row in table_rows(folder, "category_urls")
-            if row["url"] is not None and row["category"] in self.at(row["site"] + "/").categories[1:]
+            if row["url"] is not None
+            and row["category"] in self.at(row["site"] + "/").categories[1:]
         }
 
     def at(self, url: str) -> Page:
@@ -142,7 +144,7 @@ class Shops:
         }
 
     def catalog(self) -> set[tuple]:
-        return {(*path, product) for *path, url in self.paths() for product in self.at(url).products}
+        return {(*path, title) for *path, url in self.paths() for title in self.at(url).products}
 
     def crawl(self) -> dict[tuple, int]:
         hops, queue = dict.fromkeys(self.landings, 0), deque(self.landings)

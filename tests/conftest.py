@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import os
+import sys
 
 import pytest
 
 from renown.session import build_session
 from tests.odd_tables import write_odd_tables
 
+# The tests run thousands of tiny stages, so the JVM is tuned for starting work quickly.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }

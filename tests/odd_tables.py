@@ -49,7 +49,8 @@ BLANKS = [None, "", " ", "\t\r\n", "\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}", "\
 TIMES = [
     *["2024-03-09T17:05:00Z", "2023-12-31T23:59:59.999999999Z", "2024-02-29T00:00:00Z"] * 3,
     *["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-13-01T00:00:00Z", "2024-03-09"],
-    *["2024-03-09T17:05:00Z\n", "2024-03-09T17:05:00.Z", "1582-10-10T00:00:00Z", "3 weeks ago", None],
+    *["2024-03-09T17:05:00Z\n", "2024-03-09T17:05:00.Z", "1582-10-10T00:00:00Z"],
+    *["3 weeks ago", None],
 ]
 NOT_OBJECTS = [None, "", " ", "null", "1", '"text"', "[]", "[{}]", "{'items': []}", "{} {}", "{}x"]
 VIDEO_IDS = ["hot"] * 8 + ["v", "V", *(f"v{number}" for number in range(24))]
@@ -144,14 +145,17 @@ class _OddRows(Random):
             text = self.document({name: fields[name] for name in names if self.random() < 0.95})
             return None if text is None else text.encode()
 
+        indexes = [*range(25), *range(5), -1, 2**62, 2**63, "3", 1.0, None, [1]]
+        runs = [1, 2, 2, 2**40, 2**40, 2**40, -1, "9", 2.5, 2**70, {"a": 1}]
+        other_texts = ["good", 12, True, {"b": [1], "a": "bad"}]
         for number in range(700):
             key = {
-                "index": self.choice([*range(25), *range(5), -1, 2**62, 2**63, "3", 1.0, None, [1]]),
+                "index": self.choice(indexes),
                 "product": self.choice([*PRODUCTS[2:], None, 7]),
-                "run_id": self.choice([1, 2, 2, 2**40, 2**40, 2**40, -1, "9", 2.5, 2**70, {"a": 1}]),
+                "run_id": self.choice(runs),
             }
             value = {
-                "text": self.choice([self.text()] * 12 + ["good", 12, True, {"b": [1], "a": "bad"}]),
+                "text": self.choice([self.text()] * 12 + other_texts),
                 "country": self.choice([*COUNTRY_NAMES, None]),
                 "updated_at": self.choice(TIMES),
                 "Text": "bad",

@@ -6,12 +6,13 @@ import pytest
 
 from renown.cli import build_parser, main
 from renown.cli.commands import COMMANDS
+from renown.models.network import export_weight_network
 from renown.plans.dashboard import Dashboard
 from renown.queries import dashboard_sql
 from renown.sources.review_csv import write_review_csv
 from renown.sources.store import ProductStore
 from renown.sources.tables import read_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, make_table
 
 LIVE = "--output {out}/live --checkpoint {out}/progress"
 TOPIC = "--topic {tables}/topic_records.parquet"
@@ -49,6 +50,23 @@ def test_from_review_files_and_saved_pages_to_the_dashboard(spark, run, small_di
     assert ProductStore(spark, str(tmp_path / "store")).pending_changes() == 0
 
 
+def test_an_outside_network_scores_with_its_own_vocabulary(spark, run, tmp_path):
+    tokens = ["[PAD]", "the", "[UNK]", "[CLS]", "[SEP]"]
+    (tmp_path / "vocab.txt").write_text("\n".join(tokens))
+    lexicon = [(place, token, int(token == "the"), False) for place, token in enumerate(tokens)]
+    export_weight_network(make_table(spark, "lexicon", lexicon), str(tmp_path / "the.onnx"))
+    model = "--network {out}/the.onnx --vocabulary {out}/vocab.txt"
+    run(f"refresh {TOPIC} --store {{out}}/store {model}")
+    rows = ProductStore(spark, str(tmp_path / "store")).read().dropna().collect()
+    assert {row.sentiment for row in rows if " the " in row.text} == {1}
+    assert {row.sentiment for row in rows if "th" not in row.text.lower()} == {0}
+
+
+def test_a_mistyped_store_does_not_empty_the_dashboard(run):
+    with pytest.raises(SystemExit, match="no store"):
+        run("dashboard --tables {tables} --store {out}/missing --output {out}/dashboard")
+
+
 @pytest.mark.parametrize(
     "lines",
     [

@@ -27,7 +27,8 @@ def collected_one_by_one(folder: str, quotas: Quotas) -> list[tuple]:
     """Walk the full harvest in collection order, taking what the quotas allow."""
     statement = (
         f"SELECT product, country, video_rank, text FROM ({collection_sql.TAG_COMMENT_COUNTRY}) "
-        "JOIN countries USING (country) ORDER BY product, country_ord, video_rank, page_no, item_pos"
+        "JOIN countries USING (country) "
+        "ORDER BY product, country_ord, video_rank, page_no, item_pos"
     )
     taken: dict[str, list] = {}
     for (product, country, rank), rows in groupby(run_sql(folder, statement)[1], lambda r: r[:3]):

@@ -56,8 +56,9 @@ def test_length_quantiles(spark, tables_dir):
 
 def test_frequent_words(spark, tables_dir):
     statement = (
-        f"WITH {shared_sql.term_counts('stored_comments', 'country')} SELECT country, word, count(*)"
-        " FROM kept_words SEMI JOIN countries USING (country) GROUP BY ALL"
+        f"WITH {shared_sql.term_counts('stored_comments', 'country')} "
+        "SELECT country, word, count(*) "
+        "FROM kept_words SEMI JOIN countries USING (country) GROUP BY ALL"
     )
     exact, found = defaultdict(dict), defaultdict(dict)
     for country, word, count in run_sql(tables_dir, statement)[1]:

@@ -83,7 +83,8 @@ def test_a_declared_mask_is_passed(spark, odd_dir, tmp_path, mask_type, batch):
     path.write_bytes(network.finish(network.apply("MatMul", mask, counter)))
     texts = spark.createDataFrame([("good",), (None,), ("not bad!",)], "text string")
     scored = NetworkScorer(spark, str(path), lexicon_tokenizer(spark, odd_dir)).score(texts)
-    assert_rows(scored.select("text", "pos_logit"), [("good", 3.0), (None, None), ("not bad!", 5.0)])
+    token_counts = [("good", 3.0), (None, None), ("not bad!", 5.0)]
+    assert_rows(scored.select("text", "pos_logit"), token_counts)
 
 
 def random_parameters(encoder: Encoder) -> np.ndarray:

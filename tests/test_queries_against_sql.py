@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from inspect import getmembers, isfunction
 
 import pytest
 
+from renown.queries.index import all_queries
 from tests.support import assert_matches_sql
 
+QUERIES = all_queries()
+STATEMENTS = {
+    name.lower(): statement
+    for area in ("collection", "topic", "store", "dashboard", "training", "streams")
+    for name, statement in vars(import_module(f"renown.queries.{area}_sql")).items()
+    if name.lower() in QUERIES
+}
 
-def _cases():
-    for area in ("collection", "topic", "store", "dashboard", "training", "streams"):
-        statements = import_module(f"renown.queries.{area}_sql")
-        for name, query in getmembers(import_module(f"renown.queries.{area}"), isfunction):
-            if not name.startswith("_") and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables_dir):
+    """Run the selected comparisons side by side, as one alone leaves most cores idle."""
 
-@pytest.mark.parametrize(("query", "statement"), list(_cases()))
-def test_query_matches_its_sql(spark, tables_dir, query, statement):
-    assert_matches_sql(query(spark, tables_dir), tables_dir, statement)
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, tables_dir), tables_dir, STATEMENTS[name])
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -56,7 +56,8 @@ def test_bytes_that_are_not_utf8_make_a_record_invalid(spark):
 
 
 def test_published_records_parse_back_exactly(spark, tables_dir):
-    stored = {(row["product"], row["seq"]): row for row in table_rows(tables_dir, "stored_comments")}
+    comments = table_rows(tables_dir, "stored_comments")
+    stored = {(row["product"], row["seq"]): row for row in comments}
     published = topic.topic_publish(spark, tables_dir).collect()
     assert sorted(row[:2] for row in published) == sorted(stored)
     for product, seq, key, value in published:

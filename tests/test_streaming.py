@@ -83,7 +83,8 @@ def test_store(spark, replay, odd_dir):
         lambda rows, _, settings: comments.refresh_store_live(rows, store, scorer, settings),
     )
     assert_matches_sql(result, odd_dir, streams_sql.STREAM_STORE_REFRESH)
-    assert_matches_sql(store.rejects.read().select("partition_no", "record_offset"), odd_dir, INVALID)
+    set_aside = store.rejects.read().select("partition_no", "record_offset")
+    assert_matches_sql(set_aside, odd_dir, INVALID)
 
     by_hand = [("kettle", 0, "replaced after the stream", None, None, 1)]
     store.replace(make_table(spark, "stored_comments", by_hand))

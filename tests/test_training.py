@@ -92,7 +92,7 @@ def test_training_reports_and_ignores_held_out_labels(spark, sample_dir, tmp_pat
 def test_a_classifier_fits_on_next_to_nothing(spark, rows):
     examples = labelled_examples(make_table(spark, "labelled_reviews", rows))
     texts = spark.createDataFrame([("bad",), (" ",)], "text string")
-    scored = {row.text: row.sentiment for row in TextClassifier.fit(examples).score(texts).collect()}
+    scored = dict(TextClassifier.fit(examples).score(texts).select("text", "sentiment").collect())
     assert scored["bad"] in (0, 1) and scored[" "] is None
 
 
