@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renown.operators.groups import sum_before
-from renown.operators.joins import fan_out_join, lookup, shuffle_width
+from renown.operators.joins import fan_out_join, lookup
 from renown.operators.records import DEFAULT_BUDGET
 from renown.operators.responses import (
     COMMENTS_DISABLED,
@@ -78,10 +78,10 @@ def _with_decisions(hits: DataFrame, kept: DataFrame, quotas: Quotas) -> DataFra
     # Videos are taken up to a point and none after it, so all earlier offers decide a hit.
     taken = _below(sum_before(offered, _SEARCH_ID, ["video_rank"]), quotas.comments_per_country)
     held = sum_before(F.when(F.col("taken"), offered), _SEARCH_ID, ["video_rank"])
-    # One shuffle serves all windows. Its width is fixed, as these few rows fan out into many.
+    # One shuffle by product serves these windows and the ones that follow.
     return (
         _with_available(hits, kept)
-        .repartition(shuffle_width(hits), "product")
+        .repartition("product")
         .withColumn("offered", F.when(_in_video_limit(quotas), offer).otherwise(0))
         .withColumn("taken", taken)
         .withColumn("held_before", held)
@@ -112,10 +112,7 @@ def _numbered_pages(hits: DataFrame, kept: DataFrame, quotas: Quotas) -> DataFra
         .where(F.col("taken") & (F.col("offered") > 0))
         .select(*_HIT_ID, "video_id", first_seq.alias("seq"))
     )
-    if quotas.comments_per_video is None:
-        found = fan_out_join(materialize(taken, "taken"), offers, "video_id", _HIT_ID, ["page_no"])
-    else:
-        found = lookup(taken, offers, ["video_id"], "left")
+    found = fan_out_join(materialize(taken, "taken"), offers, "video_id", _HIT_ID, ["page_no"])
     return found.withColumn("seq", F.col("seq") + F.col("comments_before")).drop("comments_before")
 
 

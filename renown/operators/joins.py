@@ -11,15 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from renown.session import shuffle_width
+from renown.sources.scratch import materialize
+
 PAIRS_PER_CELL = 2_000
 _CELLS_PER_TASK = 4
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, before any are merged at run time."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
@@ -47,9 +45,11 @@ def fan_out_join(
     notice. Its output is laid out as a grid of cells instead: a left row goes to one line of
     the grid, chosen by ``left_id``, and a right row to one column, so each pair meets in
     exactly one cell (Okcan and Riedewald, "Processing theta-joins using MapReduce", 2011).
+    The key column of both sides is read once beforehand, to find the hot keys.
     """
-    tasks = shuffle_width(left)
-    grids = _grid_shapes(left, right, key, pairs_per_cell, _CELLS_PER_TASK * tasks)
+    tasks = shuffle_width(left.sparkSession)
+    shapes = _grid_shapes(left, right, key, pairs_per_cell, _CELLS_PER_TASK * tasks)
+    grids = materialize(shapes, "hot-keys")
     cell = [key, "_line", "_column"]
 
     def placed(side: DataFrame, row_id: Sequence[str], own: str, other: str) -> DataFrame:

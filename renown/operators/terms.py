@@ -79,20 +79,24 @@ def _possible_phrases(pairs: DataFrame, terms: DataFrame, threshold: float) -> D
     of its more frequent word. So only pairs that recur or hold a very common word remain.
     """
     total, count = F.col("word_total"), F.col("frequency")
+
+    def often_enough(times: Column) -> Column:
+        return 2 * times * (F.log(total / times) + 1) >= threshold
+
+    # Common words matter only in a corpus so small that one occurrence is not often enough,
+    # which holds at most a few hundred of them. None has less than a quarter of the threshold.
+    is_common = F.sqrt(2 * total / threshold) * count >= total - count
     totals = terms.groupBy("product").agg(F.sum(count).alias("word_total"))
-    # A product has few words this common, and none below a quarter of the threshold matters.
-    is_common = (F.sqrt(2 * total / threshold) * count >= total - count) & (count >= threshold / 4)
     corpora = (
-        lookup(terms, totals, ["product"])
-        .where(is_common)
+        lookup(terms.where(count >= threshold / 4), totals, ["product"])
+        .where(is_common & ~often_enough(F.lit(1)))
         .groupBy("product")
         .agg(F.collect_list("stem").alias("common"))
         .join(totals, "product", "right")
     )
-    recurs = 2 * count * (F.log(total / count) + 1) >= threshold
     holds_common = F.arrays_overlap("common", F.array("stem", "next_stem"))
     sized = lookup(pairs, materialize(corpora, "corpora"), ["product"])
-    return sized.where(recurs | holds_common).drop("common")
+    return sized.where(often_enough(count) | holds_common).drop("common")
 
 
 def _terms_and_phrases(

@@ -37,7 +37,7 @@ class SavedAnswers:
     def in_folder(cls, spark: SparkSession, folder: str) -> SavedAnswers:
         """The three input tables of a folder."""
         return cls(
-            read_table(spark, folder, "search_responses"),
+            read_table(spark, folder, "search_responses", spread=True),
             read_table(spark, folder, "comment_pages", spread=True),
             read_table(spark, folder, "countries"),
         )

@@ -14,7 +14,7 @@ from renown.sources.tables import read_table
 
 
 def _searches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return responses.current_searches(read_table(spark, sf_dir, "search_responses"))
+    return responses.current_searches(read_table(spark, sf_dir, "search_responses", spread=True))
 
 
 def _hits(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -123,17 +123,17 @@ class VersionedTable:
         live = self.versions.live()
         replacements, upserts = _of_kind(live, REPLACE), _of_kind(live, UPSERT)
 
-        def surviving(rows: DataFrame, condition: Column | None = where) -> DataFrame:
-            rows = rows if condition is None else rows.where(condition)
-            return self._without_replaced(rows, replacements) if replacements else rows
-
-        rows = self._scan("rows", _of_kind(live, FULL, REPLACE))
-        for name in _of_kind(live, ADOPTED):
-            rows = rows.unionByName(self._scan_adopted(name))
-        rows = surviving(rows)
+        def current(rows: DataFrame) -> DataFrame:
+            selected = rows if where is None else rows.where(where)
+            return self._without_replaced(selected, replacements)
+
+        adopted = [self._scan_adopted(name) for name in _of_kind(live, ADOPTED)]
+        written = self._scan("rows", _of_kind(live, FULL, REPLACE))
+        rows = current(written.unionByName(adopted[0]) if adopted else written)
         if upserts:
-            changes = surviving(self._scan("rows", upserts))
-            listed = surviving(self._scan("keys", upserts), None) if self._grouped else changes
+            changes = listed = current(self._scan("rows", upserts))
+            if self._grouped:
+                listed = self._without_replaced(self._scan("keys", upserts), replacements)
             changed = listed.select(*self._key).distinct()
             merged = self._merge(lookup(rows, changed, self._key, "left_semi").unionByName(changes))
             rows = lookup(rows, changed, self._key, "left_anti").unionByName(merged)
@@ -171,6 +171,8 @@ class VersionedTable:
         return reader.option("basePath", f"{self.versions.path}/{part}").parquet(*folders)
 
     def _without_replaced(self, rows: DataFrame, replacements: Sequence[str]) -> DataFrame:
+        if not replacements:
+            return rows
         keys = self._scan("keys", replacements)
         latest = keys.groupBy(*self._key).agg(F.max("version").alias("_since"))
         current = F.col("_since").isNull() | (F.col("version") >= F.col("_since"))

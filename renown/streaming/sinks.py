@@ -13,6 +13,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from renown.session import SHUFFLE_SETTING, shuffle_width
 from renown.sources.store import ProductStore
 from renown.sources.versioned import VersionedTable
 
@@ -69,12 +70,13 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=settings.interval)
+    defaults = {**_STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_width(spark))}
     # A query copies the session's settings as it starts, so the session can be left as it was.
     with _STARTING:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, _STATE_SETTINGS[key])
+                spark.conf.set(key, defaults[key])
             return writer.start()
         finally:
             for key in unset:

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from renown.operators.graphs import reachable
 from renown.operators.groups import top_n, with_sum_before
+from renown.operators.harvest import collect_comments
 from renown.operators.joins import fan_out_join, lookup
+from renown.operators.responses import current_pages
 from renown.queries import collection, dashboard, topic
 from renown.sources.scratch import scratch_path, shared_folder
-from tests.support import assert_rows, final_plan, session_settings
+from tests.builders import day, page_body
+from tests.support import assert_rows, final_plan, make_table, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -45,6 +48,16 @@ def test_a_fan_out_join_spreads_the_output_of_one_key(spark):
     assert max(Counter(row[3] for row in rows).values()) < 0.5 * len(rows)
 
 
+def test_a_video_that_every_search_finds_is_collected_by_many_tasks(spark):
+    hits = spark.range(20_000).selectExpr(
+        "string(id) product", "'Japan' country", "0 country_ord", "1 video_rank", "'hot' video_id"
+    )
+    fetch = (1, "hot", 1, None, day(0), page_body("x" * 30), None)
+    comments = collect_comments(hits, current_pages(make_table(spark, "comment_pages", [fetch])))
+    per_task = [row["count"] for row in comments.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400_000 and max(per_task) < 240_000
+
+
 @pytest.mark.parametrize("positions", ["dense", "sparse"])
 def test_running_sums_by_blocks(spark, positions):
     random = Random(5)
