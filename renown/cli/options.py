@@ -20,7 +20,7 @@ from renown.operators.reviews import with_review_ids
 from renown.plans.training import load_weight_scorer
 from renown.schemas import TABLE_SCHEMAS
 from renown.sources.review_csv import read_review_csv
-from renown.sources.store import DEFAULT_BUCKETS, ProductStore
+from renown.sources.store import ProductStore
 from renown.sources.tables import read_table, small_table, spread_scan
 from renown.streaming.sinks import StreamSettings
 
@@ -76,9 +76,7 @@ def products_from(spark: SparkSession, options: Namespace) -> DataFrame | None:
 def store(parser: ArgumentParser) -> None:
     """Where the result store is."""
     parser.add_argument("--store", required=True, help="folder of the result store")
-    parser.add_argument(
-        "--buckets", type=int, default=DEFAULT_BUCKETS, help="folders to spread a write over"
-    )
+    parser.add_argument("--buckets", type=limit, help="folders to spread a write over")
 
 
 def store_from(spark: SparkSession, options: Namespace) -> ProductStore:

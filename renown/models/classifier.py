@@ -84,8 +84,10 @@ class TextClassifier:
             probabilityCol="_probabilities",
             predictionCol="_class",
         )
-        rows = examples.select(F.col("text").alias("_text"), "label")
-        rows = rows.union(_neutral_examples(examples.sparkSession))
+        spark = examples.sparkSession
+        rows = examples.selectExpr("text AS _text", "label").union(_neutral_examples(spark))
+        # Each task hands in a vector as long as the vocabulary, so there is one task per core.
+        rows = rows.coalesce(spark.sparkContext.defaultParallelism + 1)
         return cls(Pipeline(stages=[tokenizer, *features, learner]).fit(rows))
 
     @classmethod

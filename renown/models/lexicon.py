@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from renown.functions.evaluation import with_computed
+from renown.functions.compute_once import with_computed
 from renown.functions.text import has_text, words
 from renown.operators.joins import lookup
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renown.functions.evaluation import with_computed
+from renown.functions.compute_once import with_computed
 from renown.functions.tensors import PAD_ID
 from renown.functions.text import has_text
 from renown.models.onnx_file import NetworkWriter

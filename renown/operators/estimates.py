@@ -1,8 +1,12 @@
-"""Estimates with stated error, from mergeable sketches and seeded samples."""
+"""Estimates with stated error, from mergeable sketches, histograms and seeded samples.
+
+Every task makes a sketch of a large group. They are merged in two steps, so that no single task
+has to take in all of them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renown.functions.text import has_text
@@ -18,32 +22,50 @@ from renown.sources.scratch import materialize
 _DISTINCT_SKETCH_BITS = 15
 # With this many counters a count is off by less than 1 in 30,000 of all words.
 _TRACKED_WORDS = 65_536
-_QUANTILE_ACCURACY = 10_000
+_TASKS_PER_MERGE = 512
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
+def _task_group() -> Column:
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+
+
 def distinct_comment_estimates(comments: DataFrame) -> DataFrame:
     """Per product, its rows and an estimate of its different pairs of text and time."""
     text, time = F.col("text"), F.col("updated_at")
     identity = F.xxhash64(text.isNull(), text, time.isNull(), time)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(identity, _DISTINCT_SKETCH_BITS))
-    return comments.groupBy("product").agg(
-        F.count("*").alias("total"), F.least(estimate, F.count("*")).alias("est_distinct")
+    sketches = comments.groupBy("product", _task_group()).agg(
+        F.count("*").alias("total"),
+        F.hll_sketch_agg(identity, _DISTINCT_SKETCH_BITS).alias("sketch"),
+    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.groupBy("product").agg(
+        F.sum("total").alias("total"), F.least(estimate, F.sum("total")).alias("est_distinct")
     )
 
 
 def length_quantiles(comments: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per country, quantiles of the uncut token length and how many texts the model would cut."""
-    length = F.col("length")
-    quantiles = F.percentile_approx(length, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    """Per country, quantiles of the uncut token length and how many texts the model would cut.
+
+    Lengths take so few values that their histogram is smaller than a sketch, and has no error.
+    """
+    length, texts, country = F.col("length"), F.col("count"), Window.partitionBy("country")
+    share_up_to = F.sum(texts).over(country.orderBy(length)) / F.sum(texts).over(country)
+    quantiles = [
+        F.min(F.when(F.col("share_up_to") >= share, length)).alias(name)
+        for name, share in _QUANTILES.items()
+    ]
     return (
         comments.where(F.col("text").isNotNull())
         .select("country", tokenizer.uncut_length(F.col("text")).alias("length"))
+        .groupBy("country", "length")
+        .count()
+        .withColumn("share_up_to", share_up_to)
         .groupBy("country")
         .agg(
-            F.count("*").alias("text_count"),
-            F.count_if(length > tokenizer.max_length).alias("over_limit"),
-            *[quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)],
+            F.sum(texts).alias("text_count"),
+            F.sum(F.when(length > tokenizer.max_length, texts).otherwise(0)).alias("over_limit"),
+            *quantiles,
         )
     )
 
@@ -56,11 +78,15 @@ def frequent_word_estimates(
     The sketch reports only words that stand out from its error. Where that leaves too few, no
     word is frequent enough to estimate, and the country's words are counted exactly.
     """
-    sketch = F.call_function("approx_top_k", F.col("word"), F.lit(size), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(size))
     sketched = materialize(
         cloud_words(comments, stops, ["country"])
+        .groupBy("country", _task_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("word_total"))
         .groupBy("country")
-        .agg(sketch.alias("top"), F.count("*").alias("word_total")),
+        .agg(top.alias("top"), F.sum("word_total").alias("word_total")),
         "sketches",
     )
     reported = F.aggregate("top.count", F.lit(0).cast("bigint"), lambda total, each: total + each)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from renown.functions.evaluation import with_computed
+from renown.functions.compute_once import with_computed
 from renown.functions.json_text import json_object, parse_flat_object
 from renown.operators.groups import newest, top_n
 from renown.operators.joins import lookup

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from renown.functions.evaluation import bind, with_computed
+from renown.functions.compute_once import bind, with_computed
 from renown.functions.markup import DEFAULT_SELECTORS, Selectors, ShopPage
 from renown.operators.groups import newest
 

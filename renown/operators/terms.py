@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from renown.functions.evaluation import with_computed
+from renown.functions.compute_once import with_computed
 from renown.functions.text import cloud_tokens, looks_plural, singular
 from renown.operators.groups import top_n
 from renown.operators.joins import lookup

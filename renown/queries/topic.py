@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renown.functions.evaluation import with_computed
+from renown.functions.compute_once import with_computed
 from renown.functions.tensors import padded
 from renown.models.network import NetworkScorer, export_weight_network
 from renown.operators import records, reports

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from renown.operators.records import latest_runs
 from renown.schemas import TABLE_SCHEMAS
+from renown.sources.files import list_names
 from renown.sources.topic import reject_table
 from renown.sources.versioned import VersionedTable
 
@@ -35,10 +36,11 @@ class ProductStore:
     Folders are named by a hash bucket of the product, never by the product itself, so every
     name survives and a million products make no million folders. Reading one product opens one
     bucket and skips to its rows by the files' statistics. Each write records its own number of
-    ``buckets``, which can therefore grow with the store.
+    ``buckets``, which can therefore grow with the store. By default a full write keeps the
+    number of the one before, and a change uses few.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
         self._buckets = buckets
         self._table = VersionedTable(
             spark, path, _SCHEMA, ["product"], latest_runs, ["buckets", "bucket"], grouped=True
@@ -72,7 +74,7 @@ class ProductStore:
 
     def overwrite(self, comments: DataFrame) -> None:
         """Make ``comments`` the whole store."""
-        self._table.overwrite(self._laid_out(comments))
+        self._table.overwrite(self._laid_out(comments, self._base_buckets()))
 
     def replace(self, comments: DataFrame, products: DataFrame | None = None) -> None:
         """Replace the result of each product in ``comments``, and empty the other ``products``."""
@@ -90,12 +92,22 @@ class ProductStore:
         """Fold all changes into one full version."""
         self.overwrite(self.read(columns=ALL_COLUMNS))
 
-    def _laid_out(self, comments: DataFrame) -> DataFrame:
+    def _base_buckets(self) -> int:
+        """The number of buckets of the version that the store currently starts from."""
+        entries = [
+            entry
+            for name in self.versions.live()[:1]
+            for entry in list_names(self.versions.spark, self.versions.folder("rows", name))
+            if entry.startswith("buckets=")
+        ]
+        return int(entries[0].removeprefix("buckets=")) if entries else DEFAULT_BUCKETS
+
+    def _laid_out(self, comments: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
         """Group rows by bucket, with a large product cut into slices for several writers."""
         unknown = {name: F.lit(None) for name in ORIGIN_COLUMNS if name not in comments.columns}
         return (
             comments.withColumns(unknown)
-            .select(*ALL_COLUMNS, F.lit(self._buckets).alias("buckets"))
+            .select(*ALL_COLUMNS, F.lit(self._buckets or buckets).alias("buckets"))
             .withColumn("bucket", _bucket_of(F.col("product")))
             .withColumn("slice", F.pmod(F.shiftright("seq", _SLICE_BITS), F.lit(_SLICES)))
             .hint("rebalance", "bucket", "slice")

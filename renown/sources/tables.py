@@ -17,14 +17,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _spread_like(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else rows
+
+
 def spread_scan(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan that has too few splits to occupy them.
 
     Compressed text packs much parsing work into one split. A large table has splits enough
     and is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return _spread_like(scan, scan)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
@@ -44,7 +48,8 @@ def stream_parquet(
         return reader.parquet(path)
     # The file source accepts a single file only through a pattern; this one matches only `path`.
     parent, slash, name = path.rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    stream = reader.parquet(f"{parent}{slash}{{{name}}}")
+    return _spread_like(stream, spark.read.schema(schema).parquet(path))
 
 
 def stream_table(

@@ -89,7 +89,7 @@ class VersionedTable:
         self._schema = f"{schema}, version string"
         self._empty = empty_table(spark, self._schema)
         self._fields = self._empty.schema.fields[:-1]
-        self._key = list(key)
+        self.key = list(key)
         self._merge = merge or (lambda rows: newest(rows, key, ["version"]))
         self._partition_by = list(partition_by)
         self._grouped = grouped
@@ -134,9 +134,9 @@ class VersionedTable:
             changes = listed = current(self._scan("rows", upserts))
             if self._grouped:
                 listed = self._without_replaced(self._scan("keys", upserts), replacements)
-            changed = listed.select(*self._key).distinct()
-            merged = self._merge(lookup(rows, changed, self._key, "left_semi").unionByName(changes))
-            rows = lookup(rows, changed, self._key, "left_anti").unionByName(merged)
+            changed = listed.select(*self.key).distinct()
+            merged = self._merge(lookup(rows, changed, self.key, "left_semi").unionByName(changes))
+            rows = lookup(rows, changed, self.key, "left_anti").unionByName(merged)
         return rows.select(*[field.name for field in self._fields])
 
     def pending_changes(self) -> int:
@@ -153,9 +153,9 @@ class VersionedTable:
         writer.parquet(self.versions.folder("rows", name))
 
     def _write_keys(self, name: str, further: DataFrame | None = None) -> None:
-        keys = self._scan("rows", [name]).select(*self._key)
+        keys = self._scan("rows", [name]).select(*self.key)
         if further is not None:
-            keys = keys.union(further.select(*self._key))
+            keys = keys.union(further.select(*self.key))
         keys.distinct().write.parquet(self.versions.folder("keys", name))
 
     def _scan_adopted(self, name: str) -> DataFrame:
@@ -174,6 +174,6 @@ class VersionedTable:
         if not replacements:
             return rows
         keys = self._scan("keys", replacements)
-        latest = keys.groupBy(*self._key).agg(F.max("version").alias("_since"))
+        latest = keys.groupBy(*self.key).agg(F.max("version").alias("_since"))
         current = F.col("_since").isNull() | (F.col("version") >= F.col("_since"))
-        return lookup(rows, latest, self._key, "left").where(current).drop("_since")
+        return lookup(rows, latest, self.key, "left").where(current).drop("_since")

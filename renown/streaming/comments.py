@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from renown.models.scorer import Scorer
-from renown.operators.groups import newest
 from renown.operators.records import (
     COMMENT_ID,
     CONTENT,
@@ -20,15 +19,8 @@ from renown.operators.records import (
     valid_comments,
     without_valid_bytes,
 )
-from renown.operators.responses import (
-    COMMENT_LIST,
-    FETCH_ORDER,
-    PAGE_ID,
-    current_pages,
-    page_comments,
-)
+from renown.operators.responses import FETCH_ORDER, current_pages, page_comments
 from renown.sources.store import ProductStore
-from renown.sources.versioned import VersionedTable
 from renown.streaming.sinks import (
     LiveTable,
     StreamSettings,
@@ -37,11 +29,7 @@ from renown.streaming.sinks import (
     upsert_batch,
     upsert_into_table,
 )
-
-_PAGE_SCHEMA = (
-    "video_id string, page_no int, fetched_at timestamp_ntz, fetch_id bigint, "
-    f"comments {COMMENT_LIST}"
-)
+from renown.streaming.tables import page_table
 
 
 def ingest_pages(fetches: DataFrame, path: str, settings: StreamSettings) -> LiveTable:
@@ -50,13 +38,7 @@ def ingest_pages(fetches: DataFrame, path: str, settings: StreamSettings) -> Liv
     A page's comments are stored together, and the newest fetch wins whatever the order of
     arrival. A shorter or failed fetch thus removes the comments that it lacks.
     """
-    table = VersionedTable(
-        fetches.sparkSession,
-        path,
-        _PAGE_SCHEMA,
-        PAGE_ID,
-        merge=lambda pages: newest(pages, PAGE_ID, FETCH_ORDER),
-    )
+    table = page_table(fetches.sparkSession, path)
     job = upsert_into_table(fetches, table, settings, "pages", prepare=current_pages)
     return LiveTable(job.queries, lambda: page_comments(table.read().drop(*FETCH_ORDER)))
 

@@ -13,26 +13,16 @@ from renown.operators.records import decode_records, rejected_records, valid_com
 from renown.operators.reports import in_known_countries, tally, with_verdict
 from renown.operators.requests import not_stored, requested_products
 from renown.operators.terms import CLOUD_SIZE, rank_terms, term_counts
-from renown.sources.versioned import VersionedTable
 from renown.streaming.sinks import LiveTable, StreamSettings, append_to_folder, upsert_into_table
-
-_COUNTS = "total bigint, pos_count bigint, neg_count bigint"
-_MARKER_SCHEMA = f"product string, run_id bigint, country string, {_COUNTS}, color string"
-_DAY_SCHEMA = f"product string, published_on date, {_COUNTS}"
-_TERM_SCHEMA = "product string, stem string, term string, frequency bigint"
-_ORDER_SCHEMA = (
-    "product string, request_count bigint, "
-    "first_requested_at timestamp_ntz, last_requested_at timestamp_ntz"
-)
+from renown.streaming.tables import day_table, marker_table, order_table, term_table
 
 
 def live_markers(
     records: DataFrame, scorer: Scorer, countries: DataFrame, path: str, settings: StreamSettings
 ) -> LiveTable:
     """Running counts and verdicts per product, run and known country."""
-    key = ["product", "run_id", "country"]
-    tallies = tally(scorer.score(valid_comments(decode_records(records))), key)
-    table = VersionedTable(records.sparkSession, path, _MARKER_SCHEMA, key)
+    table = marker_table(records.sparkSession, path)
+    tallies = tally(scorer.score(valid_comments(decode_records(records))), table.key)
 
     def markers(changed: DataFrame) -> DataFrame:
         return with_verdict(in_known_countries(changed, countries))
@@ -48,14 +38,13 @@ def live_daily_sentiment(
     Comments reach the topic years after they were written, so no day is ever closed. Invalid
     records and those without a readable time go to ``<path>/rejects``.
     """
-    key = ["product", "published_on"]
     day = publication_date(F.col("updated_at"))
     decoded = decode_records(records)
     dated = valid_comments(decoded).withColumn("published_on", day).where(day.isNotNull())
     rejects = rejected_records(decoded, F.when(day.isNull(), "unreadable time"))
 
-    table = VersionedTable(records.sparkSession, path, _DAY_SCHEMA, key)
-    days = upsert_into_table(tally(scorer.score(dated), key), table, settings, "days")
+    table = day_table(records.sparkSession, path)
+    days = upsert_into_table(tally(scorer.score(dated), table.key), table, settings, "days")
     set_aside = append_to_folder(rejects, f"{path}/rejects", settings, "rejects")
     return LiveTable(days.queries + set_aside.queries, table.read)
 
@@ -72,7 +61,7 @@ def live_word_cloud(
     Counts are kept by stem, so a plural merges with a singular that arrives in a later batch.
     """
     counts = term_counts(valid_comments(decode_records(records)), stops)
-    table = VersionedTable(records.sparkSession, path, _TERM_SCHEMA, ["product", "stem"])
+    table = term_table(records.sparkSession, path)
     job = upsert_into_table(counts, table, settings, "terms")
     return LiveTable(job.queries, lambda: rank_terms(table.read(), size=size).drop("weight"))
 
@@ -84,7 +73,7 @@ def live_collection_orders(
 
     ``stored`` reads the store and is called for each batch, so new results are taken into account.
     """
-    table = VersionedTable(requests.sparkSession, path, _ORDER_SCHEMA, ["product"])
+    table = order_table(requests.sparkSession, path)
 
     def orders(changed: DataFrame) -> DataFrame:
         return not_stored(changed, stored())

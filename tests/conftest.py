@@ -18,13 +18,14 @@ if sys.platform == "linux":
 
 @pytest.fixture(scope="session")
 def spark():
+    """Four cores, and a second attempt for a failed task as on a cluster."""
     settings = {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("renown-tests", "local[4]", settings)
+    session = build_session("renown-tests", "local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -91,6 +91,12 @@ def test_collecting_chosen_products_reports_their_problems(spark, tmp_path):
     )
 
 
+def test_a_repeated_json_field_counts_with_its_last_value(spark):
+    body = '{"items": [], ' + search_body(["v"])[1:]
+    responses = make_table(spark, "search_responses", [(1, "p", "Japan", day(0), body)])
+    assert current_searches(responses).first().video_ids == ["v"]
+
+
 def test_long_chains_in_any_page_order(spark):
     def chain(video: str, order: list[int], last_token: str | None) -> list[tuple]:
         tokens = [f"t{page_no}" for page_no in order[1:]] + [last_token]

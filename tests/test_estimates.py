@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -74,6 +74,16 @@ def test_frequent_words(spark, tables_dir):
         assert max(left_out, default=0) <= min(map(counts.get, found[country])) + 2 * allowance
 
 
+def test_frequent_words_of_a_vocabulary_larger_than_the_sketch(spark, odd_dir):
+    text = "'rare' || id || ' w' || int(pow(500, id % 1000 / 1000)) AS text"
+    comments = spark.range(600_000).selectExpr("'Japan' AS country", text)
+    exact = Counter(f"w{int(500 ** (step / 1000))}" for step in range(1000))
+    rows = estimates.frequent_word_estimates(comments, lexicon_stops(spark, odd_dir)).collect()
+    assert len(rows) == 200 and {row.word_total for row in rows} == {1_200_000}
+    assert all(abs(row.est_frequency - 600 * exact[row.term]) <= 120 for row in rows)
+    assert {word for word, count in exact.items() if count > 1} <= {row.term for row in rows}
+
+
 def test_frequent_words_when_none_stands_out(spark, odd_dir):
     comments = spark.range(5_000).selectExpr("'Japan' AS country", "'good w' || id AS text")
     stops = lexicon_stops(spark, odd_dir)

@@ -106,6 +106,8 @@ def test_the_video_search_has_only_equality_joins(spark, sample_dir):
 def test_reports_read_only_what_they_need(spark, sample_dir):
     totals = final_plan(dashboard.reputation_totals(spark, sample_dir))
     assert "ReadSchema: struct<product:string,sentiment:int>" in totals
+    distinct = final_plan(dashboard.approx_distinct_comments(spark, sample_dir))
+    assert "ReadSchema: struct<product:string,text:string,updated_at:string>" in distinct
     filtered = final_plan(dashboard.filter_comments(spark, sample_dir))
     assert filtered.count("FileScan") == 1 and "EqualTo(country,France)" in filtered
 

@@ -10,14 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from renown.plans.collect import publish
 from renown.queries import streams_sql
-from renown.queries.inputs import lexicon_scorer, lexicon_stops, scratch_store
+from renown.queries.inputs import lexicon_scorer, lexicon_stops, scratch_store, scratch_topic
 from renown.queries.shared_sql import PUBLISHED_ON
 from renown.queries.topic_sql import DECODE_RECORDS
 from renown.sources.tables import read_table, stream_table, table_path
 from renown.sources.versioned import VersionedTable
 from renown.streaming import comments, reports
 from renown.streaming.sinks import LiveTable, StreamSettings
+from renown.streaming.tables import term_table
 from tests.support import assert_matches_sql, assert_rows, make_table
 
 INVALID = f"SELECT partition_no, record_offset FROM ({DECODE_RECORDS}) WHERE NOT is_valid"
@@ -121,3 +123,24 @@ def test_orders(spark, replay, odd_dir):
     )
     assert_matches_sql(result, odd_dir, streams_sql.STREAM_REQUEST_TRIGGERS)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_running_job_updates_a_table_that_others_can_read(spark, odd_dir, tmp_path):
+    topic, path = scratch_topic(spark), str(tmp_path / "terms")
+
+    def send(seq: int, text: str) -> None:
+        comment = ("p", seq, text, None, None, None)
+        publish(make_table(spark, "stored_comments", [comment]), topic, run_id=1)
+
+    send(0, "phones")
+    settings = StreamSettings(str(tmp_path / "checkpoint"), interval="200 milliseconds")
+    stops = lexicon_stops(spark, odd_dir)
+    job = reports.live_word_cloud(topic.read_stream(), stops, path, settings)
+    try:
+        job.queries[0].processAllAvailable()
+        assert_rows(term_table(spark, path).read(), [("p", "phone", "phones", 1)])
+        send(1, "Phone")
+        job.queries[0].processAllAvailable()
+        assert_rows(term_table(spark, path).read(), [("p", "phone", "phone", 2)])
+    finally:
+        job.stop()
