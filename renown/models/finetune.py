@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renown.models.encoder import Encoder
-from renown.models.network import MAX_NETWORK_BYTES, NetworkScorer, id_matrix
+from renown.models.network import NetworkScorer, id_matrix
 from renown.models.shards import Shards, mini_batches
 from renown.models.tokenizer import Tokenizer
 from renown.operators.reviews import BATCH_SIZE
@@ -22,6 +22,7 @@ from renown.sources.files import create_file, read_file
 from renown.sources.versioned import Versions
 
 _NETWORK_FILE, _PARAMETER_FILE, _CONFIG_FILE = "network.onnx", "parameters.npy", "config.json"
+_MAX_FILE_BYTES = 256 << 20
 # The usual constants of AdamW.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON, _WEIGHT_DECAY = 0.9, 0.999, 1e-8, 0.01
 
@@ -61,8 +62,8 @@ class Checkpoint:
 
     @classmethod
     def _from_folder(cls, spark: SparkSession, folder: str) -> Checkpoint:
-        config = json.loads(read_file(spark, f"{folder}/{_CONFIG_FILE}", MAX_NETWORK_BYTES))
-        parameters = read_file(spark, f"{folder}/{_PARAMETER_FILE}", MAX_NETWORK_BYTES)
+        config = json.loads(read_file(spark, f"{folder}/{_CONFIG_FILE}", _MAX_FILE_BYTES))
+        parameters = read_file(spark, f"{folder}/{_PARAMETER_FILE}", _MAX_FILE_BYTES)
         encoder = Encoder(**config["encoder"])
         tokenizer = Tokenizer.of(spark, config["vocabulary"], encoder.max_length)
         return cls(encoder, np.load(io.BytesIO(parameters)), tokenizer)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +15,9 @@ from renown.functions.tensors import PAD_ID
 from renown.functions.text import has_text
 from renown.models.onnx_file import NetworkWriter
 from renown.models.tokenizer import MAX_VOCABULARY, Tokenizer
-from renown.sources.files import create_file, read_file
+from renown.sources.files import create_file, file_size, full_address, read_file
 
-MAX_NETWORK_BYTES = 1 << 30
+MAX_BROADCAST_BYTES = 64 << 20
 _INPUT_TYPES = {
     "tensor(int64)": np.int64,
     "tensor(int32)": np.int32,
@@ -28,14 +29,14 @@ _INPUT_TYPES = {
 class NetworkScorer:
     """Scores with a network file that maps ``input_ids`` to two ``logits``, negative first.
 
-    The file is broadcast after a check of its size and opened once per task. Every text is
-    padded to the tokenizer's full length, so its result does not depend on its neighbours.
+    The network is opened once per task. Every text is padded to the tokenizer's full length, so
+    its result does not depend on the texts that are scored with it.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, tokenizer: Tokenizer, batch_size: int = 32
     ) -> None:
-        self._network = spark.sparkContext.broadcast(read_file(spark, path, MAX_NETWORK_BYTES))
+        self._network = _ship(spark, path)
         self._tokenizer = tokenizer
         self._batch_size = batch_size
 
@@ -45,7 +46,7 @@ class NetworkScorer:
 
         @F.arrow_udf("array<float>")
         def run_network(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            session = open_network(network.value)
+            session = open_network(network())
             for ids in batches:
                 yield _logit_lists(session, ids, width, batch_size)
 
@@ -59,13 +60,26 @@ class NetworkScorer:
         return with_computed(rows, _logits=run_network(ids)).withColumns(outputs).drop("_logits")
 
 
-def open_network(content: bytes):
+def _ship(spark: SparkSession, path: str) -> Callable[[], bytes | str]:
+    """Send a network to the executors, and return how a task gets its content or local path.
+
+    A small file is broadcast. A large one is copied to each executor's disk under its file
+    name, which no other large network of the application may share.
+    """
+    if file_size(spark, path) <= MAX_BROADCAST_BYTES:
+        content = spark.sparkContext.broadcast(read_file(spark, path, MAX_BROADCAST_BYTES))
+        return lambda: content.value
+    spark.sparkContext.addFile(full_address(spark, path))
+    return lambda: SparkFiles.get(path.rpartition("/")[2])
+
+
+def open_network(network: bytes | str):
     """An inference session on one thread, since Spark runs one task per core."""
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = options.inter_op_num_threads = 1
-    return onnxruntime.InferenceSession(content, options, providers=["CPUExecutionProvider"])
+    return onnxruntime.InferenceSession(network, options, providers=["CPUExecutionProvider"])
 
 
 def id_matrix(ids: pa.ListArray, width: int) -> np.ndarray:

@@ -80,6 +80,6 @@ def _ridge_weights(counts: DataFrame, size: int, penalty: float) -> np.ndarray:
         standardization=False,
         regParam=2 * penalty * rows / (rows + 1),
         maxIter=500,
-        tol=1e-6,
+        tol=1e-5,
     )
     return regression.fit(weighted).coefficients.toArray()

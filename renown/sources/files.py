@@ -47,12 +47,17 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def read_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """The content of a file, after checking that it has at most ``max_bytes``."""
-    file_system, location = locate(spark, path)
-    size = file_system.getFileStatus(location).getLen()
-    if size > max_bytes:
+    if (size := file_size(spark, path)) > max_bytes:
         raise ValueError(f"{path} has {size} bytes; at most {max_bytes} can be loaded")
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())

@@ -10,8 +10,8 @@ import pytest
 from renown.session import build_session
 from tests.odd_tables import write_odd_tables
 
-# The tests run thousands of tiny stages, so the JVM is tuned for starting work quickly.
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The tests compile thousands of tiny stages, and Hadoop starts a process for each local file.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 if sys.platform == "linux":
     JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
 

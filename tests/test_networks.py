@@ -87,6 +87,13 @@ def test_a_declared_mask_is_passed(spark, odd_dir, tmp_path, mask_type, batch):
     assert_rows(scored.select("text", "pos_logit"), token_counts)
 
 
+def test_a_network_too_large_to_broadcast_is_sent_as_a_file(spark, odd_dir, monkeypatch):
+    expected = topic.exported_network_scoring(spark, odd_dir).collect()
+    monkeypatch.setattr("renown.models.network.MAX_BROADCAST_BYTES", 100)
+    assert_rows(topic.exported_network_scoring(spark, odd_dir), expected)
+    assert any(name.endswith("weights.onnx") for name in spark.sparkContext.listFiles)
+
+
 def random_parameters(encoder: Encoder) -> np.ndarray:
     return np.random.default_rng(1).normal(0, 0.5, encoder.initial_parameters(0).size)
 

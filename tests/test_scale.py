@@ -7,9 +7,11 @@ from itertools import accumulate
 from random import Random
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from renown.models.shards import Shards, mini_batches
 from renown.operators.graphs import reachable
 from renown.operators.groups import top_n, with_sum_before
 from renown.operators.harvest import collect_comments
@@ -122,3 +124,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def test_training_shards_and_portions_cover_every_example_once(spark):
+    def tally(start, batches):
+        values = [value for batch in mini_batches(batches, 32) for value in batch["n"].to_pylist()]
+        return start + [len(values), sum(values), 0]
+
+    shards = Shards.deal(spark.range(9_000).selectExpr("id AS review_id", "id AS n"), seed=1)
+    sums = [part.sum(tally, np.array([0, 0, 1]), 3) for part in shards.portions(1_000)]
+    assert list(sum(sums)) == [9_000, sum(range(9_000)), 3 * 4]
