@@ -102,18 +102,21 @@ def last_deliveries(comments: DataFrame) -> DataFrame:
     return newest(comments, ["product", "seq"], ["run_id", "record_offset", "partition_no"])
 
 
-def latest_runs(comments: DataFrame) -> DataFrame:
-    """The comments of each product's highest run, with one row per ``seq``."""
-    delivered = last_deliveries(comments)
-    runs = delivered.groupBy("product").agg(F.max("run_id").alias("run_id"))
-    return lookup(delivered, runs, ["product", "run_id"], "left_semi").select(*comments.columns)
+def of_latest_runs(rows: DataFrame) -> DataFrame:
+    """The rows that have their product's highest ``run_id``."""
+    runs = rows.groupBy("product").agg(F.max("run_id").alias("run_id"))
+    return lookup(rows, runs, ["product", "run_id"], "left_semi").select(*rows.columns)
+
 
+def latest_runs(comments: DataFrame, budget: int | None = None) -> DataFrame:
+    """The comments of each product's highest run, with one row per ``seq``.
 
-def within_budget(comments: DataFrame, budget: int | None = DEFAULT_BUDGET) -> DataFrame:
-    """Each product's ``budget`` comments with the lowest ``seq``; all of them for ``None``."""
-    if budget is None:
-        return comments
-    return top_n(comments, ["product"], ["seq"], budget, "_place").drop("_place")
+    A ``budget`` keeps only that many per product, those with the lowest ``seq``.
+    """
+    delivered = last_deliveries(comments)
+    if budget is not None:
+        delivered = top_n(delivered, ["product", "run_id"], ["seq"], budget, "place").drop("place")
+    return of_latest_runs(delivered)
 
 
 def content_digest() -> Column:

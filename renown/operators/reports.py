@@ -23,6 +23,7 @@ from renown.functions.sentiment import (
 from renown.functions.text import publication_date
 from renown.operators.groups import top_n
 from renown.operators.joins import lookup
+from renown.operators.records import COMMENT_ID, RECORD_ID, last_deliveries, of_latest_runs
 
 COUNTS = ("total", "pos_count", "neg_count")
 
@@ -63,6 +64,15 @@ def country_tallies(comments: DataFrame) -> DataFrame:
     return comments.groupBy("product", "country").agg(*sentiment_counts(), first_seq)
 
 
+def latest_run_tallies(scored: DataFrame) -> DataFrame:
+    """The tally per product and country of each product's latest run, from scored records.
+
+    Texts are dropped before the first shuffle, and runs are compared only once they are tallied.
+    """
+    classes = last_deliveries(scored.select(*RECORD_ID, *COMMENT_ID, "country", "sentiment"))
+    return of_latest_runs(tally(classes, ["product", "run_id", "country"])).drop("run_id")
+
+
 def in_known_countries(rows: DataFrame, countries: DataFrame) -> DataFrame:
     """The rows whose country is exactly a name in ``countries``."""
     known = lookup(rows, countries.select("country"), ["country"], "left_semi")
@@ -76,7 +86,10 @@ def with_coordinates(rows: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def country_list(tallies: DataFrame) -> DataFrame:
-    """Each product's countries in order of first appearance; the first is its default."""
+    """Each product's countries in order of first appearance; the first is its default.
+
+    The window sees one tally per country, never the product's comments.
+    """
     position = F.row_number().over(Window.partitionBy("product").orderBy("first_seq", "country"))
     return (
         tallies.where(F.col("country").isNotNull())
@@ -136,7 +149,8 @@ def verdict_changes(old: DataFrame, new: DataFrame, countries: DataFrame) -> Dat
 
     Only products in both sets are compared. A missing marker has no colour and counts of 0.
     """
-    sides = old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
+    used = ["product", "country", "pos_count", "neg_count"]
+    sides = old.select(F.lit("old").alias("side"), *used).union(new.select(F.lit("new"), *used))
     known = countries.select("country", F.col("country").alias("marker"))
 
     def counts_of(side: str) -> Column:

@@ -13,7 +13,6 @@ from renown.operators.records import (
     latest_runs,
     rejected_records,
     valid_comments,
-    within_budget,
     without_valid_bytes,
 )
 from renown.operators.reports import sentiment_counts
@@ -39,7 +38,7 @@ def refresh_store(
     """
     decoded = without_valid_bytes(decode_records(topic.read(), unnamed_product))
     decoded = materialize(decoded, "records")
-    comments = within_budget(latest_runs(for_products(valid_comments(decoded), products)), budget)
+    comments = latest_runs(for_products(valid_comments(decoded), products), budget)
     run_together(
         decoded.sparkSession,
         lambda: store.rejects.upsert(rejected_records(decoded)),

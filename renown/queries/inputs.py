@@ -41,9 +41,9 @@ def decoded_topic(spark: SparkSession, folder: str) -> DataFrame:
     return decode_records(saved_topic(spark, folder).read())
 
 
-def latest_comments(spark: SparkSession, folder: str) -> DataFrame:
+def latest_comments(spark: SparkSession, folder: str, budget: int | None = None) -> DataFrame:
     """The comments of each product's latest run on the topic."""
-    return latest_runs(valid_comments(decoded_topic(spark, folder)))
+    return latest_runs(valid_comments(decoded_topic(spark, folder)), budget)
 
 
 def scratch_topic(spark: SparkSession) -> FolderTopic:

@@ -30,11 +30,9 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _latest_tallies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Word weights cost less than a shuffle, so texts are scored before runs are compared."""
+    """Word weights cost less than a shuffle, so all runs are scored before one is chosen."""
     comments = records.valid_comments(decoded_topic(spark, sf_dir))
-    scored = lexicon_scorer(spark, sf_dir).score(comments)
-    classes = scored.select(*RECORD_ID, *COMMENT_ID, "country", "sentiment")
-    return reports.country_tallies(records.latest_runs(classes))
+    return reports.latest_run_tallies(lexicon_scorer(spark, sf_dir).score(comments))
 
 
 def topic_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,7 +66,7 @@ def topic_delivery_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scoring_budget(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first 100 comments of each product's latest run."""
-    chosen = records.within_budget(latest_comments(spark, sf_dir))
+    chosen = latest_comments(spark, sf_dir, records.DEFAULT_BUDGET)
     return chosen.select("product", "seq", "run_id", *CONTENT)
 
 
