@@ -13,7 +13,7 @@ from renown.functions.text import has_text
 from renown.models.scorer import Scorer
 from renown.models.tokenizer import Tokenizer
 from renown.operators.groups import top_n
-from renown.operators.records import DEFAULT_BUDGET
+from renown.operators.records import DEFAULT_BUDGET, of_latest_runs
 from renown.operators.reports import in_known_countries
 from renown.operators.terms import CLOUD_SIZE, cloud_words
 from renown.sources.scratch import materialize
@@ -106,17 +106,21 @@ def frequent_word_estimates(
 def sampled_shares(
     comments: DataFrame, scorer: Scorer, budget: int = DEFAULT_BUDGET, seed: int = 0
 ) -> DataFrame:
-    """Each product's positive share, estimated by scoring a uniform sample of ``budget`` texts."""
-    population = comments.where(has_text(F.col("text"))).select("product", "seq", "text")
+    """The positive share of each product's latest run, from a uniform sample of ``budget`` texts.
+
+    ``comments`` has one row per product and ``seq``. Runs are counted and sampled before the
+    latest is chosen, so no join sees a whole product, and only the chosen samples are scored.
+    """
+    run, scorable = ["product", "run_id"], has_text(F.col("text"))
+    sizes = of_latest_runs(comments.groupBy(*run).agg(F.count_if(scorable).alias("population")))
     draw = F.xxhash64(F.lit(seed).cast("bigint"), "product", "seq")
-    sample = top_n(population, ["product"], [draw, "seq"], budget, "place")
-    estimates = (
+    texts = comments.where(scorable).select(*run, "seq", "text")
+    sample = top_n(texts, run, [draw, "seq"], budget, "place").join(sizes, run)
+    return (
         scorer.score(sample)
-        .groupBy("product")
+        .groupBy("product", "population")
         .agg(
             F.sort_array(F.collect_list("seq")).alias("sample_seqs"),
             F.avg("sentiment").alias("est_share"),
         )
     )
-    sizes = population.groupBy("product").agg(F.count("*").alias("population"))
-    return sizes.join(estimates, "product")

@@ -15,7 +15,6 @@ from renown.plans.collect import publish
 from renown.queries.inputs import (
     RUN_ID,
     decoded_topic,
-    latest_comments,
     lexicon_scorer,
     lexicon_tokenizer,
     saved_topic,
@@ -29,10 +28,13 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.decode_values(saved_topic(spark, sf_dir).read()).select(*RECORD_ID, "text")
 
 
+def _comments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return records.valid_comments(decoded_topic(spark, sf_dir))
+
+
 def _latest_tallies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word weights cost less than a shuffle, so all runs are scored before one is chosen."""
-    comments = records.valid_comments(decoded_topic(spark, sf_dir))
-    return reports.latest_run_tallies(lexicon_scorer(spark, sf_dir).score(comments))
+    return reports.latest_run_tallies(lexicon_scorer(spark, sf_dir).score(_comments(spark, sf_dir)))
 
 
 def topic_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def topic_delivery_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scoring_budget(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first 100 comments of each product's latest run."""
-    chosen = latest_comments(spark, sf_dir, records.DEFAULT_BUDGET)
+    chosen = records.latest_runs(_comments(spark, sf_dir), records.DEFAULT_BUDGET)
     return chosen.select("product", "seq", "run_id", *CONTENT)
 
 
@@ -122,4 +124,5 @@ def verdict_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sampled_reputation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's positive share, estimated from 100 random comments of its latest run."""
-    return sampled_shares(latest_comments(spark, sf_dir), lexicon_scorer(spark, sf_dir))
+    delivered = records.last_deliveries(_comments(spark, sf_dir))
+    return sampled_shares(delivered, lexicon_scorer(spark, sf_dir))

@@ -110,7 +110,10 @@ def test_sampled_shares(spark, tables_dir):
 
 def test_samples_are_uniform_and_follow_the_seed(spark, odd_dir):
     comments = spark.range(50_000).selectExpr(
-        "string(id % 50) AS product", "id div 50 AS seq", "if(id < 15000, 'good', 'bad') AS text"
+        "string(id % 50) AS product",
+        "1 AS run_id",
+        "id div 50 AS seq",
+        "if(id < 15000, 'good', 'bad') AS text",
     )
     scorer = lexicon_scorer(spark, odd_dir)
     rows = estimates.sampled_shares(comments, scorer, seed=1).collect()
