@@ -17,7 +17,8 @@ from renown.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Small row groups let a reader split a file over tasks, and skip most of it by its statistics.
-PARQUET_OPTIONS = {"parquet.block.size": str(8 << 20)}
+# Their size is checked from the first row on, since a single row may hold megabytes.
+PARQUET_OPTIONS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
 
 def shared_folder(spark: SparkSession) -> str:
