@@ -7,7 +7,6 @@ can be read column by column, and give Spark true sizes to choose join strategie
 from __future__ import annotations
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Small row groups let a reader split a file over tasks, and skip most of it by its statistics.
 # Their size is checked from the first row on, since a single row may hold megabytes.
 PARQUET_OPTIONS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+_APPLICATION_TOKEN = uuid4().hex
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,13 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
-    """A new folder for this application alone, which goes away when the application ends."""
-    folder = f"{parent.rstrip('/')}/renown-{uuid4().hex}"
+    """A folder for this application alone, which goes away when the application ends."""
+    folder = f"{parent.rstrip('/')}/renown-{_APPLICATION_TOKEN}"
     file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
     return folder
 
 
