@@ -68,19 +68,20 @@ class StupidBackoff:
         are ignored, and an empty table gives no rows.
         """
         blocks, words = self._blocks(documents)
-        counted, corpus_words = (blocks, words) if corpus is None else self._blocks(corpus)
-        sent = self.order * (words if corpus is None else words + corpus_words)
+        leave_out = corpus is None
+        counted, corpus_words = (blocks, words) if leave_out else self._blocks(corpus)
+        sent = self.order * (words if leave_out else words + corpus_words)
         tasks = shuffle_width(documents.sparkSession)
         shards = max(tasks, math.ceil(sent / self.shard_ngrams))
 
         ngrams = self._exploded(blocks, shards)
-        if corpus is not None:
+        if not leave_out:
             evidence = self._exploded(counted, shards).drop("block")
             ngrams = ngrams.drop("counts").unionByName(evidence, allowMissingColumns=True)
         totals = ngrams.groupBy("shard").applyInArrow(_count_and_join, _TOTALS)
 
         def sum_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return self._sum_documents(block, answers, corpus_words, leave_out=corpus is None)
+            return self._sum_documents(block, answers, corpus_words, leave_out)
 
         by_block = blocks.groupBy("block").cogroup(totals.groupBy("block"))
         perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words")).alias("perplexity")
