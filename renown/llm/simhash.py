@@ -73,6 +73,7 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
     """
     if not 0 <= max_distance <= LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {LARGEST_DISTANCE}")
+    fingerprints = fingerprints.select("doc_id", "fingerprint")
     distinct = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = component_roots(_close_pairs(fingerprints, max_distance))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
