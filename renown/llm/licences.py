@@ -58,8 +58,8 @@ def scan_licences(
     """One row for each ``doc_id`` and ``licence`` found in it, with the best passage's ``dice``.
 
     The passage is ``text[start_char:end_char]``. Where findings overlap, the one with the most
-    bigrams in common with its template, less those that differ, stands; then the earlier one, and
-    then the first licence in the alphabet.
+    bigrams in common with its template, less those that differ, stands; then the earlier, the longer,
+    and the first licence in the alphabet.
 
     Null and empty texts have no findings. Long texts are read whole. Rows with the same
     ``doc_id``, null included, are reported together. Other columns are ignored, and an empty table
@@ -93,7 +93,7 @@ class PassageCutter:
     """Proposes the passages of a text that could be close to some template.
 
     A passage consists of whole sentences or lines. Each takes at least a third of its words from
-    the templates, and none merely repeats the others.
+    the templates, and at least half of the passage is no repetition.
     """
 
     def __init__(self, templates: list[set[tuple[str, str]]], ratio: float):
@@ -115,12 +115,13 @@ class PassageCutter:
         return 3 * sum(map(self._vocabulary.__contains__, unit.words)) >= len(unit.words)
 
     def _starting_at(self, run: list[_Unit], first: int) -> Iterator[tuple[int, int, list[str]]]:
-        bigrams, known, last_word = set(), 0, []
+        bigrams, known, length, last_word = set(), 0, 0, []
         for place in range(first, len(run)):
             words = last_word + run[place].words
             new = set(pairwise(words)) - bigrams
             bigrams |= new
-            if len(bigrams) > self._largest or (place > first and not new):
+            length += len(words) - 1
+            if len(bigrams) > self._largest or length > 2 * len(bigrams):
                 return
             known, last_word = known + len(new & self._known), words[-1:]
             if known and known >= self._ratio * len(bigrams):
@@ -146,7 +147,7 @@ def _templates_by_size(spark: SparkSession, wordings: list[tuple], ratio: float)
 
 def _best_findings(matches: DataFrame) -> DataFrame:
     """Each document's best match for each licence, unless a better one overlaps it."""
-    finding = F.struct("misfit", "start_char", "end_char", "licence", "dice")
+    finding = F.struct("misfit", "start_char", -F.col("end_char"), "end_char", "licence", "dice")
     per_licence = matches.groupBy("doc_id", "licence").agg(F.min(finding).alias("finding"))
     per_document = per_licence.groupBy("doc_id").agg(F.collect_list("finding").alias("findings"))
 
