@@ -2,7 +2,8 @@
 
 Each word that spells a term, exactly or nearly, is a hit. The window around a hit weakens it if it
 is quoted, reported or denied, and strengthens it if it addresses someone. A logistic curve turns
-the hits' total strength and density into a score. Lexicon and curve can be learned from labels.
+the strength and density of the hits in a text's worst passage into a score, so a long text neither
+dilutes abuse nor piles up stray hits. Lexicon and curve can be learned from labels.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import lru_cache
 from itertools import compress, count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from renown.llm.fuzzy_terms import FuzzyTerms
@@ -28,6 +29,7 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 200_000
 MAX_LEXICON_WORDS = 1_000_000
 
+PASSAGE_WORDS = 400
 WINDOW_WORDS = 3
 QUOTATION_WORDS = 30
 # What is left of a hit's strength after each edit, and in each kind of context.
@@ -45,7 +47,7 @@ _TOKEN = re.compile(rf"[^\W_]+(?:[*@$]{{1,2}}[^\W_]+)*|[{''.join(sorted(QUOTE_MA
 _HITS = "struct<words: bigint, strength: double, terms: array<string>>"
 _MAX_WORD_CHARS = 64
 _REMEMBERED_WORDS = 1 << 18
-_TERMS_PER_TEXT = 3
+_TERMS_PER_TEXT, _SHARE_OF_BEST = 3, 0.65
 _CALIBRATION_ONE_IN = 4
 
 
@@ -113,18 +115,20 @@ class HitFinder:
         )
 
     def find(self, text: str | None) -> tuple[int, float, list[str]]:
-        """A text's number of words, the total strength of its hits, and the terms that were hit."""
+        """The words and the hits' strength in a text's worst passage, and all terms hit."""
         tokens = _tokens(text)
         matches = list(map(self._nearest, tokens))
         if not any(matches):
-            return len(tokens), 0.0, []
+            return 0, 0.0, []
         marks = [place for place, token in enumerate(tokens) if token in QUOTE_MARKS]
-        strength, terms = 0.0, set()
+        strengths, terms = np.zeros(len(tokens) + 1), set()
         for place in compress(count(), matches):
             edits, term = matches[place]
-            strength += self._weights[term] * PER_EDIT**edits * _context(tokens, marks, place)
+            weight = self._weights[term] * PER_EDIT**edits
+            strengths[place + 1] = weight * _context(tokens, marks, place)
             terms.add(term)
-        return len(tokens), strength, sorted(terms)
+        words, before = min(len(tokens), PASSAGE_WORDS), np.cumsum(strengths)
+        return words, float(np.max(before[words:] - before[:-words])), sorted(terms)
 
 
 def _tokens(text: str | None) -> list[str]:
@@ -195,14 +199,22 @@ def _words(examples: DataFrame) -> DataFrame:
 def _terms(toxic_words: DataFrame, counts: DataFrame) -> dict[str, float]:
     """The words that mostly occur in toxic texts and are among the best signs of one of them.
 
-    The second condition keeps out the other words of a toxic text that was copied many times,
-    and it bounds the lexicon by a few terms per example.
+    So there are at most a few terms per example. A word is left out if a far better sign explains
+    its texts, or always the same one, as in a toxic text that was copied many times.
     """
     weight = (F.col("toxic_texts") / (F.col("texts") + 2)).alias("weight")
     telling = counts.select("word", weight).where(F.col("weight") >= 0.5)
     signs = lookup(toxic_words, telling, ["word"])
     best = top_n(signs, ["doc_id"], [F.desc("weight"), "word"], _TERMS_PER_TEXT, "rank")
-    return dict(best.select("word", "weight").distinct().collect())
+    leader = F.first(F.struct("word", "weight")).over(Window.partitionBy("doc_id").orderBy("rank"))
+    is_own_sign = (F.min("rank") == 1) | (F.min("leader.word") != F.max("leader.word"))
+    terms = (
+        best.withColumn("leader", leader)
+        .where(F.col("weight") >= _SHARE_OF_BEST * F.col("leader.weight"))
+        .groupBy("word", "weight")
+        .agg(is_own_sign.alias("is_own_sign"))
+    )
+    return dict(terms.where("is_own_sign").select("word", "weight").collect())
 
 
 def _harmless_neighbours(terms: Mapping[str, float], counts: DataFrame) -> frozenset[str]:
