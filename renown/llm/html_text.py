@@ -23,6 +23,8 @@ UNSEEN = METADATA | tags("audio canvas datalist defs desc head iframe noembed rp
 SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table xmp")
 PREFORMATTED = tags("pre textarea xmp")
 _ON_OWN_LINE = BLOCKS | tags("caption option")
+# Each table copies the text inside it, so the cells of deeper ones just follow each other.
+MAX_NESTED_TABLES = 8
 
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
@@ -36,6 +38,7 @@ class _Context(NamedTuple):
     preformatted: bool = False
     markers: _Markers | None = None
     grid: Grid | None = None
+    tables: int = 0
 
 
 class _Markers:
@@ -93,9 +96,11 @@ def _render(element: Element, outer: _Context) -> Iterator[tuple[Element, _Conte
     elif tag in LISTS:
         inner = inner._replace(markers=_Markers(element))
     elif tag == "table":
-        inner = inner._replace(grid=Grid())
+        inner = inner._replace(grid=Grid(), tables=outer.tables + 1)
     elif tag == "tr":
         outer.grid.start_row()
+    elif tag in CELLS and outer.tables > MAX_NESTED_TABLES:
+        flow.separate(1)
     elif tag in CELLS:
         spans = (_integer(element, name, 1) for name in ("colspan", "rowspan"))
         inner = inner._replace(flow=outer.grid.add_cell(*spans), markers=None)
