@@ -1,25 +1,39 @@
 """Strict JSON parsing that never fails a job.
 
-Spark's parsers stop after the first value and ignore what follows. Both functions therefore
-parse the text as the first of two array elements, so that trailing content is a syntax error.
+Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed
+as the first of two array elements. The second holds a hash of the text, which the text itself
+cannot supply, so trailing content is noticed even if it closes the array.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from renown.functions.compute_once import bind
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _enclosed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(",{}]"))
+def _from_json(text: Column, schema: str) -> Column:
+    return F.from_json(text, schema, _STANDARD_JSON)
+
+
+def _through_variant(text: Column, schema: str) -> Column:
+    return F.try_variant_get(F.try_parse_json(text), "$", schema)
+
+
+def _whole_object(text: Column, fields: str, parse: Callable[[Column, str], Column]) -> Column:
+    seal = F.xxhash64(text)
+    enclosed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
 
+    def first_if_sealed(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)["_seal"] == seal, pair[0].dropFields("_seal"))
 
-def _first_of_two(parsed: Column) -> Column:
-    return bind(parsed, lambda pair: F.when(F.size(pair) == 2, pair[0]))
+    return bind(parse(enclosed, f"array<struct<{fields}, _seal bigint>>"), first_if_sealed)
 
 
 def parse_flat_object(text: Column, fields: str) -> Column:
@@ -28,16 +42,33 @@ def parse_flat_object(text: Column, fields: str) -> Column:
     A string field takes any other value as its compact JSON text. An integer field takes only
     integers; a number in quotes or with a fraction reads as null.
     """
-    return _first_of_two(F.from_json(_enclosed(text), f"array<struct<{fields}>>", _STANDARD_JSON))
+    return _whole_object(text, fields, _from_json)
 
 
 def parse_nested_object(text: Column, fields: str) -> Column:
-    """The nested ``fields`` of a JSON object, or null if the text is not exactly one object.
+    """The nested string ``fields`` of a JSON object, or null if the text is not exactly one object.
 
-    A part with an unexpected shape reads as null, and its neighbours keep their positions.
+    A part with an unexpected shape reads as null, and its neighbours keep their positions. A
+    repeated field counts with its last value. Spark's one-pass parser refuses such a text in most
+    sessions, and it is then read one level at a time.
     """
-    document = F.try_parse_json(_enclosed(text))
-    return _first_of_two(F.try_variant_get(document, "$", f"array<struct<{fields}>>"))
+    stepwise = _level_by_level(text, DataType.fromDDL(fields))
+    return F.coalesce(_whole_object(text, fields, _through_variant), stepwise)
+
+
+def _level_by_level(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        entries = _from_json(text, "array<string>")
+        return F.transform(entries, lambda entry: _level_by_level(entry, kind.elementType))
+    if not isinstance(kind, StructType):
+        return text
+
+    def descend(flat: Column) -> Column:
+        parts = [_level_by_level(flat[each.name], each.dataType).alias(each.name) for each in kind]
+        return F.when(flat.isNotNull(), F.struct(*parts))
+
+    as_texts = ", ".join(f"{name} string" for name in kind.names)
+    return bind(parse_flat_object(text, as_texts), descend)
 
 
 def json_object(*fields: Column | str) -> Column:

@@ -1,34 +1,25 @@
-"""Reading categories, links and product titles out of one shop page.
-
-One regular expression cuts the page at its tags. Only the few elements that a selector names
-are looked at more closely, which is several times faster than building a document tree.
-"""
+"""Reading categories, links and product titles out of one shop page, in one pass over its tags."""
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import defaultdict
 from dataclasses import dataclass
-from html import unescape
+from html.parser import HTMLParser
 
 # Elements that never have an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Elements that the next one of their kind ends.
-_SIBLING_TAGS = frozenset(["li", "option"])
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-# A comment, a script or style element, a tag (with its name and body as groups), a declaration.
-_MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    r"|script(?=[\s/>]).*?(?:</script\s*>|\Z)|style(?=[\s/>]).*?(?:</style\s*>|\Z)"
-    rf"|(/?[a-z][^\s/>]*+)({_TAG_BODY})>?"
-    r"|[!?/][^>]*+>?)",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# For a start tag: the open element that it ends, unless one of these containers lies between.
+_ENDS_SIBLING = {
+    "li": ("li", ("ul", "ol", "menu")),
+    "option": ("option", ("select",)),
+    "optgroup": ("option", ("select",)),
+}
 _ASCII_WORD = re.compile(r"[^ \t\n\f\r]+")
 # The characters with the Unicode property White_Space.
-_WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+_WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
+    map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 
@@ -45,36 +36,60 @@ class Selectors:
 DEFAULT_SELECTORS = Selectors()
 
 
-class ShopPage:
-    """A page as a list of tags, each followed by a text. An element is the position of its tag."""
+@dataclass(slots=True)
+class _Element:
+    """An element, which holds the page's text nodes from ``start`` to before ``end``."""
+
+    tag: str
+    attributes: dict[str, str | None]
+    start: int
+    end: int | None = None
+
+    def classes(self) -> list[str]:
+        return _ASCII_WORD.findall(self.attributes.get("class") or "")
+
+    def holds(self, other: _Element) -> bool:
+        return self.start < other.start and (self.end is None or other.start < self.end)
+
+    def first_of(self, others: list[_Element]) -> _Element | None:
+        """The first of some elements, given in page order, that lies inside this one."""
+        place = bisect(others, self.start, key=lambda other: other.start)
+        return others[place] if place < len(others) and self.holds(others[place]) else None
+
+
+class ShopPage(HTMLParser):
+    """A page as its text nodes, one after each tag, and the elements that span them."""
 
     def __init__(self, html: str, selectors: Selectors = DEFAULT_SELECTORS) -> None:
-        parts = _MARKUP.split(html)
-        self._tags = [tag and tag.lower() for tag in parts[1::3]]
-        self._bodies, self._texts = parts[2::3], parts[3::3]
+        super().__init__()
         self._selectors = selectors
+        self._texts: list[list[str]] = [[]]
+        self._elements: dict[str, list[_Element]] = defaultdict(list)
+        self._category_box: _Element | None = None
+        self._open: list[_Element] = []
+        self._open_depths: dict[str, list[int]] = defaultdict(lambda: [-1])
+        self.feed(html)
+        # What is left from a "<" on is a tag or comment that was cut off.
+        if not self.rawdata.startswith("<"):
+            self.close()
 
     def categories(self) -> list[str]:
         """The options of the category box. No-break spaces survive trimming, as indentation."""
-        box_id = self._selectors.category_box_id
-        for box in self._mentioning(box_id):
-            if self._attributes(box).get("id") == box_id:
-                texts = ("".join(self._text_nodes(each)) for each in self._inside(box, "option"))
-                return [" ".join(_ASCII_WORD.findall(text)).replace("\xa0", " ") for text in texts]
-        return []
+        box = self._category_box
+        options = filter(box.holds, self._elements["option"]) if box else []
+        texts = ("".join(self._text_nodes(option)) for option in options)
+        return [" ".join(_ASCII_WORD.findall(text)).replace("\xa0", " ") for text in texts]
 
     def links(self) -> list[dict[str, str]]:
         """The ``name`` and ``href`` of each link item that has both."""
-        links, wanted = [], self._selectors.link_item_class
-        for item in self._mentioning(wanted):
-            if self._tags[item] != "li" or wanted not in self._classes(item):
-                continue
-            spans = self._inside(item, "span")
-            labels = [span for span in spans if self._attributes(span).get("dir") == "auto"]
-            anchor = next(map(self._attributes, self._inside(item, "a")), {})
-            if labels and "href" in anchor:
-                name = "".join(self._text_nodes(labels[0])).strip(_WHITE_SPACE)
-                links.append({"name": name, "href": anchor["href"]})
+        labels = [span for span in self._elements["span"] if span.attributes.get("dir") == "auto"]
+        links = []
+        for item in self._elements["li"]:
+            if self._selectors.link_item_class in item.classes():
+                label, anchor = item.first_of(labels), item.first_of(self._elements["a"])
+                if label and anchor and "href" in anchor.attributes:
+                    name = "".join(self._text_nodes(label)).strip(_WHITE_SPACE)
+                    links.append({"name": name, "href": anchor.attributes["href"] or ""})
         return links
 
     def titles(self) -> list[dict[str, str]]:
@@ -82,53 +97,52 @@ class ShopPage:
         grid = self._titles("grid", self._selectors.grid_title_classes.split())
         return grid or self._titles("list", self._selectors.list_title_classes.split())
 
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._texts.append([])
+        if tag in _ENDS_SIBLING:
+            self._end(*_ENDS_SIBLING[tag])
+        element = _Element(tag, dict(reversed(attrs)), len(self._texts) - 1)
+        self._elements[tag].append(element)
+        if element.attributes.get("id") == self._selectors.category_box_id:
+            self._category_box = self._category_box or element
+        self._open_depths[tag].append(len(self._open))
+        self._open.append(element)
+        if tag in _VOID_TAGS:
+            self._end(tag)
+
+    handle_startendtag = handle_starttag
+
+    def handle_endtag(self, tag: str) -> None:
+        self._texts.append([])
+        self._end(tag)
+
+    def handle_data(self, data: str) -> None:
+        if not self.cdata_elem:
+            self._texts[-1].append(data)
+
+    def handle_comment(self, data: str) -> None:
+        self._texts.append([])
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![...>`` as a comment, whatever keyword follows."""
+        return self.parse_bogus_comment(i, report)
+
+    def _end(self, tag: str, containers: tuple[str, ...] = ()) -> None:
+        """End the innermost open element with this tag, and all that are open inside it."""
+        depth = self._open_depths[tag][-1]
+        if depth > max((self._open_depths[name][-1] for name in containers), default=-1):
+            for element in self._open[depth:]:
+                element.end = len(self._texts) - 1
+                self._open_depths[element.tag].pop()
+            del self._open[depth:]
+
     def _titles(self, layout: str, classes: list[str]) -> list[dict[str, str]]:
         titles = (
             "".join(text.strip(_WHITE_SPACE) for text in self._text_nodes(span))
-            for span in self._mentioning(classes[0])
-            if self._tags[span] == "span" and self._classes(span) == classes
+            for span in self._elements["span"]
+            if span.classes() == classes
         )
         return [{"layout": layout, "title": title} for title in titles]
 
-    def _mentioning(self, word: str) -> list[int]:
-        """The elements whose attributes may hold ``word``, if only spelt with entities."""
-        bodies = enumerate(self._bodies)
-        return [element for element, body in bodies if body and (word in body or "&#" in body)]
-
-    def _attributes(self, element: int) -> dict[str, str]:
-        pairs = reversed(_ATTRIBUTE.findall(self._bodies[element]))
-        return {name.lower(): unescape("".join(value)) for name, *value in pairs}
-
-    def _classes(self, element: int) -> list[str]:
-        return _ASCII_WORD.findall(self._attributes(element).get("class", ""))
-
-    def _inside(self, element: int, tag: str) -> list[int]:
-        positions = range(element + 1, self._end(element))
-        return [inner for inner in positions if self._tags[inner] == tag]
-
-    def _text_nodes(self, element: int) -> list[str]:
-        return [unescape(text) for text in self._texts[element : self._end(element)]]
-
-    def _end(self, element: int) -> int:
-        """Where an element ends: at its own end tag, at an ancestor's, or at its next sibling."""
-        own, open_inside = self._tags[element], []
-        if own in _VOID_TAGS:
-            return element
-        for position in range(element + 1, len(self._tags)):
-            tag = self._tags[position]
-            if tag is None or tag in _VOID_TAGS:
-                continue
-            if tag == own and own in _SIBLING_TAGS and not open_inside:
-                return position
-            if not tag.startswith("/"):
-                open_inside.append(tag)
-            elif tag[1:] in open_inside:
-                while open_inside.pop() != tag[1:]:
-                    pass
-            elif tag[1:] == own or self._is_open(tag[1:], element):
-                return position
-        return len(self._tags)
-
-    def _is_open(self, tag: str, position: int) -> bool:
-        earlier = self._tags[:position]
-        return earlier.count(tag) > earlier.count(f"/{tag}")
+    def _text_nodes(self, element: _Element) -> list[str]:
+        return ["".join(pieces) for pieces in self._texts[element.start : element.end]]

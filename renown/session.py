@@ -13,8 +13,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # A saved answer that repeats a JSON field is read with its last value, not rejected.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Jobs repeat the same stages in other positions; these two let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

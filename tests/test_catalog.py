@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -167,3 +168,15 @@ def test_link_items_may_nest_or_lack_their_end_tag():
     without_label = unclosed.replace(' dir="auto"', "")
     page = ShopPage(f"<ul>{without_label}{unclosed}<ul>{link_item('B', '')}</ul></ul>")
     assert page.links() == [{"name": "A", "href": "/a?x=1&y=2"}, {"name": "B", "href": ""}]
+
+
+def test_a_group_of_options_ends_the_option_before_it():
+    box = '<select id="searchDropdownBox"><option>All<optgroup><option>B<option>C</optgroup>'
+    assert ShopPage(box).categories() == ["All", "B", "C"]
+
+
+def test_a_page_of_unclosed_items_and_stray_end_tags_is_read_in_linear_time():
+    unclosed = link_item("A", "/a").partition("</span>")[0] + "</div>"
+    start = time.process_time()
+    assert ShopPage(unclosed * 40_000).links() == [{"name": "A", "href": "/a"}] * 40_000
+    assert time.process_time() - start < 30
