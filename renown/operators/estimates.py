@@ -22,6 +22,7 @@ from renown.sources.scratch import materialize
 _DISTINCT_SKETCH_BITS = 15
 # With this many counters a count is off by less than 1 in 30,000 of all words.
 _TRACKED_WORDS = 65_536
+_SLOTS_PER_PLACE = 8
 _TASKS_PER_MERGE = 512
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -75,8 +76,9 @@ def frequent_word_estimates(
 ) -> DataFrame:
     """Each country's ``size`` most frequent words, from a sketch of fixed size.
 
-    The sketch reports only words that stand out from its error. Where that leaves too few, no
-    word is frequent enough to estimate, and the country's words are counted exactly.
+    The sketch reports only words that stand out from its error. Any other word occurs so rarely
+    that a count of 1 is within twice that error. Where too few are reported, the list is therefore
+    filled from a set of fixed size: the first word in each of some hash slots.
     """
     sketch = F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(tracked))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
@@ -91,14 +93,16 @@ def frequent_word_estimates(
     )
     reported = F.aggregate("top.count", F.lit(0).cast("bigint"), lambda total, each: total + each)
     enough = (F.size("top") == size) | (reported == F.col("word_total"))
-    found = sketched.where(enough).select("*", F.inline("top").alias("word", "count"))
+    found = sketched.select("country", F.inline("top").alias("word", "count"))
     short = sketched.where(~enough)
     if not short.isEmpty():
         words = cloud_words(in_known_countries(comments, short), stops, ["country"])
-        counts = words.groupBy("country", "word").count()
-        exact = top_n(counts, ["country"], [F.desc("count"), "word"], size, "place")
-        found = found.unionByName(exact.drop("place").join(short, "country"))
-    return found.select(
+        slot = F.pmod(F.xxhash64("word"), F.lit(_SLOTS_PER_PLACE * size))
+        fillers = words.groupBy("country", slot).agg(F.min("word").alias("word"))
+        listed = found.union(fillers.select("country", "word", F.lit(1)))
+        counts = listed.groupBy("country", "word").agg(F.max("count").alias("count"))
+        found = top_n(counts, ["country"], [F.desc("count"), "word"], size, "place")
+    return found.join(sketched.drop("top"), "country").select(
         "country", F.col("word").alias("term"), F.col("count").alias("est_frequency"), "word_total"
     )
 

@@ -49,15 +49,34 @@ def term_counts(
     )
 
 
-def pair_counts(comments: DataFrame, stops: DataFrame) -> DataFrame:
-    """How often each ``stem`` is directly followed by each ``next_stem`` in a product's texts."""
+def term_and_pair_counts(comments: DataFrame, stops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per product, ``term_counts`` and how often each ``stem`` is followed by each ``next_stem``.
+
+    Both come from one pass over the texts and one aggregation, in which a word counts once on its
+    own and once more with its neighbour.
+    """
     tokenized = with_computed(comments.select("product", "text"), word=cloud_tokens(F.col("text")))
     following = F.slice("word", 2, F.array_size("word")).alias("next_word")
-    pairs = tokenized.select("product", F.inline(F.arrays_zip("word", following))).dropna()
-    for side in ("word", "next_word"):
-        pairs = lookup(pairs, stops.toDF(side), [side], "left_anti")
-    stems = singular(F.col("word")).alias("stem"), singular(F.col("next_word")).alias("next_stem")
-    return pairs.groupBy("product", *stems).agg(F.count("*").alias("frequency"))
+    tokens = tokenized.select("product", F.inline(F.arrays_zip("word", following)))
+    next_stops = stops.distinct().select(F.col("word").alias("next_word"), F.lit(1).alias("stop"))
+    kept = lookup(lookup(tokens, stops, ["word"], "left_anti"), next_stops, ["next_word"], "left")
+
+    word, next_word, is_pair = F.col("word"), F.col("next_word"), F.col("is_pair") == 1
+    has_neighbour = next_word.isNotNull() & F.col("stop").isNull()
+    roles = F.when(has_neighbour, F.lit([0, 1])).otherwise(F.lit([0]))
+    next_stem = F.when(is_pair, singular(next_word)).alias("next_stem")
+    term = F.when(~is_pair, _shown_term(F.bool_or("is_singular"))).alias("term")
+    counts = (
+        kept.withColumns({"stem": singular(word), "is_singular": ~looks_plural(word)})
+        .withColumn("is_pair", F.explode(roles))
+        .groupBy("is_pair", "product", "stem", next_stem)
+        .agg(term, F.count("*").alias("frequency"))
+    )
+    written = materialize(counts, "term-counts", partition_by=["is_pair"])
+    return (
+        written.where(~is_pair).select("product", "stem", "term", "frequency"),
+        written.where(is_pair).select("product", "stem", "next_stem", "frequency"),
+    )
 
 
 def likelihood_ratio(together: Column, first: Column, second: Column, total: Column) -> Column:
@@ -102,8 +121,8 @@ def _possible_phrases(pairs: DataFrame, terms: DataFrame, threshold: float) -> D
 def _terms_and_phrases(
     comments: DataFrame, stops: DataFrame, threshold: float
 ) -> tuple[DataFrame, DataFrame]:
-    terms = materialize(term_counts(comments, stops), "terms")
-    pairs = _possible_phrases(pair_counts(comments, stops), terms, threshold)
+    terms, pairs = term_and_pair_counts(comments, stops)
+    pairs = _possible_phrases(pairs, terms, threshold)
     for stem, side in (("stem", "first"), ("next_stem", "second")):
         counted = F.col("stem").alias(stem), F.struct("term", "frequency").alias(side)
         pairs = lookup(pairs, terms.select("product", *counted), ["product", stem])
@@ -144,12 +163,9 @@ def word_cloud(
 ) -> DataFrame:
     """Each product's most frequent words and phrases. A phrase's count comes off its words."""
     terms, phrases = _terms_and_phrases(comments, stops, threshold)
-    phrases = materialize(phrases.select("product", "phrase", "frequency"), "phrases")
-    in_phrases = (
-        phrases.withColumn("term", F.explode(F.split("phrase", " ")))
-        .groupBy("product", "term")
-        .agg(F.sum("frequency").alias("in_phrases"))
-    )
-    alone = (F.col("frequency") - F.coalesce("in_phrases", F.lit(0))).alias("frequency")
-    words = lookup(terms, in_phrases, ["product", "term"], "left").select("product", "term", alone)
-    return rank_terms(words.where(F.col("frequency") > 0).union(phrases), size=size)
+    phrase, frequency = F.col("phrase"), F.col("frequency")
+    shares = phrases.withColumn("term", F.explode(F.array_append(F.split(phrase, " "), phrase)))
+    change = F.when(F.col("term") == phrase, frequency).otherwise(-frequency)
+    counts = terms.union(shares.select("product", "term", change)).groupBy("product", "term")
+    remaining = counts.agg(F.sum(frequency).alias("frequency")).where(frequency > 0)
+    return rank_terms(remaining, size=size)

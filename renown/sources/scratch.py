@@ -7,6 +7,7 @@ can be read column by column, and give Spark true sizes to choose join strategie
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +49,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str = "rows", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``rows`` once into scratch space and return a scan of the written table."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

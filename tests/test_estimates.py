@@ -12,7 +12,7 @@ from renown.operators import estimates
 from renown.queries import dashboard, shared_sql, topic
 from renown.queries.inputs import lexicon_scorer, lexicon_stops
 from tests.brute_force import WordPieces
-from tests.support import assert_rows, run_sql, table_rows
+from tests.support import assert_rows, final_plan, run_sql, table_rows
 
 
 def test_distinct_comments(spark, tables_dir):
@@ -88,8 +88,10 @@ def test_frequent_words_when_none_stands_out(spark, odd_dir):
     comments = spark.range(5_000).selectExpr("'Japan' AS country", "'good w' || id AS text")
     stops = lexicon_stops(spark, odd_dir)
     rows = estimates.frequent_word_estimates(comments, stops, size=3, tracked=16)
-    expected = [("good", 5_000), ("w0", 1), ("w1", 1)]
-    assert_rows(rows, [("Japan", word, count, 10_000) for word, count in expected])
+    counts = {row.term: row.est_frequency for row in rows.where("word_total = 10000").collect()}
+    assert counts.pop("good") == 5_000 and list(counts.values()) == [1, 1]
+    assert counts.keys() <= {f"w{number}" for number in range(5_000)}
+    assert "partial_min(word" in final_plan(rows) and "partial_count" not in final_plan(rows)
 
 
 def test_sampled_shares(spark, tables_dir):
