@@ -60,8 +60,12 @@ def successful_refreshes(requests: DataFrame) -> DataFrame:
 
 
 def request_waits(requests: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
-    """Per day, how many users' requests succeeded while they waited, later, or not at all."""
-    succeeded = F.col("status") == "success"
+    """Per day, what became of the users' requests. The five outcomes add up to all of them.
+
+    A success came while the user waited, later, or at a time that was not logged. Any other
+    request has failed or is unfinished.
+    """
+    succeeded, failed = F.col("status") == "success", F.col("status") == "failed"
     wait = F.col("finished_at") - F.col("requested_at")
     return (
         requests.where(F.col("product_name").isNotNull())
@@ -70,7 +74,9 @@ def request_waits(requests: DataFrame, patience: timedelta = PATIENCE) -> DataFr
             F.count("*").alias("request_count"),
             F.count_if(succeeded & (wait <= patience)).alias("in_time"),
             F.count_if(succeeded & (wait > patience)).alias("too_late"),
-            F.count_if(F.col("status") == "failed").alias("failed"),
+            F.count_if(succeeded & wait.isNull()).alias("untimed"),
+            F.count_if(failed).alias("failed"),
+            (F.count("*") - F.count_if(succeeded | failed)).alias("unfinished"),
         )
     )
 

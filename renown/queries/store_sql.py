@@ -32,7 +32,9 @@ REQUEST_WAITS = """
 SELECT requested_at::DATE AS requested_on, count(*) AS request_count,
        count(*) FILTER (status = 'success' AND epoch(finished_at - requested_at) <= 450) AS in_time,
        count(*) FILTER (status = 'success' AND epoch(finished_at - requested_at) > 450) AS too_late,
-       count(*) FILTER (status = 'failed') AS failed
+       count(*) FILTER (status = 'success' AND finished_at IS NULL) AS untimed,
+       count(*) FILTER (status = 'failed') AS failed,
+       count(*) FILTER (status NOT IN ('success', 'failed')) AS unfinished
 FROM product_requests WHERE product_name IS NOT NULL GROUP BY ALL
 """
 
