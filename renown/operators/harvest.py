@@ -17,14 +17,19 @@ from renown.operators.joins import fan_out_join, lookup
 from renown.operators.records import DEFAULT_BUDGET
 from renown.operators.responses import (
     COMMENTS_DISABLED,
+    PAGE_ID,
     apply_failure_rules,
-    first_comments,
+    fetches_of,
+    first_pages,
     kept_pages,
     page_comments,
+    parse_fetches,
     search_hits,
 )
 from renown.sources.scratch import materialize
 
+MAX_BROADCAST_PAGES = 1_000_000
+
 _SEARCH_ID = ("product", "country")
 _HIT_ID = (*_SEARCH_ID, "video_rank")
 
@@ -103,34 +108,62 @@ def tagged_comments(hits: DataFrame, pages: DataFrame) -> DataFrame:
     return page_comments(found.select(*_HIT_ID, *kept.columns))
 
 
-def _numbered_pages(hits: DataFrame, kept: DataFrame, quotas: Quotas) -> DataFrame:
-    """One row per taken hit and page of its video, with the ``seq`` of the page's first comment."""
-    offers = first_comments(kept, quotas.comments_per_video)
+def _taken_hits(hits: DataFrame, kept: DataFrame, quotas: Quotas) -> DataFrame:
+    """The hits that the quotas take, each with the ``seq`` of its first comment."""
     first_seq = sum_before(F.col("offered"), ["product"], ["country_ord", "video_rank"])
     taken = (
         _with_decisions(hits.where(_in_video_limit(quotas)), kept, quotas)
         .where(F.col("taken") & (F.col("offered") > 0))
         .select(*_HIT_ID, "video_id", first_seq.alias("seq"))
     )
-    found = fan_out_join(materialize(taken, "taken"), offers, "video_id", _HIT_ID, ["page_no"])
+    return materialize(taken, "taken")
+
+
+def _numbered_pages(taken: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row per taken hit and page of its video, with the ``seq`` of the page's first comment."""
+    found = fan_out_join(taken, offers, "video_id", _HIT_ID, ["page_no"])
     return found.withColumn("seq", F.col("seq") + F.col("comments_before")).drop("comments_before")
 
 
+def _with_comments(offers: DataFrame, fetches: DataFrame, cap: int | None) -> DataFrame:
+    """Add the offered ``comments`` to a written table of pages, from the fetch that each names.
+
+    If the pages are few enough to broadcast, no other body is parsed or moved. Otherwise all
+    bodies are cut down to the comments that could count before they are shuffled.
+    """
+    if offers.count() <= MAX_BROADCAST_PAGES:
+        bodies = fetches.select("fetch_id", "error", "body").join(F.broadcast(offers), "fetch_id")
+        pages = parse_fetches(bodies.withColumnRenamed("comment_count", "offered"))
+    else:
+        leading = F.col("comments") if cap is None else F.slice("comments", 1, cap)
+        texts = parse_fetches(fetches).select("fetch_id", leading.alias("comments"))
+        pages = offers.withColumnRenamed("comment_count", "offered").join(texts, "fetch_id")
+    comments = F.slice("comments", 1, F.col("offered")).alias("comments")
+    return pages.select(*PAGE_ID, "comments_before", comments)
+
+
 def collect_comments(
-    hits: DataFrame, pages: DataFrame, quotas: Quotas = DEFAULT_QUOTAS
+    hits: DataFrame, pages: DataFrame, fetches: DataFrame, quotas: Quotas = DEFAULT_QUOTAS
 ) -> DataFrame:
-    """The tagged comments that the quotas allow, with ``seq`` numbering a product's from 0."""
-    numbered = _numbered_pages(hits, kept_pages(pages), quotas).drop("comment_count")
+    """The tagged comments that the quotas allow, with ``seq`` numbering a product's from 0.
+
+    The quotas are settled on the sizes of the current ``pages``. Texts are then taken from the
+    saved ``fetches``, for the chosen pages alone.
+    """
+    kept, cap = kept_pages(pages), quotas.comments_per_video
+    taken = _taken_hits(hits, kept, quotas)
+    offers = materialize(first_pages(fetches_of(taken, kept), cap), "taken-pages")
+    numbered = _numbered_pages(taken, _with_comments(offers, fetches, cap))
     return page_comments(numbered).withColumn("seq", F.col("seq") + F.col("item_pos") - 1)
 
 
 def harvest_index(hits: DataFrame, pages: DataFrame) -> DataFrame:
     """The ``seq`` of every tagged comment with all quotas lifted, from page sizes alone."""
-    sizes = materialize(kept_pages(pages).drop("comments"), "page-sizes")
+    kept = materialize(kept_pages(pages), "page-sizes")
     item_pos = F.explode(F.sequence(F.lit(1), "comment_count"))
     seq = (F.col("seq") + F.col("item_pos") - 1).alias("seq")
     return (
-        _numbered_pages(hits, sizes, NO_QUOTAS)
+        _numbered_pages(_taken_hits(hits, kept, NO_QUOTAS), first_pages(kept, None))
         .withColumn("item_pos", item_pos)
         .select("product", seq, "country", "video_rank", "video_id", "page_no", "item_pos")
     )

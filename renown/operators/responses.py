@@ -101,10 +101,10 @@ def apply_failure_rules(pages: DataFrame) -> DataFrame:
     return marked.select(*pages.columns, outcome.alias("outcome"), kept.alias("kept"))
 
 
-def kept_pages(pages: DataFrame) -> DataFrame:
-    """The current pages that pass the failure rules and have at least one comment."""
+def kept_pages(pages: DataFrame, *further: str) -> DataFrame:
+    """The size and ``further`` columns of the non-empty pages that pass the failure rules."""
     kept = apply_failure_rules(pages).where("kept AND comment_count > 0")
-    return kept.select(*PAGE_ID, "comments", "comment_count")
+    return kept.select(*PAGE_ID, "fetch_id", "comment_count", *further)
 
 
 def video_outcomes(pages: DataFrame) -> DataFrame:
@@ -120,10 +120,10 @@ def video_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
-def first_comments(kept: DataFrame, cap: int | None) -> DataFrame:
-    """Cut kept pages down to each video's first ``cap`` comments; ``None`` keeps them all.
+def first_pages(kept: DataFrame, cap: int | None) -> DataFrame:
+    """The kept pages that hold each video's first ``cap`` comments; ``None`` keeps them all.
 
-    Adds ``comments_before``, the number of the video's comments on earlier pages.
+    ``comment_count`` is cut down to them, and ``comments_before`` counts those on earlier pages.
     """
     size = F.col("comment_count")
     if cap is None:
@@ -134,13 +134,14 @@ def first_comments(kept: DataFrame, cap: int | None) -> DataFrame:
     leading = top_n(kept, ["video_id"], ["page_no"], cap, "_place").drop("_place")
     numbered = leading.withColumn("comments_before", sum_before(size, ["video_id"], ["page_no"]))
     room = (cap - F.col("comments_before")).cast("int")
-    cut = {"comments": F.slice("comments", 1, room), "comment_count": F.least(size, room)}
-    return numbered.where(room > 0).withColumns(cut)
+    return numbered.where(room > 0).withColumn("comment_count", F.least(size, room))
 
 
 def capped_comments(pages: DataFrame, cap: int | None = 20) -> DataFrame:
     """Each video's first ``cap`` kept comments, numbered from 1 in ``comment_no``."""
     comment_no = (F.col("comments_before") + F.col("item_pos")).cast("int").alias("comment_no")
-    return page_comments(first_comments(kept_pages(pages), cap)).select(
+    leading = first_pages(kept_pages(pages, "comments"), cap)
+    cut = leading.withColumn("comments", F.slice("comments", 1, F.col("comment_count")))
+    return page_comments(cut).select(
         "video_id", comment_no, "page_no", "item_pos", "updated_at", "text"
     )

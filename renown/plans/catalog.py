@@ -41,23 +41,23 @@ class ListingTable:
     listing rows are derived from them, so batches can come in any order and more than once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 30) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, compact_after: int = 30, buckets: int | None = None
+    ) -> None:
         self._compact_after = compact_after
-        self._listing = VersionedTable(spark, path, _LISTING_SCHEMA, ["url"])
+        self._listing = VersionedTable(spark, path, _LISTING_SCHEMA, ["url"], buckets=buckets)
         self._sightings = VersionedTable(
-            spark, f"{path}/sightings", _SIGHTING_SCHEMA, ["url", "save_id"]
+            spark, f"{path}/sightings", _SIGHTING_SCHEMA, ["url", "save_id"], buckets=buckets
         )
 
     def merge(self, saves: DataFrame, selectors: Selectors = DEFAULT_SELECTORS) -> None:
-        """Take in a batch of saves, rewriting the listing of only the addresses in it."""
+        """Take in a batch of saves, reading and rewriting only the buckets of its addresses."""
         parsed = parse_saves(saves, ["titles"], selectors)
         self._sightings.upsert(parsed.withColumn("products", page_products()))
         addresses = saves.select("url").distinct()
-        affected = lookup(self._sightings.read(), addresses, ["url"], "left_semi")
+        affected = lookup(self._sightings.read(addresses), addresses, ["url"], "left_semi")
         self._listing.replace(listing_history(affected))
-        for table in (self._sightings, self._listing):
-            if table.pending_changes() >= self._compact_after:
-                table.compact()
+        self._sightings.fold_upserts(self._compact_after)
 
     def read(self) -> DataFrame:
         """One row per address and title."""

@@ -50,10 +50,8 @@ def problem_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def publish(comments: DataFrame, topic: Topic, run_id: int) -> None:
     """Append a run's comments to the topic, leaving out any that an earlier attempt has sent."""
-    if topic.exists():
-        sent = run_comments(topic.read(), run_id).select("product", "seq").distinct()
-        comments = comments.join(sent, sent.columns, "left_anti")
-    topic.append(encode_records(comments, run_id))
+    sent = run_comments(topic.read_run(run_id), run_id).select("product", "seq").distinct()
+    topic.append(encode_records(comments.join(sent, sent.columns, "left_anti"), run_id), run_id)
 
 
 def collect_and_publish(
@@ -72,10 +70,13 @@ def collect_and_publish(
     searches = materialize(current_searches(responses), "searches")
     hits = known_hits(searches, answers.countries)
     fetches = answers.comment_pages if products is None else fetches_of(hits, answers.comment_pages)
-    pages = materialize(current_pages(fetches), "pages")
+    pages = materialize(current_pages(fetches).drop("comments", "next_token"), "page-sizes")
 
-    steps = [lambda: publish(collect_comments(hits, pages, quotas), topic, run_id)]
+    def send() -> None:
+        publish(collect_comments(hits, pages, answers.comment_pages, quotas), topic, run_id)
+
+    steps = [send]
     if problems is not None:
         steps.append(lambda: problems.overwrite(fetch_problems(searches, pages)))
     run_together(searches.sparkSession, *steps)
-    return last_deliveries(for_products(run_comments(topic.read(), run_id), products))
+    return last_deliveries(for_products(run_comments(topic.read_run(run_id), run_id), products))

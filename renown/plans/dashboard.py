@@ -1,9 +1,13 @@
-"""The dashboard job: everything that is shown for a product, as five small tables."""
+"""The dashboard jobs: everything that is shown for a product, as five small tables.
+
+The five are stored together in buckets of products, each row tagged with its table. So they
+change in one commit, and a product's whole page comes from one bucket.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,92 +22,142 @@ from renown.operators.reports import (
 from renown.operators.terms import stop_words, word_cloud
 from renown.plans.parallel import run_together
 from renown.sources.scratch import materialize
-from renown.sources.versioned import Versions
+from renown.sources.store import ProductStore
+from renown.sources.tables import empty_table, product_table
+from renown.sources.versioned import VersionedTable
 
-DASHBOARD_SCHEMAS = {
-    "totals": "product string, total bigint, pos_count bigint, neg_count bigint",
-    "countries": (
-        "product string, country string, first_seq bigint, list_pos int, is_default boolean"
-    ),
+DASHBOARD_COLUMNS = {
+    "totals": "total bigint, pos_count bigint, neg_count bigint",
+    "countries": "country string, first_seq bigint, list_pos int, is_default boolean",
     "shares": (
-        "product string, country string, sentiment int, class_name string, color string, "
-        "comment_count bigint, share double"
+        "country string, sentiment int, class_name string, color string, comment_count bigint, "
+        "share double"
     ),
     "markers": (
-        "product string, country string, latitude double, longitude double, pos_count bigint, "
-        "neg_count bigint, color string, popup string, search_point string"
+        "country string, latitude double, longitude double, pos_count bigint, neg_count bigint, "
+        "color string, popup string, search_point string"
     ),
-    "terms": "product string, term string, term_rank int, frequency bigint, weight double",
+    "terms": "term string, term_rank int, frequency bigint, weight double",
 }
+PAGE_SCHEMA = (
+    "product string, panel string, item string, place int, amount bigint, share double, "
+    "color string, latitude double, longitude double, popup string"
+)
+
+
+def _stored(spark: SparkSession, path: str, buckets: int | None = None) -> VersionedTable:
+    """A row has the product and one struct per table, of which exactly one is set."""
+    structs = ", ".join(f"{name} struct<{columns}>" for name, columns in DASHBOARD_COLUMNS.items())
+    return VersionedTable(spark, path, f"product string, {structs}", ["product"], buckets=buckets)
+
+
+def _stacked(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The tables of one dashboard build."""
+    """The written dashboard, or the part of it that belongs to some products."""
 
-    totals: DataFrame
-    countries: DataFrame
-    shares: DataFrame
-    markers: DataFrame
-    terms: DataFrame
+    rows: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> Dashboard:
-        """The latest complete build under ``path``."""
-        versions = Versions(spark, path)
-        name = versions.latest()
-        tables = {
-            table: spark.read.schema(schema).parquet(versions.folder(table, name))
-            for table, schema in DASHBOARD_SCHEMAS.items()
-        }
-        return cls(**tables)
+    def read(cls, spark: SparkSession, path: str, *products: str) -> Dashboard:
+        """The dashboard under ``path``. Naming ``products`` opens only their buckets."""
+        stored = _stored(spark, path)
+        if not stored.versions.committed():
+            raise FileNotFoundError(f"No dashboard has been written to {path}")
+        if not products:
+            return cls(stored.read())
+        nearby = stored.read(product_table(spark, products))
+        return cls(nearby.where(F.col("product").isin(*products)))
+
+    def table(self, name: str) -> DataFrame:
+        """One of ``totals``, ``countries``, ``shares``, ``markers`` and ``terms``."""
+        return self.rows.where(F.col(name).isNotNull()).select("product", f"{name}.*")
 
     def summary(self) -> DataFrame:
         """One row per product with the headline figure of each table."""
-        countries = self.countries.groupBy("product").agg(
-            F.count("*").alias("country_count"),
-            F.min_by("country", "list_pos").alias("default_country"),
-        )
-        markers = self.markers.groupBy("product").agg(
-            F.count_if(F.col("color") == "green").alias("green_markers"),
-            F.count_if(F.col("color") == "red").alias("red_markers"),
-        )
-        first_terms = self.terms.where(F.col("term_rank") == 1)
-        return (
-            self.totals.join(countries, "product", "left")
-            .join(markers, "product", "left")
-            .join(first_terms.select("product", F.col("term").alias("top_term")), "product", "left")
-            .fillna(0)
+        default_country = F.when(F.col("countries.is_default"), F.col("countries.country"))
+        top_term = F.when(F.col("terms.term_rank") == 1, F.col("terms.term"))
+        return self.rows.groupBy("product").agg(
+            *[F.sum(f"totals.{name}").alias(name) for name in ("total", "pos_count", "neg_count")],
+            F.count("countries.country").alias("country_count"),
+            F.max(default_country).alias("default_country"),
+            F.count_if(F.col("markers.color") == "green").alias("green_markers"),
+            F.count_if(F.col("markers.color") == "red").alias("red_markers"),
+            F.max(top_term).alias("top_term"),
+            F.count("shares.country").alias("share_rows"),
+            F.count("terms.term").alias("term_rows"),
         )
 
 
-def build_dashboard(
-    comments: DataFrame, countries: DataFrame, lexicon: DataFrame, path: str
-) -> Dashboard:
-    """Write the five tables for all products. They replace the previous build all at once.
+def product_page(
+    spark: SparkSession, path: str, product: str, country: str | None = None
+) -> DataFrame:
+    """What a visit shows of one product: a row per ``panel`` and ``item``; none if it is unknown.
 
-    The comments are read twice: their texts for the word cloud, and their narrow columns for
-    the one tally from which the other four tables follow.
+    The donut is that of ``country``, by default the product's first.
     """
+    shown = Dashboard.read(spark, path, product)
+
+    def panel(name: str, rows: DataFrame, *kept: str, **renamed: str) -> DataFrame:
+        columns = [F.col(old).alias(new) for new, old in renamed.items()]
+        return rows.select("product", F.lit(name).alias("panel"), *kept, *columns)
+
+    counts = shown.table("totals").toDF("product", "total", "positive", "negative")
+    countries, shares = shown.table("countries"), shown.table("shares")
+    if country is None:
+        donut = shares.join(countries.where("is_default").select("country"), "country", "left_semi")
+    else:
+        donut = shares.where(F.col("country") == country)
+    markers, terms = shown.table("markers"), shown.table("terms")
+    panels = [
+        panel("totals", counts.unpivot("product", None, "item", "amount"), "item", "amount"),
+        panel("countries", countries, item="country", place="list_pos"),
+        panel("donut", donut, "share", "color", item="class_name", amount="comment_count"),
+        panel("map", markers, "color", "latitude", "longitude", "popup", item="country"),
+        panel("cloud", terms, item="term", place="term_rank", amount="frequency", share="weight"),
+    ]
+    return _stacked([empty_table(spark, PAGE_SCHEMA), *panels])
+
+
+def build_dashboard(
+    comments: DataFrame,
+    countries: DataFrame,
+    lexicon: DataFrame,
+    path: str,
+    buckets: int | None = None,
+) -> Dashboard:
+    """Write the five tables for all products. They replace the previous build all at once."""
     spark = comments.sparkSession
-    versions = Versions(spark, path)
-    with versions.writing() as name:
-
-        def write(table: str, rows: DataFrame) -> None:
-            rows.sortWithinPartitions("product").write.parquet(versions.folder(table, name))
-
-        def write_counts() -> None:
-            tallies = materialize(country_tallies(comments), "tallies")
-            tables = {
-                "totals": tallies.groupBy("product").agg(*summed_counts()),
-                "countries": country_list(tallies),
-                "shares": class_shares(tallies),
-                "markers": map_markers(tallies, countries),
-            }
-            run_together(spark, *[partial(write, table, rows) for table, rows in tables.items()])
-
-        def write_terms() -> None:
-            write("terms", word_cloud(comments, stop_words(lexicon)))
-
-        run_together(spark, write_counts, write_terms)
+    _stored(spark, path, buckets).overwrite(_dashboard_rows(comments, countries, lexicon))
     return Dashboard.read(spark, path)
+
+
+def update_dashboard(
+    store: ProductStore, products: DataFrame, countries: DataFrame, lexicon: DataFrame, path: str
+) -> Dashboard:
+    """Bring only ``products`` up to date. One without stored comments leaves all five tables."""
+    rows = _dashboard_rows(store.read(products), countries, lexicon)
+    _stored(store.spark, path, store.layout().buckets).replace(rows, products)
+    return Dashboard.read(store.spark, path)
+
+
+def _dashboard_rows(comments: DataFrame, countries: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Read the texts once for the word cloud, and the narrow columns once for all the rest."""
+    tallies, terms = run_together(
+        comments.sparkSession,
+        lambda: materialize(country_tallies(comments), "tallies"),
+        lambda: word_cloud(comments, stop_words(lexicon)),
+    )
+    tables = {
+        "totals": tallies.groupBy("product").agg(*summed_counts()),
+        "countries": country_list(tallies),
+        "shares": class_shares(tallies),
+        "markers": map_markers(tallies, countries),
+        "terms": terms,
+    }
+    return _stacked(
+        [rows.select("product", F.struct(rows.columns[1:]).alias(n)) for n, rows in tables.items()]
+    )

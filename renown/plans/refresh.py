@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from renown.functions.sentiment import NEGATIVE, POSITIVE
 from renown.models.scorer import Scorer
+from renown.operators.joins import lookup
 from renown.operators.records import (
     UNNAMED_PRODUCT,
     decode_records,
@@ -16,7 +17,6 @@ from renown.operators.records import (
     without_valid_bytes,
 )
 from renown.operators.reports import sentiment_counts
-from renown.operators.requests import for_products
 from renown.plans.parallel import run_together
 from renown.sources.scratch import materialize
 from renown.sources.store import ALL_COLUMNS, ProductStore
@@ -34,11 +34,15 @@ def refresh_store(
     """Replace each product's stored result by its latest run, scored, and return the store.
 
     Only ``products`` are refreshed if given, each with at most ``budget`` comments. Invalid
-    records go to the store's table of rejects. Running the job again gives the same store.
+    records go to the store's table of rejects. A product that the store has a later run of stays
+    as it is. Running the job again gives the same store.
     """
     decoded = without_valid_bytes(decode_records(topic.read(), unnamed_product))
+    if products is not None:
+        wanted = products.select("product", F.lit(True).alias("is_wanted")).distinct()
+        decoded = lookup(decoded, wanted, ["product"], "left").where("is_wanted OR NOT is_valid")
     decoded = materialize(decoded, "records")
-    comments = latest_runs(for_products(valid_comments(decoded), products), budget)
+    comments = latest_runs(valid_comments(decoded), budget)
     run_together(
         decoded.sparkSession,
         lambda: store.rejects.upsert(rejected_records(decoded)),
@@ -50,7 +54,7 @@ def refresh_store(
 def rescore_store(store: ProductStore, scorer: Scorer) -> DataFrame:
     """Give every stored comment a new sentiment, and report per product what changed."""
     before = store.read(columns=ALL_COLUMNS)
-    store.overwrite(scorer.score(before))
+    store.rewrite(scorer.score(before))
     old, new = F.col("old_sentiment"), F.col("sentiment")
     total, *classes = sentiment_counts()
     return (

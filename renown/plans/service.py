@@ -47,17 +47,23 @@ class ReputationService:
         comments = collect_and_publish(self.answers, self.topic, run_id, products, self.quotas)
         if self.budget is not None:
             comments = comments.where(F.col("seq") < self.budget)
-        self.store.replace(self.scorer.score(comments), products)
+        finished = products.withColumn("run_id", F.lit(run_id))
+        self.store.replace(self.scorer.score(comments), finished)
+
+    def pending(self, products: DataFrame, run_id: int) -> DataFrame:
+        """The products without a stored result, except those that this run found to have none."""
+        settled = self.store.runs(products).where(F.col("has_rows") | (F.col("run_id") >= run_id))
+        return not_stored(products, settled)
 
     def serve_requests(self, requests: DataFrame, run_id: int) -> DataFrame:
         """Each requested product's totals, collecting first those that have no stored result.
 
         ``served_from`` is ``store``, ``collected`` (by this run) or ``none`` (no comments found).
         """
-        wanted = requested_products(requests).select("product")
-        self.renew(materialize(not_stored(wanted, self.store.read()), "pending"), run_id)
+        wanted = materialize(requested_products(requests).select("product"), "wanted")
+        self.renew(materialize(self.pending(wanted, run_id), "pending"), run_id)
         results = (
-            self.store.read(columns=["product", "sentiment", "run_id"])
+            self.store.read(wanted, ["product", "sentiment", "run_id"])
             .groupBy("product")
             .agg(F.max("run_id").alias("run_id"), *sentiment_counts())
         )
@@ -79,9 +85,10 @@ class ReputationService:
         """
         log = self.store.refresh_log
         stale = stale_products(successful_refreshes(requests).union(log.read()), as_of, interval)
+        stale = materialize(stale, "stale")
         searched = self.answers.search_responses.select("product", F.lit(True).alias("searched"))
         due = materialize(
-            with_product_totals(stale, self.store.read())
+            with_product_totals(stale, self.store.read(stale))
             .select("product", F.col("total").alias("rows_before"))
             .join(searched.distinct(), "product", "left"),
             "due",
@@ -94,6 +101,6 @@ class ReputationService:
             .when(F.col("total") > 0, "replaced")
             .otherwise("cleared")
         )
-        return with_product_totals(due, self.store.read()).select(
+        return with_product_totals(due, self.store.read(due)).select(
             "product", outcome.alias("outcome"), "rows_before", *COUNTS
         )

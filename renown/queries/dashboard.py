@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from renown.functions.sentiment import NEGATIVE, POSITIVE, class_color, class_name
 from renown.operators import estimates, reports, terms
 from renown.operators.comments import apply_filters, comment_filter, corpus_pieces
-from renown.plans.dashboard import build_dashboard
+from renown.operators.groups import most_frequent
+from renown.plans.dashboard import Dashboard, build_dashboard, product_page
 from renown.queries.inputs import lexicon_stops, lexicon_tokenizer
 from renown.sources.scratch import scratch_path
 from renown.sources.tables import read_table
@@ -133,12 +134,20 @@ def approx_length_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return estimates.length_quantiles(known, lexicon_tokenizer(spark, sf_dir))
 
 
+def _written_dashboard(spark: SparkSession, sf_dir: str) -> str:
+    path, lexicon = scratch_path(spark, "dashboard"), read_table(spark, sf_dir, "lexicon")
+    build_dashboard(_stored_texts(spark, sf_dir), _countries(spark, sf_dir), lexicon, path)
+    return path
+
+
 def dashboard_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the five dashboard tables, and sum them up in one row per product."""
-    dashboard = build_dashboard(
-        _stored_texts(spark, sf_dir),
-        _countries(spark, sf_dir),
-        read_table(spark, sf_dir, "lexicon"),
-        scratch_path(spark, "dashboard"),
-    )
-    return dashboard.summary()
+    summary = Dashboard.read(spark, _written_dashboard(spark, sf_dir)).summary()
+    return summary.drop("share_rows", "term_rows")
+
+
+def product_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the dashboard, and show the page of the product with the most stored comments."""
+    largest = most_frequent(_stored(spark, sf_dir), ["product"])
+    product = largest[0].product if largest else ""
+    return product_page(spark, _written_dashboard(spark, sf_dir), product)

@@ -144,3 +144,28 @@ FROM totals LEFT JOIN markers USING (product)
 LEFT JOIN (SELECT product, term FROM ({TOP_TERMS}) WHERE term_rank = 1) USING (product)
 GROUP BY ALL
 """
+
+PRODUCT_DASHBOARD = f"""
+WITH listed AS ({DISTINCT_COUNTRIES}),
+panels AS (
+    SELECT product, 'totals' AS panel, unnest(['total', 'positive', 'negative']) AS item,
+           unnest([total, pos_count, neg_count]) AS amount
+    FROM ({REPUTATION_TOTALS})
+    UNION ALL BY NAME
+    SELECT product, 'countries' AS panel, country AS item, list_pos AS place FROM listed
+    UNION ALL BY NAME
+    SELECT product, 'donut' AS panel, class_name AS item, comment_count AS amount, share, color
+    FROM ({SENTIMENT_DISTRIBUTION}) JOIN listed USING (product, country) WHERE is_default
+    UNION ALL BY NAME
+    SELECT product, 'map' AS panel, country AS item, color, latitude, longitude, popup
+    FROM ({COUNTRY_REPUTATION})
+    UNION ALL BY NAME
+    SELECT product, 'cloud' AS panel, term AS item, term_rank AS place, frequency AS amount,
+           weight AS share
+    FROM ({TOP_TERMS})
+)
+SELECT product, panel, item, place, amount, share, color, latitude, longitude, popup
+FROM panels
+WHERE product = (
+    SELECT product FROM stored_comments GROUP BY product ORDER BY count(*) DESC, product LIMIT 1)
+"""

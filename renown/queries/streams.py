@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from renown.queries.inputs import lexicon_scorer, lexicon_stops, saved_topic, scratch_store
-from renown.sources.scratch import scratch_path
+from renown.sources.scratch import materialize, scratch_path
 from renown.sources.tables import read_table, stream_table
 from renown.streaming import comments, reports
 from renown.streaming.sinks import StreamSettings
@@ -69,5 +69,5 @@ def stream_top_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_request_triggers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One collection order per requested product without a stored result."""
     requests = stream_table(spark, sf_dir, "product_requests")
-    stored = read_table(spark, sf_dir, "stored_comments")
+    stored = materialize(read_table(spark, sf_dir, "stored_comments").select("product").distinct())
     return reports.live_collection_orders(requests, lambda: stored, *_new_output(spark)).finish()

@@ -12,6 +12,7 @@ from renown.operators import records, reports
 from renown.operators.estimates import sampled_shares
 from renown.operators.records import COMMENT_ID, CONTENT, RECORD_ID
 from renown.plans.collect import publish
+from renown.plans.history import VerdictHistory
 from renown.queries.inputs import (
     RUN_ID,
     decoded_topic,
@@ -39,7 +40,7 @@ def _latest_tallies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def topic_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the topic as it was delivered, with its raw key and value."""
-    return read_table(spark, sf_dir, "topic_records")
+    return saved_topic(spark, sf_dir).read()
 
 
 def encode_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,6 +123,14 @@ def verdict_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def verdict_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For how many consecutive runs each country's verdict on a product held."""
+    history = VerdictHistory(spark, scratch_path(spark, "history"))
+    scored = lexicon_scorer(spark, sf_dir).score(_comments(spark, sf_dir))
+    history.add(scored, read_table(spark, sf_dir, "countries"))
+    return history.periods()
+
+
 def sampled_reputation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's positive share, estimated from 100 random comments of its latest run."""
     delivered = records.last_deliveries(_comments(spark, sf_dir))

@@ -64,3 +64,33 @@ WHERE old_color IS DISTINCT FROM new_color
   AND country IN (SELECT country FROM countries)
   AND product IN (SELECT product FROM earlier INTERSECT SELECT product FROM later)
 """
+
+VERDICT_HISTORY = f"""
+WITH {DECODED},
+delivered AS (
+    SELECT *, dense_rank() OVER (PARTITION BY product ORDER BY run_id) AS run_no,
+           run_id = max(run_id) OVER (PARTITION BY product) AS is_last
+    FROM valid_records
+    QUALIFY row_number() OVER (
+        PARTITION BY product, run_id, seq ORDER BY record_offset DESC, partition_no DESC) = 1
+),
+{scored("delivered")},
+verdicts AS (
+    SELECT product, country, run_id, run_no, is_last, {COUNTS}, {COLOR} AS color
+    FROM scored SEMI JOIN countries USING (country)
+    GROUP BY product, country, run_id, run_no, is_last
+),
+starts AS (
+    SELECT *, lag(color) OVER runs IS DISTINCT FROM color OR lag(run_no) OVER runs < run_no - 1
+                  AS starts_period
+    FROM verdicts WINDOW runs AS (PARTITION BY product, country ORDER BY run_no)
+),
+periods AS (
+    SELECT *, count(*) FILTER (starts_period) OVER (PARTITION BY product, country ORDER BY run_no)
+                  AS period_no
+    FROM starts
+)
+SELECT product, country, min(run_id) AS first_run_id, max(run_id) AS last_run_id,
+       count(*) AS run_count, color, bool_or(is_last) AS is_current
+FROM periods GROUP BY product, country, color, period_no
+"""

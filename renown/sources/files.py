@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -30,21 +32,45 @@ def full_address(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
+    """The sorted names in a folder, without hidden ones; none if the folder is missing."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
-    """Write a new file. An existing one is an error and is left as it is."""
+    """Write a new file, which appears whole or not at all. An existing one is an error."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, False)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    _, draft = locate(spark, f"{file_system.makeQualified(location).getParent()}/.{uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not create {path}")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path, which may be on another file system."""
+    delete_source = overwrite = False
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *locate(spark, source),
+        *locate(spark, target),
+        delete_source,
+        overwrite,
+        spark._jsc.hadoopConfiguration(),
+    )
+
+
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in all files at or below ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def file_size(spark: SparkSession, path: str) -> int:

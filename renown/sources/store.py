@@ -8,108 +8,131 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renown.operators.joins import lookup
 from renown.operators.records import latest_runs
+from renown.operators.requests import for_products
 from renown.schemas import TABLE_SCHEMAS
-from renown.sources.files import list_names
+from renown.sources.tables import product_table
 from renown.sources.topic import reject_table
-from renown.sources.versioned import VersionedTable
+from renown.sources.versioned import Folder, VersionedTable
 
 COMMENT_COLUMNS = ("product", "seq", "text", "country", "updated_at", "sentiment")
 ORIGIN_COLUMNS = ("run_id", "partition_no", "record_offset")
 ALL_COLUMNS = (*COMMENT_COLUMNS, *ORIGIN_COLUMNS)
-DEFAULT_BUCKETS = 8
 
-_SLICE_BITS, _SLICES = 14, 32
+_SLICE_BITS = 14
 _SCHEMA = (
-    f"{TABLE_SCHEMAS['stored_comments']}, "
-    "run_id bigint, partition_no int, record_offset bigint, buckets int, bucket int"
+    f"{TABLE_SCHEMAS['stored_comments']}, run_id bigint, partition_no int, record_offset bigint"
 )
+_RUN_SCHEMA = "product string, run_id bigint, has_rows boolean"
 
 
-def _bucket_of(product: Column) -> Column:
-    return F.pmod(F.xxhash64(product), F.col("buckets")).cast("int")
-
-
-class ProductStore:
+class ProductStore(VersionedTable):
     """Scored comments in Parquet, with the topic record that each came from, if any.
 
     Folders are named by a hash bucket of the product, never by the product itself, so every
     name survives and a million products make no million folders. Reading one product opens one
-    bucket and skips to its rows by the files' statistics. Each write records its own number of
-    ``buckets``, which can therefore grow with the store. By default a full write keeps the
-    number of the one before, and a change uses few.
+    bucket and skips to its rows by the files' statistics. Beside the rows lies a short list of
+    their products and runs. A run without comments leaves one row without ``seq``, which readers
+    do not see. In an upsert, a product's highest run supersedes all its other rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
-        self._buckets = buckets
-        self._table = VersionedTable(
-            spark, path, _SCHEMA, ["product"], latest_runs, ["buckets", "bucket"], grouped=True
-        )
-        self.versions = self._table.versions
+        super().__init__(spark, path, _SCHEMA, ["product"], latest_runs, buckets)
 
     @cached_property
     def rejects(self) -> VersionedTable:
         """The topic records that could not be stored."""
-        return reject_table(self._table.spark, f"{self.versions.path}/rejects")
+        return reject_table(self.spark, f"{self.versions.path}/rejects")
 
     @cached_property
     def refresh_log(self) -> VersionedTable:
         """When the schedule last refreshed each product."""
         schema = "product string, refreshed_at timestamp_ntz"
-        path = f"{self.versions.path}/refresh_log"
-        return VersionedTable(self._table.spark, path, schema, ["product"])
+        return VersionedTable(self.spark, f"{self.versions.path}/refresh_log", schema, ["product"])
 
     def read(
-        self, product: str | None = None, columns: Sequence[str] = COMMENT_COLUMNS
+        self, products: DataFrame | str | None = None, columns: Sequence[str] = COMMENT_COLUMNS
     ) -> DataFrame:
-        """All stored comments, or those of one product. An unknown product has none."""
-        if product is None:
-            return self._table.read().select(*columns)
-        in_bucket = F.col("bucket").eqNullSafe(_bucket_of(F.lit(product)))
-        return self._table.read(in_bucket & (F.col("product") == product)).select(*columns)
-
-    def adopt(self, path: str) -> None:
-        """Start from an existing Parquet table of scored comments, without copying it."""
-        self._table.adopt(path)
-
-    def overwrite(self, comments: DataFrame) -> None:
-        """Make ``comments`` the whole store."""
-        self._table.overwrite(self._laid_out(comments, self._base_buckets()))
+        """The comments of a table of products, of one, or of all. An unknown product has none."""
+        return self._comments(products, columns)
+
+    def runs(self, products: DataFrame | None = None) -> DataFrame:
+        """Each product's current ``run_id`` and whether it ``has_rows``, from the short list.
+
+        Only adopted buckets have no list yet, and give their rows' product names instead.
+        """
+        layout = self._layout_around(products)
+        adopted = self._adopted_rows(layout).select("product", F.lit(None), F.lit(True))
+        listed = self._listed_runs([*layout.settled, *layout.upserts]).union(adopted.distinct())
+        latest = F.max(F.struct("run_id", "has_rows")).alias("run")
+        by_product = for_products(listed, products).groupBy("product")
+        return by_product.agg(latest).select("product", "run.*")
+
+    def products(self) -> DataFrame:
+        """The products that have a stored result."""
+        return self.runs().where("has_rows").select("product")
+
+    def inventory(self, products: DataFrame | None = None) -> DataFrame:
+        """Per product with a result: its ``row_count``, and the ``files`` that hold those rows.
+
+        Paths are relative to the store, except for those of an adopted table.
+        """
+        per_file = self._comments(products, ["product", "file"]).groupBy("product", "file").count()
+        return per_file.groupBy("product").agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("file_count"),
+            F.sort_array(F.collect_list("file")).alias("files"),
+        )
 
     def replace(self, comments: DataFrame, products: DataFrame | None = None) -> None:
-        """Replace the result of each product in ``comments``, and empty the other ``products``."""
-        self._table.replace(self._laid_out(comments), products)
-
-    def upsert(self, comments: DataFrame) -> None:
-        """Add comments from the topic. A product's highest run supersedes all its other rows."""
-        self._table.upsert(self._laid_out(comments))
-
-    def pending_changes(self) -> int:
-        """How many changes a read has to apply."""
-        return self._table.pending_changes()
-
-    def compact(self) -> None:
-        """Fold all changes into one full version."""
-        self.overwrite(self.read(columns=ALL_COLUMNS))
-
-    def _base_buckets(self) -> int:
-        """The number of buckets of the version that the store currently starts from."""
-        entries = [
-            entry
-            for name in self.versions.live()[:1]
-            for entry in list_names(self.versions.spark, self.versions.folder("rows", name))
-            if entry.startswith("buckets=")
-        ]
-        return int(entries[0].removeprefix("buckets=")) if entries else DEFAULT_BUCKETS
-
-    def _laid_out(self, comments: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-        """Group rows by bucket, with a large product cut into slices for several writers."""
-        unknown = {name: F.lit(None) for name in ORIGIN_COLUMNS if name not in comments.columns}
-        return (
-            comments.withColumns(unknown)
-            .select(*ALL_COLUMNS, F.lit(self._buckets or buckets).alias("buckets"))
-            .withColumn("bucket", _bucket_of(F.col("product")))
-            .withColumn("slice", F.pmod(F.shiftright("seq", _SLICE_BITS), F.lit(_SLICES)))
-            .hint("rebalance", "bucket", "slice")
-            .sortWithinPartitions("buckets", "bucket", "product", "seq")
-        )
+        """Replace the result of each product in ``comments``, and empty the other ``products``.
+
+        Either table may have a ``run_id``. A run never replaces a later one, not even an empty
+        one; rows without a run replace anything.
+        """
+        rows = self._typed(comments)
+        if products is not None:
+            emptied = products.select(*{"product", "run_id"}.intersection(products.columns))
+            rows = rows.union(self._typed(emptied.distinct()))
+        layout = self.layout()
+        listed = self._listed_runs([*layout.settled, *layout.upserts]).dropna()
+        stored = listed.groupBy("product").agg(F.max("run_id").alias("stored_run"))
+        is_outdated = (F.col("run_id") < F.col("stored_run")).eqNullSafe(True)
+        super().replace(lookup(rows, stored, ["product"], "left").where(~is_outdated))
+
+    def rewrite(self, comments: DataFrame) -> None:
+        """Make ``comments`` all that the store holds, but remember the runs that were empty."""
+        empty_runs = self.runs().where(~F.col("has_rows"))
+        self.overwrite(self._typed(comments).union(self._typed(empty_runs)))
+
+    def _comments(self, products: DataFrame | str | None, columns: Sequence[str]) -> DataFrame:
+        named = product_table(self.spark, [products]) if isinstance(products, str) else products
+        rows = self._current(self._layout_around(named), unused={"file"}.difference(columns))
+        if isinstance(products, str):
+            rows = rows.where(F.col("product") == products)
+        else:
+            rows = for_products(rows, products)
+        return rows.where(F.col("seq").isNotNull()).select(*columns)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        missing = set(ALL_COLUMNS).difference(rows.columns)
+        return super()._typed(rows.withColumns({name: F.lit(None) for name in missing}))
+
+    def _together(self) -> list[Column | str]:
+        return ["product", F.shiftright("seq", _SLICE_BITS)]
+
+    def _write(self, rows: DataFrame, buckets: int) -> list[Folder]:
+        written = super()._write(rows, buckets)
+        if written:
+            by_run = self._scan(written, "rows", _SCHEMA).groupBy("product", "run_id")
+            runs = by_run.agg((F.count("seq") > 0).alias("has_rows"), self._bucket(buckets))
+            writer = runs.hint("rebalance", "bucket").write.partitionBy("bucket")
+            writer.parquet(self.versions.folder("runs", written[0][1]))
+        return written
+
+    def _keys(self, folders: Sequence[Folder]) -> DataFrame:
+        return self._listed_runs(folders).select("product").distinct()
+
+    def _listed_runs(self, folders: Sequence[Folder]) -> DataFrame:
+        return self._scan(folders, "runs", _RUN_SCHEMA).drop("version", "file")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,20 @@ from renown.schemas import TABLE_SCHEMAS
 from renown.sources.files import is_file
 
 
+@dataclass(frozen=True)
+class BatchSize:
+    """The most that one batch of a stream takes from a folder and from a broker.
+
+    A backlog is worked off in several batches; nothing is left out.
+    """
+
+    files_per_batch: int = 256
+    records_per_batch: int = 10_000_000
+
+
+DEFAULT_BATCH = BatchSize()
+
+
 def table_path(folder: str, name: str) -> str:
     """Where the input table ``name`` lies."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -38,14 +53,12 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, batch: BatchSize = DEFAULT_BATCH
 ) -> DataFrame:
-    """Follow the Parquet files at ``path`` as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Follow the Parquet files at or below ``path`` as a stream."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", batch.files_per_batch)
     if not is_file(spark, path):
-        return reader.parquet(path)
+        return reader.parquet(path, recursiveFileLookup=True)
     # The file source accepts a single file only through a pattern; this one matches only `path`.
     parent, slash, name = path.rpartition("/")
     stream = reader.parquet(f"{parent}{slash}{{{name}}}")
@@ -53,10 +66,10 @@ def stream_parquet(
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, batch: BatchSize = DEFAULT_BATCH
 ) -> DataFrame:
     """Follow an input table as a stream."""
-    return stream_parquet(spark, table_path(folder, name), TABLE_SCHEMAS[name], files_per_batch)
+    return stream_parquet(spark, table_path(folder, name), TABLE_SCHEMAS[name], batch)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -69,3 +82,8 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> Da
     """A short report or parameter list as a table, built without starting Python tasks."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def product_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """A few product names as a table."""
+    return small_table(spark, [{"product": name} for name in names], "product string")

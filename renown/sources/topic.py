@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renown.schemas import TABLE_SCHEMAS
-from renown.sources.files import exists
+from renown.sources.files import create_file, exists, list_names
 from renown.sources.scratch import PARQUET_OPTIONS
-from renown.sources.tables import spread_scan, stream_parquet
+from renown.sources.tables import DEFAULT_BATCH, BatchSize, empty_table, spread_scan, stream_parquet
 from renown.sources.versioned import VersionedTable
 
 RECORD_SCHEMA = TABLE_SCHEMAS["topic_records"]
@@ -25,54 +25,66 @@ _ROW_IN_TASK = (1 << 33) - 1
 class Topic(Protocol):
     """A log of key and value records, each identified by its partition and offset."""
 
-    def exists(self) -> bool:
-        """Whether the topic can be read. Reading a missing topic is an error."""
-
     def read(self) -> DataFrame:
-        """Every partition from its first to its last offset."""
+        """Every partition from its first to its last offset. A missing topic is an error."""
+
+    def read_run(self, run_id: int) -> DataFrame:
+        """The records that were appended for a run, and as few others as the topic can manage."""
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, batch: BatchSize = DEFAULT_BATCH) -> DataFrame:
         """The records as a stream, from the first one on."""
 
-    def append(self, records: DataFrame) -> None:
-        """Add binary ``record_key`` and ``record_value`` pairs after the earlier records."""
+    def append(self, records: DataFrame, run_id: int) -> None:
+        """Add a run's binary ``record_key`` and ``record_value`` pairs after the earlier ones."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Takes one writer at a time."""
+    """A topic kept as Parquet files, with a folder for each run. Takes one writer at a time."""
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
-
-    def exists(self) -> bool:
-        return exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return spread_scan(self._scan())
+        return spread_scan(self._scan(self.path))
+
+    def read_run(self, run_id: int) -> DataFrame:
+        if not exists(self.spark, self._run_folder(run_id)):
+            return empty_table(self.spark, RECORD_SCHEMA)
+        return spread_scan(self._scan(self._run_folder(run_id)))
 
-    def read_stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.path, RECORD_SCHEMA, self.files_per_batch)
+    def read_stream(self, batch: BatchSize = DEFAULT_BATCH) -> DataFrame:
+        return stream_parquet(self.spark, self.path, RECORD_SCHEMA, batch)
 
-    def append(self, records: DataFrame) -> None:
+    def append(self, records: DataFrame, run_id: int) -> None:
         """Each task writes one partition, at offsets above all that the topic has."""
-        offset = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + self._next_offset()
+        offset = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + self._claim_offsets()
         records.select(
             F.spark_partition_id().alias("partition_no"),
             offset.alias("record_offset"),
             F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("sent_at"),
             "record_key",
             "record_value",
-        ).write.mode("append").options(**PARQUET_OPTIONS).parquet(self.path)
+        ).write.mode("append").options(**PARQUET_OPTIONS).parquet(self._run_folder(run_id))
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
+    def _run_folder(self, run_id: int) -> str:
+        return f"{self.path}/run-{run_id}"
 
-    def _next_offset(self) -> int:
-        if not self.exists():
-            return 0
-        return self._scan().agg(F.coalesce(F.max("record_offset") + 1, F.lit(0))).first()[0]
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(path, recursiveFileLookup=True)
+
+    def _claim_offsets(self) -> int:
+        """Note that a range of offsets is in use, and return its first.
+
+        Only files that were there before the first claim are ever scanned for their offsets.
+        """
+        claims, first = f"{self.path}/_next_offset", 0
+        if earlier := list_names(self.spark, claims):
+            first = max(map(int, earlier))
+        elif exists(self.spark, self.path):
+            first = self._scan(self.path).agg(F.max("record_offset") + 1).first()[0] or 0
+        create_file(self.spark, f"{claims}/{first + _ROW_IN_TASK + 1}")
+        return first
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
@@ -95,16 +107,18 @@ class KafkaTopic:
     servers: str
     name: str
 
-    def exists(self) -> bool:
-        return True
-
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self._source()).load())
 
-    def read_stream(self) -> DataFrame:
-        return from_kafka(self.spark.readStream.format("kafka").options(**self._source()).load())
+    def read_run(self, run_id: int) -> DataFrame:
+        """A broker cannot select by run; its retention bounds what is read."""
+        return self.read()
+
+    def read_stream(self, batch: BatchSize = DEFAULT_BATCH) -> DataFrame:
+        reader = self.spark.readStream.format("kafka").options(**self._source())
+        return from_kafka(reader.option("maxOffsetsPerTrigger", batch.records_per_batch).load())
 
-    def append(self, records: DataFrame) -> None:
+    def append(self, records: DataFrame, run_id: int) -> None:
         """A retried task may send a record twice; consumers keep one comment per key."""
         messages = records.select("record_key", "record_value").toDF("key", "value")
         writer = messages.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
@@ -130,4 +144,4 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 
 def reject_table(spark: SparkSession, path: str) -> VersionedTable:
     """Where jobs set aside the records that they cannot use, each once."""
-    return VersionedTable(spark, path, REJECT_SCHEMA, ["partition_no", "record_offset"])
+    return VersionedTable(spark, path, REJECT_SCHEMA, ["record_offset", "partition_no"])

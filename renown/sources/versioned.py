@@ -1,15 +1,18 @@
 """Parquet outputs that change by adding folders, never by rewriting or deleting them.
 
-A write goes to ``<path>/<part>/version=<name>`` and counts once ``<path>/_committed/<name>``
-exists. A job that stops half-way therefore changes nothing, readers never see half a result,
-and replacing one key costs only that key's rows. Each output takes one writer at a time.
+A write goes to ``<path>/<part>/version=<name>`` and counts once a file in ``<path>/_committed``
+names it. A job that stops half-way therefore changes nothing, and readers never see half a result.
+Each output takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import json
+import math
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,16 +20,14 @@ from pyspark.sql import functions as F
 
 from renown.operators.groups import newest
 from renown.operators.joins import lookup
-from renown.sources.files import create_file, full_address, list_names, read_file
+from renown.session import shuffle_width
+from renown.sources.files import create_file, folder_size, full_address, list_names, read_file
 from renown.sources.scratch import PARQUET_OPTIONS
 from renown.sources.tables import empty_table
 
-FULL, ADOPTED, REPLACE, UPSERT = "full", "adopted", "replace", "upsert"
-_MAX_PATH_BYTES = 1 << 16
-
-
-def _of_kind(names: Sequence[str], *kinds: str) -> list[str]:
-    return [name for name in names if name.split("-")[1] in kinds]
+DEFAULT_BUCKETS = 8
+_ADOPTED = "0-adopted"
+_MAX_NOTE_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -44,12 +45,6 @@ class Versions:
         """All versions whose write finished."""
         return list_names(self.spark, f"{self.path}/_committed")
 
-    def live(self) -> list[str]:
-        """The last full version and the changes after it. Older ones may be expired."""
-        names = self.committed()
-        last_full = max(_of_kind(names, FULL, ADOPTED), default="")
-        return [name for name in names if name >= last_full]
-
     def latest(self) -> str:
         """The newest version."""
         names = self.committed()
@@ -57,21 +52,51 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return names[-1]
 
-    @contextmanager
-    def writing(self, kind: str = FULL) -> Iterator[str]:
-        """Name a new version, and commit it if the block ends without an error."""
+    def new_name(self) -> str:
+        """An unused name that sorts after all committed ones."""
         last = max(self.committed(), default="0-")
-        name = f"{int(last.split('-')[0]) + 1:010d}-{kind}-{uuid4().hex[:8]}"
-        yield name
-        create_file(self.spark, f"{self.path}/_committed/{name}")
+        return f"{int(last.split('-')[0]) + 1:010d}-{uuid4().hex[:8]}"
+
+    def commit(self, name: str, note: str = "") -> None:
+        """Make a written version count."""
+        create_file(self.spark, f"{self.path}/_committed/{name}", note.encode())
+
+    def note(self, name: str) -> str:
+        """The note that a version was committed with."""
+        return read_file(self.spark, f"{self.path}/_committed/{name}", _MAX_NOTE_BYTES).decode()
+
+
+# A bucket, and the version that wrote a folder for it.
+Folder = tuple[int, str]
+
+
+class Layout(NamedTuple):
+    """The folders that make up a table: settled ones, and upserts that are still to be merged."""
+
+    buckets: int
+    settled: Sequence[Folder] = ()
+    upserts: Sequence[Folder] = ()
+    adopted: str | None = None
+
+    def only(self, buckets: Collection[int]) -> Layout:
+        """The part of the table in these buckets."""
+        return self._replace(
+            settled=[folder for folder in self.settled if folder[0] in buckets],
+            upserts=[folder for folder in self.upserts if folder[0] in buckets],
+        )
+
+    def rewritten(self, buckets: Collection[int], settled: Sequence[Folder] = ()) -> Layout:
+        """The table with new ``settled`` folders in place of all that these buckets had."""
+        others = self.only(set(range(self.buckets)) - set(buckets))
+        return others._replace(settled=[*others.settled, *settled])
 
 
 class VersionedTable:
-    """A keyed table: a full version, followed by changes that are applied when it is read.
+    """A table in hash buckets of its first key column. A change touches only its keys' buckets.
 
-    ``merge`` receives all rows of the upserted keys, with their ``version``, and returns the
-    ones that count; by default the row written last. Rows of other keys are not regrouped.
-    In a ``grouped`` table a key has many rows, so each upsert also lists its few keys.
+    ``merge`` receives all rows of the upserted keys, with their ``version``, and returns the ones
+    that count; by default the row written last. ``buckets`` applies to a new table, an overwrite
+    or a compaction; other writes keep the table's number.
     """
 
     def __init__(
@@ -81,99 +106,175 @@ class VersionedTable:
         schema: str,
         key: Sequence[str] = (),
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        partition_by: Sequence[str] = (),
-        grouped: bool = False,
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.versions = Versions(spark, path.rstrip("/"))
-        self._schema = f"{schema}, version string"
-        self._empty = empty_table(spark, self._schema)
-        self._fields = self._empty.schema.fields[:-1]
         self.key = list(key)
+        self._schema = schema
+        self._fields = empty_table(spark, schema).schema.fields
         self._merge = merge or (lambda rows: newest(rows, key, ["version"]))
-        self._partition_by = list(partition_by)
-        self._grouped = grouped
+        self._buckets = buckets
+
+    def layout(self) -> Layout:
+        """The folders that count now. Any other may be expired once no reader uses it."""
+        if names := self.versions.committed():
+            return Layout(**json.loads(self.versions.note(names[-1])))
+        return Layout(self._buckets or DEFAULT_BUCKETS)
+
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those in the buckets of the keys in ``around``."""
+        return self._typed(self._current(self._layout_around(around)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        with self.versions.writing(FULL) as name:
-            self._write(rows, name)
+        buckets = self._buckets or self.layout().buckets
+        self._commit(Layout(buckets, self._write(rows, buckets)))
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet files the whole table, where they are. They are never changed."""
-        location = full_address(self.spark, path)
-        with self.versions.writing(ADOPTED) as name:
-            create_file(self.spark, self.versions.folder("location", name), location.encode())
+        buckets = self._buckets or self.layout().buckets
+        settled = [(bucket, _ADOPTED) for bucket in range(buckets)]
+        self._commit(Layout(buckets, settled, adopted=full_address(self.spark, path)))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add ``rows``, to be merged with the rows that their keys already have."""
-        with self.versions.writing(UPSERT) as name:
-            self._write(rows, name)
-            if self._grouped:
-                self._write_keys(name)
+        """Add ``rows``, to be merged on reading with the rows that their keys already have."""
+        layout = self.layout()
+        self._commit(layout._replace(upserts=[*layout.upserts, *self._write(rows, layout.buckets)]))
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Make ``rows`` all that their keys have. Further ``keys`` are left without rows."""
-        with self.versions.writing(REPLACE) as name:
-            self._write(rows, name)
-            self._write_keys(name, keys)
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` goes into every file scan, so it must select whole keys."""
-        live = self.versions.live()
-        replacements, upserts = _of_kind(live, REPLACE), _of_kind(live, UPSERT)
-
-        def current(rows: DataFrame) -> DataFrame:
-            selected = rows if where is None else rows.where(where)
-            return self._without_replaced(selected, replacements)
-
-        adopted = [self._scan_adopted(name) for name in _of_kind(live, ADOPTED)]
-        written = self._scan("rows", _of_kind(live, FULL, REPLACE))
-        rows = current(written.unionByName(adopted[0]) if adopted else written)
-        if upserts:
-            changes = listed = current(self._scan("rows", upserts))
-            if self._grouped:
-                listed = self._without_replaced(self._scan("keys", upserts), replacements)
-            changed = listed.select(*self.key).distinct()
-            merged = self._merge(lookup(rows, changed, self.key, "left_semi").unionByName(changes))
-            rows = lookup(rows, changed, self.key, "left_anti").unionByName(merged)
-        return rows.select(*[field.name for field in self._fields])
+        """Make ``rows`` all that their keys have. Further ``keys`` are left without rows.
+
+        The other keys' rows in the same buckets are copied, so no reader scans a replaced row.
+        """
+        layout = self.layout()
+        written = self._write(rows, layout.buckets)
+        touched, replaced = {bucket for bucket, _ in written}, self._keys(written)
+        if keys is not None:
+            touched |= self._buckets_of(keys, layout.buckets)
+            replaced = replaced.union(keys.select(*self.key)).distinct()
+        earlier = layout.only(touched)
+        if earlier.settled or earlier.upserts:
+            others = lookup(self._current(earlier), replaced, self.key, "left_anti")
+            written += self._write(others, layout.buckets)
+        self._commit(layout.rewritten(touched, written))
 
     def pending_changes(self) -> int:
-        """How many changes a read has to apply."""
-        return len(_of_kind(self.versions.live(), REPLACE, UPSERT))
+        """The most upserts that a read has to merge in any bucket."""
+        return max(Counter(bucket for bucket, _ in self.layout().upserts).values(), default=0)
 
     def compact(self) -> None:
-        """Write the current rows as a full version, so that reading is a plain scan again."""
-        self.overwrite(self.read())
-
-    def _write(self, rows: DataFrame, name: str) -> None:
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._fields])
-        writer = typed.write.options(**PARQUET_OPTIONS).partitionBy(*self._partition_by)
-        writer.parquet(self.versions.folder("rows", name))
-
-    def _write_keys(self, name: str, further: DataFrame | None = None) -> None:
-        keys = self._scan("rows", [name]).select(*self.key)
-        if further is not None:
-            keys = keys.union(further.select(*self.key))
-        keys.distinct().write.parquet(self.versions.folder("keys", name))
-
-    def _scan_adopted(self, name: str) -> DataFrame:
-        path = read_file(self.spark, self.versions.folder("location", name), _MAX_PATH_BYTES)
-        rows = self.spark.read.schema(self._schema).parquet(path.decode())
-        return rows.withColumn("version", F.lit(name))
-
-    def _scan(self, part: str, names: Sequence[str]) -> DataFrame:
-        if not names:
-            return self._empty
-        reader = self.spark.read.schema(self._schema)
-        folders = [self.versions.folder(part, name) for name in names]
-        return reader.option("basePath", f"{self.versions.path}/{part}").parquet(*folders)
-
-    def _without_replaced(self, rows: DataFrame, replacements: Sequence[str]) -> DataFrame:
-        if not replacements:
+        """Rewrite the buckets with upserts or adopted rows, so that reading is a plain scan."""
+        layout = self.layout()
+        if self._buckets not in (None, layout.buckets):
+            self.overwrite(self.read())
+        else:
+            adopted = [folder for folder in layout.settled if folder[1] == _ADOPTED]
+            self._settle({bucket for bucket, _ in (*layout.upserts, *adopted)})
+
+    def fold_upserts(self, at_least: int) -> None:
+        """Merge the upserts of each bucket that has ``at_least`` of them into one.
+
+        Settled rows are rewritten only when the upserts have grown to a quarter of their size, so
+        a stream of small changes never copies a large table.
+        """
+        layout = self.layout()
+        counts = Counter(bucket for bucket, _ in layout.upserts)
+        due = layout.only({bucket for bucket, count in counts.items() if count >= at_least})
+        if not due.upserts:
+            return
+        folded = self._write(self._current(due._replace(settled=[])), layout.buckets)
+        waiting = [folder for folder in layout.upserts if counts[folder[0]] < at_least]
+        self._commit(layout._replace(upserts=waiting + folded))
+        new, old = self._sizes(layout, folded), self._sizes(layout, due.settled)
+        self._settle({bucket for bucket in new if 4 * new[bucket] >= old[bucket]})
+
+    def _settle(self, buckets: set[int]) -> None:
+        if buckets:
+            layout = self.layout()
+            written = self._write(self._current(layout.only(buckets)), layout.buckets)
+            self._commit(layout.rewritten(buckets, written))
+
+    def _commit(self, layout: Layout) -> None:
+        self.versions.commit(self.versions.new_name(), json.dumps(layout._asdict()))
+
+    def _bucket(self, buckets: int) -> Column:
+        number = F.pmod(F.xxhash64(self.key[0]), F.lit(buckets)) if self.key else F.lit(0)
+        return number.cast("int").alias("bucket")
+
+    def _buckets_of(self, keys: DataFrame, buckets: int) -> set[int]:
+        return set(keys.agg(F.collect_set(self._bucket(buckets))).first()[0])
+
+    def _layout_around(self, keys: DataFrame | None) -> Layout:
+        layout = self.layout()
+        return layout if keys is None else layout.only(self._buckets_of(keys, layout.buckets))
+
+    def _path(self, folder: Folder, part: str = "rows") -> str:
+        return f"{self.versions.folder(part, folder[1])}/bucket={folder[0]}"
+
+    def _sizes(self, layout: Layout, folders: Sequence[Folder]) -> Counter[int]:
+        """The bytes of these folders per bucket. Adopted rows are taken to be evenly spread."""
+        sizes = Counter()
+        adopted_share = layout.adopted and folder_size(self.spark, layout.adopted) / layout.buckets
+        for bucket, version in folders:
+            path = self._path((bucket, version))
+            sizes[bucket] += adopted_share if version == _ADOPTED else folder_size(self.spark, path)
+        return sizes
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._fields])
+
+    def _together(self) -> list[Column | str]:
+        """What the rows have in common that one task writes side by side."""
+        return self.key
+
+    def _write(self, rows: DataFrame, buckets: int) -> list[Folder]:
+        """Write a version, cutting each bucket into enough slices to occupy all tasks."""
+        name = self.versions.new_name()
+        rows = self._typed(rows).withColumn("bucket", self._bucket(buckets))
+        if self.key:
+            slices = math.ceil(2 * shuffle_width(self.spark) / buckets)
+            sliced = rows.withColumn("_slice", F.pmod(F.hash(*self._together()), F.lit(slices)))
+            dealt = sliced.hint("rebalance", "bucket", "_slice").drop("_slice")
+            rows = dealt.sortWithinPartitions("bucket", *self.key)
+        path = self.versions.folder("rows", name)
+        rows.write.options(**PARQUET_OPTIONS).partitionBy("bucket").parquet(path)
+        entries = (entry.partition("=") for entry in list_names(self.spark, path))
+        return [(int(number), name) for label, _, number in entries if label == "bucket"]
+
+    def _scan(self, folders: Sequence[Folder], part: str, schema: str) -> DataFrame:
+        """The table's own rows in some folders, with their ``version`` and relative ``file``."""
+        paths = [self._path(folder, part) for folder in folders if folder[1] != _ADOPTED]
+        if not paths:
+            return empty_table(self.spark, f"{schema}, version string, file string")
+        reader = self.spark.read.schema(f"{schema}, version string, bucket int")
+        rows = reader.option("basePath", f"{self.versions.path}/{part}").parquet(*paths)
+        place = "version", "bucket", "_metadata.file_name"
+        file = F.format_string(f"{part}/version=%s/bucket=%d/%s", *place)
+        return rows.withColumn("file", file).drop("bucket")
+
+    def _keys(self, folders: Sequence[Folder]) -> DataFrame:
+        return self._scan(folders, "rows", self._schema).select(*self.key).distinct()
+
+    def _adopted_rows(self, layout: Layout) -> DataFrame:
+        buckets = [bucket for bucket, version in layout.settled if version == _ADOPTED]
+        if not buckets:
+            return self._scan([], "rows", self._schema)
+        rows = self.spark.read.schema(self._schema).parquet(layout.adopted)
+        origin = {"version": F.lit(_ADOPTED), "file": F.col("_metadata.file_path")}
+        return rows.withColumns(origin).where(self._bucket(layout.buckets).isin(buckets))
+
+    def _settled_rows(self, layout: Layout) -> DataFrame:
+        return self._scan(layout.settled, "rows", self._schema).union(self._adopted_rows(layout))
+
+    def _current(self, layout: Layout, unused: Sequence[str] = ("file",)) -> DataFrame:
+        """The rows that count. Only those of upserted keys are regrouped."""
+        changed_buckets = {bucket for bucket, _ in layout.upserts}
+        rows = self._settled_rows(layout.rewritten(changed_buckets)).drop(*unused)
+        if not changed_buckets:
             return rows
-        keys = self._scan("keys", replacements)
-        latest = keys.groupBy(*self.key).agg(F.max("version").alias("_since"))
-        current = F.col("_since").isNull() | (F.col("version") >= F.col("_since"))
-        return lookup(rows, latest, self.key, "left").where(current).drop("_since")
+        earlier = self._settled_rows(layout.only(changed_buckets)).drop(*unused)
+        upserts = self._scan(layout.upserts, "rows", self._schema).drop(*unused)
+        keys = self._keys(layout.upserts)
+        merged = self._merge(lookup(earlier, keys, self.key, "left_semi").unionByName(upserts))
+        return rows.unionByName(lookup(earlier, keys, self.key, "left_anti")).unionByName(merged)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from renown.models.scorer import Scorer
@@ -26,6 +23,7 @@ from renown.streaming.sinks import (
     StreamSettings,
     append_to_folder,
     for_each_batch,
+    kept,
     upsert_batch,
     upsert_into_table,
 )
@@ -57,16 +55,6 @@ def score_records(
     return LiveTable(job.queries, lambda: job.read().where("is_valid").select(*columns))
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeats within each batch of rows, before the shuffle.
-
-    A streaming deduplication has no such step, and would send a storm of retries to one task.
-    """
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
-
-
 def drop_redeliveries(records: DataFrame, path: str, settings: StreamSettings) -> LiveTable:
     """Append each published comment to a folder once, however late a repeat of it comes.
 
@@ -74,8 +62,7 @@ def drop_redeliveries(records: DataFrame, path: str, settings: StreamSettings) -
     """
     comments = valid_comments(decode_records(records)).select(*COMMENT_ID, *CONTENT)
     first_deliveries = (
-        comments.mapInArrow(_without_nearby_copies, comments.schema)
-        .withColumn("digest", content_digest())
+        comments.withColumn("digest", content_digest())
         .dropDuplicates([*COMMENT_ID, "digest"])
         .drop("digest")
     )
@@ -92,11 +79,8 @@ def refresh_store_live(
     """
 
     def store_batch(batch: DataFrame) -> None:
-        decoded = without_valid_bytes(decode_records(batch)).persist()
-        try:
+        with kept(without_valid_bytes(decode_records(batch))) as decoded:
             upsert_batch(store.rejects, rejected_records(decoded), settings)
             upsert_batch(store, scorer.score(last_deliveries(valid_comments(decoded))), settings)
-        finally:
-            decoded.unpersist()
 
     return LiveTable((for_each_batch(records, store_batch, settings, "store"),), store.read)

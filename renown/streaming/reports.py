@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from renown.functions.text import publication_date
 from renown.models.scorer import Scorer
-from renown.operators.records import decode_records, rejected_records, valid_comments
-from renown.operators.reports import in_known_countries, tally, with_verdict
+from renown.operators.records import RECORD_ID, decode_records, invalid_reason, valid_comments
+from renown.operators.reports import COUNTS, in_known_countries, tally, with_verdict
 from renown.operators.requests import not_stored, requested_products
 from renown.operators.terms import CLOUD_SIZE, rank_terms, term_counts
-from renown.streaming.sinks import LiveTable, StreamSettings, append_to_folder, upsert_into_table
-from renown.streaming.tables import day_table, marker_table, order_table, term_table
+from renown.streaming.sinks import (
+    LiveTable,
+    StreamSettings,
+    for_each_batch,
+    kept,
+    upsert_batch,
+    upsert_into_table,
+)
+from renown.streaming.tables import day_table, marker_table, order_table, term_table, undated_table
 
 
 def live_markers(
@@ -36,17 +43,24 @@ def live_daily_sentiment(
     """The tally per product and day of publication.
 
     Comments reach the topic years after they were written, so no day is ever closed. Invalid
-    records and those without a readable time go to ``<path>/rejects``.
+    records and those without a readable time are listed, by their place, in ``undated_table``.
+    They pass through the same aggregation as groups of their own, so the topic is read once.
     """
-    day = publication_date(F.col("updated_at"))
-    decoded = decode_records(records)
-    dated = valid_comments(decoded).withColumn("published_on", day).where(day.isNotNull())
-    rejects = rejected_records(decoded, F.when(day.isNull(), "unreadable time"))
+    spark, day = records.sparkSession, publication_date(F.col("updated_at"))
+    days, undated = day_table(spark, path), undated_table(spark, path)
+    reason = F.coalesce(invalid_reason(), F.when(day.isNull(), "unreadable time")).alias("reason")
+    groups = [
+        F.when(reason.isNull(), F.struct("product", day.alias("published_on"))).alias("day"),
+        F.when(reason.isNotNull(), F.struct(*RECORD_ID, reason)).alias("record"),
+    ]
+    tallies = tally(scorer.score(decode_records(records)), groups)
 
-    table = day_table(records.sparkSession, path)
-    days = upsert_into_table(tally(scorer.score(dated), table.key), table, settings, "days")
-    set_aside = append_to_folder(rejects, f"{path}/rejects", settings, "rejects")
-    return LiveTable(days.queries + set_aside.queries, table.read)
+    def write(batch: DataFrame) -> None:
+        with kept(batch) as changed:
+            upsert_batch(days, changed.dropna(subset="day").select("day.*", *COUNTS), settings)
+            upsert_batch(undated, changed.dropna(subset="record").select("record.*"), settings)
+
+    return LiveTable((for_each_batch(tallies, write, settings, "days"),), days.read)
 
 
 def live_word_cloud(
@@ -71,7 +85,8 @@ def live_collection_orders(
 ) -> LiveTable:
     """One collection order per requested product that has no stored result.
 
-    ``stored`` reads the store and is called for each batch, so new results are taken into account.
+    ``stored`` lists the stored products, as ``ProductStore.products`` does. It is called for each
+    batch, so new results are taken into account.
     """
     table = order_table(requests.sparkSession, path)
 

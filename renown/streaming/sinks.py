@@ -6,7 +6,8 @@ upserts by key, so a batch that is replayed after a stop writes the same rows ag
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from renown.session import SHUFFLE_SETTING, shuffle_width
-from renown.sources.store import ProductStore
 from renown.sources.versioned import VersionedTable
 
 # No record is too late to count, so state is never expired. It is kept on disk, not on the heap.
@@ -31,13 +31,13 @@ _STARTING = Lock()
 class StreamSettings:
     """How a stream runs.
 
-    Without an ``interval`` such as ``"1 minute"`` it takes what has arrived and stops. A table
-    that it updates is compacted whenever ``compact_after`` changes have piled up.
+    Without an ``interval`` such as ``"1 minute"`` it takes what has arrived and stops. In a table
+    that it updates, a bucket's changes are merged whenever ``compact_after`` have piled up.
     """
 
     checkpoint: str
     interval: str | None = None
-    compact_after: int = 100
+    compact_after: int = 20
 
 
 @dataclass(frozen=True)
@@ -101,13 +101,19 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, settings, name)
 
 
-def upsert_batch(
-    table: VersionedTable | ProductStore, rows: DataFrame, settings: StreamSettings
-) -> None:
-    """Upsert one batch, and compact the table when it is time to."""
+def upsert_batch(table: VersionedTable, rows: DataFrame, settings: StreamSettings) -> None:
+    """Upsert one batch, and merge the changes that have piled up."""
     table.upsert(rows)
-    if table.pending_changes() >= settings.compact_after:
-        table.compact()
+    table.fold_upserts(settings.compact_after)
+
+
+@contextmanager
+def kept(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for several writes. A lost part of it is computed again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
 
 def upsert_into_table(

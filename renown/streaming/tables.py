@@ -34,6 +34,12 @@ def day_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema, ["product", "published_on"])
 
 
+def undated_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The records that the counts per day at ``path`` leave out, and why."""
+    schema = "partition_no int, record_offset bigint, reason string"
+    return VersionedTable(spark, f"{path}/undated", schema, ["record_offset", "partition_no"])
+
+
 def term_table(spark: SparkSession, path: str) -> VersionedTable:
     """The count of every term of every product."""
     schema = "product string, stem string, term string, frequency bigint"

@@ -31,16 +31,22 @@ def spark():
     session.stop()
 
 
+def _samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic set of input tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The same kind of tables at a tenth of the size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")

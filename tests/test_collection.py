@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from itertools import groupby
+from pathlib import Path
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
@@ -13,12 +15,12 @@ from renown.operators.page_chains import page_chains
 from renown.operators.responses import current_pages, current_searches
 from renown.operators.videos import nearby_videos
 from renown.plans.collect import SavedAnswers, collect_and_publish, problem_table, publish
-from renown.queries import collection_sql
+from renown.queries import collection, collection_sql
 from renown.queries.inputs import scratch_topic
 from renown.sources.tables import read_table
 from tests.builders import day, page_body, search_body
 from tests.odd_tables import COUNTRIES
-from tests.support import assert_matches_sql, assert_rows, make_table, run_sql
+from tests.support import assert_matches_sql, assert_rows, make_table, run_sql, session_settings
 
 QUOTA = st.none() | st.integers(1, 30)
 
@@ -47,7 +49,8 @@ def collected_one_by_one(folder: str, quotas: Quotas) -> list[tuple]:
 def test_any_quotas_take_what_a_walk_takes(spark, odd_dir, quotas):
     answers = SavedAnswers.in_folder(spark, odd_dir)
     hits = known_hits(current_searches(answers.search_responses), answers.countries)
-    comments = collect_comments(hits, current_pages(answers.comment_pages), quotas)
+    fetches = answers.comment_pages
+    comments = collect_comments(hits, current_pages(fetches), fetches, quotas)
     expected = collected_one_by_one(odd_dir, quotas)
     assert_rows(comments.select("product", "seq", "country", "text"), expected)
 
@@ -62,6 +65,22 @@ def test_a_retry_completes_a_half_published_run(spark, odd_dir):
     assert topic.read().count() == 2 * retried.count()
 
 
+def test_a_new_run_opens_no_file_of_earlier_runs(spark, odd_dir):
+    answers, topic = SavedAnswers.in_folder(spark, odd_dir), scratch_topic(spark)
+    for run_id in (1, 2, 3):
+        publish(read_table(spark, odd_dir, "stored_comments"), topic, run_id)
+    # The earlier files are corrupted on purpose, so that opening any of them fails.
+    for file in topic.read().inputFiles():
+        Path(file.removeprefix("file:")).write_bytes(b"no longer a Parquet file")
+    assert {row.run_id for row in collect_and_publish(answers, topic, run_id=4).collect()} == {4}
+
+
+def test_more_pages_than_can_be_broadcast_are_collected_alike(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("renown.operators.harvest.MAX_BROADCAST_PAGES", 0)
+    published = collection.collect_and_publish(spark, odd_dir)
+    assert_matches_sql(published, odd_dir, collection_sql.COLLECT_AND_PUBLISH)
+
+
 def test_collecting_chosen_products_reports_their_problems(spark, tmp_path):
     responses = [
         (1, "lamp", "Japan", day(0), search_body(["off", "cut", "a", "b", "c"])),
@@ -91,10 +110,24 @@ def test_collecting_chosen_products_reports_their_problems(spark, tmp_path):
     )
 
 
-def test_a_repeated_json_field_counts_with_its_last_value(spark):
-    body = '{"items": [], ' + search_body(["v"])[1:]
-    responses = make_table(spark, "search_responses", [(1, "p", "Japan", day(0), body)])
-    assert current_searches(responses).first().video_ids == ["v"]
+@pytest.mark.parametrize("allowed", ["false", "true"])
+def test_repeated_fields_and_trailing_content_read_alike_in_any_session(spark, allowed):
+    # Made-up bodies, some corrupted on purpose.
+    hits = search_body(["v", None, "w"])
+    bodies = {
+        '{"items": [], ' + hits[1:]: ["v", None, "w"],
+        '{"etag": "a", "etag": "b", ' + hits[1:]: ["v", None, "w"],
+        '{"a": 1, "a": 2, "items": [7, {"id": []}, {"id": {"videoId": "v"}}]}': [None, None, "v"],
+        '{"a": 1, "a": 2, "items": {"id": {"videoId": "v"}}}': None,
+        hits + ",{}] junk": None,
+    }
+    rows = [(n, body, "Japan", day(0), body) for n, body in enumerate(bodies)]
+    page = (1, "v", 1, None, day(0), '{"etag": 1, "etag": 2, ' + page_body("x", "t")[1:], None)
+    with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": allowed}):
+        searches = current_searches(make_table(spark, "search_responses", rows))
+        assert_rows(searches.select("product", "video_ids"), bodies.items())
+        pages = current_pages(make_table(spark, "comment_pages", [page]))
+        assert_rows(pages.select("next_token", "comments.text"), [("t", ["x"])])
 
 
 def test_long_chains_in_any_page_order(spark):

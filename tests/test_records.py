@@ -25,7 +25,8 @@ def damaged(document: str) -> list[str]:
     cut = [document[:end] for end in positions]
     gapped = [document[:at] + document[at + 1 :] for at in positions]
     spoiled = [document[:at] + extra + document[at:] for at in positions for extra in '",}]x']
-    return cut + gapped + spoiled
+    tails = [",{}] junk", "] junk", ',{"_seal": 0}] junk', ",{}", " {}", " \n"]
+    return cut + gapped + spoiled + [document + tail for tail in tails]
 
 
 def as_object(document: str) -> dict | None:
@@ -74,14 +75,21 @@ def test_appending_keeps_earlier_records_and_raises_the_offsets(spark, tmp_path)
         with pytest.raises(Exception, match=folder.path):
             reading()
     batch = spark.range(9).selectExpr("binary('k') AS record_key", "binary('v') AS record_value")
-    folder.append(batch)
+    folder.append(batch, run_id=2)
     first = {row[:2] for row in folder.read().collect()}
-    folder.append(batch)
+    folder.append(batch, run_id=1)
     second = {row[:2] for row in folder.read().collect()} - first
     assert len(first) == len(second) == 9 and folder.read().count() == 18
     assert max(offset for _, offset in first) < min(offset for _, offset in second)
 
 
+def test_appending_to_files_from_elsewhere_continues_their_offsets(spark, tmp_path):
+    folder = FolderTopic(spark, str(tmp_path / "topic"))
+    make_table(spark, "topic_records", [(0, 41, day(0), b"k", b"v")]).write.parquet(folder.path)
+    folder.append(folder.read().coalesce(1), run_id=1)
+    assert_rows(folder.read().select("record_offset"), [(41,), (42,)])
+
+
 def test_broker_addresses_and_columns(spark):
     assert open_topic(spark, "kafka://a:1,b:2/talk") == KafkaTopic(spark, "a:1,b:2", "talk")
     with pytest.raises(ValueError):

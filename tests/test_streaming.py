@@ -10,16 +10,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from renown.models.lexicon import MAX_INLINE_WEIGHTS, LexiconScorer
 from renown.plans.collect import publish
 from renown.queries import streams_sql
 from renown.queries.inputs import lexicon_scorer, lexicon_stops, scratch_store, scratch_topic
 from renown.queries.shared_sql import PUBLISHED_ON
 from renown.queries.topic_sql import DECODE_RECORDS
-from renown.sources.tables import read_table, stream_table, table_path
+from renown.sources.tables import BatchSize, read_table, stream_table, table_path
 from renown.sources.versioned import VersionedTable
 from renown.streaming import comments, reports
 from renown.streaming.sinks import LiveTable, StreamSettings
-from renown.streaming.tables import term_table
+from renown.streaming.tables import term_table, undated_table
 from tests.support import assert_matches_sql, assert_rows, make_table
 
 INVALID = f"SELECT partition_no, record_offset FROM ({DECODE_RECORDS}) WHERE NOT is_valid"
@@ -50,7 +51,7 @@ def replay(spark, odd_dir, tmp_path, monkeypatch):
         for parts in ([0], [1, 2], []):
             for part in parts:
                 pq.write_table(table.take(order[part::3]), arrivals / f"{part}.parquet")
-            stream = stream_table(spark, str(tmp_path), name, files_per_batch=1)
+            stream = stream_table(spark, str(tmp_path), name, BatchSize(files_per_batch=1))
             try:
                 result = start(stream, str(tmp_path / "out"), settings).finish()
             except StreamingQueryException as error:
@@ -73,6 +74,24 @@ def test_scores(spark, replay, odd_dir, tmp_path):
     assert_matches_sql(set_aside.select("partition_no", "record_offset"), odd_dir, INVALID)
 
 
+def test_scores_with_more_weights_than_fit_into_the_plan(spark, replay, odd_dir):
+    unused = spark.range(MAX_INLINE_WEIGHTS + 1).selectExpr("'unused' || id", "1")
+    weights = read_table(spark, odd_dir, "lexicon").select("token", "weight").union(unused)
+    scorer = LexiconScorer(weights)
+    result = replay("topic_records", lambda rows, *to: comments.score_records(rows, scorer, *to))
+    assert_matches_sql(result, odd_dir, streams_sql.STREAM_SCORING)
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, odd_dir, tmp_path):
+    topic, stored = scratch_topic(spark), read_table(spark, odd_dir, "stored_comments")
+    publish(stored.repartition(5), topic, run_id=1)
+    records = topic.read_stream(BatchSize(files_per_batch=2))
+    job = comments.drop_redeliveries(records, f"{tmp_path}/out", StreamSettings(f"{tmp_path}/at"))
+    columns = stored.columns[:-1]
+    assert_rows(job.finish().select(*columns), stored.select(*columns).collect())
+    assert sum(batch.numInputRows > 0 for batch in job.queries[0].recentProgress) == 3
+
+
 def test_redeliveries(replay, odd_dir):
     result = replay("topic_records", comments.drop_redeliveries)
     assert_matches_sql(result, odd_dir, streams_sql.STREAM_DROP_REDELIVERIES)
@@ -105,7 +124,7 @@ def test_days(spark, replay, odd_dir, tmp_path):
         "topic_records", lambda rows, *to: reports.live_daily_sentiment(rows, scorer, *to)
     )
     assert_matches_sql(result, odd_dir, streams_sql.STREAM_DAILY_SENTIMENT)
-    set_aside = spark.read.parquet(str(tmp_path / "out" / "rejects"))
+    set_aside = undated_table(spark, str(tmp_path / "out")).read()
     undated = f"{INVALID} OR {PUBLISHED_ON} IS NULL"
     assert_matches_sql(set_aside.select("partition_no", "record_offset"), odd_dir, undated)
 
@@ -117,7 +136,7 @@ def test_word_cloud(spark, replay, odd_dir):
 
 
 def test_orders(spark, replay, odd_dir):
-    stored = scratch_store(spark, odd_dir).read
+    stored = scratch_store(spark, odd_dir).products
     result = replay(
         "product_requests", lambda rows, *to: reports.live_collection_orders(rows, stored, *to)
     )
