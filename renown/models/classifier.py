@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,38 +15,32 @@ from pyspark.sql import functions as F
 from renown.functions.text import WORD_PATTERN, has_text
 from renown.sources.versioned import Versions
 
-MAX_FEATURES = 1 << 18
-MIN_TEXTS_PER_FEATURE = 4
+HASHED_FEATURES = 1 << 18
+# Rare words are kept, so ample smoothing has to stop them from outvoting the well-known ones.
+_SMOOTHING = 3.0
 _SMALLEST_PROBABILITY = 1e-15
 
 
-def _counts(source: str, target: str, binary: bool = False) -> CountVectorizer:
-    return CountVectorizer(
-        inputCol=source,
-        outputCol=target,
-        binary=binary,
-        minDF=MIN_TEXTS_PER_FEATURE,
-        vocabSize=MAX_FEATURES,
-    )
+def _hashed(source: str, features: int) -> HashingTF:
+    return HashingTF(inputCol=source, outputCol="_features", numFeatures=features, binary=True)
 
 
-def _bayes_on_words() -> list:
-    return [_counts("_words", "_features"), NaiveBayes()]
+def _bayes_on_words(features: int) -> list:
+    return [_hashed("_words", features), NaiveBayes(smoothing=_SMOOTHING)]
 
 
-def _bayes_on_word_pairs() -> list:
+def _bayes_on_word_pairs(features: int) -> list:
     return [
         NGram(n=2, inputCol="_words", outputCol="_pairs"),
-        _counts("_words", "_word_features", binary=True),
-        _counts("_pairs", "_pair_features", binary=True),
-        VectorAssembler(inputCols=["_word_features", "_pair_features"], outputCol="_features"),
-        NaiveBayes(),
+        SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
+        _hashed("_terms", features),
+        NaiveBayes(smoothing=_SMOOTHING),
     ]
 
 
-def _logistic_on_words() -> list:
+def _logistic_on_words(features: int) -> list:
     regression = LogisticRegression(regParam=0.03, elasticNetParam=0.2, maxIter=15, tol=1e-4)
-    return [_counts("_words", "_features", binary=True), regression]
+    return [_hashed("_words", features), regression]
 
 
 @dataclass(frozen=True)
@@ -54,11 +48,11 @@ class Recipe:
     """A kind of classifier: the MLlib stages that lead from a text's words to a prediction."""
 
     description: str
-    stages: Callable[[], list]
+    stages: Callable[[int], list]
 
 
 RECIPES = {
-    "bayes": Recipe("naive Bayes on word counts", _bayes_on_words),
+    "bayes": Recipe("naive Bayes on word presence", _bayes_on_words),
     "bayes-pairs": Recipe("naive Bayes on words and neighbouring pairs", _bayes_on_word_pairs),
     "logistic": Recipe("elastic-net logistic regression on word presence", _logistic_on_words),
 }
@@ -67,28 +61,36 @@ DEFAULT_RECIPE = "bayes"
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A fitted chain of tokenizer, vocabulary and two-class model."""
+    """A fitted chain of tokenizer, feature hashing and two-class model."""
 
     model: PipelineModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, recipe: str = DEFAULT_RECIPE) -> TextClassifier:
-        """Learn ``label`` from ``text``. The default needs two passes, however many examples."""
+    def fit(
+        cls, examples: DataFrame, recipe: str = DEFAULT_RECIPE, features: int = HASHED_FEATURES
+    ) -> TextClassifier:
+        """Learn ``label`` from ``text``. Every word counts, hashed into one of ``features``.
+
+        Both classes weigh the same in all, or every word would speak for the larger one. The
+        default recipe tokenizes the examples once.
+        """
         tokenizer = RegexTokenizer(
             inputCol="_text", outputCol="_words", pattern=WORD_PATTERN, gaps=False
         )
-        *features, learner = RECIPES[recipe].stages()
+        *encoders, learner = RECIPES[recipe].stages(features)
         learner.setParams(
             featuresCol="_features",
+            weightCol="_weight",
             rawPredictionCol="_raw",
             probabilityCol="_probabilities",
             predictionCol="_class",
         )
         spark = examples.sparkSession
         rows = examples.selectExpr("text AS _text", "label").union(_neutral_examples(spark))
-        # Each task hands in a vector as long as the vocabulary, so there is one task per core.
-        rows = rows.coalesce(spark.sparkContext.defaultParallelism + 1)
-        return cls(Pipeline(stages=[tokenizer, *features, learner]).fit(rows))
+        positive = rows.agg(F.avg("label")).first()[0]
+        weight = F.when(F.col("label") == 1, 0.5 / positive).otherwise(0.5 / (1 - positive))
+        pipeline = Pipeline(stages=[tokenizer, *encoders, learner])
+        return cls(pipeline.fit(rows.withColumn("_weight", weight)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextClassifier:
@@ -99,8 +101,9 @@ class TextClassifier:
     def save(self, spark: SparkSession, path: str) -> None:
         """Save as the newest version under ``path``; jobs never load half a model."""
         versions = Versions(spark, path)
-        with versions.writing() as name:
-            self.model.save(versions.folder("classifier", name))
+        name = versions.new_name()
+        self.model.save(versions.folder("classifier", name))
+        versions.commit(name)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Set ``probability`` of class 1 and ``sentiment``; both null for a null or blank text."""
@@ -115,8 +118,7 @@ class TextClassifier:
 
 def _neutral_examples(spark: SparkSession) -> DataFrame:
     """One text under both labels alike, so that even a tiny set has two classes and a feature."""
-    copies = spark.range(MIN_TEXTS_PER_FEATURE, numPartitions=1)
-    return copies.select(F.lit("0 0"), F.explode(F.array(F.lit(0), F.lit(1))))
+    return spark.range(2, numPartitions=1).select(F.lit("0 0"), F.col("id").cast("int"))
 
 
 def split_metrics(scored: DataFrame) -> DataFrame:

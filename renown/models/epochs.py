@@ -1,8 +1,12 @@
-"""A logistic classifier trained epoch by epoch, to watch loss and accuracy develop."""
+"""A logistic classifier trained epoch by epoch, to watch loss and accuracy develop.
+
+An epoch sums the gradient over all partitions and updates the weights once from that sum. So the
+model does not depend on how the examples are split, and a lost task is simply run again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -11,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renown.functions.text import words
-from renown.models.shards import Shards, mini_batches
-from renown.operators.reviews import BATCH_SIZE
+from renown.sources.scratch import materialize
 from renown.sources.tables import small_table
 
 FEATURES = 1 << 16
+MOMENTUM = 0.8
+# Added to each feature's curvature, so that a rare word is not fitted to its few texts at once.
+_DAMPING = 2.0
 _CURVE_SCHEMA = (
     "epoch_no int, fit_rows bigint, held_out_rows bigint, mean_loss double, "
     "fit_accuracy double, held_out_accuracy double"
@@ -23,27 +29,39 @@ _CURVE_SCHEMA = (
 _MEASURES = ("fit_rows", "held_out_rows", "loss", "fit_correct", "held_out_correct")
 
 
-def training_curve(
-    examples: DataFrame, epochs: int = 30, rate: float = 2.0, seed: int = 0
-) -> DataFrame:
+def training_curve(examples: DataFrame, epochs: int = 30, features: int = FEATURES) -> DataFrame:
     """Train on the examples that are not held out, and report the model after each epoch.
 
-    One pass over the shards both measures the previous epoch's model and trains the next.
+    Words are hashed into ``features``. One pass both measures a model and finds its gradient.
     """
-    hashed = F.transform(words(F.col("text")), lambda word: F.pmod(F.hash(word), F.lit(FEATURES)))
-    encoded = examples.withColumn("features", F.array_distinct(hashed)).drop("text")
-    shards = Shards.deal(encoded, seed)
-    task = partial(_measure_and_train, rate=rate)
-    weights = np.zeros(FEATURES, np.float32)
-    curve = []
+    hashed = F.transform(words(F.col("text")), lambda word: F.pmod(F.hash(word), F.lit(features)))
+    encoded = examples.select("label", "held_out", F.array_distinct(hashed).alias("features"))
+    rows = materialize(encoded, "features")
+    curvature = _summed(rows, partial(_curvature_bound, features), features) + _DAMPING
+    weights, step, curve = np.zeros(features), np.zeros(features), []
     for finished in range(epochs + 1):
-        sums = shards.sum(task, weights, FEATURES + len(_MEASURES))
-        measures = dict(zip(_MEASURES, sums[FEATURES:]))
-        curve.append(_curve_point(finished, **measures))
-        weights += sums[:FEATURES] / max(measures["fit_rows"], 1)
+        sums = _summed(rows, partial(_gradient_and_measures, weights), features + len(_MEASURES))
+        curve.append(_curve_point(finished, **dict(zip(_MEASURES, sums[features:]))))
+        step = MOMENTUM * step - sums[:features] / curvature
+        weights = weights + step
     return small_table(examples.sparkSession, curve[1:], _CURVE_SCHEMA)
 
 
+def _summed(
+    rows: DataFrame, vector_of: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """The sum of a vector over all batches of rows. Only that sum is collected."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = sum(map(vector_of, batches), np.zeros(size))
+        positions = np.flatnonzero(vector)
+        yield pa.record_batch({"position": positions, "value": vector[positions]})
+
+    entries = rows.mapInArrow(add_up, "position bigint, value double")
+    sums = entries.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
+    return np.bincount(sums["position"].to_numpy(), sums["value"].to_numpy(), size)
+
+
 def _curve_point(
     epoch_no: int,
     fit_rows: float,
@@ -62,36 +80,25 @@ def _curve_point(
     }
 
 
-def _sparse_rows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of each entry of the batch's feature vectors, scaled to length 1."""
-    lengths = batch["features"].value_lengths().to_numpy()
-    rows = np.repeat(np.arange(len(batch)), lengths)
-    return rows, batch["features"].flatten().to_numpy(), lengths[rows] ** -0.5
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and column of each feature that a batch has, and whether each row is fitted."""
+    rows = np.repeat(np.arange(len(batch)), batch["features"].value_lengths().to_numpy())
+    fitted = ~batch["held_out"].to_numpy(zero_copy_only=False)
+    return rows, batch["features"].flatten().to_numpy(), fitted
 
 
-def _measure(weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    rows, columns, values = _sparse_rows(batch)
+def _curvature_bound(features: int, batch: pa.RecordBatch) -> np.ndarray:
+    """A quarter of each feature's texts, which bounds the loss's curvature for unit vectors."""
+    rows, columns, fitted = _entries(batch)
+    return np.bincount(columns, fitted[rows], features) / 4
+
+
+def _gradient_and_measures(weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    rows, columns, fitted = _entries(batch)
+    values, labels = np.bincount(rows)[rows] ** -0.5, batch["label"].to_numpy()
     margins = np.bincount(rows, weights[columns] * values, len(batch))
-    labels = batch["label"].to_numpy()
-    held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+    errors = ((1 + np.tanh(margins / 2)) / 2 - labels) * fitted
     loss = np.logaddexp(0, np.where(labels == 1, -margins, margins))
     correct = (margins > 0) == labels
-    fitted = ~held_out
-    return np.sum([fitted, held_out, loss * fitted, correct & fitted, correct & held_out], axis=1)
-
-
-def _measure_and_train(
-    weights: np.ndarray, batches: Iterator[pa.RecordBatch], rate: float
-) -> np.ndarray:
-    """One shard's change to the weights, times its fitted rows, followed by its measures."""
-    learned = weights.astype(np.float64)
-    measures = np.zeros(len(_MEASURES))
-    for batch in batches:
-        measures += _measure(weights, batch)
-        fitted = batch.filter(~batch["held_out"].to_numpy(zero_copy_only=False))
-        for step in mini_batches([fitted], BATCH_SIZE):
-            rows, columns, values = _sparse_rows(step)
-            margins = np.bincount(rows, learned[columns] * values, len(step))
-            errors = (1 + np.tanh(margins / 2)) / 2 - step["label"].to_numpy()
-            np.subtract.at(learned, columns, rate / BATCH_SIZE * errors[rows] * values)
-    return np.concatenate([(learned - weights) * measures[0], measures])
+    measures = np.sum([fitted, ~fitted, loss * fitted, correct & fitted, correct & ~fitted], axis=1)
+    return np.concatenate([np.bincount(columns, errors[rows] * values, len(weights)), measures])

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -20,7 +23,7 @@ class LexiconScorer:
     """Scores with a table of ``token`` and ``weight``, whole or fractional.
 
     Up to ``max_inline`` non-zero weights become a constant of the plan, so that scoring is a
-    projection: it needs no shuffle and runs on streams. A larger table is joined instead.
+    projection: it needs no shuffle. A larger table is joined instead. Both work on streams.
     """
 
     def __init__(self, weights: DataFrame, max_inline: int = MAX_INLINE_WEIGHTS) -> None:
@@ -36,7 +39,7 @@ class LexiconScorer:
         """Set ``score`` and ``sentiment`` from ``text``; both are null for a null or blank text."""
         rows = rows.drop("score")
         if self._table is None:
-            summed = self._joined_sums(rows)
+            summed = self._streamed_sums(rows) if rows.isStreaming else self._joined_sums(rows)
         else:
             text = F.col("text")
             summed = with_computed(rows, score=F.when(has_text(text), self._inline_sum(text)))
@@ -67,10 +70,8 @@ class LexiconScorer:
 
     def _joined_sums(self, rows: DataFrame) -> DataFrame:
         """Score each distinct text once, under its digest, and join the sums back."""
-        if rows.isStreaming:
-            raise ValueError("Too many weights to score a stream with; raise max_inline")
         text = F.col("text")
-        keyed = rows.withColumn("_digest", F.when(has_text(text), F.unhex(F.sha2(text, 256))))
+        keyed = rows.withColumn("_digest", _digest(text))
         tokens = (
             keyed.select("_digest", "text")
             .distinct()
@@ -82,3 +83,36 @@ class LexiconScorer:
             .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("score"))
         )
         return lookup(keyed, sums, ["_digest"], "left").select(*rows.columns, "score")
+
+    def _streamed_sums(self, rows: DataFrame) -> DataFrame:
+        """Join a stream's words to the weights, and add them up within each batch.
+
+        An aggregation would keep state and hold rows back. Instead each row travels with its first
+        word to the task that gets all words of its text, which holds only its share of a batch.
+        """
+        text, place = F.col("text"), F.coalesce("_place", F.lit(0))
+        keyed = rows.select(_digest(text).alias("digest"), F.struct("*").alias("row"), text)
+        tokens = keyed.select("*", F.posexplode_outer(words(text)).alias("_place", "token")).select(
+            "digest", "token", place.alias("place"), F.when(place == 0, F.col("row")).alias("row")
+        )
+        weighted = lookup(tokens, self._weights, ["token"], "left").drop("token")
+        dealt = weighted.dropna(how="all", subset=["row", "weight"]).repartition("digest")
+        result = dealt.select("row", F.col("weight").alias("score"))
+        return dealt.mapInArrow(_sum_per_text, result.schema).select("row.*", "score")
+
+
+def _digest(text: Column) -> Column:
+    """32 bytes that stand for a text; null for one that cannot be scored."""
+    return F.when(has_text(text), F.unhex(F.sha2(text, 256)))
+
+
+def _sum_per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (batches := list(batches)):
+        return
+    tokens = pa.Table.from_batches(batches)
+    once = tokens.group_by(["digest", "place", "weight"]).aggregate([]).sort_by("place")
+    total = ("weight", "sum", pc.ScalarAggregateOptions(min_count=0))
+    sums = once.group_by("digest", use_threads=False).aggregate([total])
+    rows = tokens.filter(tokens["row"].is_valid())
+    scores = sums["weight_sum"].take(pc.index_in(rows["digest"], sums["digest"], skip_nulls=True))
+    yield from pa.table({"row": rows["row"], "score": scores}).to_batches()

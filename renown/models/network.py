@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,9 @@ from renown.functions.tensors import PAD_ID
 from renown.functions.text import has_text
 from renown.models.onnx_file import NetworkWriter
 from renown.models.tokenizer import MAX_VOCABULARY, Tokenizer
-from renown.sources.files import create_file, file_size, full_address, read_file
+from renown.sources.files import copy_file, create_file, full_address
+from renown.sources.scratch import scratch_path
 
-MAX_BROADCAST_BYTES = 64 << 20
 _INPUT_TYPES = {
     "tensor(int64)": np.int64,
     "tensor(int32)": np.int32,
@@ -46,7 +46,7 @@ class NetworkScorer:
 
         @F.arrow_udf("array<float>")
         def run_network(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            session = open_network(network())
+            session = open_network(SparkFiles.get(network))
             for ids in batches:
                 yield _logit_lists(session, ids, width, batch_size)
 
@@ -60,26 +60,21 @@ class NetworkScorer:
         return with_computed(rows, _logits=run_network(ids)).withColumns(outputs).drop("_logits")
 
 
-def _ship(spark: SparkSession, path: str) -> Callable[[], bytes | str]:
-    """Send a network to the executors, and return how a task gets its content or local path.
-
-    A small file is broadcast. A large one is copied to each executor's disk under its file
-    name, which no other large network of the application may share.
-    """
-    if file_size(spark, path) <= MAX_BROADCAST_BYTES:
-        content = spark.sparkContext.broadcast(read_file(spark, path, MAX_BROADCAST_BYTES))
-        return lambda: content.value
-    spark.sparkContext.addFile(full_address(spark, path))
-    return lambda: SparkFiles.get(path.rpartition("/")[2])
+def _ship(spark: SparkSession, path: str) -> str:
+    """Have each executor fetch a copy of a network, under a file name that no other one has."""
+    copy = scratch_path(spark, "network")
+    copy_file(spark, path, copy)
+    spark.sparkContext.addFile(full_address(spark, copy))
+    return copy.rpartition("/")[2]
 
 
-def open_network(network: bytes | str):
+def open_network(path: str):
     """An inference session on one thread, since Spark runs one task per core."""
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = options.inter_op_num_threads = 1
-    return onnxruntime.InferenceSession(network, options, providers=["CPUExecutionProvider"])
+    return onnxruntime.InferenceSession(path, options, providers=["CPUExecutionProvider"])
 
 
 def id_matrix(ids: pa.ListArray, width: int) -> np.ndarray:

@@ -12,7 +12,6 @@ import numpy as np
 _FORMAT_VERSION = 8
 _OPERATOR_SET = 17
 _ELEMENT_TYPES = {"float32": 1, "int32": 6, "int64": 7}
-FLOAT = _ELEMENT_TYPES["float32"]
 
 
 def _varint(number: int) -> bytes:
@@ -39,10 +38,8 @@ def _declaration(name: str, dtype: str, shape: Sequence[int | str]) -> bytes:
     return _field(1, name) + _field(2, _field(1, tensor_type))
 
 
-def _attribute(name: str, value: int | Sequence[int]) -> bytes:
-    if isinstance(value, int):
-        return _field(1, name) + _field(3, value) + _field(20, 2)
-    return _field(1, name) + _field(8, *value) + _field(20, 7)
+def _attribute(name: str, value: int) -> bytes:
+    return _field(1, name) + _field(3, value) + _field(20, 2)
 
 
 class NetworkWriter:
@@ -58,9 +55,7 @@ class NetworkWriter:
         self._entries.append(_field(11, _declaration(name, dtype, shape)))
         return name
 
-    def apply(
-        self, operator: str, *inputs: str | np.ndarray, **attributes: int | Sequence[int]
-    ) -> str:
+    def apply(self, operator: str, *inputs: str | np.ndarray, **attributes: int) -> str:
         """Add an operation on named values and constant arrays, and return its result's name."""
         names = [value if isinstance(value, str) else self._constant(value) for value in inputs]
         result = f"{operator}_{len(self._entries)}"

@@ -65,26 +65,6 @@ class Tokenizer:
         lines = read_file(spark, path, _MAX_FILE_BYTES).splitlines()
         return cls.of(spark, {line.decode(): token_id for token_id, line in enumerate(lines)})
 
-    @classmethod
-    def from_texts(cls, texts: DataFrame, size: int = 30_000, min_texts: int = 5) -> Tokenizer:
-        """Learn a vocabulary: the ``size`` words that occur in the most values of ``text``."""
-
-        @F.arrow_udf("array<string>")
-        def distinct_words(batch: pa.Array) -> pa.Array:
-            found = [list(set(_plain_words(text or ""))) for text in batch.to_pylist()]
-            return pa.array(found, pa.list_(pa.string()))
-
-        frequent = (
-            texts.select(F.explode(distinct_words("text")).alias("word"))
-            .groupBy("word")
-            .count()
-            .where(F.col("count") >= min_texts)
-            .orderBy(F.desc("count"), "word")
-            .take(min(size, MAX_VOCABULARY))
-        )
-        tokens = [PADDING, UNKNOWN, START, END, *(row.word for row in frequent)]
-        return cls.of(texts.sparkSession, {token: place for place, token in enumerate(tokens)})
-
     def token_ids(self, text: Column) -> Column:
         """The ids of as many pieces as the network takes, between the start and end marks."""
         start, end = self.vocabulary.value[START], self.vocabulary.value[END]

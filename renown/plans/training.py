@@ -10,17 +10,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from renown.models.classifier import DEFAULT_RECIPE, RECIPES, TextClassifier, split_metrics
-from renown.models.finetune import (
-    FINE_TUNING,
-    FROM_SCRATCH,
-    Checkpoint,
-    Schedule,
-    token_shards,
-    train_encoder,
-)
 from renown.models.lexicon import LexiconScorer
 from renown.models.term_weights import WEIGHT_SCHEMA, fit_term_weights
-from renown.models.tokenizer import Tokenizer
 from renown.operators.reviews import (
     label_balance,
     labelled_examples,
@@ -147,26 +138,3 @@ def learn_weights(reviews: DataFrame, lexicon: DataFrame, path: str) -> DataFram
     table = weight_table(reviews.sparkSession, path)
     table.overwrite(fit_term_weights(labelled_examples(reviews), lexicon))
     return table.read()
-
-
-def finetune_and_export(
-    reviews: DataFrame,
-    model_path: str,
-    pretrained: Checkpoint | None = None,
-    schedule: Schedule = FINE_TUNING,
-    seed: int = 0,
-) -> DataFrame:
-    """Fine-tune a transformer, export it, and score all usable reviews with the exported file.
-
-    Held-out reviews are never learned from. Without a ``pretrained`` checkpoint, a vocabulary
-    and a starting network are first learned from the same reviews at a much higher rate.
-    """
-    spark = reviews.sparkSession
-    examples = labelled_examples(reviews)
-    fitted = examples.where(~F.col("held_out"))
-    tokenizer = pretrained.tokenizer if pretrained else Tokenizer.from_texts(fitted)
-    shards = token_shards(fitted, tokenizer, seed)
-    start = pretrained or train_encoder(Checkpoint.untrained(tokenizer, seed), shards, FROM_SCRATCH)
-    train_encoder(start, shards, schedule).save(spark, model_path)
-    scored = Checkpoint.load_scorer(spark, model_path).score(examples)
-    return scored.drop("text").withColumnRenamed("sentiment", "prediction")

@@ -121,9 +121,3 @@ def fit_term_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """New weights for the lexicon's words, learned from the reviews."""
     lexicon, path = read_table(spark, sf_dir, "lexicon"), scratch_path(spark, "weights")
     return training.learn_weights(_review_texts(spark, sf_dir), lexicon, path)
-
-
-def finetune_transformer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train, fine-tune and export a compact transformer, and score the reviews with the export."""
-    path = scratch_path(spark, "transformer")
-    return training.finetune_and_export(_review_texts(spark, sf_dir), path)

@@ -1,4 +1,4 @@
-"""Tokenizing, scoring with network files, and the transformer."""
+"""Tokenizing, and scoring with network files."""
 
 from __future__ import annotations
 
@@ -8,19 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from renown.models.encoder import Encoder
-from renown.models.finetune import Checkpoint, Schedule
-from renown.models.network import NetworkScorer, open_network, run_batch
+from renown.models.network import NetworkScorer, export_weight_network
 from renown.models.onnx_file import NetworkWriter
-from renown.plans.training import finetune_and_export
 from renown.queries import topic, topic_sql, training
 from renown.queries.inputs import lexicon_tokenizer
 from renown.sources.tables import read_table
 from tests.brute_force import WordPieces, is_blank, usable_reviews
 from tests.support import assert_rows, run_sql, table_rows
 
-IDS = np.array([[2, 5, 7, 5, 3, 0], [2, 9, 3, 0, 0, 0], [2, 4, 6, 8, 1, 3]])
-
 
 def topic_texts(folder: str) -> list[tuple]:
     statement = f"SELECT partition_no, record_offset, text FROM ({topic_sql.DECODE_RECORDS})"
@@ -87,51 +82,13 @@ def test_a_declared_mask_is_passed(spark, odd_dir, tmp_path, mask_type, batch):
     assert_rows(scored.select("text", "pos_logit"), token_counts)
 
 
-def test_a_network_too_large_to_broadcast_is_sent_as_a_file(spark, odd_dir, monkeypatch):
-    expected = topic.exported_network_scoring(spark, odd_dir).collect()
-    monkeypatch.setattr("renown.models.network.MAX_BROADCAST_BYTES", 100)
-    assert_rows(topic.exported_network_scoring(spark, odd_dir), expected)
-    assert any(name.endswith("weights.onnx") for name in spark.sparkContext.listFiles)
-
-
-def random_parameters(encoder: Encoder) -> np.ndarray:
-    return np.random.default_rng(1).normal(0, 0.5, encoder.initial_parameters(0).size)
-
-
-def test_gradient_matches_finite_differences():
-    encoder, labels = Encoder(10, 6, width=4), np.array([1, 0, 1])
-    parameters = random_parameters(encoder)
-
-    def loss(point: np.ndarray) -> float:
-        logits = encoder.forward(point, IDS).logits
-        return np.mean(np.logaddexp(*logits.T) - logits[np.arange(3), labels])
-
-    steps = 1e-6 * np.eye(parameters.size)
-    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in steps]
-    np.testing.assert_allclose(encoder.gradient(parameters, IDS, labels), slopes, atol=1e-6)
-
-
-def test_exported_transformer_gives_the_same_logits():
-    encoder = Encoder(10, 6)
-    parameters = random_parameters(encoder).astype(np.float32)
-    exported = run_batch(open_network(encoder.to_onnx(parameters)), IDS)
-    np.testing.assert_allclose(exported, encoder.forward(parameters, IDS).logits, rtol=1e-4)
-
-
-def test_transformer_predicts_held_out_reviews(spark, sample_dir):
-    rows = training.finetune_transformer(spark, sample_dir).collect()
-    assert len(rows) == len(usable_reviews(sample_dir))
-    assert np.mean([row.prediction == row.label for row in rows if row.held_out]) >= 0.7
-
-
-def test_fine_tuning_continues_from_a_checkpoint(spark, small_dir, tmp_path):
-    def fitted_loss(scored) -> float:
-        rows = scored.where("not held_out").collect()
-        logits = np.array([(row.neg_logit, row.pos_logit) for row in rows], float)
-        return np.mean(np.logaddexp(*logits.T) - logits[range(len(rows)), [r.label for r in rows]])
-
-    reviews, path = read_table(spark, small_dir, "labelled_reviews"), str(tmp_path)
-    before = fitted_loss(finetune_and_export(reviews, path))
-    often_averaged = Schedule(rate=1e-3, epochs=2, batch_size=4, batches_per_sync=2)
-    tuned = finetune_and_export(reviews, path, Checkpoint.load(spark, path), often_averaged)
-    assert fitted_loss(tuned) < before
+def test_two_networks_with_one_file_name_stay_apart(spark, odd_dir, tmp_path):
+    lexicon, tokenizer = read_table(spark, odd_dir, "lexicon"), lexicon_tokenizer(spark, odd_dir)
+    scorers = {}
+    for weight in (2, -5):
+        path = str(tmp_path / str(weight) / "model.onnx")
+        export_weight_network(lexicon.withColumn("weight", F.lit(weight)), path)
+        scorers[weight] = NetworkScorer(spark, path, tokenizer)
+    texts = spark.createDataFrame([("good",)], "text string")
+    for weight, scorer in scorers.items():
+        assert_rows(scorer.score(texts).select("pos_logit"), [(3.0 * weight,)])

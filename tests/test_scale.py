@@ -7,18 +7,19 @@ from itertools import accumulate
 from random import Random
 from types import SimpleNamespace
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from renown.models.shards import Shards, mini_batches
 from renown.operators.graphs import reachable
 from renown.operators.groups import top_n, with_sum_before
 from renown.operators.harvest import collect_comments
 from renown.operators.joins import fan_out_join, lookup
 from renown.operators.responses import current_pages
+from renown.operators.terms import word_cloud
 from renown.queries import collection, dashboard, topic
+from renown.queries.inputs import lexicon_stops
 from renown.sources.scratch import scratch_path, shared_folder
+from renown.sources.tables import read_table
 from tests.builders import day, page_body
 from tests.support import assert_rows, final_plan, make_table, session_settings
 
@@ -55,7 +56,8 @@ def test_a_video_that_every_search_finds_is_collected_by_many_tasks(spark):
         "string(id) product", "'Japan' country", "0 country_ord", "1 video_rank", "'hot' video_id"
     )
     fetch = (1, "hot", 1, None, day(0), page_body("x" * 30), None)
-    comments = collect_comments(hits, current_pages(make_table(spark, "comment_pages", [fetch])))
+    fetches = make_table(spark, "comment_pages", [fetch])
+    comments = collect_comments(hits, current_pages(fetches), fetches)
     per_task = [row["count"] for row in comments.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 400_000 and max(per_task) < 240_000
 
@@ -126,11 +128,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
         shared_folder(cluster({}))
 
 
-def test_training_shards_and_portions_cover_every_example_once(spark):
-    def tally(start, batches):
-        values = [value for batch in mini_batches(batches, 32) for value in batch["n"].to_pylist()]
-        return start + [len(values), sum(values), 0]
+def test_the_word_cloud_reads_its_texts_once(spark, odd_dir):
+    read = spark.sparkContext.accumulator(0)
 
-    shards = Shards.deal(spark.range(9_000).selectExpr("id AS review_id", "id AS n"), seed=1)
-    sums = [part.sum(tally, np.array([0, 0, 1]), 3) for part in shards.portions(1_000)]
-    assert list(sum(sums)) == [9_000, sum(range(9_000)), 3 * 4]
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    comments = read_table(spark, odd_dir, "stored_comments")
+    cloud = word_cloud(comments.mapInArrow(counted, comments.schema), lexicon_stops(spark, odd_dir))
+    assert cloud.collect() and read.value == comments.count()

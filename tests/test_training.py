@@ -22,7 +22,7 @@ from renown.queries import shared_sql, training
 from renown.sources.review_csv import read_review_csv, write_review_csv
 from renown.sources.tables import read_table
 from tests.brute_force import is_blank, usable_reviews, words
-from tests.support import assert_rows, make_table, run_sql, table_rows
+from tests.support import assert_rows, make_table, run_sql, session_settings, table_rows
 
 
 def with_flipped_held_out_labels(reviews):
@@ -105,6 +105,20 @@ def test_a_reloaded_model_predicts_the_same(spark, tables_dir):
         assert (row.prediction_after is None) == is_blank(texts[row.review_id])
 
 
+def test_a_reloaded_model_labels_most_reviews_rightly(spark, sample_dir):
+    classes = {row[0]: row[2] for row in training.model_roundtrip(spark, sample_dir).collect()}
+    right = [classes[row["review_id"]] == row["polarity"] - 1 for row in usable_reviews(sample_dir)]
+    assert len(right) >= 500 and np.mean(right) >= 0.7
+
+
+@pytest.mark.parametrize("recipe", ["bayes", "bayes-pairs"])
+def test_a_word_that_was_seen_once_counts(spark, recipe):
+    rows = [("the phone", number % 2) for number in range(40)] + [("superb", 1), ("dire", 0)]
+    examples = spark.createDataFrame(rows, "text string, label int")
+    scored = TextClassifier.fit(examples, recipe).score(examples.where("text <> 'the phone'"))
+    assert_rows(scored.select("text", "probability"), [("superb", 4 / 7), ("dire", 3 / 7)])
+
+
 def test_selection_saves_the_best_candidate(spark, sample_dir, tmp_path):
     reviews = read_table(spark, sample_dir, "labelled_reviews")
     rows = select_classifier(reviews, str(tmp_path)).collect()
@@ -139,6 +153,13 @@ def test_loss_falls_over_the_epochs(spark, sample_dir):
     assert curve[-1].held_out_accuracy >= 0.75
 
 
+def test_the_curve_is_the_same_for_1_and_16_partitions(spark, sample_dir):
+    examples = labelled_examples(read_table(spark, sample_dir, "labelled_reviews"))
+    in_one = training_curve(examples.repartition(1), epochs=3).collect()
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "16"}):
+        assert_rows(training_curve(examples.repartition(16), epochs=3), in_one)
+
+
 def test_epochs_do_not_learn_from_held_out_reviews(spark, odd_dir):
     reviews = read_table(spark, odd_dir, "labelled_reviews")
     plain, flipped, only_held_out = (
