@@ -11,19 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from renown.cli import options as opt
 from renown.functions.markup import Selectors
 from renown.models.classifier import DEFAULT_RECIPE, RECIPES
-from renown.models.finetune import FINE_TUNING, Checkpoint, Schedule
 from renown.operators.harvest import Quotas
-from renown.operators.records import DEFAULT_BUDGET, UNNAMED_PRODUCT
+from renown.operators.records import (
+    DEFAULT_BUDGET,
+    UNNAMED_PRODUCT,
+    decode_records,
+    run_comments,
+    valid_comments,
+)
 from renown.operators.requests import REFRESH_INTERVAL
 from renown.operators.terms import stop_words
 from renown.plans import training
 from renown.plans.catalog import ListingTable, build_catalog
 from renown.plans.collect import SavedAnswers, collect_and_publish, problem_table
-from renown.plans.dashboard import build_dashboard
+from renown.plans.dashboard import Dashboard, build_dashboard, product_page, update_dashboard
+from renown.plans.history import VerdictHistory
 from renown.plans.refresh import refresh_store, rescore_store
 from renown.plans.service import ReputationService
 from renown.queries.index import all_queries
-from renown.sources.tables import read_table, stream_table, table_path
+from renown.sources.tables import BatchSize, read_table, stream_table, table_path
 from renown.sources.topic import open_topic
 from renown.streaming import comments as live_comments
 from renown.streaming import reports as live_reports
@@ -32,6 +38,7 @@ from renown.streaming.sinks import StreamSettings
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 COMMANDS: dict[str, tuple[Command, tuple[opt.AddOptions, ...]]] = {}
 
+_PAGE_ROWS = 1_000
 _SERVICE_OPTIONS = (
     opt.tables,
     opt.topic,
@@ -62,7 +69,11 @@ def _service(spark: SparkSession, options: Namespace) -> ReputationService:
 
 
 def _live_records(spark: SparkSession, options: Namespace) -> DataFrame:
-    return open_topic(spark, options.topic).read_stream()
+    return open_topic(spark, options.topic).read_stream(opt.settings_from(BatchSize, options))
+
+
+def _live_table(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
+    return stream_table(spark, options.tables, name, opt.settings_from(BatchSize, options))
 
 
 def _live_output(options: Namespace) -> tuple[str, StreamSettings]:
@@ -89,10 +100,10 @@ def _catalog(spark: SparkSession, options: Namespace) -> DataFrame:
     return build_catalog(saves, urls, options.output, opt.settings_from(Selectors, options))
 
 
-@_command("merge-listings", opt.tables, opt.output, opt.selectors)
+@_command("merge-listings", opt.tables, opt.output, opt.buckets, opt.selectors)
 def _merge_listings(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge a batch of saved shop pages into the listing history."""
-    listing = ListingTable(spark, options.output)
+    listing = ListingTable(spark, options.output, buckets=options.buckets)
     saves = read_table(spark, options.tables, "catalog_pages", spread=True)
     listing.merge(saves, opt.settings_from(Selectors, options))
     return listing.read()
@@ -163,7 +174,7 @@ def _refresh_due(spark: SparkSession, options: Namespace) -> DataFrame:
 
 @_command("import-store", opt.tables, opt.store)
 def _import_store(spark: SparkSession, options: Namespace) -> None:
-    """Start a store from the table of stored comments. Its rows move in at the next compaction."""
+    """Start a store from the table of stored comments. Its rows move in as buckets change."""
     opt.store_from(spark, options).adopt(table_path(options.tables, "stored_comments"))
 
 
@@ -175,16 +186,51 @@ def _rescore(spark: SparkSession, options: Namespace) -> DataFrame:
 
 @_command("compact", opt.store)
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Fold a store's changes into one version, so that reading it is a plain scan."""
+    """Rewrite the buckets of a store that have changes, so that reading it is a plain scan."""
     opt.filled_store_from(spark, options).compact()
 
 
-@_command("dashboard", opt.tables, opt.store, opt.output)
+@_command("inventory", opt.store, opt.products)
+def _inventory(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List a store's products, with their rows and the files that hold them."""
+    return opt.filled_store_from(spark, options).inventory(opt.products_from(spark, options))
+
+
+@_command("dashboard", opt.tables, opt.store, opt.output, opt.products)
 def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Write the five dashboard tables for every stored product."""
-    countries, lexicon = (read_table(spark, options.tables, n) for n in ("countries", "lexicon"))
-    comments = opt.filled_store_from(spark, options).read()
-    return build_dashboard(comments, countries, lexicon, options.output).summary()
+    """Write the five dashboard tables for every stored product, or update them for some."""
+    lookups = [read_table(spark, options.tables, name) for name in ("countries", "lexicon")]
+    store, products = opt.filled_store_from(spark, options), opt.products_from(spark, options)
+    if products is None:
+        buckets = options.buckets or store.layout().buckets
+        return build_dashboard(store.read(), *lookups, options.output, buckets).summary()
+    update_dashboard(store, products, *lookups, options.output)
+    return Dashboard.read(spark, options.output, *options.product).summary()
+
+
+@_command(
+    "show",
+    opt.option("product", "the product's exact name"),
+    opt.option("--dashboard", "folder that the dashboard was written to", required=True),
+    opt.option("--country", "country of the donut; default: the product's first"),
+)
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Show one product's totals, countries, donut, map and word cloud."""
+    page = product_page(spark, options.dashboard, options.product, options.country)
+    page.orderBy(page.panel.desc(), "place", "item").show(_PAGE_ROWS, truncate=60)
+
+
+@_command("history", opt.topic, opt.tables, opt.scorer, opt.output, opt.optional_run_id)
+def _history(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add the topic's runs to the history of each country's verdicts."""
+    topic, history = open_topic(spark, options.topic), VerdictHistory(spark, options.output)
+    if options.run_id is None:
+        comments = valid_comments(decode_records(topic.read()))
+    else:
+        comments = run_comments(topic.read_run(options.run_id), options.run_id)
+    scored = opt.scorer_from(spark, options).score(comments)
+    history.add(scored, read_table(spark, options.tables, "countries"))
+    return history.periods()
 
 
 @_command(
@@ -211,28 +257,10 @@ def _learn_weights(spark: SparkSession, options: Namespace) -> DataFrame:
     return training.learn_weights(opt.reviews_from(spark, options), lexicon, options.output)
 
 
-@_command(
-    "finetune",
-    opt.reviews,
-    opt.model,
-    opt.option("--pretrained", "folder of the checkpoint to start from"),
-    opt.option("--rate", "learning rate", type=float, default=FINE_TUNING.rate),
-    opt.option("--epochs", "passes over the reviews", type=int, default=FINE_TUNING.epochs),
-)
-def _finetune(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Fine-tune the transformer classifier and export it as an ONNX file."""
-    return training.finetune_and_export(
-        opt.reviews_from(spark, options),
-        options.model,
-        Checkpoint.load(spark, options.pretrained) if options.pretrained else None,
-        Schedule(options.rate, options.epochs),
-    )
-
-
 @_command("stream-pages", opt.tables, opt.output, opt.stream)
 def _stream_pages(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep a table of comments current as fetched pages arrive."""
-    fetches = stream_table(spark, options.tables, "comment_pages")
+    fetches = _live_table(spark, options, "comment_pages")
     return live_comments.ingest_pages(fetches, *_live_output(options)).finish()
 
 
@@ -287,6 +315,6 @@ def _stream_terms(spark: SparkSession, options: Namespace) -> DataFrame:
 @_command("stream-orders", opt.tables, opt.store, opt.output, opt.stream)
 def _stream_orders(spark: SparkSession, options: Namespace) -> DataFrame:
     """Turn arriving requests into one collection order per product without a result."""
-    requests = stream_table(spark, options.tables, "product_requests")
-    stored = opt.store_from(spark, options).read
+    requests = _live_table(spark, options, "product_requests")
+    stored = opt.store_from(spark, options).products
     return live_reports.live_collection_orders(requests, stored, *_live_output(options)).finish()

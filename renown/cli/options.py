@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from renown.functions.markup import Selectors
 from renown.models.classifier import TextClassifier
-from renown.models.finetune import Checkpoint
 from renown.models.lexicon import LexiconScorer
 from renown.models.network import NetworkScorer
 from renown.models.scorer import Scorer
@@ -21,7 +20,7 @@ from renown.plans.training import load_weight_scorer
 from renown.schemas import TABLE_SCHEMAS
 from renown.sources.review_csv import read_review_csv
 from renown.sources.store import ProductStore
-from renown.sources.tables import read_table, small_table, spread_scan
+from renown.sources.tables import BatchSize, product_table, read_table, spread_scan
 from renown.streaming.sinks import StreamSettings
 
 AddOptions = Callable[[ArgumentParser], object]
@@ -61,6 +60,8 @@ topic = option("--topic", "kafka://host:port/name, or a folder", required=True)
 output = option("--output", "folder to write the result to", required=True)
 model = option("--model", "folder to save the model to", required=True)
 run_id = option("--run-id", "number of this run; later runs are higher", type=int, required=True)
+optional_run_id = option("--run-id", "the one run to take; default all", type=int)
+buckets = option("--buckets", "folders to spread a new or compacted result over", type=limit)
 products = option("--product", "a product to work on; repeatable; default all", action="append")
 quotas = _field_options(Quotas, limit)
 selectors = _field_options(Selectors, str)
@@ -68,15 +69,13 @@ selectors = _field_options(Selectors, str)
 
 def products_from(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """The named products as a table, or ``None`` for all."""
-    if options.product is None:
-        return None
-    return small_table(spark, [{"product": name} for name in options.product], "product string")
+    return None if options.product is None else product_table(spark, options.product)
 
 
 def store(parser: ArgumentParser) -> None:
     """Where the result store is."""
     parser.add_argument("--store", required=True, help="folder of the result store")
-    parser.add_argument("--buckets", type=limit, help="folders to spread a write over")
+    buckets(parser)
 
 
 def store_from(spark: SparkSession, options: Namespace) -> ProductStore:
@@ -97,7 +96,6 @@ def scorer(parser: ArgumentParser) -> None:
     choice = parser.add_mutually_exclusive_group()
     choice.add_argument("--weights", help="score with the output of learn-weights")
     choice.add_argument("--classifier", help="score with the model of train or select-model")
-    choice.add_argument("--transformer", help="score with the model of finetune")
     choice.add_argument("--network", help="score with an ONNX file")
     parser.add_argument("--vocabulary", help="the network's tokens, one per line; default: lexicon")
 
@@ -108,8 +106,6 @@ def scorer_from(spark: SparkSession, options: Namespace) -> Scorer:
         return load_weight_scorer(spark, options.weights)
     if options.classifier:
         return TextClassifier.load(spark, options.classifier)
-    if options.transformer:
-        return Checkpoint.load_scorer(spark, options.transformer)
     if options.network and options.vocabulary:
         return NetworkScorer(spark, options.network, Tokenizer.from_file(spark, options.vocabulary))
     if not options.tables:
@@ -146,5 +142,6 @@ def stream(parser: ArgumentParser) -> None:
         "--compact-after",
         type=int,
         default=StreamSettings.compact_after,
-        help="batches between compactions of the result",
+        help="changes that a bucket of the result gathers before they are merged",
     )
+    _field_options(BatchSize, int)(parser)

@@ -45,11 +45,22 @@ def test_from_review_files_and_saved_pages_to_the_dashboard(spark, run, small_di
     run("refresh --topic {out}/topic --store {out}/store --classifier {out}/model --budget 7")
     run("compact --store {out}/store")
     run("dashboard --tables {tables} --store {out}/store --output {out}/dashboard")
-    totals = Dashboard.read(spark, str(tmp_path / "dashboard")).totals.collect()
+    totals = Dashboard.read(spark, str(tmp_path / "dashboard")).table("totals").collect()
     assert max(row.total for row in totals) == 7
     assert ProductStore(spark, str(tmp_path / "store")).pending_changes() == 0
 
 
+def test_one_product_is_put_on_the_dashboard_and_shown(spark, odd_dir, tmp_path, capsys):
+    inputs, output = ["--tables", odd_dir, "--store", f"{tmp_path}/store"], f"{tmp_path}/dashboard"
+    main(["import-store", *inputs])
+    main(["dashboard", *inputs, "--output", output, "--product", "kettle"])
+    assert [row.product for row in Dashboard.read(spark, output).summary().collect()] == ["kettle"]
+    capsys.readouterr()
+    main(["show", "kettle", "--dashboard", output, "--country", "France"])
+    shown = capsys.readouterr().out
+    assert all(f"{panel}|" in shown for panel in ("totals", "countries", "donut", "map", "cloud"))
+
+
 def test_an_outside_network_scores_with_its_own_vocabulary(spark, run, tmp_path):
     tokens = ["[PAD]", "the", "[UNK]", "[CLS]", "[SEP]"]
     (tmp_path / "vocab.txt").write_text("\n".join(tokens))
@@ -79,10 +90,9 @@ def test_a_mistyped_store_does_not_empty_the_dashboard(run):
             "import-store --tables {tables} --store {out}/store",
             "rescore --store {out}/store --weights {out}/weights",
         ],
-        [
-            f"finetune {REVIEWS} --model {{out}}/model",
-            f"stream-scores {TOPIC} {LIVE} --transformer {{out}}/model",
-        ],
+        [f"stream-scores {TOPIC} --tables {{tables}} {LIVE} --files-per-batch 1"],
+        [f"history {TOPIC} --tables {{tables}} --output {{out}}/history"],
+        ["import-store --tables {tables} --store {out}/store", "inventory --store {out}/store"],
         [
             f"select-model {REVIEWS} --model {{out}}/model",
             f"stream-days {TOPIC} {LIVE} --classifier {{out}}/model",
