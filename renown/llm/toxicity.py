@@ -47,7 +47,7 @@ _TOKEN = re.compile(rf"[^\W_]+(?:[*@$]{{1,2}}[^\W_]+)*|[{''.join(sorted(QUOTE_MA
 _HITS = "struct<words: bigint, strength: double, terms: array<string>>"
 _MAX_WORD_CHARS = 64
 _REMEMBERED_WORDS = 1 << 18
-_TERMS_PER_TEXT, _SHARE_OF_BEST = 3, 0.65
+_TERMS_PER_TEXT, _SHARE_OF_BEST = 4, 0.65
 _CALIBRATION_ONE_IN = 4
 
 
@@ -160,21 +160,29 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and their documents' texts.
 
-    At most ``max_examples`` labelled ids are used, chosen by their hash. Three quarters give the
-    lexicon, and the others, which it has not seen, the curve. Labels that are null, are neither 0
-    nor 1, contradict each other or have no document are ignored. A repeated id counts once, with
-    its greatest text. Without usable labels the lexicon is empty and nothing is toxic.
+    At most ``max_examples`` labelled ids are used, chosen by their hash. The curve is fitted on a
+    quarter of them, with a lexicon from the others; the final lexicon comes from all.
+
+    Labels that are null, are neither 0 nor 1, contradict each other or have no document are
+    ignored. A repeated id counts once, with its greatest text. Without usable labels the lexicon
+    is empty and nothing is toxic.
     """
     examples = materialize(_examples(documents, labels, max_examples), "toxicity-examples")
     calibrates = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_ONE_IN)) == 0
-    for_lexicon = examples.where(~calibrates)
-    counts = _words(for_lexicon).groupBy("word").agg(
-        F.count_if("toxic").alias("toxic_texts"), F.count("*").alias("texts")
+    tallies = _words(examples).groupBy("word", calibrates.alias("calibrates"), "toxic").count()
+    tallies = materialize(tallies, "toxicity-words")
+    trial = _lexicon(examples.where(~calibrates), tallies.where("NOT calibrates"))
+    curve = trial.calibrated(examples.where(calibrates)).curve
+    return replace(_lexicon(examples, tallies), curve=curve)
+
+
+def _lexicon(examples: DataFrame, tallies: DataFrame) -> ToxicityModel:
+    in_toxic = F.col("count") * F.col("toxic").cast("int")
+    counts = tallies.groupBy("word").agg(
+        F.sum(in_toxic).alias("toxic_texts"), F.sum("count").alias("texts")
     )
-    counts = materialize(counts, "toxicity-words")
-    terms = _terms(_words(for_lexicon.where("toxic")), counts)
-    model = ToxicityModel(terms, _harmless_neighbours(terms, counts))
-    return model.calibrated(examples.where(calibrates))
+    terms = _terms(_words(examples.where("toxic")), counts)
+    return ToxicityModel(terms, _harmless_neighbours(terms, counts))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -192,8 +200,8 @@ def _words(examples: DataFrame) -> DataFrame:
     def distinct_words(text: str | None) -> list[str]:
         return [word for word in set(_tokens(text)) - QUOTE_MARKS if len(word) <= _MAX_WORD_CHARS]
 
-    words = per_value(distinct_words, "array<string>")(F.col("text"))
-    return examples.select("doc_id", "toxic", F.explode(words).alias("word"))
+    listed = per_value(distinct_words, "array<string>")(F.col("text"))
+    return examples.select("doc_id", "toxic", F.explode(listed).alias("word"))
 
 
 def _terms(toxic_words: DataFrame, counts: DataFrame) -> dict[str, float]:
