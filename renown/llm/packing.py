@@ -44,19 +44,23 @@ class Packing:
     sequence_tokens: int
 
     def sequences(self, pad_id: int = 0) -> DataFrame:
-        """Each ``sequence_id`` with its ``doc_ids``, ``offsets``, ``tokens`` and padded ``ids``."""
+        """Each ``sequence_id`` with its ``doc_ids``, ``offsets``, ``tokens`` and ``ids``.
+
+        A short sequence is padded to full length, unless its own length is a power of two.
+        """
         in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
         gathered = self.pieces.groupBy("sequence_id").agg(
             in_order.alias("pieces"), F.sum("length").alias("tokens")
         )
         ids = F.aggregate("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right))
         padding = np.array(pad_id, self.dtype).tobytes()
+        padded = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(self.sequence_tokens)
         return gathered.select(
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
             "tokens",
-            F.rpad(ids, self.sequence_tokens * self.dtype.itemsize, F.lit(padding)).alias("ids"),
+            F.rpad(ids, padded * self.dtype.itemsize, F.lit(padding)).alias("ids"),
         )
 
 

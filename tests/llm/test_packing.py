@@ -89,6 +89,12 @@ def test_odd_rows_come_back_from_the_sequences_whatever_the_partitioning(spark,
     assert pack_documents(documents(spark, []), queries.tokenizer_file()).sequences().isEmpty()
 
 
+@pytest.mark.parametrize(("rows", "ids"), [(3, [0, 0, 0, 7, 7, 7]), (4, [0, 0, 0, 0])])
+def test_a_power_of_two_needs_no_padding(spark, rows, ids):
+    packing = pack_documents(documents(spark, [(1, "")] * rows), queries.tokenizer_file(), 6)
+    assert np.frombuffer(packing.sequences(pad_id=7).first().ids, packing.dtype).tolist() == ids
+
+
 def test_documents_on_one_topic_become_neighbours(spark):
     topics = ["cat dog bird fish horse", "red green blue black white", "one two three four five"]
     random = Random(2)
