@@ -90,15 +90,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each group, with all its columns.
 
-    One row stays for each such id, the first by text. Rows without an id cannot stand for a
-    group and are dropped.
+    One row stays for each such id, the first by text. Rows without an id cannot be told apart
+    and all stay.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
     kept = rows.join(keepers, "doc_id", "left_semi").withColumn("place", place)
-    return kept.where(F.col("place") == 1).select("row.*")
+    unidentified = documents.where(F.col("doc_id").isNull())
+    return kept.where(F.col("place") == 1).select("row.*").union(unidentified)
 
 
 def _flip_masks(radius: int) -> np.ndarray:

@@ -85,7 +85,7 @@ def test_odd_rows(spark):
         for (doc_id, text), group in zip(rows, groups, strict=True)
     ]
     assert_rows(near_duplicate_groups(documents(spark, rows)), expected)
-    kept = {row for row in rows if row[0] in (900, 903, 905, 7)}
+    kept = {row for row in rows if row[0] in (900, 903, 905, 7, None)}
     assert_rows(drop_near_duplicates(documents(spark, rows)), documents(spark, kept).collect())
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
