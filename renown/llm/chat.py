@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renown.llm.reply_trees import best_paths
+from renown.llm.tasks import valid_text
 from renown.operators.groups import sum_before
 
+TURNS_PER_ROW = 1024
+
 ASSISTANT = "assistant"
 START = "<s>"
 # What opens and closes a turn of each usual role. Any other role is named in its turn.
@@ -32,39 +35,47 @@ _ROLE_BY_CLOSING = {closing: role for role, (_, closing) in MARKS.items()}
 _CLOSING = re.compile("({})".format("|".join(map(re.escape, [*_ROLE_BY_CLOSING, END_ROLE]))))
 
 
-def format_conversations(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
+def format_conversations(
+    messages: DataFrame, paths_per_tree: int = 1, turns_per_row: int = TURNS_PER_ROW
+) -> DataFrame:
     """The best paths through trees of ``messages``, each formatted as one conversation.
 
     A row has ``conv_id``, ``path_rank``, ``leaf_id``, ``path_score``, the ``text`` and
     ``loss_spans``: the ``start`` and ``length``, in code points, of each assistant text in it.
     A null role or text is an empty one, and long texts stay whole. ``best_paths`` describes the
-    input and its odd cases. Only a path is gathered, since it is one row of the result.
+    input and its odd cases.
+
+    A path of more than ``turns_per_row`` turns goes on in further rows, so that no task gathers an
+    endless one. Their texts, in the order of ``part`` from 0, make up the conversation.
     """
-    path = ["conv_id", "path_rank", "leaf_id", "path_score"]
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    row = ["conv_id", "path_rank", "part"]
+    start = F.when(F.col("part") == 0, START).otherwise("")
+    role, text = (F.coalesce(valid_text(name), F.lit("")) for name in ("role", "text"))
     opening, closing = F.concat(F.lit(ROLE), escape(role), F.lit(TEXT)), F.lit(END_ROLE)
     for usual, (opens, closes) in MARKS.items():
         opening = F.when(role == usual, opens).otherwise(opening)
         closing = F.when(role == usual, closes).otherwise(closing)
     turns = best_paths(messages, paths_per_tree).select(
-        *path,
-        "position",
+        *("conv_id", "path_rank", "leaf_id", "path_score", "position"),
+        F.floor(F.col("position") / turns_per_row).alias("part"),
         (role == ASSISTANT).alias("has_loss"),
         F.concat(opening, escape(text), closing).alias("turn"),
     )
     before, after = map(len, MARKS[ASSISTANT])
     span = F.struct(
-        (len(START) + sum_before(F.length("turn"), path, ["position"]) + before).alias("start"),
+        (F.length(start) + sum_before(F.length("turn"), row, ["position"]) + before).alias("start"),
         (F.length("turn").cast("bigint") - before - after).alias("length"),
     )
     placed = turns.withColumn("span", F.when(F.col("has_loss"), span))
     in_order = F.sort_array(F.collect_list(F.struct("position", "turn", "span")))
     return (
-        placed.groupBy(*path)
+        placed.groupBy(*row, "leaf_id", "path_score")
         .agg(in_order.alias("turns"))
         .select(
-            *path,
-            F.concat(F.lit(START), F.array_join("turns.turn", "")).alias("text"),
+            *row,
+            "leaf_id",
+            "path_score",
+            F.concat(start, F.array_join("turns.turn", "")).alias("text"),
             F.array_compact("turns.span").alias("loss_spans"),
         )
     )
@@ -81,7 +92,7 @@ def unescape(text: str) -> str:
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
-    """The role and original text of each turn of a formatted conversation."""
+    """The role and original text of each turn of a formatted conversation, or of a part of it."""
     parts = _CLOSING.split(formatted.removeprefix(START))
     turns = []
     for body, closing in zip(parts[::2], parts[1::2]):

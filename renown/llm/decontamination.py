@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from renown.llm.alignment import MATCH, local_alignment
 from renown.llm.bloom import bloom_filter
-from renown.llm.tasks import document_columns, text_batches
+from renown.llm.tasks import document_columns, text_batches, valid_text
 from renown.llm.words import Words
 from renown.operators.joins import lookup
 from renown.session import shuffle_width
@@ -99,7 +99,7 @@ class Decontaminator:
                 }
                 yield pa.record_batch({"item_id": batch["item_id"], **lists})
 
-        texts = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
+        texts = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text"))
         whole_ngrams = F.slice("ngrams", self.seed_words, F.size("ngrams")).alias("ngrams")
         return (
             texts.mapInArrow(split, _ITEMS)

@@ -12,10 +12,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from renown.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, METADATA, Element, parse_html, tags
-from renown.llm.tasks import per_value
+from renown.llm.tasks import per_value, valid_text
 from renown.llm.text_layout import Flow, Grid
 
 # Elements whose content a browser does not show, that have a margin, and that keep their spacing.
@@ -60,7 +59,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Every row comes back, also repeated ones and those without an id. Other columns are ignored,
     and an empty table gives no rows. Nothing is shuffled.
     """
-    text = per_value(visible_text, "string")(F.col("html").cast("string"))
+    text = per_value(visible_text, "string")(valid_text("html"))
     return pages.select("page_id", "url", text.alias("text"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renown.llm.licence_templates import TEMPLATES, Template
-from renown.llm.tasks import document_columns, flat_map, per_worker
+from renown.llm.tasks import document_columns, map_rows, per_worker
 
 MIN_DICE = 0.8
 MAX_TEMPLATE_BIGRAMS = 1_000_000
@@ -73,10 +73,10 @@ def scan_licences(
     ratio = min_dice / (2 - min_dice) - 1e-9
     cutter = per_worker(spark, PassageCutter, [bigrams for _, bigrams in wordings], ratio)
 
-    def cut(doc_id: int | None, text: str | None) -> Iterator[tuple]:
-        return ((doc_id, *passage) for passage in cutter().passages(text or ""))
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((doc_id, *own) for doc_id, text in rows for own in cutter().passages(text or ""))
 
-    passages = flat_map(documents.select(*document_columns()), cut, _PASSAGES)
+    passages = map_rows(documents.select(*document_columns()), cut, _PASSAGES)
     size, template_size = F.size("bigrams"), F.size("template")
     common = F.size(F.array_intersect("bigrams", "template"))
     compared = (

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
 from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +22,7 @@ from renown.llm.licences import scan_licences
 from renown.llm.neighbours import nearest_neighbours
 from renown.llm.packing import pack_documents
 from renown.llm.reply_trees import turns_as_replies
-from renown.llm.tasks import per_value
+from renown.llm.tasks import map_rows, per_value
 from renown.llm.toxicity import ToxicityModel, fit_toxicity
 from renown.sources.tables import small_table, spread_scan, table_path
 
@@ -34,6 +37,11 @@ URL_RULES = [
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 
+_DIGESTS = (
+    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+    "formatted_chars bigint"
+)
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the corpus, with whatever further columns it has."""
@@ -137,20 +145,23 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format a table of turns, and fingerprint the turns and the masked text as they read back."""
-    result_type = (
-        "struct<n_turns: bigint, turns_sha256: string, loss_chars: bigint, loss_sha256: string, "
-        "formatted_chars: bigint>"
-    )
-    digests = per_value(_digests, result_type)(F.struct("text", "loss_spans"))
     formatted = format_conversations(turns_as_replies(turns))
-    return formatted.select("conv_id", digests.alias("digests")).select("conv_id", "digests.*")
-
-
-def _digests(conversation: dict) -> tuple[int, str, int, str, int]:
-    text, spans = conversation["text"], conversation["loss_spans"]
-    turns = read_turns(text)
-    transcript = "".join(f"{role}\n{said}\n" for role, said in turns)
-    masked = (text[span["start"] : span["start"] + span["length"]] for span in spans)
-    loss = "".join(map(unescape, masked))
-    turns_digest, loss_digest = (sha256(part.encode()).hexdigest() for part in (transcript, loss))
-    return len(turns), turns_digest, len(loss), loss_digest, len(text)
+    parts = formatted.select("conv_id", "part", "text", "loss_spans").repartition("conv_id")
+    return map_rows(parts.sortWithinPartitions("conv_id", "part"), _digests, _DIGESTS)
+
+
+def _digests(parts: Iterator[tuple]) -> Iterator[tuple]:
+    """A digest is sequential, so a conversation's parts stream through it one at a time."""
+    for conv_id, own in groupby(parts, itemgetter(0)):
+        transcript, loss = sha256(), sha256()
+        n_turns = loss_chars = chars = 0
+        for *_, text, spans in own:
+            for role, said in read_turns(text):
+                transcript.update(f"{role}\n{said}\n".encode())
+                n_turns += 1
+            for span in spans:
+                masked = unescape(text[span["start"] : span["start"] + span["length"]])
+                loss.update(masked.encode())
+                loss_chars += len(masked)
+            chars += len(text)
+        yield conv_id, n_turns, transcript.hexdigest(), loss_chars, loss.hexdigest(), chars

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from renown.operators.groups import top_n
+from renown.operators.groups import ROW_BLOCK_BITS, sum_before, top_n
 from renown.operators.joins import lookup
 from renown.sources.scratch import materialize
 
@@ -23,11 +23,17 @@ def turns_as_replies(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the last.
 
     Every row is kept, repeated ones too. Equal turns go by role and text, and null turns last.
-    Other columns are ignored.
+    Rows without a ``conv_id`` and other columns are ignored. A long conversation is numbered in
+    blocks of turns, side by side.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    number = F.row_number().over(in_order).cast("bigint")
-    numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
+    block = F.coalesce(F.shiftright(F.col("turn").cast("bigint"), ROW_BLOCK_BITS), F.lit(2**62))
+    keys = ["conv_id", "block"]
+    blocked = turns.select("conv_id", block.alias("block"), "turn", "role", "text")
+    earlier = sum_before(F.col("count"), ["conv_id"], ["block"]).alias("earlier")
+    offsets = blocked.groupBy(*keys).count().select(*keys, earlier)
+    in_block = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    number = (F.col("earlier") + F.row_number().over(in_block)).alias("message_id")
+    numbered = blocked.join(offsets, keys).select("conv_id", number, "role", "text")
     parent_id = F.nullif(F.col("message_id") - 1, F.lit(0))
     return numbered.withColumns({"parent_id": parent_id, "score": F.lit(None).cast("double")})
 
@@ -45,9 +51,12 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     below a cycle, take no part. Of rows with one id the greatest by score, parent, role and text
     counts. An empty table gives no rows.
     """
-    messages = materialize(_distinct_messages(messages), "messages")
-    rooted, jumps = _climb(messages)
-    answered = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
+    score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
+    identified = messages.select(*_MESSAGE, score, "parent_id", "role", "text")
+    messages = materialize(identified.dropna(subset=_MESSAGE), "messages")
+    links = materialize(_greatest(messages, "score", "parent_id"), "replies")
+    rooted, jumps = _climb(links)
+    answered = links.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = rooted.join(answered, _MESSAGE, "left_anti").select(
         *_MESSAGE, "length", F.try_divide("total", "scored").alias("path_score")
     )
@@ -66,14 +75,14 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
             .select(*path, F.inline(F.array(itself, ancestor)))
             .where(F.col("position") >= 0)
         )
-    return lookup(on_path, messages, _MESSAGE).select(*path, "position", "role", "text")
+    texts = _greatest(messages, "score", "parent_id", "role", "text")
+    return on_path.join(texts, _MESSAGE).select(*path, "position", "role", "text")
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
-    content = F.max(F.struct(score, "parent_id", "role", "text")).alias("content")
-    identified = messages.dropna(subset=_MESSAGE)
-    return identified.groupBy(*_MESSAGE).agg(content).select(*_MESSAGE, "content.*")
+def _greatest(messages: DataFrame, *columns: str) -> DataFrame:
+    """One row per message: the greatest in these columns."""
+    content = F.max(F.struct(*columns)).alias("content")
+    return messages.groupBy(*_MESSAGE).agg(content).select(*_MESSAGE, "content.*")
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

@@ -30,13 +30,15 @@ def per_value(function: Callable[[Any], Any], result_type: str) -> Callable[[Col
     return F.arrow_udf(apply, result_type)
 
 
-def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The rows that ``function`` makes of each row's values, streamed however many they are."""
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Stream each task's rows through ``function`` as tuples, however many it makes of them."""
     row_type = to_arrow_type(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = (row for batch in batches for row in zip(*batch.columns))
-        made = (new for row in given for new in function(*(value.as_py() for value in row)))
+        made = function(tuple(value.as_py() for value in row) for row in given)
         while part := list(islice(made, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(part, row_type))
 
@@ -77,6 +79,11 @@ def text_batches(
             yield batch.slice(start, end - start)
 
 
+def valid_text(name: str) -> Column:
+    """A text column with replacement characters for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def document_columns() -> list[Column]:
     """The two columns that the text operators read; whatever else a table has is ignored."""
-    return [F.col("doc_id").cast("bigint"), F.col("text").cast("string")]
+    return [F.col("doc_id").cast("bigint"), valid_text("text")]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from renown.llm.fuzzy_terms import FuzzyTerms
-from renown.llm.tasks import document_columns, per_value, per_worker
+from renown.llm.tasks import document_columns, per_value, per_worker, valid_text
 from renown.operators.groups import top_n
 from renown.operators.joins import lookup
 from renown.sources.scratch import materialize
@@ -43,9 +43,10 @@ DENYING_WORDS = frozenset("not never isn aren wasn pas jamais kein keine niemals
 ADDRESSING_WORDS = frozenset("you your yourself toi vous dich bist tú eres usted".split())
 QUOTE_MARKS = frozenset('"“”„«»')
 
-_TOKEN = re.compile(rf"[^\W_]+(?:[*@$]{{1,2}}[^\W_]+)*|[{''.join(sorted(QUOTE_MARKS))}]")
+# A word may have masked letters. An endless one is split, so that remembered words stay small.
+_WORD = r"[^\W_]{1,64}(?:[*@$]{1,2}[^\W_]{1,16}){0,4}"
+_TOKEN = re.compile(f"{_WORD}|[{''.join(QUOTE_MARKS)}]")
 _HITS = "struct<words: bigint, strength: double, terms: array<string>>"
-_MAX_WORD_CHARS = 64
 _REMEMBERED_WORDS = 1 << 18
 _TERMS_PER_TEXT, _SHARE_OF_BEST = 4, 0.65
 _CALIBRATION_ONE_IN = 4
@@ -96,7 +97,7 @@ class ToxicityModel:
         if len(self.terms) + len(self.harmless) > MAX_LEXICON_WORDS:
             raise ValueError(f"A lexicon may have at most {MAX_LEXICON_WORDS} words")
         finder = per_worker(spark, HitFinder, dict(self.terms), self.harmless)
-        return per_value(lambda text: finder().find(text), _HITS)(F.col("text").cast("string"))
+        return per_value(lambda text: finder().find(text), _HITS)(valid_text("text"))
 
     def _probability(self, hits: Column) -> Column:
         bias, *weights = self.curve
@@ -196,12 +197,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 def _words(examples: DataFrame) -> DataFrame:
     """One row for each distinct ``word`` of each example."""
-
-    def distinct_words(text: str | None) -> list[str]:
-        return [word for word in set(_tokens(text)) - QUOTE_MARKS if len(word) <= _MAX_WORD_CHARS]
-
-    listed = per_value(distinct_words, "array<string>")(F.col("text"))
-    return examples.select("doc_id", "toxic", F.explode(listed).alias("word"))
+    words = per_value(lambda text: list(set(_tokens(text)) - QUOTE_MARKS), "array<string>")
+    return examples.select("doc_id", "toxic", F.explode(words(F.col("text"))).alias("word"))
 
 
 def _terms(toxic_words: DataFrame, counts: DataFrame) -> dict[str, float]:

@@ -40,7 +40,17 @@ def test_the_best_branch_is_formatted_with_its_mask(spark):
     ]
     text = "<s>[SYSTEM]Be brief.[/SYSTEM][INST]é<\\/s>[/INST]Yes.</s>[ROLE]tool[TEXT]42[/ROLE]"
     formatted = format_conversations(frame(spark, MESSAGES, tree))
-    assert_rows(formatted, [(1, 1, 5, 0.8, text, [(text.index("Yes."), 4)])])
+    assert_rows(formatted, [(1, 1, 0, 5, 0.8, text, [(text.index("Yes."), 4)])])
+    parts = format_conversations(frame(spark, MESSAGES, tree), turns_per_row=2)
+    head, answer, tail = text.partition("Yes.")
+    expected = [(0, head, []), (1, answer + tail, [(0, 4)])]
+    assert_rows(parts.select("part", "text", "loss_spans"), expected)
+
+
+def test_a_very_long_conversation_reads_back(spark):
+    rows = [(1, 7 * n - 5_000, ("user", "assistant")[n % 2], str(n)) for n in range(2_100)]
+    digests = queries.conversation_digests(frame(spark, TURNS, reversed(rows)))
+    assert_rows(digests.drop("formatted_chars"), expected_digests(rows))
 
 
 def test_paths_are_ranked_as_a_walk_from_each_leaf_ranks_them(spark):

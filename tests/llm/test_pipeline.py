@@ -32,7 +32,7 @@ def folder(spark, tmp_path_factory) -> str:
 
 def test_each_filter_removes_its_own_kind_and_keeps_the_columns(spark, folder):
     docs = spark.read.parquet(table_path(folder, "documents"))
-    removed = [set(dict(TOXIC)), {*dict(COPIES), 901, 902, None}, set(dict(LEAKED))]
+    removed = [set(dict(TOXIC)), {*dict(COPIES), 901, 902}, set(dict(LEAKED))]
     for (_, stage), ids in zip(corpus_pipeline.STAGES, removed):
         kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
@@ -48,3 +48,10 @@ def test_what_is_left_is_packed_once(spark, folder):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_passes_through(spark, folder, name, stage):
     assert stage(spark, documents(spark, []), folder).isEmpty(), name
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_text_that_is_not_utf8_passes_through(spark, folder, name, stage):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, string(x'6f6b20ff20c3') AS text")
+    assert stage(spark, docs, folder).count() == 1, name
