@@ -37,7 +37,7 @@ class ExhaustiveIndex:
 
     def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         # Unlike a BLAS product, this rounds equal vectors equally wherever they stand.
-        return np.einsum("ij,j->i", self._vectors[rows], query)
+        return np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
 
 
 class CollisionIndex(ExhaustiveIndex):
