@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from renown.llm.tasks import BATCH_BYTES, document_columns, text_batches
+from renown.llm.tasks import document_texts, text_batches
 from renown.llm.words import Words
 from renown.session import shuffle_width
 from renown.sources.scratch import materialize
@@ -45,7 +45,9 @@ class StupidBackoff:
     given up. A single word scores its count plus one over the corpus's words plus one.
 
     ``block_bytes`` of text and ``shard_ngrams`` bound a task's memory and do not change the
-    result. Raise both as far as memory allows on a large corpus, so that rows stay well filled.
+    result. On a large corpus raise both, and the session's Arrow batch size, as far as memory
+    allows, so that rows stay well filled.
+
     An n-gram is mistaken for another with a chance of the distinct n-grams over ``2 ** key_bits``:
     one in 70,000 for a trillion of them. Up to 64 bits can be used, at a byte more per n-gram.
     """
@@ -53,7 +55,7 @@ class StupidBackoff:
     order: int = 3
     discount: float = 0.4
     key_bits: int = 56
-    block_bytes: int = BATCH_BYTES
+    block_bytes: int = 6 << 20
     shard_ngrams: int = 3_000_000
 
     def score(self, documents: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
@@ -107,7 +109,7 @@ class StupidBackoff:
                     }
                 )
 
-        unnumbered = documents.select(*document_columns()).mapInArrow(split, _BLOCKS)
+        unnumbered = document_texts(documents).mapInArrow(split, _BLOCKS)
         numbered = unnumbered.withColumn("block", F.monotonically_increasing_id())
         blocks = materialize(numbered, "word-blocks")
         return blocks, blocks.agg(F.sum("words")).first()[0] or 0

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from renown.llm.alignment import MATCH, local_alignment
 from renown.llm.bloom import bloom_filter
-from renown.llm.tasks import document_columns, text_batches, valid_text
+from renown.llm.tasks import document_texts, text_batches, valid_text
 from renown.llm.words import Words
 from renown.operators.joins import lookup
 from renown.session import shuffle_width
@@ -62,7 +62,7 @@ class Decontaminator:
         words under their smallest id. Other columns are ignored. If either table is empty, so is
         the result.
         """
-        documents = documents.select(*document_columns())
+        documents = document_texts(documents)
         items = materialize(self._items(benchmark), "benchmark-items")
         seeds = materialize(self._rare_seeds(items, documents), "benchmark-seeds")
         longest = items.agg(F.max(F.size("item_words"))).first()[0] or 1

@@ -7,7 +7,6 @@ larger's size. So passages are joined to templates on size, and only those pairs
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renown.llm.licence_templates import TEMPLATES, Template
-from renown.llm.tasks import document_columns, map_rows, per_worker
+from renown.llm.tasks import document_texts, map_rows, per_worker
 
 MIN_DICE = 0.8
 MAX_TEMPLATE_BIGRAMS = 1_000_000
@@ -58,8 +57,8 @@ def scan_licences(
     """One row for each ``doc_id`` and ``licence`` found in it, with the best passage's ``dice``.
 
     The passage is ``text[start_char:end_char]``. Where findings overlap, the one with the most
-    bigrams in common with its template, less those that differ, stands; then the earlier, the longer,
-    and the first licence in the alphabet.
+    bigrams in common with its template, less those that differ, stands; then the earlier, the
+    longer, and the first licence in the alphabet.
 
     Null and empty texts have no findings. Long texts are read whole. Rows with the same
     ``doc_id``, null included, are reported together. Other columns are ignored, and an empty table
@@ -76,7 +75,7 @@ def scan_licences(
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((doc_id, *own) for doc_id, text in rows for own in cutter().passages(text or ""))
 
-    passages = map_rows(documents.select(*document_columns()), cut, _PASSAGES)
+    passages = map_rows(document_texts(documents), cut, _PASSAGES)
     size, template_size = F.size("bigrams"), F.size("template")
     common = F.size(F.array_intersect("bigrams", "template"))
     compared = (

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renown.llm.hilbert import KEY_BITS, hilbert_keys
-from renown.llm.tasks import document_columns, per_worker, text_batches
+from renown.llm.tasks import document_texts, per_worker, text_batches
 from renown.llm.token_ids import TokenEncoder, id_type
 from renown.operators.groups import sum_before
 from renown.session import shuffle_width
@@ -101,7 +101,7 @@ def pack_documents(
                 }
             )
 
-    tokenized = documents.select(*document_columns()).mapInArrow(tokenize, _TOKENIZED)
+    tokenized = document_texts(documents).mapInArrow(tokenize, _TOKENIZED)
     rows = materialize(tokenized.withColumn("row_id", F.monotonically_increasing_id()), "token-ids")
     placed = rows.join(_stream_positions(rows), "row_id")
     return Packing(_cut(placed, sequence_tokens, dtype.itemsize), dtype, sequence_tokens)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from renown.llm.components import component_roots
-from renown.llm.tasks import document_columns, per_value
+from renown.llm.tasks import document_texts, per_value
 from renown.operators.joins import lookup
 from renown.session import shuffle_width
 from renown.sources.scratch import materialize
@@ -58,7 +58,7 @@ def near_duplicate_groups(
     Other columns are ignored; ``group_fingerprints`` says how odd ids are treated.
     """
     fingerprint = per_value(partial(simhash, shingle_words=shingle_words), "bigint")
-    fingerprints = documents.select(*document_columns()).select(
+    fingerprints = document_texts(documents).select(
         "doc_id", fingerprint(F.col("text").cast("binary")).alias("fingerprint")
     )
     return group_fingerprints(materialize(fingerprints, "fingerprints"), max_distance)

@@ -16,7 +16,8 @@ from pyspark.sql.types import DataType
 
 Tool = TypeVar("Tool")
 
-BATCH_BYTES = 6 << 20
+TRANSFER_BYTES, BATCH_BYTES = 5_500_000, 3_000_000
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_BATCH = 1024
 
 
@@ -25,6 +26,7 @@ def per_value(function: Callable[[Any], Any], result_type: str) -> Callable[[Col
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(values: pa.Array) -> pa.Array:
+        _release_memory()
         return pa.array((function(value.as_py()) for value in values), arrow_type, size=len(values))
 
     return F.arrow_udf(apply, result_type)
@@ -77,6 +79,7 @@ def text_batches(
         cuts = np.unique([*np.searchsorted(ends, marks), batch.num_rows])
         for start, end in pairwise(cuts):
             yield batch.slice(start, end - start)
+            _release_memory()
 
 
 def valid_text(name: str) -> Column:
@@ -84,6 +87,19 @@ def valid_text(name: str) -> Column:
     return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
 
 
-def document_columns() -> list[Column]:
-    """The two columns that the text operators read; whatever else a table has is ignored."""
-    return [F.col("doc_id").cast("bigint"), valid_text("text")]
+def document_texts(documents: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` that the text operators send to Python; all else is ignored.
+
+    Spark would send up to 64 MB at once, of which both sides hold several copies. Unless the
+    session has chosen a size, it is set to a smaller one here.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+    return documents.select(F.col("doc_id").cast("bigint"), valid_text("text"))
+
+
+def _release_memory() -> None:
+    """Give freed memory back, or a reused worker would keep the peaks of all its operators."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-MEMO_BYTES = 16 << 20
+MEMO_BYTES = 12 << 20
 _CHUNKS_PER_CALL = 2048
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from renown.llm.fuzzy_terms import FuzzyTerms
-from renown.llm.tasks import document_columns, per_value, per_worker, valid_text
+from renown.llm.tasks import document_texts, per_value, per_worker, valid_text
 from renown.operators.groups import top_n
 from renown.operators.joins import lookup
 from renown.sources.scratch import materialize
@@ -71,7 +71,7 @@ class ToxicityModel:
         are ignored, and an empty table gives no rows. Nothing is shuffled.
         """
         hits = self._hits(documents.sparkSession)
-        found = documents.select(*document_columns()).select("doc_id", hits.alias("hits"))
+        found = document_texts(documents).select("doc_id", hits.alias("hits"))
         score = self._probability(F.col("hits"))
         predicted = (score >= threshold).cast("int").alias("predicted")
         return found.select("doc_id", score.alias("score"), predicted, "hits.terms")
@@ -190,7 +190,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     agreed = usable.groupBy("doc_id").agg(F.avg("toxic").alias("share")).where("share IN (0, 1)")
     sample = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    labelled = documents.select(*document_columns()).join(F.broadcast(sample), "doc_id")
+    labelled = document_texts(documents).join(F.broadcast(sample), "doc_id")
     toxic = (F.col("share") == 1).alias("toxic")
     return labelled.groupBy("doc_id", toxic).agg(F.max("text").alias("text"))
 
