@@ -3,74 +3,71 @@
 Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed
 as the first of two array elements. The second holds a hash of the text, which the text itself
 cannot supply, so trailing content is noticed even if it closes the array.
+
+The parsers take a column name or an SQL expression. They are written in SQL, because deeply nested
+lambdas are slow to build from Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from renown.functions.compute_once import bind
-
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def _from_json(text: Column, schema: str) -> Column:
-    return F.from_json(text, schema, _STANDARD_JSON)
-
-
-def _through_variant(text: Column, schema: str) -> Column:
-    return F.try_variant_get(F.try_parse_json(text), "$", schema)
-
-
-def _whole_object(text: Column, fields: str, parse: Callable[[Column, str], Column]) -> Column:
-    seal = F.xxhash64(text)
-    enclosed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-
-    def first_if_sealed(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)["_seal"] == seal, pair[0].dropFields("_seal"))
-
-    return bind(parse(enclosed, f"array<struct<{fields}, _seal bigint>>"), first_if_sealed)
+_FROM_JSON = (
+    "from_json({text}, '{schema}', "
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
+)
+_THROUGH_VARIANT = "try_variant_get(try_parse_json({text}), '$', '{schema}')"
 
 
-def parse_flat_object(text: Column, fields: str) -> Column:
+def parse_flat_object(text: str, fields: str) -> Column:
     """The top-level ``fields`` of a JSON object, or null if the text is not exactly one object.
 
     A string field takes any other value as its compact JSON text. An integer field takes only
     integers; a number in quotes or with a fraction reads as null.
     """
-    return _whole_object(text, fields, _from_json)
+    return F.expr(_whole_object(text, fields, _FROM_JSON, _as_parsed(fields)))
 
 
-def parse_nested_object(text: Column, fields: str) -> Column:
+def parse_nested_object(text: str, fields: str) -> Column:
     """The nested string ``fields`` of a JSON object, or null if the text is not exactly one object.
 
     A part with an unexpected shape reads as null, and its neighbours keep their positions. A
     repeated field counts with its last value. Spark's one-pass parser refuses such a text in most
     sessions, and it is then read one level at a time.
     """
-    stepwise = _level_by_level(text, DataType.fromDDL(fields))
-    return F.coalesce(_whole_object(text, fields, _through_variant), stepwise)
+    at_once = _whole_object(text, fields, _THROUGH_VARIANT, _as_parsed(fields))
+    return F.expr(f"coalesce({at_once}, {_level_by_level(text, DataType.fromDDL(fields))})")
 
 
-def _level_by_level(text: Column, kind: DataType) -> Column:
+def json_object(*fields: Column | str) -> Column:
+    """A JSON object of the given columns, with nulls written out."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def _whole_object(text: str, fields: str, parser: str, result: str) -> str:
+    """``result``, in which the object is ``pair[0]``, if the text is one object and no more."""
+    enclosed = """concat('[', own, ',{"_seal":', string(xxhash64(own)), '}]')"""
+    parsed = parser.format(text=enclosed, schema=f"array<struct<{fields}, _seal bigint>>")
+    checked = f"if(get(pair, 1)._seal = xxhash64(own) AND get(pair, 0) IS NOT NULL, {result}, NULL)"
+    return f"transform(array({text}), own -> transform(array({parsed}), pair -> {checked})[0])[0]"
+
+
+def _level_by_level(text: str, kind: DataType) -> str:
     if isinstance(kind, ArrayType):
-        entries = _from_json(text, "array<string>")
-        return F.transform(entries, lambda entry: _level_by_level(entry, kind.elementType))
+        entries = _FROM_JSON.format(text=text, schema="array<string>")
+        return f"transform({entries}, entry -> {_level_by_level('entry', kind.elementType)})"
     if not isinstance(kind, StructType):
         return text
+    parts = {each.name: _level_by_level(f"pair[0].{each.name}", each.dataType) for each in kind}
+    as_texts = ", ".join(f"{name} string" for name in parts)
+    return _whole_object(text, as_texts, _FROM_JSON, _struct(parts))
 
-    def descend(flat: Column) -> Column:
-        parts = [_level_by_level(flat[each.name], each.dataType).alias(each.name) for each in kind]
-        return F.when(flat.isNotNull(), F.struct(*parts))
 
-    as_texts = ", ".join(f"{name} string" for name in kind.names)
-    return bind(parse_flat_object(text, as_texts), descend)
+def _as_parsed(fields: str) -> str:
+    return _struct({name: f"pair[0].{name}" for name in DataType.fromDDL(fields).names})
 
 
-def json_object(*fields: Column | str) -> Column:
-    """A JSON object of the given columns, with nulls written out."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+def _struct(parts: dict[str, str]) -> str:
+    return "struct({})".format(", ".join(f"{value} AS {name}" for name, value in parts.items()))

@@ -30,16 +30,12 @@ def encode_records(comments: DataFrame, run_id: int) -> DataFrame:
     )
 
 
-def _utf8_text(column: str) -> Column:
-    return F.try_validate_utf8(F.col(column).cast("string"))
-
-
 def decode_keys(records: DataFrame, unnamed_product: str = UNNAMED_PRODUCT) -> DataFrame:
     """Add ``product``, ``run_id`` and ``seq``, which are null unless the key has an integer index.
 
     Old senders give only the index. Their records belong to run 0 of ``unnamed_product``.
     """
-    key = parse_flat_object(_utf8_text("record_key"), KEY_FIELDS)
+    key = parse_flat_object("try_validate_utf8(string(record_key))", KEY_FIELDS)
     usable = F.col("_key.index").isNotNull()
     return with_computed(records, _key=key).select(
         *records.columns,
@@ -51,7 +47,7 @@ def decode_keys(records: DataFrame, unnamed_product: str = UNNAMED_PRODUCT) -> D
 
 def decode_values(records: DataFrame) -> DataFrame:
     """Add the comment's fields, and ``is_readable``: whether the value is a JSON object."""
-    value = parse_flat_object(_utf8_text("record_value"), VALUE_FIELDS)
+    value = parse_flat_object("try_validate_utf8(string(record_value))", VALUE_FIELDS)
     return with_computed(records, _value=value).select(
         *records.columns, "_value.*", F.col("_value").isNotNull().alias("is_readable")
     )

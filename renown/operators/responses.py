@@ -31,7 +31,7 @@ def current_searches(responses: DataFrame) -> DataFrame:
 
     ``video_ids`` is null if the body has no readable list of entries.
     """
-    body = parse_nested_object(F.col("body"), SEARCH_FIELDS)
+    body = parse_nested_object("body", SEARCH_FIELDS)
     parsed = responses.withColumn("video_ids", body["items"]["id"]["videoId"]).drop("body")
     return newest(parsed, ["product", "country"], ["fetched_at", "response_id"])
 
@@ -56,7 +56,7 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
 
     They are null if the call failed or the body has no readable list of entries.
     """
-    body = parse_nested_object(F.when(F.col("error").isNull(), F.col("body")), PAGE_FIELDS)
+    body = parse_nested_object("if(error IS NULL, body, NULL)", PAGE_FIELDS)
     return fetches.withColumn("body", body).select(
         *[name for name in fetches.columns if name != "body"],
         F.col("body.nextPageToken").alias("next_token"),

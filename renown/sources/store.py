@@ -14,7 +14,7 @@ from renown.operators.requests import for_products
 from renown.schemas import TABLE_SCHEMAS
 from renown.sources.tables import product_table
 from renown.sources.topic import reject_table
-from renown.sources.versioned import Folder, VersionedTable
+from renown.sources.versioned import Folder, Layout, VersionedTable
 
 COMMENT_COLUMNS = ("product", "seq", "text", "country", "updated_at", "sentiment")
 ORIGIN_COLUMNS = ("run_id", "partition_no", "record_offset")
@@ -64,7 +64,7 @@ class ProductStore(VersionedTable):
         """
         layout = self._layout_around(products)
         adopted = self._adopted_rows(layout).select("product", F.lit(None), F.lit(True))
-        listed = self._listed_runs([*layout.settled, *layout.upserts]).union(adopted.distinct())
+        listed = self._listed_runs(layout.own_folders()).union(adopted.distinct())
         latest = F.max(F.struct("run_id", "has_rows")).alias("run")
         by_product = for_products(listed, products).groupBy("product")
         return by_product.agg(latest).select("product", "run.*")
@@ -95,11 +95,12 @@ class ProductStore(VersionedTable):
         if products is not None:
             emptied = products.select(*{"product", "run_id"}.intersection(products.columns))
             rows = rows.union(self._typed(emptied.distinct()))
-        layout = self.layout()
-        listed = self._listed_runs([*layout.settled, *layout.upserts]).dropna()
-        stored = listed.groupBy("product").agg(F.max("run_id").alias("stored_run"))
-        is_outdated = (F.col("run_id") < F.col("stored_run")).eqNullSafe(True)
-        super().replace(lookup(rows, stored, ["product"], "left").where(~is_outdated))
+        if folders := self.layout().own_folders():
+            by_product = self._listed_runs(folders).groupBy("product")
+            stored = by_product.agg(F.max("run_id").alias("stored_run"))
+            compared = lookup(rows, stored, ["product"], "left")
+            rows = compared.where("(run_id < stored_run) IS NOT TRUE")
+        super().replace(rows)
 
     def rewrite(self, comments: DataFrame) -> None:
         """Make ``comments`` all that the store holds, but remember the runs that were empty."""
@@ -122,14 +123,14 @@ class ProductStore(VersionedTable):
     def _together(self) -> list[Column | str]:
         return ["product", F.shiftright("seq", _SLICE_BITS)]
 
-    def _write(self, rows: DataFrame, buckets: int) -> list[Folder]:
-        written = super()._write(rows, buckets)
-        if written:
-            by_run = self._scan(written, "rows", _SCHEMA).groupBy("product", "run_id")
-            runs = by_run.agg((F.count("seq") > 0).alias("has_rows"), self._bucket(buckets))
-            writer = runs.hint("rebalance", "bucket").write.partitionBy("bucket")
-            writer.parquet(self.versions.folder("runs", written[0][1]))
-        return written
+    def _commit(self, layout: Layout) -> None:
+        """List the runs of the new folders before they count."""
+        if new := set(layout.own_folders()).difference(self.layout().own_folders()):
+            by_run = self._scan(list(new), "rows", _SCHEMA).groupBy("version", "product", "run_id")
+            runs = by_run.agg((F.count("seq") > 0).alias("has_rows"), self._bucket(layout.buckets))
+            writer = runs.hint("rebalance", "bucket").write.partitionBy("version", "bucket")
+            writer.mode("append").parquet(f"{self.versions.path}/runs")
+        super()._commit(layout)
 
     def _keys(self, folders: Sequence[Folder]) -> DataFrame:
         return self._listed_runs(folders).select("product").distinct()

@@ -74,8 +74,7 @@ def stream_table(
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which Spark recognizes as such and leaves out of joins and unions."""
-    row = F.lit(None).cast(f"struct<{schema}>").alias("row")
-    return spark.range(0).select(row).select("row.*").limit(0)
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

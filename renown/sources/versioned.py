@@ -17,6 +17,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from renown.operators.groups import newest
 from renown.operators.joins import lookup
@@ -78,6 +79,11 @@ class Layout(NamedTuple):
     upserts: Sequence[Folder] = ()
     adopted: str | None = None
 
+    def own_folders(self) -> list[Folder]:
+        """All folders but the adopted ones."""
+        folders = (*self.settled, *self.upserts)
+        return [(bucket, version) for bucket, version in folders if version != _ADOPTED]
+
     def only(self, buckets: Collection[int]) -> Layout:
         """The part of the table in these buckets."""
         return self._replace(
@@ -112,7 +118,10 @@ class VersionedTable:
         self.versions = Versions(spark, path.rstrip("/"))
         self.key = list(key)
         self._schema = schema
-        self._fields = empty_table(spark, schema).schema.fields
+        self._casts = [
+            f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
+            for field in DataType.fromDDL(schema)
+        ]
         self._merge = merge or (lambda rows: newest(rows, key, ["version"]))
         self._buckets = buckets
 
@@ -149,13 +158,14 @@ class VersionedTable:
         """
         layout = self.layout()
         written = self._write(rows, layout.buckets)
-        touched, replaced = {bucket for bucket, _ in written}, self._keys(written)
+        touched = {bucket for bucket, _ in written}
+        replaced = self._scan(written, "rows", self._schema).select(*self.key)
         if keys is not None:
             touched |= self._buckets_of(keys, layout.buckets)
-            replaced = replaced.union(keys.select(*self.key)).distinct()
+            replaced = replaced.union(keys.select(*self.key))
         earlier = layout.only(touched)
         if earlier.settled or earlier.upserts:
-            others = lookup(self._current(earlier), replaced, self.key, "left_anti")
+            others = lookup(self._current(earlier), replaced.distinct(), self.key, "left_anti")
             written += self._write(others, layout.buckets)
         self._commit(layout.rewritten(touched, written))
 
@@ -222,7 +232,7 @@ class VersionedTable:
         return sizes
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._fields])
+        return rows.selectExpr(*self._casts)
 
     def _together(self) -> list[Column | str]:
         """What the rows have in common that one task writes side by side."""

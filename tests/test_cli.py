@@ -53,10 +53,10 @@ def test_from_review_files_and_saved_pages_to_the_dashboard(spark, run, small_di
 def test_one_product_is_put_on_the_dashboard_and_shown(spark, odd_dir, tmp_path, capsys):
     inputs, output = ["--tables", odd_dir, "--store", f"{tmp_path}/store"], f"{tmp_path}/dashboard"
     main(["import-store", *inputs])
-    main(["dashboard", *inputs, "--output", output, "--product", "kettle"])
-    assert [row.product for row in Dashboard.read(spark, output).summary().collect()] == ["kettle"]
+    main(["dashboard", *inputs, "--output", output, "--product", "Blue Kettle"])
+    assert [row[0] for row in Dashboard.read(spark, output).summary().collect()] == ["Blue Kettle"]
     capsys.readouterr()
-    main(["show", "kettle", "--dashboard", output, "--country", "France"])
+    main(["show", "Blue Kettle", "--dashboard", output, "--country", "France"])
     shown = capsys.readouterr().out
     assert all(f"{panel}|" in shown for panel in ("totals", "countries", "donut", "map", "cloud"))
 

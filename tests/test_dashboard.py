@@ -46,7 +46,7 @@ def test_the_tables_match_the_reports_and_a_rerun_replaces_them(spark, odd_dir,
 def test_an_update_equals_a_full_build_and_leaves_other_buckets(spark, odd_dir, lookups, tmp_path):
     store, path = scratch_store(spark, odd_dir), str(tmp_path / "updated")
     before = set(build_dashboard(store.read(), *lookups, path).rows.inputFiles())
-    changed = product_table(spark, ["lamp", "kettle", "unknown"])
+    changed = product_table(spark, ["lamp", "Blue Kettle", "unknown"])
     store.replace(make_table(spark, "stored_comments", LAMP), changed)
     for _ in range(2):
         updated = update_dashboard(store, changed, *lookups, path)

@@ -26,7 +26,7 @@ def damaged(document: str) -> list[str]:
     gapped = [document[:at] + document[at + 1 :] for at in positions]
     spoiled = [document[:at] + extra + document[at:] for at in positions for extra in '",}]x']
     tails = [",{}] junk", "] junk", ',{"_seal": 0}] junk', ",{}", " {}", " \n"]
-    return cut + gapped + spoiled + [document + tail for tail in tails]
+    return cut + gapped + spoiled + [document + tail for tail in tails] + ["null", "[]", "7"]
 
 
 def as_object(document: str) -> dict | None:
