@@ -8,6 +8,7 @@ import corpus_pipeline
 from renown.sources.scratch import materialize
 from renown.sources.tables import table_path
 from tests.llm.corpus import documents, frame, odd_documents, prose
+from tests.support import assert_rows
 
 ITEM = prose(500, 30)
 CLEAN = [(n, prose(n, 60)) for n in range(80)]
@@ -41,8 +42,8 @@ def test_each_filter_removes_its_own_kind_and_keeps_the_columns(spark, folder):
 
 
 def test_what_is_left_is_packed_once(spark, folder):
-    firsts = corpus_pipeline.run(spark, folder).where("start = 0").collect()
-    assert sorted(row.doc_id for row in firsts) == [*range(80), 900, 903, 904, 905]
+    firsts = corpus_pipeline.run(spark, folder).where("start = 0").select("doc_id")
+    assert_rows(firsts, [(doc_id,) for doc_id in [*range(80), 900, 903, 904, 905, None, None]])
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
