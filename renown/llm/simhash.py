@@ -117,8 +117,9 @@ def _close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     flips = F.explode(F.lit(_flip_masks((max_distance + 1) // 2))).alias("flips")
     # A fixed width keeps Spark from merging the few bytes that are about to be multiplied.
     tasks = shuffle_width(fingerprints.sparkSession)
-    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
-    variants = distinct.select("fingerprint", flips).select(
+    distinct = fingerprints.select("fingerprint").distinct()
+    spread = distinct.repartition(tasks, F.hash("fingerprint"))
+    variants = spread.select("fingerprint", flips).select(
         F.col("fingerprint").bitwiseXOR(F.col("flips")).alias("variant"), "flips"
     )
     nearest_first = Window.partitionBy("variant").orderBy(F.bit_count("flips"), "flips")
