@@ -21,6 +21,12 @@ _ASCII_WORD = re.compile(r"[^ \t\n\f\r]+")
 _WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
     map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{600})0*([0-9]{1,8})[0-9]*")
+
+
+def shorten_references(html: str) -> str:
+    """Respell character references with more digits than Python converts, keeping their meaning."""
+    return _ENDLESS_REFERENCE.sub(r"&#\1", html)
 
 
 @dataclass(frozen=True)
@@ -68,7 +74,7 @@ class ShopPage(HTMLParser):
         self._category_box: _Element | None = None
         self._open: list[_Element] = []
         self._open_depths: dict[str, list[int]] = defaultdict(lambda: [-1])
-        self.feed(html)
+        self.feed(shorten_references(html))
         # What is left from a "<" on is a tag or comment that was cut off.
         if not self.rawdata.startswith("<"):
             self.close()

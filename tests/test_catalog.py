@@ -158,6 +158,11 @@ def test_titles_in_untidy_markup(html, titles):
     assert [entry["title"] for entry in ShopPage(html).titles()] == titles
 
 
+def test_character_references_may_have_any_number_of_digits():
+    page = ShopPage(grid_title(f"&#{'0' * 5_000}65;&#{'1' * 5_000};"))
+    assert [entry["title"] for entry in page.titles()] == ["A\N{REPLACEMENT CHARACTER}"]
+
+
 def test_only_the_first_category_box_counts():
     page = ShopPage(category_box(["\n&nbsp; A\t B "]) + category_box(["C"]))
     assert page.categories() == ["All", "  A B"]
