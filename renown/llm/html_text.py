@@ -2,7 +2,7 @@
 
 Paragraphs are set apart by a blank line and other blocks by a line break. List items get bullets or
 numbers and hanging indents, table cells are padded into columns, and preformatted text keeps its
-spacing. Visibility follows tags, attributes and inline styles; style sheets are not applied.
+spacing. Visibility follows tags, attributes, inline styles and the page's own style sheets.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from renown.llm.html_styles import Styles
 from renown.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, METADATA, Element, parse_html, tags
 from renown.llm.tasks import per_value, valid_text
 from renown.llm.text_layout import Flow, Grid
@@ -22,10 +23,10 @@ UNSEEN = METADATA | tags("audio canvas datalist defs desc head iframe noembed rp
 SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table xmp")
 PREFORMATTED = tags("pre textarea xmp")
 _ON_OWN_LINE = BLOCKS | tags("caption option")
+_BLOCK_DISPLAYS = ("block", "flex", "flow-root", "grid", "list-item", "table", "table-row")
 # Each table copies the text inside it, so the cells of deeper ones just follow each other.
 MAX_NESTED_TABLES = 8
 
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -33,6 +34,7 @@ class _Context(NamedTuple):
     """What an element inherits: where its text goes, how it shows, and its list and table."""
 
     flow: Flow
+    styles: Styles
     visible: bool = True
     preformatted: bool = False
     markers: _Markers | None = None
@@ -65,9 +67,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def visible_text(html: str | None) -> str:
     """The text that one page shows."""
+    root, sheets = parse_html(html or "")
     page = Flow()
     # Elements in progress are suspended generators, so deep nesting needs no deep call stack.
-    in_progress = [_render(parse_html(html or ""), _Context(page))]
+    in_progress = [_render(root, _Context(page, Styles(sheets)))]
     while in_progress:
         if child := next(in_progress[-1], None):
             in_progress.append(_render(*child))
@@ -78,12 +81,13 @@ def visible_text(html: str | None) -> str:
 
 def _render(element: Element, outer: _Context) -> Iterator[tuple[Element, _Context]]:
     """Write an element, pausing at each child element for the caller to render it."""
-    inner = _styled(element, outer)
-    if inner is None:
+    style = outer.styles.of(element)
+    if not _takes_room(element, style):
         return
-    tag, flow = element.tag, outer.flow
+    tag, flow, inner = element.tag, outer.flow, _styled(element, style, outer)
     is_nested_list = tag in LISTS and outer.markers is not None
-    breaks = 2 if tag in SPACED and not is_nested_list else int(tag in _ON_OWN_LINE)
+    is_block = tag in _ON_OWN_LINE or style.get("display") in _BLOCK_DISPLAYS
+    breaks = 2 if tag in SPACED and not is_nested_list else int(is_block)
     flow.separate(breaks)
     lead = None
     if tag == "br":
@@ -119,21 +123,20 @@ def _render(element: Element, outer: _Context) -> Iterator[tuple[Element, _Conte
     flow.separate(breaks)
 
 
-def _styled(element: Element, context: _Context) -> _Context | None:
-    """The context inside an element, or None if it takes no room on the page."""
+def _takes_room(element: Element, style: dict[str, str]) -> bool:
     tag, attributes = element.tag, element.attributes
     if tag in UNSEEN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
-        return None
-    if tag in PREFORMATTED:
-        context = context._replace(preformatted=True)
-    if not attributes.get("style"):
-        return context
-    style = dict(_DECLARATION.findall(attributes["style"].lower()))
+        return False
+    return style.get("display") != "none"
+
+
+def _styled(element: Element, style: dict[str, str], context: _Context) -> _Context:
+    """The context inside an element."""
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         context = context._replace(visible=style["visibility"] == "visible")
     if "white-space" in style:
-        context = context._replace(preformatted=style["white-space"].startswith("pre"))
-    return None if style.get("display") == "none" else context
+        return context._replace(preformatted=style["white-space"].startswith("pre"))
+    return context._replace(preformatted=True) if element.tag in PREFORMATTED else context
 
 
 def _shown_children(element: Element) -> list[Element | str]:

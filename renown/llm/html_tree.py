@@ -13,6 +13,8 @@ from html import unescape
 from html.parser import HTMLParser
 from itertools import chain
 
+from renown.functions.markup import shorten_references
+
 
 def tags(names: str) -> frozenset[str]:
     """A set of tag names."""
@@ -63,13 +65,16 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
 
 
-def parse_html(html: str) -> Element:
-    """The tree of a page. Any text gives one; a tag or comment that is cut off is dropped."""
+def parse_html(html: str) -> tuple[Element, list[Element]]:
+    """The tree of a page, and those of its ``style`` elements that are in force.
+
+    Any text gives a tree; a tag or comment that is cut off is dropped.
+    """
     builder = _TreeBuilder()
-    builder.feed(html.replace("\r\n", "\n").replace("\0", ""))
+    builder.feed(shorten_references(html.replace("\r\n", "\n").replace("\0", "")))
     if not (builder.rawdata.startswith("<") and builder.rawdata[1:]):
         builder.close()
-    return builder.root
+    return builder.root, builder.sheets
 
 
 class _TreeBuilder(HTMLParser):
@@ -78,6 +83,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.root = Element("html")
+        self.sheets: list[Element] = []
         self._open = [self.root]
         # For each tag and each group of tags, the depths at which one is open.
         self._depths: dict[str | frozenset, list[int]] = defaultdict(lambda: [0])
@@ -96,6 +102,8 @@ class _TreeBuilder(HTMLParser):
         if tag in CELLS and self._depths["tr"][-1] < self._depths["table"][-1]:
             self._add(Element("tr"))
         self._add(Element(tag, dict(reversed(attrs))))
+        if tag == "style" and not (self._depths["noscript"][-1] or self._depths["template"][-1]):
+            self.sheets.append(self._open[-1])
 
     def handle_startendtag(self, tag: str, attrs: Iterable[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

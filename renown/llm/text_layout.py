@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from itertools import zip_longest
 from typing import NamedTuple
+from unicodedata import combining, east_asian_width
 
 COLUMN_GAP = 2
 # Indents and padding stop growing here, so that a hostile page cannot blow up into blanks.
@@ -107,15 +108,23 @@ class Grid:
         for row in self._rows:
             filled = [cell for cell in row if lines[cell] != [""]]
             for pieces in zip_longest(*(lines[cell] for cell in filled)):
-                line = ""
+                parts, used = [], 0
                 for cell, piece in zip(filled, pieces):
                     if piece:
-                        gap = max(starts[cell.first_column] - len(line), COLUMN_GAP * bool(line))
-                        line += " " * gap + piece
-                written.append(line)
+                        gap = max(starts[cell.first_column] - used, COLUMN_GAP * bool(parts))
+                        parts.append(" " * gap + piece)
+                        used += gap + _width(piece)
+                written.append("".join(parts))
         return "\n".join(written)
 
 
+def _width(line: str) -> int:
+    """The places that a line takes: two for an East Asian character, none for a combining mark."""
+    if line.isascii():
+        return len(line)
+    return sum(1 + (east_asian_width(char) in ("W", "F")) for char in line if not combining(char))
+
+
 def _column_starts(lines: dict[_Cell, list[str]]) -> dict[int, int]:
     """The character at which each column starts: just past every cell that ends before it."""
     ending_at = defaultdict(list)
@@ -124,7 +133,7 @@ def _column_starts(lines: dict[_Cell, list[str]]) -> dict[int, int]:
     starts, edge = {}, 0
     for column in sorted({cell.first_column for cell in lines} | set(ending_at)):
         for cell in ending_at[column]:
-            if width := min(max(map(len, lines[cell])), MAX_CELL_WIDTH):
+            if width := min(max(map(_width, lines[cell])), MAX_CELL_WIDTH):
                 edge = max(edge, starts[cell.first_column] + width + COLUMN_GAP)
         starts[column] = min(edge, MAX_LINE_WIDTH)
     return starts

@@ -30,6 +30,8 @@ MARKUP = [form.format(tag) for tag in SHOWN_TAGS.split() for form in ("<{}>", "<
         ("<blockquote>a<br>b</blockquote><dl><dt>c<dd>d<dt>e", "    a\n    b\n\nc\n    d\ne"),
         ("<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e", "* a\n  9. b\n  10. c\n      d\n* e"),
         ("<ol><li>a<li hidden>b<li><p>c<li value=7>d", "1. a\n\n2. c\n\n7. d"),
+        ("<style>i{display:block}</style><i>a</i><i>b</i>c<b>d</b>", "a\nb\ncd"),
+        ("<style>nav i{display:block;white-space:pre}</style>a<i>b  c</i>", "ab c"),
         ("<select><option>a<optgroup><option>b</select>", "a\nb"),
     ],
 )
@@ -45,6 +47,7 @@ def test_blocks_and_lists(page, text):
         ("<td rowspan=2>aa<td>b<tr><td>c<tr><td>d", "aa  b\n    c\nd"),
         ("<td>a<br>bbb<td>c<tr><td><td>d", "a    c\nbbb\n     d"),
         ("<td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f", "a  b   c  f\n   dd  e"),
+        ("<td>日本語<td>b<tr><td>cafe\u0301<td>c", "日本語  b\ncafe\u0301    c"),
         ("stray<tr hidden><td>a<tr><td><b>b<td>c</div>d", "stray\nb  cd"),
     ],
 )
@@ -75,6 +78,42 @@ def test_only_what_a_browser_shows_is_kept(page):
     assert visible_text(page) == "yes"
 
 
+@pytest.mark.parametrize(
+    ("sheet", "text"),
+    [
+        (".a { display: none }", "2 3"),
+        ("/* } */ @import 'x'; I, #c { visibility: hidden }", "2"),
+        ("b.a, .A, #d, { display: none }", "1 2 3"),
+        (".b { display: none } .a { display: inline }", "1 3"),
+        (".a { display: inline } .b { display: none }", "3"),
+        ("i.a { display: inline } .b { display: none }", "1 3"),
+        ("u { display: none }", "1 2 3"),
+        ("u { display: none !important; display: inline }", "1 2"),
+        ("@media print { .a { display: none } } b { display: none", "1 3"),
+        (".shut .a, b:hover { display: none }", "1 2 3"),
+        (".b { display: none } .open > .a { display: block }", "1 3"),
+        (".b { display: none } nav i { display: block }", "3"),
+        ("body { display: none }", "1 2 3"),
+    ],
+)
+def test_style_sheets_hide_only_what_they_surely_hide(sheet, text):
+    body = "<body><i class='a b'>1</i> <b class=b>2</b> <u id=c style='display:inline'>3</u>"
+    assert visible_text(f"<style>{sheet}</style>{body}") == text
+    assert visible_text(f"{body}<style>{sheet}</style>") == text
+    assert visible_text(f"<style media=print>{sheet}</style>{body}") == "1 2 3"
+    assert visible_text(f"<noscript><style>{sheet}</style></noscript>{body}") == "1 2 3"
+
+
+@given(st.lists(st.sampled_from([*"{};:,.#*> ", "/*", "*/", "@media", "b", "display:block"])))
+def test_no_broken_style_sheet_loses_text(pieces):
+    assert visible_text(f"<style>{''.join(pieces)}</style><b class id>x") == "x"
+
+
+def test_character_references_may_have_any_number_of_digits():
+    references = f"&#{'0' * 5_000}65;&#{'1' * 5_000};"
+    assert visible_text(f"<a href='{references}'>{references}") == "A\N{REPLACEMENT CHARACTER}"
+
+
 @settings(max_examples=400, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from(MARKUP) | st.just("x"), max_size=40))
 def test_no_tag_soup_loses_visible_text(pieces):
