@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 
 from renown.llm.alignment import MATCH, local_alignment
 from renown.llm.bloom import bloom_filter
-from renown.llm.tasks import document_texts, text_batches, valid_text
+from renown.llm.tasks import document_texts, text_batches, text_hash, valid_text
 from renown.llm.words import Words
 from renown.operators.joins import lookup
 from renown.session import shuffle_width
 from renown.sources.scratch import materialize
 
 _ITEMS = "item_id bigint, item_words array<bigint>, ngrams array<bigint>"
-_PASSAGES = "doc_id bigint, first_word bigint, words array<bigint>, seeds array<bigint>"
+_PASSAGES = (
+    "doc_id bigint, text_hash bigint, first_word bigint, words array<bigint>, seeds array<bigint>"
+)
 _ALIGNED = "struct<score: bigint, start: bigint, end: bigint>"
 
 
@@ -62,6 +64,21 @@ class Decontaminator:
         words under their smallest id. Other columns are ignored. If either table is empty, so is
         the result.
         """
+        return self._copies(self._seeded_pairs(documents, benchmark), ["doc_id"])
+
+    def drop_contaminated(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+        """The rows, with all their columns, whose own text holds no copy of an item.
+
+        A clean text stays even if it shares its id with a contaminated one, or both have none.
+        """
+        identity = ["doc_id", "text_hash"]
+        copies = self._copies(self._seeded_pairs(documents, benchmark), identity)
+        found = materialize(copies.select(*identity).distinct(), "contaminated")
+        same_id = documents["doc_id"].eqNullSafe(found["doc_id"])
+        return documents.join(found, same_id & (text_hash() == found["text_hash"]), "left_anti")
+
+    def _seeded_pairs(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+        """Each passage of a document with each item that it shares a seed with."""
         documents = document_texts(documents)
         items = materialize(self._items(benchmark), "benchmark-items")
         seeds = materialize(self._rare_seeds(items, documents), "benchmark-seeds")
@@ -73,18 +90,11 @@ class Decontaminator:
 
         hits = passages.select("passage", F.explode("seeds").alias("seed"))
         candidates = lookup(hits, seeds, ["seed"]).select("passage", "item").distinct()
-        pairs = (
+        return (
             lookup(candidates, items.drop("ngrams"), ["item"])
             .repartition(shuffle_width(documents.sparkSession), "passage")
             .join(passages.drop("seeds"), "passage")
         )
-        return self._copies(pairs)
-
-    def drop_contaminated(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows, with all their columns, whose ``doc_id`` is not reported by ``find``."""
-        reported = self.find(documents, benchmark).select("doc_id").distinct()
-        found = materialize(reported, "contaminated")
-        return documents.join(found, documents["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
 
     def _items(self, benchmark: DataFrame) -> DataFrame:
         """Each different ``item``, with the hashes of its words and of its n-grams."""
@@ -146,11 +156,11 @@ class Decontaminator:
                 keys = words.ngram_keys(self.seed_words).view(np.int64)
                 hits = np.flatnonzero(may_be_seed(keys) & words.ends_ngram(self.seed_words))
                 if len(hits):
-                    yield _passages_around(hits, keys, words, batch["doc_id"], reach)
+                    yield _passages_around(hits, keys, words, batch, reach)
 
-        return documents.mapInArrow(cut, _PASSAGES)
+        return documents.select("*", text_hash()).mapInArrow(cut, _PASSAGES)
 
-    def _copies(self, pairs: DataFrame) -> DataFrame:
+    def _copies(self, pairs: DataFrame, identity: list[str]) -> DataFrame:
         """Align each passage with its item, and keep a document's best if it is good enough."""
         aligned = pairs.withColumn("at", F.arrow_udf(_align, _ALIGNED)("item_words", "words"))
         best_first = F.struct(
@@ -158,13 +168,13 @@ class Decontaminator:
             (F.col("first_word") + F.col("at.start")).alias("start_word"),
             (F.col("first_word") + F.col("at.end")).alias("end_word"),
         )
-        pair = ["doc_id", "item", "item_id", F.size("item_words").alias("length")]
+        pair = [*identity, "item", "item_id", F.size("item_words").alias("length")]
         best = aligned.groupBy(*pair).agg(F.min(best_first).alias("best"))
         score, length = -F.col("best.negated_score"), F.col("length")
         wanted = F.greatest(self.min_similarity * length, F.lit(self.min_words))
         needed = F.least(wanted, F.lit(self.enough_words), length)
         return best.where(score >= MATCH * needed).select(
-            "doc_id",
+            *identity,
             "item_id",
             score.alias("score"),
             (score / (MATCH * length)).alias("similarity"),
@@ -193,7 +203,7 @@ def _word_bits(wanted: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _passages_around(
-    hits: np.ndarray, keys: np.ndarray, words: Words, doc_ids: pa.Array, reach: int
+    hits: np.ndarray, keys: np.ndarray, words: Words, batch: pa.RecordBatch, reach: int
 ) -> pa.RecordBatch:
     texts = np.searchsorted(words.offsets, hits, side="right") - 1
     stretches = hits - (hits - words.offsets[texts]) % (2 * reach)
@@ -203,7 +213,8 @@ def _passages_around(
     ends = np.minimum([group[-1] + reach for group in groups], words.offsets[texts + 1])
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(texts),
+            "doc_id": batch["doc_id"].take(texts),
+            "text_hash": batch["text_hash"].take(texts),
             "first_word": starts - words.offsets[texts],
             "words": [words.hashes[start:end].view(np.int64) for start, end in zip(starts, ends)],
             "seeds": [np.unique(keys[group]) for group in groups],

@@ -13,11 +13,12 @@ from itertools import combinations, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renown.llm.components import component_roots
-from renown.llm.tasks import document_texts, per_value
+from renown.llm.tasks import document_texts, per_value, text_hash
+from renown.operators.groups import top_n
 from renown.operators.joins import lookup
 from renown.session import shuffle_width
 from renown.sources.scratch import materialize
@@ -57,11 +58,7 @@ def near_duplicate_groups(
     Null and empty texts have fingerprint 0 and so form a group. Long texts are read whole.
     Other columns are ignored; ``group_fingerprints`` says how odd ids are treated.
     """
-    fingerprint = per_value(partial(simhash, shingle_words=shingle_words), "bigint")
-    fingerprints = document_texts(documents).select(
-        "doc_id", fingerprint(F.col("text").cast("binary")).alias("fingerprint")
-    )
-    return group_fingerprints(materialize(fingerprints, "fingerprints"), max_distance)
+    return group_fingerprints(_fingerprints(documents, shingle_words), max_distance)
 
 
 def group_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -71,15 +68,9 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
     ones too, and an empty table gives no rows. A row without an id links like any other, and a
     group made only of such rows has a null ``component_id``.
     """
-    if not 0 <= max_distance <= LARGEST_DISTANCE:
-        raise ValueError(f"max_distance must be between 0 and {LARGEST_DISTANCE}")
     fingerprints = fingerprints.select("doc_id", "fingerprint")
-    distinct = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = component_roots(_close_pairs(fingerprints, max_distance))
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = _rooted(fingerprints, F.col("doc_id"), max_distance)
+    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = lookup(rooted, names, ["root"]).select("fingerprint", "component_id")
     grouped = lookup(fingerprints, named, ["fingerprint"])
     return grouped.select("doc_id", "fingerprint", "component_id")
@@ -88,18 +79,41 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group, with all its columns.
+    """Keep one row of each group, that with the smallest ``doc_id``, with all its columns.
 
-    One row stays for each such id, the first by text. Rows without an id cannot be told apart
-    and all stay.
+    Different texts under one id are different documents, and a tie between them is settled by
+    their hash. A repeated row stays once. Rows without an id all stay.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    kept = rows.join(keepers, "doc_id", "left_semi").withColumn("place", place)
-    unidentified = documents.where(F.col("doc_id").isNull())
-    return kept.where(F.col("place") == 1).select("row.*").union(unidentified)
+    identity = ["doc_id", "text_hash"]
+    has_id = F.col("doc_id").isNotNull()
+    fingerprints = _fingerprints(documents, shingle_words, text_hash())
+    rooted = _rooted(fingerprints, F.when(has_id, F.struct(*identity)), max_distance)
+    keepers = rooted.groupBy("root").agg(F.min("least").alias("keeper")).select("keeper.*")
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    rows = documents.where(has_id).select(doc_id, text_hash(), F.struct("*").alias("row"))
+    # Each task folds its repeated rows first, and the join then needs no shuffle of its own.
+    other_columns = F.col("row").dropFields("text").cast("string")
+    kept = top_n(rows, identity, [other_columns], 1, "place").join(keepers, identity)
+    return kept.select("row.*").union(documents.where(~has_id))
+
+
+def _fingerprints(documents: DataFrame, shingle_words: int, *further: Column) -> DataFrame:
+    """A written table of each row's ``doc_id``, ``fingerprint`` and ``further`` columns."""
+    of_bytes = per_value(partial(simhash, shingle_words=shingle_words), "bigint")
+    fingerprint = of_bytes(F.col("text").cast("binary")).alias("fingerprint")
+    rows = document_texts(documents).select("doc_id", fingerprint, *further)
+    return materialize(rows, "fingerprints")
+
+
+def _rooted(fingerprints: DataFrame, label: Column, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint``, with its rows' ``least`` label and its group's ``root``."""
+    if not 0 <= max_distance <= LARGEST_DISTANCE:
+        raise ValueError(f"max_distance must be between 0 and {LARGEST_DISTANCE}")
+    distinct = fingerprints.groupBy("fingerprint").agg(F.min(label).alias("least"))
+    roots = component_roots(_close_pairs(fingerprints, max_distance))
+    return distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
+    )
 
 
 def _flip_masks(radius: int) -> np.ndarray:

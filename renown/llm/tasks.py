@@ -87,6 +87,11 @@ def valid_text(name: str) -> Column:
     return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
 
 
+def text_hash() -> Column:
+    """A hash of ``text``, which tells apart the different texts that share an id or have none."""
+    return F.xxhash64(valid_text("text")).alias("text_hash")
+
+
 def document_texts(documents: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` that the text operators send to Python; all else is ignored.
 

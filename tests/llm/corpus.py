@@ -14,7 +14,8 @@ from pyspark.sql.types import DataType
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "asks bigrams block cell component_id fingerprint hits host ids item length licence passage "
-    "path place position prefix rank row row_id rule score seed share start toxic verdict words"
+    "path place position prefix rank row row_id rule score seed share start text_hash toxic "
+    "verdict words"
 ).split()
 
 

@@ -86,6 +86,14 @@ def test_odd_rows(spark):
     assert_rows(kept, documents(spark, clean).collect())
 
 
+def test_a_clean_text_is_not_dropped_for_sharing_an_id(spark):
+    item = prose(100, 20)
+    clean = [(1, prose(1, 30)), (1, None), (None, prose(2, 30))]
+    table = documents(spark, [*clean, (1, item), (None, item)])
+    kept = Decontaminator().drop_contaminated(table, benchmark(spark, [(1, item)]))
+    assert_rows(kept, documents(spark, clean).collect())
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b c")]), ([(1, "a b c")], [])])
 def test_an_empty_table_gives_no_copies(spark, rows, items):
     assert Decontaminator().find(documents(spark, rows), benchmark(spark, items)).isEmpty()

@@ -20,8 +20,9 @@ from renown.llm.simhash import (
     near_duplicate_groups,
     simhash,
 )
+from renown.sources.scratch import materialize
 from tests.llm.corpus import documents, frame, odd_documents, prose
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, final_plan, session_settings, table_rows
 
 
 def unsigned_fingerprint(text: str | None) -> int:
@@ -90,6 +91,22 @@ def test_odd_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_texts_that_share_an_id_are_kept_or_dropped_one_by_one(spark):
+    first, second, third = sorted(prose(seed, 40) for seed in range(3))
+    kept = [(1, first), (2, second), (2, third)]
+    table = documents(spark, [*kept, (2, first), (2, third), (3, second)])
+    assert_rows(drop_near_duplicates(table), documents(spark, kept).collect())
+    assert drop_near_duplicates(documents(spark, [(1, first), (1, first.upper())])).count() == 1
+
+
+def test_a_mass_of_repeated_rows_is_folded_before_texts_are_shuffled(spark):
+    table = spark.range(5_000).selectExpr("1L AS doc_id", "'a b c' AS text", "map(1, id) AS tags")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(materialize(table))
+        assert [tuple(row) for row in kept.collect()] == [(1, "a b c", {1: 0})]
+        assert "row_number(), 1, Partial" in final_plan(kept)
+
+
 def test_the_query_groups_every_document(spark, small_dir):
     rows = table_rows(small_dir, "documents")
     fingerprints = {row["doc_id"]: unsigned_fingerprint(row["text"]) for row in rows}
