@@ -27,7 +27,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop all rows of each id that holds an item of ``benchmark``. Null texts hold none."""
+    """Drop the rows whose text holds an item of ``benchmark``. Null texts hold none."""
     return Decontaminator().drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
