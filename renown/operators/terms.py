@@ -90,12 +90,15 @@ def likelihood_ratio(together: Column, first: Column, second: Column, total: Col
     return F.when(F.least(*[seen for seen, _, _ in cells]) >= 0, 2 * sum(terms))
 
 
-def _possible_phrases(pairs: DataFrame, terms: DataFrame, threshold: float) -> DataFrame:
-    """Add the product's ``word_total`` to its pairs, and drop those that cannot be phrases.
+def _phrase_candidates(
+    pairs: DataFrame, terms: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs that could be phrases and the terms that could be in one, with ``word_total``.
 
     Among N words, a pair seen k times scores at most 2k(ln(N/k) + 1) for being more common than
     chance. For being rarer than chance it scores at most 2N(m/(N - m))^2, where m is the count
-    of its more frequent word. So only pairs that recur or hold a very common word remain.
+    of its more frequent word. So only pairs that recur or hold a very common word remain, and a
+    word occurs at least as often as its pair.
     """
     total, count = F.col("word_total"), F.col("frequency")
 
@@ -114,18 +117,22 @@ def _possible_phrases(pairs: DataFrame, terms: DataFrame, threshold: float) -> D
         .join(totals, "product", "right")
     )
     holds_common = F.arrays_overlap("common", F.array("stem", "next_stem"))
-    sized = lookup(pairs, materialize(corpora, "corpora"), ["product"])
-    return sized.where(often_enough(count) | holds_common).drop("common")
+    corpora = materialize(corpora, "corpora")
+    pairs, terms = (lookup(side, corpora, ["product"]) for side in (pairs, terms))
+    return (
+        pairs.where(often_enough(count) | holds_common).drop("common"),
+        terms.where(often_enough(count) | F.col("common").isNotNull()).drop("common"),
+    )
 
 
 def _terms_and_phrases(
     comments: DataFrame, stops: DataFrame, threshold: float
 ) -> tuple[DataFrame, DataFrame]:
     terms, pairs = term_and_pair_counts(comments, stops)
-    pairs = _possible_phrases(pairs, terms, threshold)
+    pairs, words = _phrase_candidates(pairs, terms, threshold)
     for stem, side in (("stem", "first"), ("next_stem", "second")):
         counted = F.col("stem").alias(stem), F.struct("term", "frequency").alias(side)
-        pairs = lookup(pairs, terms.select("product", *counted), ["product", stem])
+        pairs = lookup(pairs, words.select("product", *counted), ["product", stem])
     score = likelihood_ratio(
         F.col("frequency"), F.col("first.frequency"), F.col("second.frequency"), F.col("word_total")
     )
@@ -163,9 +170,9 @@ def word_cloud(
 ) -> DataFrame:
     """Each product's most frequent words and phrases. A phrase's count comes off its words."""
     terms, phrases = _terms_and_phrases(comments, stops, threshold)
-    phrase, frequency = F.col("phrase"), F.col("frequency")
-    shares = phrases.withColumn("term", F.explode(F.array_append(F.split(phrase, " "), phrase)))
-    change = F.when(F.col("term") == phrase, frequency).otherwise(-frequency)
-    counts = terms.union(shares.select("product", "term", change)).groupBy("product", "term")
-    remaining = counts.agg(F.sum(frequency).alias("frequency")).where(frequency > 0)
-    return rank_terms(remaining, size=size)
+    phrases = materialize(phrases.drop("score"), "phrases")
+    words = phrases.withColumn("term", F.explode(F.split("phrase", " ")))
+    in_phrases = words.groupBy("product", "term").agg(F.sum("frequency").alias("in_phrases"))
+    rest = (F.col("frequency") - F.coalesce("in_phrases", F.lit(0))).alias("frequency")
+    alone = lookup(terms, in_phrases, ["product", "term"], "left").select("product", "term", rest)
+    return rank_terms(alone.where(F.col("frequency") > 0).union(phrases), size=size)
