@@ -54,6 +54,23 @@ def publish(comments: DataFrame, topic: Topic, run_id: int) -> None:
     topic.append(encode_records(comments.join(sent, sent.columns, "left_anti"), run_id), run_id)
 
 
+def _searches_and_page_sizes(answers: SavedAnswers, products: DataFrame | None) -> list[DataFrame]:
+    """Both parsed and written. Pages wait for the searches only if these narrow them down."""
+
+    def searches() -> DataFrame:
+        responses = for_products(answers.search_responses, products)
+        return materialize(current_searches(responses), "searches")
+
+    def page_sizes(fetches: DataFrame = answers.comment_pages) -> DataFrame:
+        return materialize(current_pages(fetches).drop("comments", "next_token"), "page-sizes")
+
+    if products is None:
+        return run_together(answers.countries.sparkSession, searches, page_sizes)
+    found = searches()
+    hits = known_hits(found, answers.countries)
+    return [found, page_sizes(fetches_of(hits, answers.comment_pages))]
+
+
 def collect_and_publish(
     answers: SavedAnswers,
     topic: Topic,
@@ -66,11 +83,8 @@ def collect_and_publish(
 
     Unreadable answers and disabled videos do not stop the job; they are listed in ``problems``.
     """
-    responses = for_products(answers.search_responses, products)
-    searches = materialize(current_searches(responses), "searches")
+    searches, pages = _searches_and_page_sizes(answers, products)
     hits = known_hits(searches, answers.countries)
-    fetches = answers.comment_pages if products is None else fetches_of(hits, answers.comment_pages)
-    pages = materialize(current_pages(fetches).drop("comments", "next_token"), "page-sizes")
 
     def send() -> None:
         publish(collect_comments(hits, pages, answers.comment_pages, quotas), topic, run_id)
