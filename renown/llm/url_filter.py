@@ -42,9 +42,11 @@ def judge_urls(
         F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), _HOST_AND_PATH, part)
         for part in (1, 2)
     )
-    page = ["page_id", "host", "path"]
+    # Repeated rows are folded per input task, so all copies of a row are never unfolded at once.
+    page = ["page_id", "host", "path", "task"]
     expressions = (
         pages.select("page_id", _lower_ascii(host).alias("host"), path.alias("path"))
+        .withColumn("task", F.spark_partition_id())
         .select(*page, F.posexplode_outer(_expressions(*_rule_shapes(index))).alias("nth", "text"))
         .select(*page, "nth", F.sha2("text", 256).alias("own_digest"))
         .withColumn("prefix", _hash_prefix("own_digest", prefix_bytes))
@@ -58,9 +60,9 @@ def judge_urls(
         .groupBy(*page)
         .agg(F.max("match.precedence").alias("best"), F.count_if(is_first).alias("copies"))
     )
-    return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *page, "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")
-    )
+    unfolded = judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    return unfolded.select("page_id", "host", "path", "best.rule", verdict)
 
 
 def _lower_ascii(text: Column | str) -> Column:

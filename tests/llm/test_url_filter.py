@@ -9,9 +9,10 @@ import pytest
 
 from renown.llm import queries
 from renown.llm.url_filter import MAX_RULE_CHARS, RULE_SCHEMA, judge_urls
+from renown.sources.scratch import materialize
 from renown.sources.tables import table_path
 from tests.llm.corpus import frame
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, session_settings
 
 PAGES = "page_id bigint, url string"
 RULES = [tuple(rule.values()) for rule in queries.URL_RULES]
@@ -71,6 +72,15 @@ def test_repeated_rows_odd_rules_and_empty_tables(spark):
     assert judged(spark, [], rules).isEmpty()
 
 
+def test_a_mass_of_repeated_rows_comes_back_from_several_tasks(spark):
+    pages = spark.range(8_000, numPartitions=8).selectExpr("1L page_id", "'a://x.com/de/' url")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        verdicts = judge_urls(materialize(pages), frame(spark, RULE_SCHEMA, RULES))
+        rows = verdicts.selectExpr("verdict", "spark_partition_id() task").collect()
+    assert [row.verdict for row in rows] == ["block"] * 8_000
+    assert len({row.task for row in rows}) > 1
+
+
 def test_an_overlong_rule_is_refused(spark):
     with pytest.raises(Exception, match="at most"):
         judged(spark, [], [("block", "net", "/" * MAX_RULE_CHARS)])
