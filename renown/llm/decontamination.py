@@ -1,7 +1,7 @@
 """Finds copies of benchmark items in training documents, edited and partial ones included.
 
 1. The benchmark's words are counted over all documents. An item's n-grams are its seeds if they
-   are made of rare words and few other items have them.
+   are made of rare words, however many other items have them.
 2. Documents give up the passages around possible seeds, and these are joined to the items by seed.
 3. Smith-Waterman aligns the words of each joined passage and item.
 
@@ -42,8 +42,9 @@ class Decontaminator:
     worth of at least ``min_words`` words, or all of a shorter item, and ``enough_words`` suffice.
 
     A seed has ``seed_words`` words. It is rare if they would meet by chance once in
-    ``2 ** rare_bits`` words and at most ``max_sharing`` different items have it. Both limits give
-    way for an item that has little else, so that every item keeps seeds.
+    ``2 ** rare_bits`` words. The limit gives way so that every item keeps the rarer half of its
+    n-grams, and also the rarer half of those that at most ``max_sharing`` different items have.
+    Sharing never takes a seed away.
     """
 
     seed_words: int = 3
@@ -89,9 +90,8 @@ class Decontaminator:
         passages = materialize(numbered, "suspect-passages")
 
         hits = passages.select("passage", F.explode("seeds").alias("seed"))
-        candidates = lookup(hits, seeds, ["seed"]).select("passage", "item").distinct()
         return (
-            lookup(candidates, items.drop("ngrams"), ["item"])
+            lookup(_candidates(hits, seeds), items.drop("ngrams"), ["item"])
             .repartition(shuffle_width(documents.sparkSession), "passage")
             .join(passages.drop("seeds"), "passage")
         )
@@ -136,14 +136,14 @@ class Decontaminator:
         owners = items.select(F.explode(F.array_distinct("ngrams")).alias("seed"))
         sharing = owners.groupBy("seed").agg(F.count("*").alias("sharing"))
         most_sharing = F.greatest(F.min("sharing").over(in_item), F.lit(self.max_sharing))
-        least_bits = F.least(F.median("bits").over(in_item), F.lit(self.rare_bits))
+        medians = (F.median(bits).over(in_item) for bits in ("bits", "own_bits"))
         return (
             lookup(ngrams, sharing, ["seed"])
-            .withColumn("limit", most_sharing)
-            .where(F.col("sharing") <= F.col("limit"))
-            .withColumn("limit", least_bits)
+            .withColumn("own_bits", F.when(F.col("sharing") <= most_sharing, F.col("bits")))
+            .withColumn("limit", F.least(*medians, F.lit(self.rare_bits)))
             .where(F.col("bits") >= F.col("limit"))
             .select("seed", "item")
+            .distinct()
         )
 
     def _suspect_passages(self, documents: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
@@ -183,6 +183,18 @@ class Decontaminator:
         )
 
 
+def _candidates(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each ``passage`` with each ``item`` that has one of its seeds.
+
+    Seeds that belong to the very same items are folded into one. So a stretch that many items
+    share costs a row for each item, and not one for each item and seed.
+    """
+    folded = seeds.groupBy("seed").agg(F.bit_xor("item").alias("owners"))
+    members = lookup(seeds, folded, ["seed"]).select("owners", "item").distinct()
+    met = lookup(hits, folded, ["seed"]).select("passage", "owners").distinct()
+    return lookup(met, members, ["owners"]).select("passage", "item").distinct()
+
+
 def _word_bits(wanted: DataFrame, documents: DataFrame) -> DataFrame:
     """For each wanted ``word``, its surprise in ``bits`` by its smoothed share of all documents."""
     may_be_wanted = bloom_filter(wanted)

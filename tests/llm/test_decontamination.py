@@ -74,6 +74,28 @@ def test_mass_copies_and_shared_templates_hide_nothing(spark):
     assert_rows(found, [(n, 3, 54, 1.0, 0, 27) for n in range(500)])
 
 
+def test_a_passage_that_many_items_share_is_found_for_each(spark):
+    passage = prose(99, 60)
+    items = [(n, f"{passage} {prose(100 + n, 10)}") for n in range(12)]
+    clean = (2, prose(2, 80))
+    rows = [(0, passage), (1, items[5][1]), clean]
+    table, texts = documents(spark, rows), benchmark(spark, items)
+    expected = [
+        (n, k, table_score(item.split(), text.split())) for n, text in rows[:2] for k, item in items
+    ]
+    assert_rows(Decontaminator().find(table, texts).select("doc_id", "item_id", "score"), expected)
+    kept = Decontaminator().drop_contaminated(table, texts)
+    assert_rows(kept.select("doc_id", "text"), [clean])
+
+
+def test_a_rare_shared_passage_does_not_displace_the_seeds_of_a_plain_question(spark):
+    passage = " ".join(f"rare{n}" for n in range(60))
+    questions = [" ".join(f"plain{n}x{k}" for k in range(15)) for n in range(12)]
+    items = benchmark(spark, [(n, f"{passage} {own}") for n, own in enumerate(questions)])
+    found = Decontaminator().find(documents(spark, [(0, questions[3])]), items)
+    assert_rows(found.select("doc_id", "item_id", "score"), [(0, 3, 30)])
+
+
 def test_odd_rows(spark):
     item, short = prose(100, 20), "seven rare birds sang"
     items = benchmark(spark, [(2, item), (1, item), (None, short), (3, None), (4, ""), (5, "w1x")])
