@@ -8,8 +8,10 @@ larger's size. So passages are joined to templates on size, and only those pairs
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import Counter, OrderedDict, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,11 +40,20 @@ _WORD = re.compile(r"([^\W\d_]+|\d+(?:\.[1-9]\d*)?)(?:\.0\b)?")
 _PASSAGES = "doc_id bigint, start_char int, end_char int, bigrams array<string>"
 _SIZE_CLASSES_PER_DOUBLING = 4
 
+Bigram = tuple[str, str]
 
-class _Unit(NamedTuple):
-    start: int
-    end: int
-    words: list[str]
+
+class _Search(NamedTuple):
+    """Passages to try on templates with these ``known`` bigrams and this range of sizes.
+
+    A passage starts with a word in ``firsts`` and ends with one in ``lasts``; both ascend.
+    """
+
+    known: set[Bigram]
+    smallest: int
+    largest: int
+    firsts: list[int]
+    lasts: list[int]
 
 
 def normalised_words(text: str) -> list[str]:
@@ -91,40 +102,83 @@ def scan_licences(
 class PassageCutter:
     """Proposes the passages of a text that could be close to some template.
 
-    A passage consists of whole sentences or lines. Each takes at least a third of its words from
-    the templates, and at least half of the passage is no repetition.
+    A passage consists of whole sentences or lines. One is left out only if it cannot reach the
+    Dice coefficient, or if a longer one with the same start has the same bigrams.
     """
 
-    def __init__(self, templates: list[set[tuple[str, str]]], ratio: float):
-        self._known = set().union(*templates)
-        self._vocabulary = {word for bigram in self._known for word in bigram}
-        self._largest = max(map(len, templates)) / ratio
+    def __init__(self, templates: list[set[Bigram]], ratio: float):
+        self._templates = templates
         self._ratio = ratio
+        self._owners = defaultdict(list)
+        for number, template in enumerate(templates):
+            for bigram in template:
+                self._owners[bigram].append(number)
+        self._known = set(self._owners)
 
     def passages(self, text: str) -> Iterator[tuple[int, int, list[str]]]:
         """The start, end and distinct bigrams of each passage."""
-        units = (_Unit(*unit.span(), normalised_words(unit[0])) for unit in _UNIT.finditer(text))
-        for is_familiar, run in groupby((unit for unit in units if unit.words), self._is_familiar):
-            if is_familiar:
-                run = list(run)
-                for first in range(len(run)):
-                    yield from self._starting_at(run, first)
-
-    def _is_familiar(self, unit: _Unit) -> bool:
-        return 3 * sum(map(self._vocabulary.__contains__, unit.words)) >= len(unit.words)
-
-    def _starting_at(self, run: list[_Unit], first: int) -> Iterator[tuple[int, int, list[str]]]:
-        bigrams, known, length, last_word = set(), 0, 0, []
-        for place in range(first, len(run)):
-            words = last_word + run[place].words
-            new = set(pairwise(words)) - bigrams
-            bigrams |= new
-            length += len(words) - 1
-            if len(bigrams) > self._largest or length > 2 * len(bigrams):
+        words = normalised_words(text)
+        possible = self._possible_templates(words)
+        if not possible:
+            return
+        starts, ends = _unit_edges(text)
+        known, sizes = set().union(*possible.values()), list(map(len, possible.values()))
+        searches = [_Search(known, min(sizes), max(sizes), list(starts), list(ends))]
+        for _, first, last, bigrams in self._spans(words, searches):
+            yield starts[first], ends[last], list(map(" ".join, bigrams))
+
+    def _possible_templates(self, words: list[str]) -> dict[int, set[Bigram]]:
+        """The templates, by number, of which the whole text has enough bigrams for a match."""
+        present = self._known.intersection(pairwise(words))
+        common = Counter(number for bigram in present for number in self._owners[bigram])
+        return {
+            number: self._templates[number]
+            for number, count in common.items()
+            if count >= self._ratio * len(self._templates[number])
+        }
+
+    def _spans(self, words: list[str], searches: list[_Search]) -> Iterator[tuple]:
+        """Each passage's search, first word, last word and distinct bigrams.
+
+        Going backwards keeps the bigrams in the order of their next occurrence, so that extending
+        a passage over repeated text costs nothing.
+        """
+        starting = defaultdict(list)
+        for search in searches:
+            for first in search.firsts:
+                starting[first].append(search)
+        upcoming = OrderedDict({None: len(words) - 1})
+        for first in reversed(range(len(words) - 1)):
+            bigram = words[first], words[first + 1]
+            upcoming[bigram] = first
+            upcoming.move_to_end(bigram, last=False)
+            for search in starting.get(first, ()):
+                for last, bigrams in self._extensions(search, upcoming):
+                    yield search, first, last, bigrams
+
+    def _extensions(self, search: _Search, upcoming: dict) -> Iterator[tuple[int, list[Bigram]]]:
+        """Extend a passage until it has too many foreign bigrams even for a whole template."""
+        bigrams, common = [], 0
+        most_foreign = search.largest / self._ratio - search.largest
+        for (bigram, place), (_, following) in pairwise(upcoming.items()):
+            bigrams.append(bigram)
+            common += bigram in search.known
+            if len(bigrams) - common > most_foreign or len(bigrams) * self._ratio > search.largest:
                 return
-            known, last_word = known + len(new & self._known), words[-1:]
-            if known and known >= self._ratio * len(bigrams):
-                yield run[first].start, run[place].end, list(map(" ".join, bigrams))
+            if common >= self._ratio * max(len(bigrams), search.smallest):
+                reached = bisect(search.lasts, following)
+                if reached and search.lasts[reached - 1] > place:
+                    yield search.lasts[reached - 1], bigrams.copy()
+
+
+def _unit_edges(text: str) -> tuple[dict[int, int], dict[int, int]]:
+    """Where each sentence or line starts, by its first word's number, and ends, by its last's."""
+    starts, ends, before = {}, {}, 0
+    for unit in _UNIT.finditer(text):
+        if count := len(normalised_words(unit[0])):
+            starts[before], ends[before + count - 1] = unit.span()
+            before += count
+    return starts, ends
 
 
 def _size_class(size: Column) -> Column:

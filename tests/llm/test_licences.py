@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 from random import Random
 
 import pytest
 
 from renown.llm import queries
 from renown.llm.licence_templates import APACHE_HEADER, MIT, TEMPLATES, Template
-from renown.llm.licences import normalised_words, scan_licences
+from renown.llm.licences import PassageCutter, normalised_words, scan_licences
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import assert_rows, final_plan, table_rows
 
@@ -23,8 +24,12 @@ NOTICES = {
 }
 
 
+def bigrams(text: str) -> set[tuple[str, str]]:
+    return set(pairwise(normalised_words(text)))
+
+
 def dice(left: str, right: str) -> float:
-    one, other = (set(pairwise(normalised_words(text))) for text in (left, right))
+    one, other = bigrams(left), bigrams(right)
     return 2 * len(one & other) / (len(one) + len(other))
 
 
@@ -61,6 +66,31 @@ def test_size_bounds_lose_no_match(spark, min_dice):
     assert all(row.dice == dice(texts[row.doc_id], dict(templates)[row.licence]) for row in found)
 
 
+def test_foreign_and_repeated_lines_inside_a_licence_do_not_hide_it(spark):
+    # The stray lines are made up for the test.
+    strays = ["<p>", "Advertisement", "Advertisement\n" * 500]
+    texts = [MIT.replace("\n\n", f"\n{stray}\n") for stray in strays]
+    expected = [(n, "MIT", dice(text, MIT), 0, len(text)) for n, text in enumerate(texts)]
+    assert_rows(scan_licences(documents(spark, enumerate(texts))), expected)
+
+
+@pytest.mark.parametrize("min_dice", [0.6, 0.8])
+def test_every_close_run_of_lines_is_proposed(min_dice):
+    random, matches = Random(7), 0
+    wordings = [" ".join(random.choices("bcdefgh", k=size)) for size in (4, 9, 20, 40)]
+    cutter = PassageCutter(list(map(bigrams, wordings)), min_dice / (2 - min_dice) - 1e-9)
+    gaps = [" "] * 20 + ["\n"] * 6 + ["\nz\n", "\ny y y y y y y y\n"]
+    for wording in wordings * 25:
+        text = "".join(word + random.choice(gaps) for word in f"x {wording} x".split())
+        proposed = {(row[0], frozenset(row[2])) for row in cutter.passages(text)}
+        for first, last in combinations_with_replacement(re.finditer(".+", text), 2):
+            run = text[first.start() : last.end()]
+            if max(dice(run, other) for other in wordings) >= min_dice:
+                assert (first.start(), frozenset(map(" ".join, bigrams(run)))) in proposed
+                matches += "z" in run
+    assert matches
+
+
 def test_odd_rows(spark):
     notice, padding = "All rights reserved.", prose(1, 70_000)
     rows = [(1, notice), (1, notice), (None, notice), (2, f"{padding}\n{notice}")]
