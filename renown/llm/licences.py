@@ -1,6 +1,7 @@
 """Finds licence texts and notices by the Dice coefficient of their word bigrams.
 
-A licence is rarely a whole document, so the passages compared are runs of its sentences and lines.
+A licence is rarely a whole document, so the passages compared are runs of its sentences and lines,
+and windows of words that begin and end on a template's bigrams.
 Two sets can reach a Dice coefficient of ``t`` only if the smaller has ``t / (2 - t)`` of the
 larger's size. So passages are joined to templates on size, and only those pairs are compared.
 """
@@ -37,7 +38,7 @@ FILLERS = frozenset(["a", "an", "the", "v", "version"])
 _UNIT = re.compile(r"\S(?:[^\n.!?]+|[.!?](?=\S))*+[.!?]?")
 # Letters, or a version number without a final ".0".
 _WORD = re.compile(r"([^\W\d_]+|\d+(?:\.[1-9]\d*)?)(?:\.0\b)?")
-_PASSAGES = "doc_id bigint, start_char int, end_char int, bigrams array<string>"
+_PASSAGES = "doc_id bigint, start_char int, end_char int, bigrams array<string>, cut_for int"
 _SIZE_CLASSES_PER_DOUBLING = 4
 
 Bigram = tuple[str, str]
@@ -46,7 +47,8 @@ Bigram = tuple[str, str]
 class _Search(NamedTuple):
     """Passages to try on templates with these ``known`` bigrams and this range of sizes.
 
-    A passage starts with a word in ``firsts`` and ends with one in ``lasts``; both ascend.
+    A passage starts with a word in ``firsts`` and ends with one in ``lasts``; both ascend. If
+    ``cut_for`` is a template's number, the passages are compared with that one alone.
     """
 
     known: set[Bigram]
@@ -54,6 +56,7 @@ class _Search(NamedTuple):
     largest: int
     firsts: list[int]
     lasts: list[int]
+    cut_for: int | None = None
 
 
 def normalised_words(text: str) -> list[str]:
@@ -69,7 +72,8 @@ def scan_licences(
 
     The passage is ``text[start_char:end_char]``. Where findings overlap, the one with the most
     bigrams in common with its template, less those that differ, stands; then the earlier, the
-    longer, and the first licence in the alphabet.
+    longer, and the first licence in the alphabet. A passage that starts or ends inside a sentence
+    must tell its licence from the others, which "this work is licensed under" alone does not.
 
     Null and empty texts have no findings. Long texts are read whole. Rows with the same
     ``doc_id``, null included, are reported together. Other columns are ignored, and an empty table
@@ -81,7 +85,7 @@ def scan_licences(
     if not 0 < sum(len(bigrams) for _, bigrams in wordings) <= MAX_TEMPLATE_BIGRAMS:
         raise ValueError(f"The templates must have 1 to {MAX_TEMPLATE_BIGRAMS} bigrams in all")
     ratio = min_dice / (2 - min_dice) - 1e-9
-    cutter = per_worker(spark, PassageCutter, [bigrams for _, bigrams in wordings], ratio)
+    cutter = per_worker(spark, PassageCutter, wordings, ratio)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((doc_id, *own) for doc_id, text in rows for own in cutter().passages(text or ""))
@@ -92,6 +96,7 @@ def scan_licences(
     compared = (
         passages.withColumn("size_class", _size_class(size))
         .join(F.broadcast(_templates_by_size(spark, wordings, ratio)), "size_class")
+        .where(F.col("cut_for").isNull() | (F.col("cut_for") == F.col("number")))
         .where(size.between(template_size * ratio, template_size / ratio))
         .withColumn("dice", 2 * common / (size + template_size))
         .withColumn("misfit", size + template_size - 3 * common)
@@ -102,30 +107,44 @@ def scan_licences(
 class PassageCutter:
     """Proposes the passages of a text that could be close to some template.
 
-    A passage consists of whole sentences or lines. One is left out only if it cannot reach the
-    Dice coefficient, or if a longer one with the same start has the same bigrams.
+    A passage consists of whole sentences or lines, or is a window of words that begins and ends on
+    a template's bigrams and tells its licence. One is left out only if it cannot reach the Dice
+    coefficient, or if a longer one around it fits at least as well.
     """
 
-    def __init__(self, templates: list[set[Bigram]], ratio: float):
-        self._templates = templates
+    def __init__(self, wordings: list[tuple[str, set[Bigram]]], ratio: float):
+        self._licences, self._templates = zip(*wordings)
         self._ratio = ratio
         self._owners = defaultdict(list)
-        for number, template in enumerate(templates):
+        for number, template in enumerate(self._templates):
             for bigram in template:
                 self._owners[bigram].append(number)
         self._known = set(self._owners)
 
-    def passages(self, text: str) -> Iterator[tuple[int, int, list[str]]]:
-        """The start, end and distinct bigrams of each passage."""
+    def passages(self, text: str) -> Iterator[tuple[int, int, list[str], int | None]]:
+        """The start, end and distinct bigrams of each passage, and a window's template number."""
         words = normalised_words(text)
         possible = self._possible_templates(words)
         if not possible:
             return
-        starts, ends = _unit_edges(text)
+        unit_edges, word_edges = _unit_edges(text), _word_edges(text)
         known, sizes = set().union(*possible.values()), list(map(len, possible.values()))
-        searches = [_Search(known, min(sizes), max(sizes), list(starts), list(ends))]
-        for _, first, last, bigrams in self._spans(words, searches):
-            yield starts[first], ends[last], list(map(" ".join, bigrams))
+        hits = [(place, bigram) for place, bigram in enumerate(pairwise(words)) if bigram in known]
+        searches = [_Search(known, min(sizes), max(sizes), *map(list, unit_edges))]
+        searches += [_windows(hits, number, template) for number, template in possible.items()]
+        for search, first, last, bigrams in self._spans(words, searches):
+            if search.cut_for is None or self._tells_licence(bigrams, search.cut_for):
+                starts, ends = unit_edges if search.cut_for is None else word_edges
+                yield starts[first], ends[last], list(map(" ".join, bigrams)), search.cut_for
+
+    def _tells_licence(self, bigrams: list[Bigram], number: int) -> bool:
+        """Whether the bigrams hold all of a template, or a part that no other licence's has."""
+        common = self._templates[number].intersection(bigrams)
+        if common == self._templates[number]:
+            return True
+        others = min((self._owners[bigram] for bigram in common), key=len)
+        holders = {self._licences[other] for other in others if common <= self._templates[other]}
+        return len(holders) == 1
 
     def _possible_templates(self, words: list[str]) -> dict[int, set[Bigram]]:
         """The templates, by number, of which the whole text has enough bigrams for a match."""
@@ -171,6 +190,26 @@ class PassageCutter:
                     yield search.lasts[reached - 1], bigrams.copy()
 
 
+def _windows(hits: list[tuple[int, Bigram]], number: int, template: set[Bigram]) -> _Search:
+    """The windows from the start of one run of a template's bigrams to the end of any.
+
+    A window that begins or ends within such a run never fits better than with the rest of it.
+    """
+    places = {place for place, bigram in hits if bigram in template}
+    firsts = sorted(place for place in places if place - 1 not in places)
+    lasts = sorted(place + 1 for place in places if place + 1 not in places)
+    return _Search(template, len(template), len(template), firsts, lasts, number)
+
+
+def _word_edges(text: str) -> tuple[list[int], list[int]]:
+    """Where each of the normalised words starts and ends."""
+    lowered, origins = text.lower(), range(len(text))
+    if len(lowered) != len(text):
+        origins = [place for place, letter in enumerate(text) for _ in letter.lower()]
+    spans = [word.span() for word in _WORD.finditer(lowered) if word[1] not in FILLERS]
+    return [origins[start] for start, _ in spans], [origins[end - 1] + 1 for _, end in spans]
+
+
 def _unit_edges(text: str) -> tuple[dict[int, int], dict[int, int]]:
     """Where each sentence or line starts, by its first word's number, and ends, by its last's."""
     starts, ends, before = {}, {}, 0
@@ -189,6 +228,7 @@ def _templates_by_size(spark: SparkSession, wordings: list[tuple], ratio: float)
     """Each ``template``, once for every ``size_class`` that its size bounds touch."""
     table = pa.table(
         {
+            "number": list(range(len(wordings))),
             "licence": [licence for licence, _ in wordings],
             "template": [list(map(" ".join, bigrams)) for _, bigrams in wordings],
         }

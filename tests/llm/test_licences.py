@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import textwrap
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations, combinations_with_replacement, pairwise
 from random import Random
 
 import pytest
@@ -33,6 +33,27 @@ def dice(left: str, right: str) -> float:
     return 2 * len(one & other) / (len(one) + len(other))
 
 
+def best_findings(text: str, templates: list[Template], min_dice: float) -> list[tuple]:
+    """The findings in one line of plain words, from trying every window on every template."""
+    wordings, best = {licence: bigrams(wording) for licence, wording in templates}, {}
+    windows = combinations(re.finditer(r"\S+", text), 2)
+    for start, end in [(0, len(text)), *((first.start(), last.end()) for first, last in windows)]:
+        pairs = list(pairwise(text[start:end].split()))
+        for licence, template in wordings.items():
+            common, sizes = template.intersection(pairs), len(set(pairs)) + len(template)
+            if (score := 2 * len(common) / sizes) < min_dice:
+                continue
+            tells = common == template or sum(common <= other for other in wordings.values()) == 1
+            if end - start == len(text) or (tells and {pairs[0], pairs[-1]} <= template):
+                finding = sizes - 3 * len(common), start, -end, licence, score, start, end
+                best[licence] = min(finding, best.get(licence, finding))
+    return [
+        own[3:]
+        for own in best.values()
+        if not any(one < own and one[5] < own[6] and own[5] < one[6] for one in best.values())
+    ]
+
+
 def test_every_template_is_told_from_its_relatives(spark):
     texts = [f"{prose(n, 20)}.\n{text}\n{prose(-n, 20)}" for n, (_, text) in enumerate(TEMPLATES)]
     found = scan_licences(documents(spark, enumerate(texts)))
@@ -62,8 +83,24 @@ def test_size_bounds_lose_no_match(spark, min_dice):
     texts = [text[: random.randint(3, len(text))] + tail for text in wordings for tail in tails]
     close = {n for n, text in enumerate(texts) if max(dice(text, w) for w in wordings) >= min_dice}
     found = scan_licences(documents(spark, enumerate(texts)), templates, min_dice).collect()
-    assert sorted(row.doc_id for row in found) == sorted(close) and 0 < len(close) < len(texts)
-    assert all(row.dice == dice(texts[row.doc_id], dict(templates)[row.licence]) for row in found)
+    assert close <= {row.doc_id for row in found} and 0 < len(close) < len(texts)
+    expected = [best_findings(text, templates, min_dice) for text in texts]
+    assert sorted(found) == sorted((n, *row) for n, rows in enumerate(expected) for row in rows)
+
+
+def test_notices_inside_a_sentence_are_found_if_they_tell_their_licence(spark):
+    # The company and the sentences are made up for the test.
+    texts = [
+        "Copyright 2020 İzmir Acme Corp, all rights reserved.",
+        "This project is licensed under the MIT License - see the LICENSE file for details.",
+        "We hear that this file is available under the downloads tab of the old site.",
+    ]
+    found = scan_licences(documents(spark, enumerate(texts))).collect()
+    quoted = [(n, name, score, texts[n][start:end]) for n, name, score, start, end in found]
+    assert sorted(quoted) == [
+        (0, "All-Rights-Reserved", 1.0, "all rights reserved"),
+        (1, "MIT", 1.0, "This project is licensed under the MIT License"),
+    ]
 
 
 def test_foreign_and_repeated_lines_inside_a_licence_do_not_hide_it(spark):
@@ -78,7 +115,8 @@ def test_foreign_and_repeated_lines_inside_a_licence_do_not_hide_it(spark):
 def test_every_close_run_of_lines_is_proposed(min_dice):
     random, matches = Random(7), 0
     wordings = [" ".join(random.choices("bcdefgh", k=size)) for size in (4, 9, 20, 40)]
-    cutter = PassageCutter(list(map(bigrams, wordings)), min_dice / (2 - min_dice) - 1e-9)
+    named = [(wording, bigrams(wording)) for wording in wordings]
+    cutter = PassageCutter(named, min_dice / (2 - min_dice) - 1e-9)
     gaps = [" "] * 20 + ["\n"] * 6 + ["\nz\n", "\ny y y y y y y y\n"]
     for wording in wordings * 25:
         text = "".join(word + random.choice(gaps) for word in f"x {wording} x".split())
