@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from renown.llm.fuzzy_terms import FuzzyTerms
 from renown.llm.tasks import document_texts, per_value, per_worker, valid_text
-from renown.operators.groups import top_n
 from renown.operators.joins import lookup
 from renown.sources.scratch import materialize
 
@@ -48,7 +47,7 @@ _WORD = r"[^\W_]{1,64}(?:[*@$]{1,2}[^\W_]{1,16}){0,4}"
 _TOKEN = re.compile(f"{_WORD}|[{''.join(QUOTE_MARKS)}]")
 _HITS = "struct<words: bigint, strength: double, terms: array<string>>"
 _REMEMBERED_WORDS = 1 << 18
-_TERMS_PER_TEXT, _SHARE_OF_BEST = 4, 0.65
+_SHARE_OF_BEST = 0.65
 _CALIBRATION_ONE_IN = 4
 
 
@@ -94,8 +93,7 @@ class ToxicityModel:
         return replace(self, curve=_fit_curve(inputs, toxic.to_numpy(), np.array(self.curve)))
 
     def _hits(self, spark: SparkSession) -> Column:
-        if len(self.terms) + len(self.harmless) > MAX_LEXICON_WORDS:
-            raise ValueError(f"A lexicon may have at most {MAX_LEXICON_WORDS} words")
+        _refuse_oversized(len(self.terms) + len(self.harmless))
         finder = per_worker(spark, HitFinder, dict(self.terms), self.harmless)
         return per_value(lambda text: finder().find(text), _HITS)(valid_text("text"))
 
@@ -204,22 +202,29 @@ def _words(examples: DataFrame) -> DataFrame:
 def _terms(toxic_words: DataFrame, counts: DataFrame) -> dict[str, float]:
     """The words that mostly occur in toxic texts and are among the best signs of one of them.
 
-    So there are at most a few terms per example. A word is left out if a far better sign explains
-    its texts, or always the same one, as in a toxic text that was copied many times.
+    A word is left out if a far better sign explains its texts, or always the same one, as in a
+    toxic text that was copied many times.
     """
     weight = (F.col("toxic_texts") / (F.col("texts") + 2)).alias("weight")
     telling = counts.select("word", weight).where(F.col("weight") >= 0.5)
     signs = lookup(toxic_words, telling, ["word"])
-    best = top_n(signs, ["doc_id"], [F.desc("weight"), "word"], _TERMS_PER_TEXT, "rank")
-    leader = F.first(F.struct("word", "weight")).over(Window.partitionBy("doc_id").orderBy("rank"))
-    is_own_sign = (F.min("rank") == 1) | (F.min("leader.word") != F.max("leader.word"))
+    best_first = Window.partitionBy("doc_id").orderBy(F.desc("weight"), "word")
+    leads = F.bool_or(F.col("word") == F.col("leader.word"))
+    is_own_sign = leads | (F.min("leader.word") != F.max("leader.word"))
     terms = (
-        best.withColumn("leader", leader)
+        signs.withColumn("leader", F.first(F.struct("word", "weight")).over(best_first))
         .where(F.col("weight") >= _SHARE_OF_BEST * F.col("leader.weight"))
         .groupBy("word", "weight")
         .agg(is_own_sign.alias("is_own_sign"))
     )
-    return dict(terms.where("is_own_sign").select("word", "weight").collect())
+    found = terms.where("is_own_sign").select("word", "weight").take(MAX_LEXICON_WORDS + 1)
+    _refuse_oversized(len(found))
+    return dict(found)
+
+
+def _refuse_oversized(words: int) -> None:
+    if words > MAX_LEXICON_WORDS:
+        raise ValueError(f"A lexicon may have at most {MAX_LEXICON_WORDS} words")
 
 
 def _harmless_neighbours(terms: Mapping[str, float], counts: DataFrame) -> frozenset[str]:

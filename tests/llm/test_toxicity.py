@@ -96,6 +96,20 @@ def test_terms_are_learned_but_not_the_other_words_of_a_much_copied_text(spark):
     assert_rows(model.score(unseen).select("doc_id", "predicted"), enumerate([1, 1, 0, 0]))
 
 
+def test_a_rarer_insult_is_learned_beside_four_commoner_ones(spark, monkeypatch):
+    groups = ["grumpo blarg snork wibbet", "dratch flonk zurble quaggo"]
+    rows = [(n, groups[n % 2] + (" plonkus" if n < 10 else "")) for n in range(40)]
+    rows += enumerate(" ".join(groups).split(), start=40)
+    rows += [(n, prose(n, 20)) for n in range(48, 90)]
+    table = documents(spark, rows)
+    labels = frame(spark, LABELS, [(n, int(n < 48)) for n, _ in rows])
+    model = fit_toxicity(table, labels)
+    assert set(model.terms) == {*" ".join(groups).split(), "plonkus"}
+    monkeypatch.setattr("renown.llm.toxicity.MAX_LEXICON_WORDS", 8)
+    with pytest.raises(ValueError, match="at most 8 words"):
+        fit_toxicity(table, labels)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "grumpo"), (2, "grumpo")]])
 def test_too_few_examples_make_nothing_toxic(spark, rows):
     labels = frame(spark, LABELS, [(doc_id, 1) for doc_id, _ in rows])
