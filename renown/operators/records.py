@@ -98,21 +98,29 @@ def last_deliveries(comments: DataFrame) -> DataFrame:
     return newest(comments, ["product", "seq"], ["run_id", "record_offset", "partition_no"])
 
 
-def of_latest_runs(rows: DataFrame) -> DataFrame:
-    """The rows that have their product's highest ``run_id``."""
-    runs = rows.groupBy("product").agg(F.max("run_id").alias("run_id"))
+def highest_runs(rows: DataFrame) -> DataFrame:
+    """Each product's highest ``run_id``."""
+    return rows.groupBy("product").agg(F.max("run_id").alias("run_id"))
+
+
+def of_latest_runs(rows: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """The rows that have their product's highest ``run_id``, which ``runs`` may already list."""
+    runs = highest_runs(rows) if runs is None else runs
     return lookup(rows, runs, ["product", "run_id"], "left_semi").select(*rows.columns)
 
 
-def latest_runs(comments: DataFrame, budget: int | None = None) -> DataFrame:
+def latest_runs(
+    comments: DataFrame, budget: int | None = None, runs: DataFrame | None = None
+) -> DataFrame:
     """The comments of each product's highest run, with one row per ``seq``.
 
-    A ``budget`` keeps only that many per product, those with the lowest ``seq``.
+    A ``budget`` keeps only that many per product, those with the lowest ``seq``. If ``runs``
+    holds the comments' ``highest_runs``, earlier runs are dropped before any text is regrouped.
     """
-    delivered = last_deliveries(comments)
+    delivered = last_deliveries(comments if runs is None else of_latest_runs(comments, runs))
     if budget is not None:
         delivered = top_n(delivered, ["product", "run_id"], ["seq"], budget, "place").drop("place")
-    return of_latest_runs(delivered)
+    return of_latest_runs(delivered) if runs is None else delivered
 
 
 def content_digest() -> Column:

@@ -2,16 +2,24 @@
 
 A word and its plural share a ``stem``, the word without a single final ``s``. Counting by stem
 merges the two in the same aggregation, and the ``term`` shown is the singular if it occurs.
+
+Nearly every pair of words occurs once per product, so a table of pairs is many times the size of
+its texts. Phrases and clouds therefore move a product's texts to one task and count them there.
+Only products too large for that are counted across tasks, by grouping and joining.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renown.functions.compute_once import with_computed
+from renown.functions.corpus_counts import cloud_terms, phrase_counts
 from renown.functions.text import cloud_tokens, looks_plural, singular
 from renown.operators.groups import top_n
 from renown.operators.joins import lookup
@@ -19,6 +27,17 @@ from renown.sources.scratch import materialize
 
 CLOUD_SIZE = 200
 PHRASE_THRESHOLD = 30.0
+# The bytes of comments that one task counts on average, and the most that one product may add.
+TASK_BYTES = 8 << 20
+WHOLE_PRODUCT_BYTES = 4 << 20
+MAX_INLINE_STOPS = 100_000
+
+_SLICES_PER_TASK = 16
+_BATCH_ROWS = 10_000
+_PAIR_COLUMNS = (
+    "phrase string, frequency bigint, first_count bigint, second_count bigint, word_total bigint"
+)
+_CLOUD_COLUMNS = "term string, term_rank int, frequency bigint, weight double"
 
 
 def stop_words(lexicon: DataFrame) -> DataFrame:
@@ -90,67 +109,97 @@ def likelihood_ratio(together: Column, first: Column, second: Column, total: Col
     return F.when(F.least(*[seen for seen, _, _ in cells]) >= 0, 2 * sum(terms))
 
 
-def _phrase_candidates(
-    pairs: DataFrame, terms: DataFrame, threshold: float
-) -> tuple[DataFrame, DataFrame]:
-    """The pairs that could be phrases and the terms that could be in one, with ``word_total``.
+def _deal_texts(comments: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The texts of small products, each whole in one task, and the others in slices, if any.
 
-    Among N words, a pair seen k times scores at most 2k(ln(N/k) + 1) for being more common than
-    chance. For being rarer than chance it scores at most 2N(m/(N - m))^2, where m is the count
-    of its more frequent word. So only pairs that recur or hold a very common word remain, and a
-    word occurs at least as often as its pair.
+    The number of tasks follows the size of the texts, so a task's share does not grow with them.
     """
-    total, count = F.col("word_total"), F.col("frequency")
-
-    def often_enough(times: Column) -> Column:
-        return 2 * times * (F.log(total / times) + 1) >= threshold
-
-    # Common words matter only in a corpus so small that one occurrence is not often enough,
-    # which holds at most a few hundred of them. None has less than a quarter of the threshold.
-    is_common = F.sqrt(2 * total / threshold) * count >= total - count
-    totals = terms.groupBy("product").agg(F.sum(count).alias("word_total"))
-    corpora = (
-        lookup(terms.where(count >= threshold / 4), totals, ["product"])
-        .where(is_common & ~often_enough(F.lit(1)))
-        .groupBy("product")
-        .agg(F.collect_list("stem").alias("common"))
-        .join(totals, "product", "right")
+    product, size, is_large = F.col("product"), F.col("size"), F.col("is_large")
+    texts = materialize(comments.select(product, "text").dropna(subset="text"), "texts")
+    row_bytes = F.octet_length(F.concat_ws(" ", product, "text"))
+    sizes = texts.groupBy(product).agg(F.sum(row_bytes).alias("size"))
+    sizes = sizes.withColumn("is_large", (size > WHOLE_PRODUCT_BYTES) | product.isNull())
+    sizes = materialize(sizes, "text-sizes")
+    shares = dict(sizes.groupBy(is_large).agg(F.sum(size)).collect())
+    cores = comments.sparkSession.sparkContext.defaultParallelism
+    whole_tasks, large_tasks = (
+        max(cores, math.ceil(shares.get(share, 0) / TASK_BYTES)) for share in (False, True)
     )
-    holds_common = F.arrays_overlap("common", F.array("stem", "next_stem"))
-    corpora = materialize(corpora, "corpora")
-    pairs, terms = (lookup(side, corpora, ["product"]) for side in (pairs, terms))
+    if True not in shares:
+        return texts.repartition(whole_tasks, product), None
+
+    marked = lookup(texts, materialize(sizes.where(is_large), "large"), ["product"], "left")
+    is_whole = is_large.isNull() & product.isNotNull()
+    share = F.coalesce(size / shares[True], F.lit(1))
+    number = F.monotonically_increasing_id() % F.ceil(share * _SLICES_PER_TASK * large_tasks)
+    sliced = marked.where(~is_whole).select(product, "text", number.alias("slice"))
     return (
-        pairs.where(often_enough(count) | holds_common).drop("common"),
-        terms.where(often_enough(count) | F.col("common").isNotNull()).drop("common"),
+        marked.where(is_whole).select(product, "text").repartition(whole_tasks, product),
+        sliced.repartition(large_tasks, product, "slice"),
     )
 
 
-def _terms_and_phrases(
-    comments: DataFrame, stops: DataFrame, threshold: float
-) -> tuple[DataFrame, DataFrame]:
+def _per_product(
+    comments: DataFrame,
+    stops: DataFrame,
+    in_task: Callable[[pa.Table, list[str]], pa.Table],
+    across_tasks: Callable[[DataFrame], DataFrame],
+    columns: str,
+) -> DataFrame:
+    """``product`` and ``columns``, by ``in_task`` if a product fits a task, else ``across_tasks``.
+
+    If the stop words are too many to hand to each task, all products are counted across tasks.
+    """
+    stop_list = [row.word for row in stops.take(MAX_INLINE_STOPS + 1)]
+    if len(stop_list) > MAX_INLINE_STOPS:
+        return across_tasks(comments)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield from in_task(pa.Table.from_batches(batches), stop_list).to_batches(_BATCH_ROWS)
+
+    whole, large = _deal_texts(comments)
+    tokenized = whole.select("product", cloud_tokens(F.col("text")).alias("words"))
+    counted = tokenized.mapInArrow(count, f"product {dict(whole.dtypes)['product']}, {columns}")
+    return counted if large is None else counted.unionByName(across_tasks(large))
+
+
+def _terms_and_pairs(comments: DataFrame, stops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The terms, and each pair as a ``phrase`` with the counts behind its score."""
     terms, pairs = term_and_pair_counts(comments, stops)
-    pairs, words = _phrase_candidates(pairs, terms, threshold)
+    # Written apart, these have sizes of their own, and the pairs stay in place if they are small.
+    terms = materialize(terms, "terms")
+    totals = terms.groupBy("product").agg(F.sum("frequency").alias("word_total"))
     for stem, side in (("stem", "first"), ("next_stem", "second")):
-        counted = F.col("stem").alias(stem), F.struct("term", "frequency").alias(side)
-        pairs = lookup(pairs, words.select("product", *counted), ["product", stem])
-    score = likelihood_ratio(
-        F.col("frequency"), F.col("first.frequency"), F.col("second.frequency"), F.col("word_total")
-    )
-    phrases = pairs.select(
+        counted = terms.toDF("product", stem, side, f"{side}_count")
+        pairs = lookup(pairs, counted, ["product", stem])
+    return terms.drop("stem"), lookup(pairs, materialize(totals, "corpora"), ["product"]).select(
         "product",
-        F.concat_ws(" ", "first.term", "second.term").alias("phrase"),
+        F.concat_ws(" ", "first", "second").alias("phrase"),
         "frequency",
-        score.alias("score"),
+        "first_count",
+        "second_count",
+        "word_total",
     )
-    return terms.drop("stem"), phrases.where(F.col("score") > threshold)
+
+
+def _phrases(pairs: DataFrame, threshold: float) -> DataFrame:
+    counts = map(F.col, ("frequency", "first_count", "second_count", "word_total"))
+    score = likelihood_ratio(*counts).alias("score")
+    return pairs.select("product", "phrase", "frequency", score).where(F.col("score") > threshold)
 
 
 def collocations(
     comments: DataFrame, stops: DataFrame, threshold: float = PHRASE_THRESHOLD
 ) -> DataFrame:
     """Each product's pairs of neighbouring terms whose likelihood ratio is above ``threshold``."""
-    _, phrases = _terms_and_phrases(comments, stops, threshold)
-    return phrases
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        _, pairs = _terms_and_pairs(large, stops)
+        return pairs
+
+    in_task = partial(phrase_counts, threshold=threshold)
+    return _phrases(_per_product(comments, stops, in_task, across_tasks, _PAIR_COLUMNS), threshold)
 
 
 def rank_terms(
@@ -169,10 +218,16 @@ def word_cloud(
     threshold: float = PHRASE_THRESHOLD,
 ) -> DataFrame:
     """Each product's most frequent words and phrases. A phrase's count comes off its words."""
-    terms, phrases = _terms_and_phrases(comments, stops, threshold)
-    phrases = materialize(phrases.drop("score"), "phrases")
-    words = phrases.withColumn("term", F.explode(F.split("phrase", " ")))
-    in_phrases = words.groupBy("product", "term").agg(F.sum("frequency").alias("in_phrases"))
-    rest = (F.col("frequency") - F.coalesce("in_phrases", F.lit(0))).alias("frequency")
-    alone = lookup(terms, in_phrases, ["product", "term"], "left").select("product", "term", rest)
-    return rank_terms(alone.where(F.col("frequency") > 0).union(phrases), size=size)
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        terms, pairs = _terms_and_pairs(large, stops)
+        phrases = materialize(_phrases(pairs, threshold).drop("score"), "phrases")
+        words = phrases.withColumn("term", F.explode(F.split("phrase", " ")))
+        in_phrases = words.groupBy("product", "term").agg(F.sum("frequency").alias("in_phrases"))
+        rest = (F.col("frequency") - F.coalesce("in_phrases", F.lit(0))).alias("frequency")
+        joined = lookup(terms, in_phrases, ["product", "term"], "left")
+        alone = joined.select("product", "term", rest).where(F.col("frequency") > 0)
+        return rank_terms(alone.union(phrases), size=size)
+
+    in_task = partial(cloud_terms, size=size, threshold=threshold)
+    return _per_product(comments, stops, in_task, across_tasks, _CLOUD_COLUMNS)

@@ -139,6 +139,7 @@ def update_dashboard(
     store: ProductStore, products: DataFrame, countries: DataFrame, lexicon: DataFrame, path: str
 ) -> Dashboard:
     """Bring only ``products`` up to date. One without stored comments leaves all five tables."""
+    products = materialize(products.select("product").distinct(), "products")
     rows = _dashboard_rows(store.read(products), countries, lexicon)
     _stored(store.spark, path, store.layout().buckets).replace(rows, products)
     return Dashboard.read(store.spark, path)

@@ -11,6 +11,7 @@ from renown.operators.joins import lookup
 from renown.operators.records import (
     UNNAMED_PRODUCT,
     decode_records,
+    highest_runs,
     latest_runs,
     rejected_records,
     valid_comments,
@@ -42,7 +43,8 @@ def refresh_store(
         wanted = products.select("product", F.lit(True).alias("is_wanted")).distinct()
         decoded = lookup(decoded, wanted, ["product"], "left").where("is_wanted OR NOT is_valid")
     decoded = materialize(decoded, "records")
-    comments = latest_runs(valid_comments(decoded), budget)
+    valid = valid_comments(decoded)
+    comments = latest_runs(valid, budget, materialize(highest_runs(valid), "runs"))
     run_together(
         decoded.sparkSession,
         lambda: store.rejects.upsert(rejected_records(decoded)),

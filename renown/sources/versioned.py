@@ -23,7 +23,7 @@ from renown.operators.groups import newest
 from renown.operators.joins import lookup
 from renown.session import shuffle_width
 from renown.sources.files import create_file, folder_size, full_address, list_names, read_file
-from renown.sources.scratch import PARQUET_OPTIONS
+from renown.sources.scratch import PARQUET_OPTIONS, materialize
 from renown.sources.tables import empty_table
 
 DEFAULT_BUCKETS = 8
@@ -165,7 +165,9 @@ class VersionedTable:
             replaced = replaced.union(keys.select(*self.key))
         earlier = layout.only(touched)
         if earlier.settled or earlier.upserts:
-            others = lookup(self._current(earlier), replaced.distinct(), self.key, "left_anti")
+            # Spark would size the keys by the rows they come from, and shuffle the whole table.
+            replaced = materialize(replaced.distinct(), "replaced-keys")
+            others = lookup(self._current(earlier), replaced, self.key, "left_anti")
             written += self._write(others, layout.buckets)
         self._commit(layout.rewritten(touched, written))
 

@@ -9,9 +9,10 @@ from random import Random
 
 import pytest
 
-from renown.operators.terms import collocations, term_counts
+from renown.operators.terms import collocations, term_counts, word_cloud
+from renown.queries import dashboard, dashboard_sql
 from renown.queries.inputs import lexicon_stops
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 
 def corpus(spark, texts: dict[str, list[str]]):
@@ -59,3 +60,28 @@ def test_no_phrase_is_lost_to_the_score_bounds(spark, odd_dir, threshold):
     assert {rarer for *_, rarer in expected} == {False, True}
     found = collocations(corpus(spark, texts), lexicon_stops(spark, odd_dir), threshold)
     assert_rows(found, [row[:-1] for row in expected])
+
+
+@pytest.mark.parametrize(
+    ("limit", "value"),
+    [("WHOLE_PRODUCT_BYTES", 0), ("WHOLE_PRODUCT_BYTES", 2_000), ("MAX_INLINE_STOPS", 0)],
+)
+def test_counting_across_tasks_gives_the_same_rows(spark, tables_dir, monkeypatch, limit, value):
+    monkeypatch.setattr(f"renown.operators.terms.{limit}", value)
+    phrases = dashboard.term_collocations(spark, tables_dir)
+    assert_matches_sql(phrases, tables_dir, dashboard_sql.TERM_COLLOCATIONS)
+    assert_matches_sql(dashboard.top_terms(spark, tables_dir), tables_dir, dashboard_sql.TOP_TERMS)
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["", "12 !"], ["the the"]])
+def test_a_product_without_words_has_no_terms(spark, odd_dir, texts):
+    comments, stops = corpus(spark, {"a": texts}), lexicon_stops(spark, odd_dir)
+    assert_rows(collocations(comments, stops), [])
+    assert_rows(word_cloud(comments, stops), [])
+
+
+def test_ties_go_by_code_point_and_unnamed_comments_keep_their_words(spark, odd_dir):
+    texts = {"a": ["\U00020000 \uff41 \xe9 zs"], None: ["lamps lamp", "s"]}
+    cloud = word_cloud(corpus(spark, texts), lexicon_stops(spark, odd_dir), size=3)
+    tied = [("a", term, rank, 1, 1.0) for rank, term in enumerate(["zs", "\xe9", "\uff41"], 1)]
+    assert_rows(cloud, [*tied, (None, "lamp", 1, 2, 1.0), (None, "s", 2, 1, 0.5)])
