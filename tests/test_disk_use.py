@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from renown.operators.records import encode_records
 from renown.operators.terms import CLOUD_SIZE
-from renown.plans.dashboard import build_dashboard, update_dashboard
+from renown.plans.dashboard import build_dashboard, product_page, update_dashboard
 from renown.plans.refresh import refresh_store
 from renown.queries.inputs import lexicon_scorer, lexicon_stops
 from renown.sources.store import ProductStore
@@ -75,3 +75,10 @@ def test_an_update_shuffles_no_table_to_pick_a_few_products(
     assert max(write.rows for write in writes) <= COMMENTS
     summary = updated.summary().select("product", "total", "top_term", "term_rows")
     assert_rows(summary, [(product, 1_000, "long life", CLOUD_SIZE) for product in PRODUCTS])
+
+
+def test_a_page_needs_no_table_of_word_pairs(spark, comments, lookups, writes, tmp_path):
+    build_dashboard(comments, *lookups, str(tmp_path))
+    top = product_page(spark, str(tmp_path), "lamp").where("panel = 'cloud' AND place = 1")
+    assert_rows(top.select("item", "amount"), [("long life", 1_000)])
+    assert max(write.rows for write in writes) <= COMMENTS
