@@ -82,3 +82,14 @@ def test_a_page_needs_no_table_of_word_pairs(spark, comments, lookups, writes, t
     top = product_page(spark, str(tmp_path), "lamp").where("panel = 'cloud' AND place = 1")
     assert_rows(top.select("item", "amount"), [("long life", 1_000)])
     assert max(write.rows for write in writes) <= COMMENTS
+
+
+def test_a_build_writes_word_pairs_only_for_a_large_product(
+    comments, lookups, writes, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("renown.operators.terms.WHOLE_PRODUCT_BYTES", 300_000)
+    large = comments.withColumns({"product": F.lit("fan"), "text": F.lit("cool air the " * 10)})
+    built = build_dashboard(comments.union(large), *lookups, str(tmp_path))
+    expected = [("fan", "cool air"), *[(product, "long life") for product in PRODUCTS]]
+    assert_rows(built.summary().select("product", "top_term"), expected)
+    assert sum(write.rows for write in writes) < 3 * COMMENTS
