@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from renown.operators.records import encode_records
-from renown.operators.terms import CLOUD_SIZE
+from renown.operators.terms import CLOUD_SIZE, word_cloud
 from renown.plans.dashboard import build_dashboard, product_page, update_dashboard
 from renown.plans.refresh import refresh_store
 from renown.queries.inputs import lexicon_scorer, lexicon_stops
@@ -93,3 +93,11 @@ def test_a_build_writes_word_pairs_only_for_a_large_product(
     expected = [("fan", "cool air"), *[(product, "long life") for product in PRODUCTS]]
     assert_rows(built.summary().select("product", "top_term"), expected)
     assert sum(write.rows for write in writes) < 3 * COMMENTS
+
+
+def test_a_cloud_shuffles_its_texts_once_into_bounded_tasks(spark, odd_dir, comments, monkeypatch):
+    monkeypatch.setattr("renown.operators.terms.TASK_BYTES", 64 << 10)
+    cloud = word_cloud(comments, lexicon_stops(spark, odd_dir))
+    assert final_plan(cloud).count("Exchange") == 1
+    assert cloud.rdd.getNumPartitions() > 10
+    assert cloud.count() == len(PRODUCTS) * CLOUD_SIZE
