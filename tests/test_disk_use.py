@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from renown.operators.records import encode_records
-from renown.operators.terms import CLOUD_SIZE, word_cloud
+from renown.operators.terms import CLOUD_SIZE, collocations, word_cloud
 from renown.plans.dashboard import build_dashboard, product_page, update_dashboard
 from renown.plans.refresh import refresh_store
 from renown.queries.inputs import lexicon_scorer, lexicon_stops
@@ -101,3 +101,10 @@ def test_a_cloud_shuffles_its_texts_once_into_bounded_tasks(spark, odd_dir, comm
     assert final_plan(cloud).count("Exchange") == 1
     assert cloud.rdd.getNumPartitions() > 10
     assert cloud.count() == len(PRODUCTS) * CLOUD_SIZE
+
+
+def test_phrases_are_found_without_moving_word_pairs(spark, odd_dir, comments, writes):
+    phrases = collocations(comments, lexicon_stops(spark, odd_dir), threshold=50).drop("score")
+    assert_rows(phrases, [(product, "long life", 1_000) for product in PRODUCTS])
+    assert max(write.rows for write in writes) <= COMMENTS
+    assert final_plan(phrases).count("Exchange") == 1
