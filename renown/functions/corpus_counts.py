@@ -1,4 +1,4 @@
-"""Counting inside one task, for a bounded batch of products whose comments are all in it.
+"""Counting inside one task, for a bounded batch of whole products or of slices of large ones.
 
 The rules are those of ``renown.operators.terms``. The input has a row per comment, with its
 ``product`` and its ``words``. Terms and pairs are counted as integers and never become rows.
@@ -7,6 +7,7 @@ The rules are those of ``renown.operators.terms``. The input has a row per comme
 from __future__ import annotations
 
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ class _Phrases(NamedTuple):
 
 def _count_terms(comments: pa.Table, stops: list[str]) -> tuple[_Terms, np.ndarray, np.ndarray]:
     """The terms, and the first and second term of each occurrence of two neighbours."""
-    products = comments["product"].combine_chunks().dictionary_encode()
+    products = comments["product"].combine_chunks().dictionary_encode(null_encoding="encode")
     words = comments["words"].combine_chunks()
     tokens = words.flatten().dictionary_encode()
     vocabulary, word = tokens.dictionary, tokens.indices.to_numpy()
@@ -58,6 +59,12 @@ def _count_terms(comments: pa.Table, stops: list[str]) -> tuple[_Terms, np.ndarr
     return terms, term[:-1][are_neighbours], term[1:][are_neighbours]
 
 
+def _count_pairs(terms: _Terms, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first term, second term and frequency of each distinct pair."""
+    pairs, together = np.unique(first * len(terms.shown) + second, return_counts=True)
+    return *np.divmod(pairs, len(terms.shown)), together
+
+
 def _likelihood_ratio(*counts: np.ndarray) -> np.ndarray:
     """Dunning's ratio, from the counts of a pair, its two words and all words; NaN if no table."""
     k, a, b, n = (count.astype(np.float64) for count in counts)
@@ -72,8 +79,7 @@ def _likelihood_ratio(*counts: np.ndarray) -> np.ndarray:
 
 def _count(comments: pa.Table, stops: list[str], threshold: float) -> tuple[_Terms, _Phrases]:
     terms, first, second = _count_terms(comments, stops)
-    pairs, together = np.unique(first * len(terms.shown) + second, return_counts=True)
-    first, second = np.divmod(pairs, len(terms.shown))
+    first, second, together = _count_pairs(terms, first, second)
     score = _likelihood_ratio(
         together, terms.frequency[first], terms.frequency[second], terms.word_total[first]
     )
@@ -83,6 +89,44 @@ def _count(comments: pa.Table, stops: list[str], threshold: float) -> tuple[_Ter
     return terms, _Phrases(first, second, shown, together)
 
 
+def shard_counts(comments: pa.Table, stops: list[str]) -> pa.Table:
+    """This task's share of the counts of large products, packed in a row per product and shard.
+
+    A product has as many shards as ``slices``, and a word or pair has the same shard in every task.
+    Words are joined by spaces; a word that is counted on its own has an empty ``next_word``.
+    """
+    terms, first, second = _count_terms(comments, stops)
+    first, second, together = _count_pairs(terms, first, second)
+    blank, space = (pa.scalar(text, terms.shown.type) for text in ("", " "))
+    words = pa.concat_arrays([terms.shown, pa.repeat(blank, 1)])
+    seen, alone = np.append(terms.frequency, 0), np.arange(len(terms.shown))
+    first, second = np.append(alone, first), np.append(np.full_like(alone, len(alone)), second)
+
+    stems = pc.utf8_rtrim(words, "s").cast(pa.binary()).to_pylist()
+    code = np.fromiter(map(crc32, stems), np.int64)
+    products, corpus = terms.product.dictionary, terms.corpus[first]
+    slices = comments["slices"].take(pc.index_in(products, comments["product"])).to_numpy()
+    shard = (code[first] + code[second] // 2) % slices[corpus]
+    order = np.lexsort((shard, corpus))
+    corpus, shard = corpus[order], shard[order]
+    starts = np.flatnonzero(np.diff(corpus, prepend=-1) | np.diff(shard, prepend=-1))
+
+    def packed(values: pa.Array | np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.append(starts, len(order)), values.take(order))
+
+    return pa.table(
+        {
+            "product": products.take(corpus[starts]),
+            "shard": shard[starts],
+            "word": pc.binary_join(packed(words.take(first)), space),
+            "next_word": pc.binary_join(packed(words.take(second)), space),
+            "frequency": packed(np.append(terms.frequency, together).astype(np.int32)),
+            "first_seen": packed(seen[first].astype(np.int32)),
+            "second_seen": packed(seen[second].astype(np.int32)),
+        }
+    )
+
+
 def phrase_counts(comments: pa.Table, stops: list[str], threshold: float) -> pa.Table:
     """The pairs that score above ``threshold``, with the counts behind their score."""
     terms, phrases = _count(comments, stops, threshold)

@@ -5,7 +5,8 @@ merges the two in the same aggregation, and the ``term`` shown is the singular i
 
 Nearly every pair of words occurs once per product, so a table of pairs is many times the size of
 its texts. Phrases and clouds therefore move a product's texts to one task and count them there.
-Only products too large for that are counted across tasks, by grouping and joining.
+A product too large for that is counted in slices. Their counts are added up in one shuffle, and
+only the pairs that can still be phrases are joined with all its terms.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renown.functions.compute_once import with_computed
-from renown.functions.corpus_counts import cloud_terms, phrase_counts
+from renown.functions.corpus_counts import cloud_terms, phrase_counts, shard_counts
 from renown.functions.text import cloud_tokens, looks_plural, singular
 from renown.operators.groups import top_n
 from renown.operators.joins import lookup
@@ -31,9 +32,18 @@ PHRASE_THRESHOLD = 30.0
 TASK_BYTES = 8 << 20
 WHOLE_PRODUCT_BYTES = 4 << 20
 MAX_INLINE_STOPS = 100_000
+# Terms that are more frequent than this are few, and are looked up for every pair.
+RARE_FREQUENCY = 256
 
 _SLICES_PER_TASK = 16
 _BATCH_ROWS = 10_000
+_ROUNDING_MARGIN = 0.01
+_PARTIAL_COUNTS = ("frequency", "first_seen", "second_seen")
+_SIDES = (("stem", "first"), ("next_stem", "second"))
+_SHARD_COLUMNS = (
+    "shard bigint, word string, next_word string, "
+    "frequency array<int>, first_seen array<int>, second_seen array<int>"
+)
 _PAIR_COLUMNS = (
     "phrase string, frequency bigint, first_count bigint, second_count bigint, word_total bigint"
 )
@@ -68,33 +78,40 @@ def term_counts(
     )
 
 
-def term_and_pair_counts(comments: DataFrame, stops: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per product, ``term_counts`` and how often each ``stem`` is followed by each ``next_stem``.
-
-    Both come from one pass over the texts and one aggregation, in which a word counts once on its
-    own and once more with its neighbour.
-    """
+def _occurrences(comments: DataFrame, stops: DataFrame) -> DataFrame:
+    """A partial count of one for each word on its own, and another with its neighbour."""
     tokenized = with_computed(comments.select("product", "text"), word=cloud_tokens(F.col("text")))
     following = F.slice("word", 2, F.array_size("word")).alias("next_word")
     tokens = tokenized.select("product", F.inline(F.arrays_zip("word", following)))
     next_stops = stops.distinct().select(F.col("word").alias("next_word"), F.lit(1).alias("stop"))
     kept = lookup(lookup(tokens, stops, ["word"], "left_anti"), next_stops, ["next_word"], "left")
 
-    word, next_word, is_pair = F.col("word"), F.col("next_word"), F.col("is_pair") == 1
+    next_word, alone = F.col("next_word"), F.array(F.lit(""))
     has_neighbour = next_word.isNotNull() & F.col("stop").isNull()
-    roles = F.when(has_neighbour, F.lit([0, 1])).otherwise(F.lit([0]))
-    next_stem = F.when(is_pair, singular(next_word)).alias("next_stem")
-    term = F.when(~is_pair, _shown_term(F.bool_or("is_singular"))).alias("term")
+    partners = F.when(has_neighbour, F.array_append(alone, next_word)).otherwise(alone)
+    counted = kept.select("product", "word", F.explode(partners).alias("next_word"))
+    return counted.withColumns({"shard": F.lit(0), **dict.fromkeys(_PARTIAL_COUNTS, F.lit(1))})
+
+
+def term_and_pair_counts(partial_counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per product, ``term_counts`` and how often each ``stem`` is followed by each ``next_stem``.
+
+    Both come from one aggregation of counts over parts of the texts, in which a ``word`` on its own
+    has an empty ``next_word``. ``first_seen`` and ``second_seen`` count a pair's words only in the
+    parts that hold the pair, so they are lower bounds of their frequencies.
+    """
+    word, next_word, is_pair = F.col("word"), F.col("next_word"), F.col("is_pair") == 1
+    term = F.when(~is_pair, _shown_term(F.bool_or(~looks_plural(word)))).alias("term")
     counts = (
-        kept.withColumns({"stem": singular(word), "is_singular": ~looks_plural(word)})
-        .withColumn("is_pair", F.explode(roles))
-        .groupBy("is_pair", "product", "stem", next_stem)
-        .agg(term, F.count("*").alias("frequency"))
+        partial_counts.withColumns({"stem": singular(word), "next_stem": singular(next_word)})
+        .withColumn("is_pair", (next_word != "").cast("int"))
+        .groupBy("is_pair", "product", "shard", "stem", "next_stem")
+        .agg(term, *[F.sum(name).alias(name) for name in _PARTIAL_COUNTS])
     )
-    written = materialize(counts, "term-counts", partition_by=["is_pair"])
+    written = materialize(counts.drop("shard"), "term-counts", partition_by=["is_pair"])
     return (
         written.where(~is_pair).select("product", "stem", "term", "frequency"),
-        written.where(is_pair).select("product", "stem", "next_stem", "frequency"),
+        written.where(is_pair).select("product", "stem", "next_stem", *_PARTIAL_COUNTS),
     )
 
 
@@ -109,8 +126,17 @@ def likelihood_ratio(together: Column, first: Column, second: Column, total: Col
     return F.when(F.least(*[seen for seen, _, _ in cells]) >= 0, 2 * sum(terms))
 
 
-def _deal_texts(comments: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The texts of small products, each whole in one task, and the others in slices, if any.
+def _ratio_ceiling(together: Column, first: Column, second: Column, total: Column) -> Column:
+    """A cheap upper bound of ``likelihood_ratio``, from ln(x) <= x - 1 in three of its cells."""
+    k, a, b, n = (count.cast("double") for count in (together, first, second, total))
+    expected = a * b / n
+    others = F.pow(k - expected, 2) * (n / a + n / b + 1) / (n - a - b)
+    ceiling = 2 * (k * F.log(k / expected) - k + expected + others)
+    return F.when(a + b < n, ceiling).otherwise(math.inf)
+
+
+def _deal_texts(comments: DataFrame) -> tuple[DataFrame, DataFrame | None, int]:
+    """Small products' texts, each whole in one task; the others' slices, if any, and their tasks.
 
     The number of tasks follows the size of the texts, so a task's share does not grow with them.
     """
@@ -126,16 +152,18 @@ def _deal_texts(comments: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         max(cores, math.ceil(shares.get(share, 0) / TASK_BYTES)) for share in (False, True)
     )
     if True not in shares:
-        return texts.repartition(whole_tasks, product), None
+        return texts.repartition(whole_tasks, product), None, 0
 
     marked = lookup(texts, materialize(sizes.where(is_large), "large"), ["product"], "left")
     is_whole = is_large.isNull() & product.isNotNull()
     share = F.coalesce(size / shares[True], F.lit(1))
-    number = F.monotonically_increasing_id() % F.ceil(share * _SLICES_PER_TASK * large_tasks)
-    sliced = marked.where(~is_whole).select(product, "text", number.alias("slice"))
+    slices = F.ceil(share * _SLICES_PER_TASK * large_tasks)
+    number = (F.monotonically_increasing_id() % slices).alias("slice")
+    sliced = marked.where(~is_whole).select(product, "text", number, slices.alias("slices"))
     return (
         marked.where(is_whole).select(product, "text").repartition(whole_tasks, product),
-        sliced.repartition(large_tasks, product, "slice"),
+        sliced.repartition(large_tasks, product, "slice").drop("slice"),
+        large_tasks,
     )
 
 
@@ -148,32 +176,65 @@ def _per_product(
 ) -> DataFrame:
     """``product`` and ``columns``, by ``in_task`` if a product fits a task, else ``across_tasks``.
 
-    If the stop words are too many to hand to each task, all products are counted across tasks.
+    ``across_tasks`` receives partial counts. If the stop words are too many to hand to each task,
+    all products are counted across tasks.
     """
     stop_list = [row.word for row in stops.take(MAX_INLINE_STOPS + 1)]
     if len(stop_list) > MAX_INLINE_STOPS:
-        return across_tasks(comments)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield from in_task(pa.Table.from_batches(batches), stop_list).to_batches(_BATCH_ROWS)
+        return across_tasks(_occurrences(comments, stops))
+
+    def per_task(texts: DataFrame, counter: Callable[..., pa.Table], result: str) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                counts = counter(pa.Table.from_batches(batches), stop_list)
+                yield from counts.to_batches(_BATCH_ROWS)
+
+        tokenized = texts.withColumn("words", cloud_tokens(F.col("text"))).drop("text")
+        return tokenized.mapInArrow(count, f"product {dict(texts.dtypes)['product']}, {result}")
+
+    whole, large, large_tasks = _deal_texts(comments)
+    counted = per_task(whole, in_task, columns)
+    if large is None:
+        return counted
+    packed = per_task(large, shard_counts, _SHARD_COLUMNS)
+    words = [F.split(name, " ").alias(name) for name in ("word", "next_word")]
+    partial_counts = packed.repartition(large_tasks, "product", "shard").select(
+        "product", "shard", F.inline(F.arrays_zip(*words, *_PARTIAL_COUNTS))
+    )
+    return counted.unionByName(across_tasks(partial_counts))
 
-    whole, large = _deal_texts(comments)
-    tokenized = whole.select("product", cloud_tokens(F.col("text")).alias("words"))
-    counted = tokenized.mapInArrow(count, f"product {dict(whole.dtypes)['product']}, {columns}")
-    return counted if large is None else counted.unionByName(across_tasks(large))
 
+def _possible_phrases(pairs: DataFrame, terms: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that can score above ``threshold``, whatever the frequencies of their rare words.
 
-def _terms_and_pairs(comments: DataFrame, stops: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The terms, and each pair as a ``phrase`` with the counts behind its score."""
-    terms, pairs = term_and_pair_counts(comments, stops)
+    As its words get more frequent, a pair's score falls until the pair is as common as chance, and
+    rises from there. So it is highest where both frequencies are at their least or at their most.
+    """
+    common = terms.where(F.col("frequency") > RARE_FREQUENCY).drop("term")
+    common = materialize(common.hint("rebalance"), "common-terms")
+    bounded, least, most = pairs, [], []
+    for stem, side in _SIDES:
+        bounded = lookup(bounded, common.toDF("product", stem, side), ["product", stem], "left")
+        least.append(F.coalesce(side, f"{side}_seen"))
+        most.append(F.coalesce(side, F.lit(RARE_FREQUENCY)))
+    together, total = F.col("frequency"), F.col("word_total")
+    highest = F.greatest(*[_ratio_ceiling(together, *counts, total) for counts in (least, most)])
+    possible = bounded.where(highest > threshold - _ROUNDING_MARGIN)
+    return possible.select("product", "stem", "next_stem", together, total)
+
+
+def _terms_and_pairs(partial_counts: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The terms, and each pair that may be a ``phrase`` with the counts behind its score."""
+    terms, pairs = term_and_pair_counts(partial_counts)
     # Written apart, these have sizes of their own, and the pairs stay in place if they are small.
     terms = materialize(terms, "terms")
     totals = terms.groupBy("product").agg(F.sum("frequency").alias("word_total"))
-    for stem, side in (("stem", "first"), ("next_stem", "second")):
+    pairs = lookup(pairs, materialize(totals, "corpora"), ["product"])
+    pairs = _possible_phrases(pairs, terms, threshold)
+    for stem, side in _SIDES:
         counted = terms.toDF("product", stem, side, f"{side}_count")
         pairs = lookup(pairs, counted, ["product", stem])
-    return terms.drop("stem"), lookup(pairs, materialize(totals, "corpora"), ["product"]).select(
+    return terms.drop("stem"), pairs.select(
         "product",
         F.concat_ws(" ", "first", "second").alias("phrase"),
         "frequency",
@@ -194,8 +255,8 @@ def collocations(
 ) -> DataFrame:
     """Each product's pairs of neighbouring terms whose likelihood ratio is above ``threshold``."""
 
-    def across_tasks(large: DataFrame) -> DataFrame:
-        _, pairs = _terms_and_pairs(large, stops)
+    def across_tasks(partial_counts: DataFrame) -> DataFrame:
+        _, pairs = _terms_and_pairs(partial_counts, threshold)
         return pairs
 
     in_task = partial(phrase_counts, threshold=threshold)
@@ -219,8 +280,8 @@ def word_cloud(
 ) -> DataFrame:
     """Each product's most frequent words and phrases. A phrase's count comes off its words."""
 
-    def across_tasks(large: DataFrame) -> DataFrame:
-        terms, pairs = _terms_and_pairs(large, stops)
+    def across_tasks(partial_counts: DataFrame) -> DataFrame:
+        terms, pairs = _terms_and_pairs(partial_counts, threshold)
         phrases = materialize(_phrases(pairs, threshold).drop("score"), "phrases")
         words = phrases.withColumn("term", F.explode(F.split("phrase", " ")))
         in_phrases = words.groupBy("product", "term").agg(F.sum("frequency").alias("in_phrases"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from renown.operators.terms import CLOUD_SIZE, collocations, word_cloud
 from renown.plans.dashboard import build_dashboard, product_page, update_dashboard
 from renown.plans.refresh import refresh_store
 from renown.queries.inputs import lexicon_scorer, lexicon_stops
+from renown.sources.scratch import materialize
 from renown.sources.store import ProductStore
 from renown.sources.tables import read_table
 from renown.sources.topic import FolderTopic
@@ -22,6 +24,7 @@ from tests.support import assert_rows, final_plan, make_table, session_settings
 
 PRODUCTS = ("kettle", "lamp", "tent")
 COMMENTS = 3_000
+PAIRS = 39 * COMMENTS
 
 
 class Write(NamedTuple):
@@ -43,6 +46,43 @@ def writes(monkeypatch) -> list[Write]:
     return seen
 
 
+def shuffled_rows(node) -> int:
+    """The rows that all shuffles of a finished plan have moved."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(node.plan())
+    children = node.children()
+    below = sum(shuffled_rows(children.apply(place)) for place in range(children.size()))
+    if kind == "ShuffleExchangeExec":
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
+@pytest.fixture
+def shuffles(monkeypatch) -> list[int]:
+    """The rows that are shuffled for each table that gets written."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        write(writer, path)
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        seen.append(shuffled_rows(execution.executedPlan()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return seen
+
+
+@pytest.fixture
+def all_large(spark, monkeypatch):
+    """No product fits a task, and their terms are too many to broadcast."""
+    monkeypatch.setattr("renown.operators.terms.WHOLE_PRODUCT_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        yield
+
+
 @pytest.fixture
 def comments(spark):
     """Texts made up for the test: one common phrase, then pairs of words that hardly recur."""
@@ -108,3 +148,12 @@ def test_phrases_are_found_without_moving_word_pairs(spark, odd_dir, comments, w
     assert_rows(phrases, [(product, "long life", 1_000) for product in PRODUCTS])
     assert max(write.rows for write in writes) <= COMMENTS
     assert final_plan(phrases).count("Exchange") == 1
+
+
+def test_a_large_products_page_shuffles_no_row_per_word_pair(
+    spark, comments, lookups, all_large, shuffles, tmp_path
+):
+    build_dashboard(comments, *lookups, str(tmp_path))
+    top = product_page(spark, str(tmp_path), "lamp").where("panel = 'cloud' AND place = 1")
+    assert_rows(top.select("item", "amount"), [("long life", 1_000)])
+    assert COMMENTS <= sum(shuffles) < PAIRS / 3

@@ -85,3 +85,42 @@ def test_ties_go_by_code_point_and_unnamed_comments_keep_their_words(spark, odd_
     cloud = word_cloud(corpus(spark, texts), lexicon_stops(spark, odd_dir), size=3)
     tied = [("a", term, rank, 1, 1.0) for rank, term in enumerate(["zs", "\xe9", "\uff41"], 1)]
     assert_rows(cloud, [*tied, (None, "lamp", 1, 2, 1.0), (None, "s", 2, 1, 0.5)])
+
+
+@pytest.mark.parametrize("rare", [0, 40, 256, 1_000])
+def test_no_phrase_of_a_sliced_product_is_lost(spark, odd_dir, monkeypatch, rare):
+    monkeypatch.setattr("renown.operators.terms.WHOLE_PRODUCT_BYTES", 0)
+    monkeypatch.setattr("renown.operators.terms.RARE_FREQUENCY", rare)
+    random, words = Random(5), [f"w{number}" for number in range(300)]
+    weights = [1 / place for place in range(1, len(words) + 1)]
+    texts = {
+        product: [
+            text
+            for _ in range(size)
+            for text in [" ".join(random.choices(words, weights, k=random.choice([1, 2, 9])))]
+            * random.choice([1, 1, 1, 2, 12])
+        ]
+        for product, size in (("a", 5), ("b", 100), ("c", 1_000))
+    }
+    expected = [
+        (product, *pair)
+        for product, comments in texts.items()
+        for pair in scored_pairs(comments)
+        if pair[2] > 8
+    ]
+    assert {rarer for *_, rarer in expected} == {False, True}
+    found = collocations(corpus(spark, texts), lexicon_stops(spark, odd_dir), threshold=8)
+    assert_rows(found, [row[:-1] for row in expected])
+
+
+@pytest.mark.parametrize(
+    ("texts", "expected"),
+    [
+        (["", "12 !", "the the"], []),
+        (["red lamps", "blue"] * 40 + ["reds lamp"], [("red lamp", 41), ("blue", 40)]),
+    ],
+)
+def test_slices_may_lack_words_or_singulars(spark, odd_dir, monkeypatch, texts, expected):
+    monkeypatch.setattr("renown.operators.terms.WHOLE_PRODUCT_BYTES", 0)
+    cloud = word_cloud(corpus(spark, {"a": texts}), lexicon_stops(spark, odd_dir))
+    assert_rows(cloud.select("term", "frequency"), expected)
