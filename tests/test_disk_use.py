@@ -157,3 +157,15 @@ def test_a_large_products_page_shuffles_no_row_per_word_pair(
     top = product_page(spark, str(tmp_path), "lamp").where("panel = 'cloud' AND place = 1")
     assert_rows(top.select("item", "amount"), [("long life", 1_000)])
     assert COMMENTS <= sum(shuffles) < PAIRS / 3
+
+
+def test_a_build_adds_up_word_pairs_in_as_many_tasks_as_the_texts_need(
+    comments, lookups, all_large, writes, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("renown.operators.terms.TASK_BYTES", 64 << 10)
+    built = build_dashboard(comments, *lookups, str(tmp_path))
+    expected = [(product, "long life") for product in PRODUCTS]
+    assert_rows(built.summary().select("product", "top_term"), expected)
+    counting = next(write.plan for write in writes if "next_stem" in write.plan)
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", counting)
+    assert min(map(int, tasks)) > 10
