@@ -169,3 +169,13 @@ def test_a_build_adds_up_word_pairs_in_as_many_tasks_as_the_texts_need(
     counting = next(write.plan for write in writes if "next_stem" in write.plan)
     tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", counting)
     assert min(map(int, tasks)) > 10
+
+
+def test_a_sliced_cloud_equals_the_whole_one_without_a_row_per_word_pair(
+    spark, odd_dir, comments, all_large, shuffles, monkeypatch
+):
+    stops = lexicon_stops(spark, odd_dir)
+    sliced = materialize(word_cloud(comments, stops))
+    assert COMMENTS <= sum(shuffles) < PAIRS / 3
+    monkeypatch.setattr("renown.operators.terms.WHOLE_PRODUCT_BYTES", 1 << 30)
+    assert_rows(sliced, word_cloud(comments, stops).collect())
