@@ -179,3 +179,9 @@ def test_a_sliced_cloud_equals_the_whole_one_without_a_row_per_word_pair(
     assert COMMENTS <= sum(shuffles) < PAIRS / 3
     monkeypatch.setattr("renown.operators.terms.WHOLE_PRODUCT_BYTES", 1 << 30)
     assert_rows(sliced, word_cloud(comments, stops).collect())
+
+
+def test_only_possible_phrases_are_joined_with_all_terms(spark, odd_dir, comments, all_large):
+    phrases = collocations(comments, lexicon_stops(spark, odd_dir), threshold=50).drop("score")
+    assert_rows(phrases, [(product, "long life", 1_000) for product in PRODUCTS])
+    assert 0 < shuffled_rows(phrases._jdf.queryExecution().executedPlan()) < PAIRS / 3
