@@ -169,3 +169,22 @@ def cloud_terms(comments: pa.Table, stops: list[str], size: int, threshold: floa
             "weight": frequency[kept] / frequency[top[kept]],
         }
     )
+
+
+def packed_cloud_terms(
+    comments: pa.Table, stops: list[str], size: int, threshold: float
+) -> pa.Table:
+    """``cloud_terms`` in a row per product: its terms joined by commas, their figures in arrays."""
+    cloud = cloud_terms(comments, stops, size, threshold)
+    starts = np.flatnonzero(cloud["term_rank"].to_numpy() == 1)
+
+    def packed(name: str) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.append(starts, len(cloud)), cloud[name].combine_chunks())
+
+    return pa.table(
+        {
+            "product": cloud["product"].take(starts),
+            "term": pc.binary_join(packed("term"), pa.scalar(",", cloud["term"].type)),
+            **{name: packed(name) for name in ("term_rank", "frequency", "weight")},
+        }
+    )

@@ -20,7 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renown.functions.compute_once import with_computed
-from renown.functions.corpus_counts import cloud_terms, phrase_counts, shard_counts
+from renown.functions.corpus_counts import (
+    cloud_terms,
+    packed_cloud_terms,
+    phrase_counts,
+    shard_counts,
+)
 from renown.functions.text import cloud_tokens, looks_plural, singular
 from renown.operators.groups import top_n
 from renown.operators.joins import lookup
@@ -48,6 +53,10 @@ _PAIR_COLUMNS = (
     "phrase string, frequency bigint, first_count bigint, second_count bigint, word_total bigint"
 )
 _CLOUD_COLUMNS = "term string, term_rank int, frequency bigint, weight double"
+_CLOUD_FIGURES = ("term_rank", "frequency", "weight")
+_PACKED_CLOUD_COLUMNS = (
+    "term string, term_rank array<int>, frequency array<bigint>, weight array<double>"
+)
 
 
 def stop_words(lexicon: DataFrame) -> DataFrame:
@@ -272,13 +281,29 @@ def rank_terms(
     return ranked.select(*keys, "term", "term_rank", "frequency", weight.alias("weight"))
 
 
+def _packed_clouds(ranked: DataFrame) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct(*_CLOUD_FIGURES, "term")))
+    figures = [entries[name].alias(name) for name in _CLOUD_FIGURES]
+    return ranked.groupBy("product").agg(F.array_join(entries["term"], ",").alias("term"), *figures)
+
+
+def cloud_entries(packed: Column) -> Column:
+    """An array with a struct per term, from a struct of the columns of a packed ``word_cloud``."""
+    figures = [packed[name].alias(name) for name in _CLOUD_FIGURES]
+    return F.arrays_zip(F.split(packed["term"], ",").alias("term"), *figures)
+
+
 def word_cloud(
     comments: DataFrame,
     stops: DataFrame,
     size: int = CLOUD_SIZE,
     threshold: float = PHRASE_THRESHOLD,
+    packed: bool = False,
 ) -> DataFrame:
-    """Each product's most frequent words and phrases. A phrase's count comes off its words."""
+    """Each product's most frequent words and phrases. A phrase's count comes off its words.
+
+    A ``packed`` cloud is a single row, which is cheaper to shuffle; see ``cloud_entries``.
+    """
 
     def across_tasks(partial_counts: DataFrame) -> DataFrame:
         terms, pairs = _terms_and_pairs(partial_counts, threshold)
@@ -288,7 +313,9 @@ def word_cloud(
         rest = (F.col("frequency") - F.coalesce("in_phrases", F.lit(0))).alias("frequency")
         joined = lookup(terms, in_phrases, ["product", "term"], "left")
         alone = joined.select("product", "term", rest).where(F.col("frequency") > 0)
-        return rank_terms(alone.union(phrases), size=size)
+        ranked = rank_terms(alone.union(phrases), size=size)
+        return _packed_clouds(ranked) if packed else ranked
 
-    in_task = partial(cloud_terms, size=size, threshold=threshold)
-    return _per_product(comments, stops, in_task, across_tasks, _CLOUD_COLUMNS)
+    in_task = partial(packed_cloud_terms if packed else cloud_terms, size=size, threshold=threshold)
+    columns = _PACKED_CLOUD_COLUMNS if packed else _CLOUD_COLUMNS
+    return _per_product(comments, stops, in_task, across_tasks, columns)

@@ -6,6 +6,7 @@ change in one commit, and a product's whole page comes from one bucket.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,12 +20,12 @@ from renown.operators.reports import (
     map_markers,
     summed_counts,
 )
-from renown.operators.terms import stop_words, word_cloud
+from renown.operators.terms import CLOUD_SIZE, cloud_entries, stop_words, word_cloud
 from renown.plans.parallel import run_together
 from renown.sources.scratch import materialize
 from renown.sources.store import ProductStore
 from renown.sources.tables import empty_table, product_table
-from renown.sources.versioned import VersionedTable
+from renown.sources.versioned import PackedRows, VersionedTable
 
 DASHBOARD_COLUMNS = {
     "totals": "total bigint, pos_count bigint, neg_count bigint",
@@ -43,6 +44,8 @@ PAGE_SCHEMA = (
     "product string, panel string, item string, place int, amount bigint, share double, "
     "color string, latitude double, longitude double, popup string"
 )
+# The word-cloud terms that one task sorts and writes, if all its clouds are full.
+TASK_TERMS = 1_000_000
 
 
 def _stored(spark: SparkSession, path: str, buckets: int | None = None) -> VersionedTable:
@@ -145,12 +148,16 @@ def update_dashboard(
     return Dashboard.read(store.spark, path)
 
 
-def _dashboard_rows(comments: DataFrame, countries: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Read the texts once for the word cloud, and the narrow columns once for all the rest."""
+def _dashboard_rows(comments: DataFrame, countries: DataFrame, lexicon: DataFrame) -> PackedRows:
+    """Read the texts once for the word cloud, and the narrow columns once for all the rest.
+
+    Most of the dashboard's rows are terms, so a cloud stays one row until it is written.
+    """
+    spark = comments.sparkSession
     tallies, terms = run_together(
-        comments.sparkSession,
+        spark,
         lambda: materialize(country_tallies(comments), "tallies"),
-        lambda: word_cloud(comments, stop_words(lexicon)),
+        lambda: word_cloud(comments, stop_words(lexicon), packed=True),
     )
     tables = {
         "totals": tallies.groupBy("product").agg(*summed_counts()),
@@ -159,6 +166,13 @@ def _dashboard_rows(comments: DataFrame, countries: DataFrame, lexicon: DataFram
         "markers": map_markers(tallies, countries),
         "terms": terms,
     }
-    return _stacked(
+    stacked = _stacked(
         [rows.select("product", F.struct(rows.columns[1:]).alias(n)) for n, rows in tables.items()]
     )
+    products = tallies.agg(F.approx_count_distinct("product")).first()[0]
+    tasks = math.ceil(products * CLOUD_SIZE / TASK_TERMS)
+    return PackedRows(stacked, _row_per_term, max(tasks, spark.sparkContext.defaultParallelism))
+
+
+def _row_per_term(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("terms", F.explode_outer(cloud_entries(F.col("terms"))))

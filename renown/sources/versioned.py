@@ -97,6 +97,14 @@ class Layout(NamedTuple):
         return others._replace(settled=[*others.settled, *settled])
 
 
+class PackedRows(NamedTuple):
+    """Keyed rows that are shuffled in a compact form, to ``tasks`` tasks that ``unpack`` them."""
+
+    rows: DataFrame
+    unpack: Callable[[DataFrame], DataFrame]
+    tasks: int
+
+
 class VersionedTable:
     """A table in hash buckets of its first key column. A change touches only its keys' buckets.
 
@@ -135,7 +143,7 @@ class VersionedTable:
         """The current rows: all, or those in the buckets of the keys in ``around``."""
         return self._typed(self._current(self._layout_around(around)))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame | PackedRows) -> None:
         """Make ``rows`` the whole table."""
         buckets = self._buckets or self.layout().buckets
         self._commit(Layout(buckets, self._write(rows, buckets)))
@@ -151,7 +159,7 @@ class VersionedTable:
         layout = self.layout()
         self._commit(layout._replace(upserts=[*layout.upserts, *self._write(rows, layout.buckets)]))
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame | PackedRows, keys: DataFrame | None = None) -> None:
         """Make ``rows`` all that their keys have. Further ``keys`` are left without rows.
 
         The other keys' rows in the same buckets are copied, so no reader scans a replaced row.
@@ -240,15 +248,34 @@ class VersionedTable:
         """What the rows have in common that one task writes side by side."""
         return self.key
 
-    def _write(self, rows: DataFrame, buckets: int) -> list[Folder]:
-        """Write a version, cutting each bucket into enough slices to occupy all tasks."""
-        name = self.versions.new_name()
+    def _slice(self, slices: int) -> Column:
+        return F.pmod(F.hash(*self._together()), F.lit(slices))
+
+    def _deal(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Cut each bucket into enough slices to occupy all tasks."""
         rows = self._typed(rows).withColumn("bucket", self._bucket(buckets))
+        if not self.key:
+            return rows
+        slices = math.ceil(2 * shuffle_width(self.spark) / buckets)
+        sliced = rows.withColumn("_slice", self._slice(slices))
+        return sliced.hint("rebalance", "bucket", "_slice").drop("_slice")
+
+    def _deal_packed(self, packed: PackedRows, buckets: int) -> DataFrame:
+        """Give each task an equal stretch of the buckets.
+
+        A rebalance would size the tasks by their packed bytes, and their sorts would spill.
+        """
+        place = self._bucket(buckets).cast("bigint") * packed.tasks + self._slice(packed.tasks)
+        dealt = packed.rows.repartitionById(packed.tasks, (place / buckets).cast("int"))
+        return self._typed(packed.unpack(dealt)).withColumn("bucket", self._bucket(buckets))
+
+    def _write(self, rows: DataFrame | PackedRows, buckets: int) -> list[Folder]:
+        """Write a version, with each file in the order of the key."""
+        name = self.versions.new_name()
+        deal = self._deal_packed if isinstance(rows, PackedRows) else self._deal
+        rows = deal(rows, buckets)
         if self.key:
-            slices = math.ceil(2 * shuffle_width(self.spark) / buckets)
-            sliced = rows.withColumn("_slice", F.pmod(F.hash(*self._together()), F.lit(slices)))
-            dealt = sliced.hint("rebalance", "bucket", "_slice").drop("_slice")
-            rows = dealt.sortWithinPartitions("bucket", *self.key)
+            rows = rows.sortWithinPartitions("bucket", *self.key)
         path = self.versions.folder("rows", name)
         rows.write.options(**PARQUET_OPTIONS).partitionBy("bucket").parquet(path)
         entries = (entry.partition("=") for entry in list_names(self.spark, path))

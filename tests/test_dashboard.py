@@ -80,3 +80,18 @@ def test_a_page_comes_from_one_bucket(spark, lookups, tmp_path):
     in_france = product_page(spark, str(tmp_path), "lamp", "France").where("panel = 'donut'")
     assert_rows(in_france.select("item", "amount"), [("negative", 1)])
     assert product_page(spark, str(tmp_path), "unknown").isEmpty()
+
+
+@pytest.mark.parametrize("limit", ["WHOLE_PRODUCT_BYTES", "MAX_INLINE_STOPS"])
+def test_clouds_counted_across_tasks_are_written_whole(
+    spark, odd_dir, lookups, tmp_path, monkeypatch, limit
+):
+    monkeypatch.setattr(f"renown.operators.terms.{limit}", 0)
+    built = build_dashboard(read_table(spark, odd_dir, "stored_comments"), *lookups, str(tmp_path))
+    assert_matches_sql(built.table("terms"), odd_dir, dashboard_sql.TOP_TERMS)
+
+
+def test_a_product_without_words_is_written_without_terms(spark, lookups, tmp_path):
+    comments = make_table(spark, "stored_comments", [("lamp", 0, "the 12", "Japan", None, 1)])
+    summary = build_dashboard(comments, *lookups, str(tmp_path)).summary()
+    assert_rows(summary.select("product", "total", "term_rows"), [("lamp", 1, 0)])

@@ -185,3 +185,23 @@ def test_only_possible_phrases_are_joined_with_all_terms(spark, odd_dir, comment
     phrases = collocations(comments, lexicon_stops(spark, odd_dir), threshold=50).drop("score")
     assert_rows(phrases, [(product, "long life", 1_000) for product in PRODUCTS])
     assert 0 < shuffled_rows(phrases._jdf.queryExecution().executedPlan()) < PAIRS / 3
+
+
+@pytest.fixture
+def many_products(comments):
+    """A hundred products, each with a full cloud."""
+    return comments.withColumn("product", (F.col("seq") % 100).cast("string"))
+
+
+def test_a_build_shuffles_no_row_per_term(many_products, lookups, shuffles, tmp_path):
+    built = build_dashboard(many_products, *lookups, str(tmp_path))
+    assert built.table("terms").count() == 100 * CLOUD_SIZE
+    assert COMMENTS <= sum(shuffles) < 2 * COMMENTS
+
+
+def test_a_build_writes_its_terms_in_bounded_tasks(many_products, lookups, tmp_path, monkeypatch):
+    monkeypatch.setattr("renown.plans.dashboard.TASK_TERMS", 5 * CLOUD_SIZE)
+    built = build_dashboard(many_products, *lookups, str(tmp_path), buckets=1)
+    per_file = built.table("terms").withColumn("file", F.input_file_name()).groupBy("file").count()
+    terms = [row["count"] for row in per_file.collect()]
+    assert sum(terms) == 100 * CLOUD_SIZE and max(terms) < 15 * CLOUD_SIZE
