@@ -203,7 +203,8 @@ def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
     store, products = opt.filled_store_from(spark, options), opt.products_from(spark, options)
     if products is None:
         buckets = options.buckets or store.layout().buckets
-        return build_dashboard(store.read(), *lookups, options.output, buckets).summary()
+        reread = not store.pending_changes()
+        return build_dashboard(store.read(), *lookups, options.output, buckets, reread).summary()
     update_dashboard(store, products, *lookups, options.output)
     return Dashboard.read(spark, options.output, *options.product).summary()
 

@@ -7,6 +7,10 @@ Nearly every pair of words occurs once per product, so a table of pairs is many
 its texts. Phrases and clouds therefore move a product's texts to one task and count them there.
 A product too large for that is counted in slices. Their counts are added up in one shuffle, and
 only the pairs that can still be phrases are joined with all its terms.
+
+Sizing the products and dealing out their texts takes up to three passes. With ``reread``, each pass
+reads the comments themselves, which suits a stored table. Otherwise the texts are computed once,
+into scratch space.
 """
 
 from __future__ import annotations
@@ -144,13 +148,15 @@ def _ratio_ceiling(together: Column, first: Column, second: Column, total: Colum
     return F.when(a + b < n, ceiling).otherwise(math.inf)
 
 
-def _deal_texts(comments: DataFrame) -> tuple[DataFrame, DataFrame | None, int]:
+def _deal_texts(comments: DataFrame, reread: bool) -> tuple[DataFrame, DataFrame | None, int]:
     """Small products' texts, each whole in one task; the others' slices, if any, and their tasks.
 
     The number of tasks follows the size of the texts, so a task's share does not grow with them.
     """
     product, size, is_large = F.col("product"), F.col("size"), F.col("is_large")
-    texts = materialize(comments.select(product, "text").dropna(subset="text"), "texts")
+    texts = comments.select(product, "text").dropna(subset="text")
+    if not reread:
+        texts = materialize(texts, "texts")
     row_bytes = F.octet_length(F.concat_ws(" ", product, "text"))
     sizes = texts.groupBy(product).agg(F.sum(row_bytes).alias("size"))
     sizes = sizes.withColumn("is_large", (size > WHOLE_PRODUCT_BYTES) | product.isNull())
@@ -182,6 +188,7 @@ def _per_product(
     in_task: Callable[[pa.Table, list[str]], pa.Table],
     across_tasks: Callable[[DataFrame], DataFrame],
     columns: str,
+    reread: bool,
 ) -> DataFrame:
     """``product`` and ``columns``, by ``in_task`` if a product fits a task, else ``across_tasks``.
 
@@ -201,7 +208,7 @@ def _per_product(
         tokenized = texts.withColumn("words", cloud_tokens(F.col("text"))).drop("text")
         return tokenized.mapInArrow(count, f"product {dict(texts.dtypes)['product']}, {result}")
 
-    whole, large, large_tasks = _deal_texts(comments)
+    whole, large, large_tasks = _deal_texts(comments, reread)
     counted = per_task(whole, in_task, columns)
     if large is None:
         return counted
@@ -260,7 +267,7 @@ def _phrases(pairs: DataFrame, threshold: float) -> DataFrame:
 
 
 def collocations(
-    comments: DataFrame, stops: DataFrame, threshold: float = PHRASE_THRESHOLD
+    comments: DataFrame, stops: DataFrame, threshold: float = PHRASE_THRESHOLD, reread: bool = False
 ) -> DataFrame:
     """Each product's pairs of neighbouring terms whose likelihood ratio is above ``threshold``."""
 
@@ -269,7 +276,8 @@ def collocations(
         return pairs
 
     in_task = partial(phrase_counts, threshold=threshold)
-    return _phrases(_per_product(comments, stops, in_task, across_tasks, _PAIR_COLUMNS), threshold)
+    pairs = _per_product(comments, stops, in_task, across_tasks, _PAIR_COLUMNS, reread)
+    return _phrases(pairs, threshold)
 
 
 def rank_terms(
@@ -299,6 +307,7 @@ def word_cloud(
     size: int = CLOUD_SIZE,
     threshold: float = PHRASE_THRESHOLD,
     packed: bool = False,
+    reread: bool = False,
 ) -> DataFrame:
     """Each product's most frequent words and phrases. A phrase's count comes off its words.
 
@@ -318,4 +327,4 @@ def word_cloud(
 
     in_task = partial(packed_cloud_terms if packed else cloud_terms, size=size, threshold=threshold)
     columns = _PACKED_CLOUD_COLUMNS if packed else _CLOUD_COLUMNS
-    return _per_product(comments, stops, in_task, across_tasks, columns)
+    return _per_product(comments, stops, in_task, across_tasks, columns, reread)

@@ -131,10 +131,14 @@ def build_dashboard(
     lexicon: DataFrame,
     path: str,
     buckets: int | None = None,
+    reread: bool = False,
 ) -> Dashboard:
-    """Write the five tables for all products. They replace the previous build all at once."""
+    """Write the five tables for all products. They replace the previous build all at once.
+
+    Ask for ``reread`` if ``comments`` is a stored table; its texts then need no scratch copy.
+    """
     spark = comments.sparkSession
-    _stored(spark, path, buckets).overwrite(_dashboard_rows(comments, countries, lexicon))
+    _stored(spark, path, buckets).overwrite(_dashboard_rows(comments, countries, lexicon, reread))
     return Dashboard.read(spark, path)
 
 
@@ -148,8 +152,10 @@ def update_dashboard(
     return Dashboard.read(store.spark, path)
 
 
-def _dashboard_rows(comments: DataFrame, countries: DataFrame, lexicon: DataFrame) -> PackedRows:
-    """Read the texts once for the word cloud, and the narrow columns once for all the rest.
+def _dashboard_rows(
+    comments: DataFrame, countries: DataFrame, lexicon: DataFrame, reread: bool = False
+) -> PackedRows:
+    """Read the texts for the word cloud, and the narrow columns once for all the rest.
 
     Most of the dashboard's rows are terms, so a cloud stays one row until it is written.
     """
@@ -157,7 +163,7 @@ def _dashboard_rows(comments: DataFrame, countries: DataFrame, lexicon: DataFram
     tallies, terms = run_together(
         spark,
         lambda: materialize(country_tallies(comments), "tallies"),
-        lambda: word_cloud(comments, stop_words(lexicon), packed=True),
+        lambda: word_cloud(comments, stop_words(lexicon), packed=True, reread=reread),
     )
     tables = {
         "totals": tallies.groupBy("product").agg(*summed_counts()),

@@ -102,12 +102,12 @@ def term_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def term_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two-word phrases that each product's word cloud treats as terms."""
-    return terms.collocations(_stored_texts(spark, sf_dir), lexicon_stops(spark, sf_dir))
+    return terms.collocations(_stored(spark, sf_dir), lexicon_stops(spark, sf_dir), reread=True)
 
 
 def top_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's 200 most frequent words and phrases, with their weights."""
-    return terms.word_cloud(_stored_texts(spark, sf_dir), lexicon_stops(spark, sf_dir))
+    return terms.word_cloud(_stored(spark, sf_dir), lexicon_stops(spark, sf_dir), reread=True)
 
 
 def praise_and_complaint_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def approx_length_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _written_dashboard(spark: SparkSession, sf_dir: str) -> str:
     path, lexicon = scratch_path(spark, "dashboard"), read_table(spark, sf_dir, "lexicon")
-    build_dashboard(_stored_texts(spark, sf_dir), _countries(spark, sf_dir), lexicon, path)
+    build_dashboard(_stored(spark, sf_dir), _countries(spark, sf_dir), lexicon, path, reread=True)
     return path
 
 

@@ -15,10 +15,11 @@ from renown.operators.records import encode_records
 from renown.operators.terms import CLOUD_SIZE, collocations, word_cloud
 from renown.plans.dashboard import build_dashboard, product_page, update_dashboard
 from renown.plans.refresh import refresh_store
+from renown.queries.dashboard import dashboard_build, term_collocations, top_terms
 from renown.queries.inputs import lexicon_scorer, lexicon_stops
 from renown.sources.scratch import materialize
 from renown.sources.store import ProductStore
-from renown.sources.tables import read_table
+from renown.sources.tables import read_table, table_path
 from renown.sources.topic import FolderTopic
 from tests.support import assert_rows, final_plan, make_table, session_settings
 
@@ -205,3 +206,16 @@ def test_a_build_writes_its_terms_in_bounded_tasks(many_products, lookups, tmp_p
     per_file = built.table("terms").withColumn("file", F.input_file_name()).groupBy("file").count()
     terms = [row["count"] for row in per_file.collect()]
     assert sum(terms) == 100 * CLOUD_SIZE and max(terms) < 15 * CLOUD_SIZE
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [(top_terms, "term"), (term_collocations, "phrase"), (dashboard_build, "top_term")],
+)
+def test_stored_texts_are_not_copied(spark, comments, lookups, writes, tmp_path, query, column):
+    for name, rows in zip(("stored_comments", "countries", "lexicon"), (comments, *lookups)):
+        rows.write.parquet(table_path(str(tmp_path), name))
+    writes.clear()
+    found = query(spark, str(tmp_path)).where(F.col(column) == "long life")
+    assert_rows(found.select("product"), [(product,) for product in PRODUCTS])
+    assert sum(write.rows for write in writes) < COMMENTS / 3
