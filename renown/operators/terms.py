@@ -43,7 +43,10 @@ WHOLE_PRODUCT_BYTES = 4 << 20
 MAX_INLINE_STOPS = 100_000
 # Terms that are more frequent than this are few, and are looked up for every pair.
 RARE_FREQUENCY = 256
+# The most bytes of such terms that are broadcast. The less frequent ones beyond count as rare.
+COMMON_BYTES = 32 << 20
 
+_ROW_OVERHEAD_BYTES = 48
 _SLICES_PER_TASK = 16
 _BATCH_ROWS = 10_000
 _ROUNDING_MARGIN = 0.01
@@ -220,19 +223,34 @@ def _per_product(
     return counted.unionByName(across_tasks(partial_counts))
 
 
+def _rare_frequency(terms: DataFrame) -> int:
+    """The lowest frequency, from ``RARE_FREQUENCY`` on, above which terms fit ``COMMON_BYTES``.
+
+    The driver receives a row per distinct frequency, and n words have fewer than sqrt(2n) of those.
+    """
+    row_bytes = F.octet_length(F.concat_ws(" ", "product", "stem")) + _ROW_OVERHEAD_BYTES
+    frequent = terms.where(F.col("frequency") > RARE_FREQUENCY).groupBy("frequency")
+    room = COMMON_BYTES
+    for frequency, size in sorted(frequent.agg(F.sum(row_bytes)).collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return frequency
+    return RARE_FREQUENCY
+
+
 def _possible_phrases(pairs: DataFrame, terms: DataFrame, threshold: float) -> DataFrame:
     """The pairs that can score above ``threshold``, whatever the frequencies of their rare words.
 
     As its words get more frequent, a pair's score falls until the pair is as common as chance, and
     rises from there. So it is highest where both frequencies are at their least or at their most.
     """
-    common = terms.where(F.col("frequency") > RARE_FREQUENCY).drop("term")
-    common = materialize(common.hint("rebalance"), "common-terms")
+    rare = _rare_frequency(terms)
+    common = F.broadcast(terms.where(F.col("frequency") > rare).drop("term"))
     bounded, least, most = pairs, [], []
     for stem, side in _SIDES:
         bounded = lookup(bounded, common.toDF("product", stem, side), ["product", stem], "left")
         least.append(F.coalesce(side, f"{side}_seen"))
-        most.append(F.coalesce(side, F.lit(RARE_FREQUENCY)))
+        most.append(F.coalesce(side, F.lit(rare)))
     together, total = F.col("frequency"), F.col("word_total")
     highest = F.greatest(*[_ratio_ceiling(together, *counts, total) for counts in (least, most)])
     possible = bounded.where(highest > threshold - _ROUNDING_MARGIN)

@@ -219,3 +219,31 @@ def test_stored_texts_are_not_copied(spark, comments, lookups, writes, tmp_path,
     found = query(spark, str(tmp_path)).where(F.col(column) == "long life")
     assert_rows(found.select("product"), [(product,) for product in PRODUCTS])
     assert sum(write.rows for write in writes) < COMMENTS / 3
+
+
+def test_many_common_terms_cause_no_shuffle_of_all_pairs(
+    spark, odd_dir, comments, all_large, monkeypatch
+):
+    monkeypatch.setattr("renown.operators.terms.RARE_FREQUENCY", 2)
+    phrases = collocations(comments, lexicon_stops(spark, odd_dir), threshold=50).drop("score")
+    assert_rows(phrases, [(product, "long life", 1_000) for product in PRODUCTS])
+    assert 0 < shuffled_rows(phrases._jdf.queryExecution().executedPlan()) < PAIRS / 3
+
+
+@pytest.mark.parametrize("room", [0, 50_000])
+def test_common_terms_beyond_the_broadcast_lose_no_phrase(
+    spark, odd_dir, comments, monkeypatch, room
+):
+    stops = lexicon_stops(spark, odd_dir)
+    whole = collocations(comments, stops, threshold=12).collect()
+    sent, broadcast = [], F.broadcast
+
+    def recorded(rows):
+        sent.append(rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", recorded)
+    for limit, value in (("WHOLE_PRODUCT_BYTES", 0), ("RARE_FREQUENCY", 2), ("COMMON_BYTES", room)):
+        monkeypatch.setattr(f"renown.operators.terms.{limit}", value)
+    assert_rows(collocations(comments, stops, threshold=12), whole)
+    assert len(whole) > 100 and room / 100 <= sum(sent) <= room / 50
