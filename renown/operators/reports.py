@@ -58,10 +58,13 @@ def with_verdict(tallies: DataFrame) -> DataFrame:
     return tallies.withColumn("color", verdict_color(F.col("pos_count"), F.col("neg_count")))
 
 
-def country_tallies(comments: DataFrame) -> DataFrame:
-    """The tally per product and country, with the ``first_seq`` at which the country appears."""
+def country_tallies(comments: DataFrame, *further: Column) -> DataFrame:
+    """The tally per product and country, with the ``first_seq`` at which the country appears.
+
+    Any ``further`` aggregates are computed in the same pass.
+    """
     first_seq = F.min("seq").alias("first_seq")
-    return comments.groupBy("product", "country").agg(*sentiment_counts(), first_seq)
+    return comments.groupBy("product", "country").agg(*sentiment_counts(), first_seq, *further)
 
 
 def latest_run_tallies(scored: DataFrame) -> DataFrame:

@@ -151,7 +151,15 @@ def _ratio_ceiling(together: Column, first: Column, second: Column, total: Colum
     return F.when(a + b < n, ceiling).otherwise(math.inf)
 
 
-def _deal_texts(comments: DataFrame, reread: bool) -> tuple[DataFrame, DataFrame | None, int]:
+def text_size() -> Column:
+    """An aggregate for ``size``: the bytes of the comments that have a text, or null for none."""
+    row_bytes = F.octet_length(F.concat_ws(" ", "product", "text"))
+    return F.sum(F.when(F.col("text").isNotNull(), row_bytes)).alias("size")
+
+
+def _deal_texts(
+    comments: DataFrame, reread: bool, sizes: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None, int]:
     """Small products' texts, each whole in one task; the others' slices, if any, and their tasks.
 
     The number of tasks follows the size of the texts, so a task's share does not grow with them.
@@ -160,8 +168,10 @@ def _deal_texts(comments: DataFrame, reread: bool) -> tuple[DataFrame, DataFrame
     texts = comments.select(product, "text").dropna(subset="text")
     if not reread:
         texts = materialize(texts, "texts")
-    row_bytes = F.octet_length(F.concat_ws(" ", product, "text"))
-    sizes = texts.groupBy(product).agg(F.sum(row_bytes).alias("size"))
+    if sizes is None:
+        sizes = texts.groupBy(product).agg(text_size())
+    else:
+        sizes = sizes.where(size.isNotNull()).groupBy(product).agg(F.sum(size).alias("size"))
     sizes = sizes.withColumn("is_large", (size > WHOLE_PRODUCT_BYTES) | product.isNull())
     sizes = materialize(sizes, "text-sizes")
     shares = dict(sizes.groupBy(is_large).agg(F.sum(size)).collect())
@@ -192,6 +202,7 @@ def _per_product(
     across_tasks: Callable[[DataFrame], DataFrame],
     columns: str,
     reread: bool,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``product`` and ``columns``, by ``in_task`` if a product fits a task, else ``across_tasks``.
 
@@ -211,7 +222,7 @@ def _per_product(
         tokenized = texts.withColumn("words", cloud_tokens(F.col("text"))).drop("text")
         return tokenized.mapInArrow(count, f"product {dict(texts.dtypes)['product']}, {result}")
 
-    whole, large, large_tasks = _deal_texts(comments, reread)
+    whole, large, large_tasks = _deal_texts(comments, reread, sizes)
     counted = per_task(whole, in_task, columns)
     if large is None:
         return counted
@@ -326,10 +337,12 @@ def word_cloud(
     threshold: float = PHRASE_THRESHOLD,
     packed: bool = False,
     reread: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Each product's most frequent words and phrases. A phrase's count comes off its words.
 
-    A ``packed`` cloud is a single row, which is cheaper to shuffle; see ``cloud_entries``.
+    A ``packed`` cloud is a single row, which is cheaper to shuffle; see ``cloud_entries``. A caller
+    that has the ``text_size`` of each product, whole or in parts, saves a pass by giving ``sizes``.
     """
 
     def across_tasks(partial_counts: DataFrame) -> DataFrame:
@@ -345,4 +358,4 @@ def word_cloud(
 
     in_task = partial(packed_cloud_terms if packed else cloud_terms, size=size, threshold=threshold)
     columns = _PACKED_CLOUD_COLUMNS if packed else _CLOUD_COLUMNS
-    return _per_product(comments, stops, in_task, across_tasks, columns, reread)
+    return _per_product(comments, stops, in_task, across_tasks, columns, reread, sizes)

@@ -20,7 +20,7 @@ from renown.operators.reports import (
     map_markers,
     summed_counts,
 )
-from renown.operators.terms import CLOUD_SIZE, cloud_entries, stop_words, word_cloud
+from renown.operators.terms import CLOUD_SIZE, cloud_entries, stop_words, text_size, word_cloud
 from renown.plans.parallel import run_together
 from renown.sources.scratch import materialize
 from renown.sources.store import ProductStore
@@ -148,22 +148,26 @@ def update_dashboard(
     """Bring only ``products`` up to date. One without stored comments leaves all five tables."""
     products = materialize(products.select("product").distinct(), "products")
     rows = _dashboard_rows(store.read(products), countries, lexicon)
-    _stored(store.spark, path, store.layout().buckets).replace(rows, products)
+    _stored(store.spark, path, store.layout().buckets).replace(rows, products, all_keys=True)
     return Dashboard.read(store.spark, path)
 
 
 def _dashboard_rows(
     comments: DataFrame, countries: DataFrame, lexicon: DataFrame, reread: bool = False
 ) -> PackedRows:
-    """Read the texts for the word cloud, and the narrow columns once for all the rest.
+    """Tally the comments once, for four of the tables and to size the word clouds' tasks.
 
     Most of the dashboard's rows are terms, so a cloud stays one row until it is written.
     """
     spark = comments.sparkSession
-    tallies, terms = run_together(
+    if not reread:
+        used = comments.select("product", "seq", "text", "country", "sentiment")
+        comments = materialize(used, "comments")
+    tallies = materialize(country_tallies(comments, text_size()), "tallies")
+    products, terms = run_together(
         spark,
-        lambda: materialize(country_tallies(comments), "tallies"),
-        lambda: word_cloud(comments, stop_words(lexicon), packed=True, reread=reread),
+        lambda: tallies.agg(F.approx_count_distinct("product")).first()[0],
+        lambda: word_cloud(comments, stop_words(lexicon), packed=True, reread=True, sizes=tallies),
     )
     tables = {
         "totals": tallies.groupBy("product").agg(*summed_counts()),
@@ -175,7 +179,6 @@ def _dashboard_rows(
     stacked = _stacked(
         [rows.select("product", F.struct(rows.columns[1:]).alias(n)) for n, rows in tables.items()]
     )
-    products = tallies.agg(F.approx_count_distinct("product")).first()[0]
     tasks = math.ceil(products * CLOUD_SIZE / TASK_TERMS)
     return PackedRows(stacked, _row_per_term, max(tasks, spark.sparkContext.defaultParallelism))
 

@@ -159,22 +159,23 @@ class VersionedTable:
         layout = self.layout()
         self._commit(layout._replace(upserts=[*layout.upserts, *self._write(rows, layout.buckets)]))
 
-    def replace(self, rows: DataFrame | PackedRows, keys: DataFrame | None = None) -> None:
+    def replace(
+        self, rows: DataFrame | PackedRows, keys: DataFrame | None = None, all_keys: bool = False
+    ) -> None:
         """Make ``rows`` all that their keys have. Further ``keys`` are left without rows.
 
         The other keys' rows in the same buckets are copied, so no reader scans a replaced row.
+        Say ``all_keys`` if ``keys`` is a stored table of distinct keys that includes those of
+        ``rows``. The new rows then need not be read back to find them.
         """
         layout = self.layout()
         written = self._write(rows, layout.buckets)
         touched = {bucket for bucket, _ in written}
-        replaced = self._scan(written, "rows", self._schema).select(*self.key)
         if keys is not None:
             touched |= self._buckets_of(keys, layout.buckets)
-            replaced = replaced.union(keys.select(*self.key))
         earlier = layout.only(touched)
         if earlier.settled or earlier.upserts:
-            # Spark would size the keys by the rows they come from, and shuffle the whole table.
-            replaced = materialize(replaced.distinct(), "replaced-keys")
+            replaced = keys if all_keys else self._replaced_keys(written, keys)
             others = lookup(self._current(earlier), replaced, self.key, "left_anti")
             written += self._write(others, layout.buckets)
         self._commit(layout.rewritten(touched, written))
@@ -295,6 +296,13 @@ class VersionedTable:
     def _keys(self, folders: Sequence[Folder]) -> DataFrame:
         return self._scan(folders, "rows", self._schema).select(*self.key).distinct()
 
+    def _replaced_keys(self, written: Sequence[Folder], further: DataFrame | None) -> DataFrame:
+        keys = self._scan(written, "rows", self._schema).select(*self.key)
+        if further is not None:
+            keys = keys.union(further.select(*self.key))
+        # Spark would size the keys by the rows they come from, and shuffle the whole table.
+        return materialize(keys.distinct(), "replaced-keys")
+
     def _adopted_rows(self, layout: Layout) -> DataFrame:
         buckets = [bucket for bucket, version in layout.settled if version == _ADOPTED]
         if not buckets:
