@@ -184,6 +184,11 @@ class VersionedTable:
         """The most upserts that a read has to merge in any bucket."""
         return max(Counter(bucket for bucket, _ in self.layout().upserts).values(), default=0)
 
+    def pending_bytes(self) -> int:
+        """The size on disk of all upserts that a read has to merge."""
+        layout = self.layout()
+        return self._sizes(layout, layout.upserts).total()
+
     def compact(self) -> None:
         """Rewrite the buckets with upserts or adopted rows, so that reading is a plain scan."""
         layout = self.layout()

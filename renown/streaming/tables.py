@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from renown.operators.groups import newest
 from renown.operators.responses import COMMENT_LIST, FETCH_ORDER, PAGE_ID
+from renown.session import shuffle_width
 from renown.sources.versioned import VersionedTable
 
+# The most bytes of written word counts that one task merges on average.
+MERGE_BYTES = 8 << 20
+
 _COUNTS = "total bigint, pos_count bigint, neg_count bigint"
 
 
@@ -43,7 +50,17 @@ def undated_table(spark: SparkSession, path: str) -> VersionedTable:
 def term_table(spark: SparkSession, path: str) -> VersionedTable:
     """The count of every term of every product."""
     schema = "product string, stem string, term string, frequency bigint"
-    return VersionedTable(spark, path, schema, ["product", "stem"])
+    key = ["product", "stem"]
+
+    def latest_counts(counts: DataFrame) -> DataFrame:
+        # A key has one row per batch, so aggregating before the shuffle would save next to nothing.
+        # Plain rows in file order compress far better, and most terms only repeat their stem.
+        tasks = max(shuffle_width(spark), math.ceil(table.pending_bytes() / MERGE_BYTES))
+        dealt = counts.withColumn("term", F.nullif("term", "stem")).repartition(tasks, *key)
+        return newest(dealt, key, ["version"]).withColumn("term", F.coalesce("term", "stem"))
+
+    table = VersionedTable(spark, path, schema, key, merge=latest_counts)
+    return table
 
 
 def order_table(spark: SparkSession, path: str) -> VersionedTable:
