stream_store_refresh: merge upserts once, using the listed runs

Symptom: Reading the store after a batch scanned the stored comments three times and the upserts twice, and regrouped the same comments twice.
Evidence: Each product's highest run was found by joining the merged rows with themselves. Two stages each read the same 948,335 rows and shuffled 97 MB, old results included.
Fix: Take the highest runs from the store's list of runs and regroup only their rows. An adopted table without runs loses to any upsert, so the merge no longer reads it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 673 -> 540 s, shuffle 3.44 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.08 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 187 -> 145 MB; at 6 GB of input CPU 2344 -> 1720 s, shuffle 21.32 -> 8.91 GB, spill 0.00 -> 0.00 GB, read 18.94 -> 12.35 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 453 -> 419 MB; with hot keys, at 1 GB of input CPU 665 -> 532 s, shuffle 3.44 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.08 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 187 -> 145 MB.

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renown.operators.joins import lookup
-from renown.operators.records import latest_runs
+from renown.operators.records import highest_runs, latest_runs
 from renown.operators.requests import for_products
 from renown.schemas import TABLE_SCHEMAS
 from renown.sources.tables import product_table
@@ -132,6 +134,30 @@ class ProductStore(VersionedTable):
             writer.mode("append").parquet(f"{self.versions.path}/runs")
         super()._commit(layout)
 
+    def _merged(self, layout: Layout, unused: Sequence[str]) -> DataFrame:
+        """Take the highest runs from the short list, and regroup only their rows.
+
+        An adopted table without runs loses to any upsert, so it is not read here.
+        """
+        if self._may_have_unlisted_runs(layout):
+            return super()._merged(layout, unused)
+        earlier_runs = for_products(self._listed_runs(layout.settled), self._keys(layout.upserts))
+        runs = highest_runs(earlier_runs.union(self._listed_runs(layout.upserts)))
+        earlier = self._scan(layout.settled, "rows", _SCHEMA)
+        upserts = self._scan(layout.upserts, "rows", _SCHEMA)
+        return latest_runs(earlier.union(upserts).drop(*unused), runs=runs)
+
+    def _may_have_unlisted_runs(self, layout: Layout) -> bool:
+        """Whether adopted files are in use, and their schemas do not rule out a ``run_id``."""
+        if not layout.adopted_buckets():
+            return False
+        try:
+            columns = self.spark.read.parquet(layout.adopted, mergeSchema=True).columns
+        except (AnalysisException, Py4JJavaError):
+            # There are no files, or they have no common schema.
+            return True
+        return "run_id" in map(str.lower, columns)
+
     def _keys(self, folders: Sequence[Folder]) -> DataFrame:
         return self._listed_runs(folders).select("product").distinct()
 

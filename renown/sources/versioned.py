@@ -84,6 +84,10 @@ class Layout(NamedTuple):
         folders = (*self.settled, *self.upserts)
         return [(bucket, version) for bucket, version in folders if version != _ADOPTED]
 
+    def adopted_buckets(self) -> list[int]:
+        """The buckets whose settled rows still lie in the adopted table."""
+        return [bucket for bucket, version in self.settled if version == _ADOPTED]
+
     def only(self, buckets: Collection[int]) -> Layout:
         """The part of the table in these buckets."""
         return self._replace(
@@ -309,7 +313,7 @@ class VersionedTable:
         return materialize(keys.distinct(), "replaced-keys")
 
     def _adopted_rows(self, layout: Layout) -> DataFrame:
-        buckets = [bucket for bucket, version in layout.settled if version == _ADOPTED]
+        buckets = layout.adopted_buckets()
         if not buckets:
             return self._scan([], "rows", self._schema)
         rows = self.spark.read.schema(self._schema).parquet(layout.adopted)
@@ -325,8 +329,14 @@ class VersionedTable:
         rows = self._settled_rows(layout.rewritten(changed_buckets)).drop(*unused)
         if not changed_buckets:
             return rows
-        earlier = self._settled_rows(layout.only(changed_buckets)).drop(*unused)
+        changed = layout.only(changed_buckets)
+        earlier = self._settled_rows(changed).drop(*unused)
+        untouched = lookup(earlier, self._keys(changed.upserts), self.key, "left_anti")
+        return rows.unionByName(untouched).unionByName(self._merged(changed, unused))
+
+    def _merged(self, layout: Layout, unused: Sequence[str]) -> DataFrame:
+        """The rows that count for the upserted keys."""
+        earlier = self._settled_rows(layout).drop(*unused)
         upserts = self._scan(layout.upserts, "rows", self._schema).drop(*unused)
         keys = self._keys(layout.upserts)
-        merged = self._merge(lookup(earlier, keys, self.key, "left_semi").unionByName(upserts))
-        return rows.unionByName(lookup(earlier, keys, self.key, "left_anti")).unionByName(merged)
+        return self._merge(lookup(earlier, keys, self.key, "left_semi").unionByName(upserts))

@@ -10,7 +10,7 @@ from renown.plans.dashboard import build_dashboard, update_dashboard
 from renown.sources.store import ProductStore
 from renown.sources.tables import product_table, read_table
 from renown.sources.versioned import VersionedTable
-from tests.support import assert_rows, make_table
+from tests.support import assert_rows, final_plan, make_table, session_settings
 
 # Comments made up for the tests, with a repeated row, nulls and an empty text.
 COMMENTS = [
@@ -93,3 +93,50 @@ def test_a_replacement_finds_the_keys_that_are_not_listed(spark, tmp_path):
     table.overwrite(spark.range(3).selectExpr("id", "'old' AS value"))
     table.replace(spark.range(1).selectExpr("id", "'new' AS value"), spark.range(1, 2))
     assert_rows(table.read(), [(0, "new"), (2, "old")])
+
+
+def deliveries(spark, *rows: tuple) -> DataFrame:
+    schema = "product string, seq bigint, text string, run_id bigint, record_offset bigint"
+    return spark.createDataFrame(list(rows), schema)
+
+
+def scans(rows: DataFrame, *folders: str) -> list[int]:
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        lines = [line for line in final_plan(rows).splitlines() if "FileScan" in line]
+    return [sum(folder in line for line in lines) for folder in folders]
+
+
+def test_adopted_and_upserted_rows_are_each_scanned_once(spark, store, tmp_path):
+    store.read().write.parquet(str(tmp_path / "legacy"))
+    store.adopt(str(tmp_path / "legacy"))
+    store.upsert(deliveries(spark, ("lamp", 5, "new", 1, 0)))
+    assert scans(store.read(), "/legacy", "/store/rows/") == [1, 1]
+
+
+@pytest.mark.parametrize("adopted", [False, True])
+def test_listed_runs_settle_late_repeated_and_null_rows(spark, store, tmp_path, adopted):
+    if adopted:
+        store.read().write.parquet(str(tmp_path / "legacy"))
+        store.adopt(str(tmp_path / "legacy"))
+    store.upsert(deliveries(spark, ("tent", 1, "first", 2, 1), ("tent", 2, None, 2, 2)))
+    if not adopted:
+        store.compact()
+    later = [("tent", 1, "again", 2, 3), ("tent", 3, "late", 1, 4), ("new", 0, "", -1, 5)]
+    odd = [("fan", None, None, 1, None), ("kettle", 1, "no run", None, 6), (None, 1, "x", 1, 7)]
+    store.upsert(deliveries(spark, *later, *later, *odd))
+    store.upsert(deliveries(spark))
+    untouched = [row[:3] for row in COMMENTS if row[0] in ("lamp", None)]
+    expected = [*untouched, ("tent", 1, "again"), ("tent", 2, None), ("new", 0, "")]
+    assert_rows(store.read(columns=["product", "seq", "text"]), expected)
+
+
+@pytest.mark.parametrize("seq_type", ["bigint", "int"])
+def test_runs_in_an_adopted_table_still_count(spark, store, tmp_path, seq_type):
+    (legacy := tmp_path / "legacy").mkdir()
+    store.adopt(str(legacy))
+    store.upsert(deliveries(spark, ("lamp", 1, "new", 2, 0), ("tent", 1, "new", 2, 1)))
+    assert store.read().count() == 2
+    without_run = spark.sql(f"SELECT 'tent' AS product, {seq_type}(0) AS seq, 'old' AS text")
+    for rows in (without_run, deliveries(spark, ("lamp", 0, "newer", 3, 0))):
+        rows.write.mode("append").parquet(str(legacy))
+    assert_rows(store.read(columns=["product", "text"]), [("lamp", "newer"), ("tent", "new")])
